@@ -1,6 +1,6 @@
 """Audits of the event log: unusable messages, schema drift, gaps, delays and the two readings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import plain_number, real_date
@@ -8,6 +8,7 @@ from kerbside.functions.clock import HOUR, epoch_second, from_epoch_second, slot
 from kerbside.functions.json_text import field_types, is_json, utf8_text
 from kerbside.operators.ranking import exact_percentiles
 from kerbside.schema import BIGINT, LOG_POSITION, MEASURES, MESSAGE_FIELDS, STRING, UTC_TIME, layout
+from kerbside.sources.lake import Lake
 from kerbside.sources.messages import decode_text, decode_typed, ride_fields
 from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Table
@@ -17,9 +18,9 @@ OFFSETS_PER_BLOCK = 1 << 16
 _QUARANTINE = layout(log_partition=BIGINT, log_offset=BIGINT, log_time=UTC_TIME, reason=STRING, payload=STRING)
 
 
-def quarantine_table(spark: SparkSession, path: str) -> Table:
+def quarantine_table(lake: Lake) -> Table:
     """The table of rejected messages, keyed by their position in the log."""
-    return Table(spark, path, _QUARANTINE, LOG_POSITION, key_has_nulls=False)
+    return Table(lake.spark, f"{lake.root}/quarantine", _QUARANTINE, LOG_POSITION, key_has_nulls=False)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

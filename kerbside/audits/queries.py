@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.audits import layers, log, star
-from kerbside.sources.lake import DataFolder
-from kerbside.sources.storage import scratch_folder
+from kerbside.sources.lake import DataFolder, Lake
 
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message that can never reach silver to a quarantine table, with the reason."""
-    quarantine = log.quarantine_table(spark, scratch_folder(spark, "quarantine"))
+    quarantine = log.quarantine_table(Lake.scratch(spark))
     quarantine.append_new(log.rejected_messages(DataFolder(spark, data_dir).messages()))
     return quarantine.read()
 

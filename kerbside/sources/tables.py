@@ -38,8 +38,10 @@ class Table:
     partition_by: tuple[str, ...] = ()
     key_has_nulls: bool = True
 
-    def read(self) -> DataFrame:
+    def read(self, *, missing_ok: bool = False) -> DataFrame:
         """The rows that the table holds now. Stored column names may be in any case."""
+        if missing_ok and not storage.exists(self.spark, self.path):
+            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def stored(self) -> DataFrame | None:

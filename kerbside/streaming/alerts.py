@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,7 @@ from kerbside.functions.cleaning import matching
 from kerbside.functions.clock import epoch_second, from_epoch_second, from_instant
 from kerbside.schema import BIGINT, DOUBLE, FLAGS, STRING, UTC_TIME, layout
 from kerbside.session import cached
+from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.sources.messages import decode_typed
 from kerbside.streaming.dedup import distinct_bookings, drop_retries
@@ -20,7 +21,7 @@ from kerbside.streaming.sinks import BatchTable, WindowTable
 
 logger = logging.getLogger(__name__)
 
-ALERT = layout(
+_ALERT = layout(
     alert_type=STRING,
     window_start=UTC_TIME,
     window_end=UTC_TIME,
@@ -32,21 +33,24 @@ ALERT = layout(
 _FLAG_PATTERN = "[0-9]{1,9}"
 
 
-def alerts_table(spark: SparkSession, path: str) -> WindowTable:
+def alerts_table(lake: Lake) -> WindowTable:
     """The table with one row per alert type and window."""
-    return WindowTable(spark, path, ALERT, group=["alert_type"])
+    return WindowTable(lake.spark, f"{lake.root}/alerts", _ALERT, group=["alert_type"])
 
 
-def start_alerts(
-    spark: SparkSession, log: EventLog, alerts: WindowTable, run: StreamRun, rules: Sequence[AlertRule] = RULES
-) -> StreamingQuery:
+def notifications_table(lake: Lake) -> BatchTable:
+    """The record of the notifications that were sent."""
+    return BatchTable(lake.spark, f"{lake.root}/notifications", _ALERT)
+
+
+def start_alerts(log: EventLog, lake: Lake, run: StreamRun, rules: Sequence[AlertRule] = RULES) -> StreamingQuery:
     """Keep the alerts table current with the log, by arrival time and counting each booking once.
 
     A window gets its row as soon as it is above the threshold, and loses it if it falls back. The
     rules run in one query: they share the scan and the seen bookings, and fail together.
     """
-    rides = distinct_bookings(log.read_stream(spark), columns_read(rules))
-    return alerts.follow(judge(rides, rules), run, keep=is_alerting())
+    rides = distinct_bookings(log.read_stream(lake.spark), columns_read(rules))
+    return alerts_table(lake).follow(judge(rides, rules), run, keep=is_alerting())
 
 
 def backfill_alerts(silver: DataFrame, alerts: WindowTable, rules: Sequence[AlertRule] = RULES) -> None:
@@ -62,9 +66,8 @@ def log_notification(alert: Row) -> None:
 
 
 def start_notifications(
-    spark: SparkSession,
     log: EventLog,
-    sent: BatchTable,
+    lake: Lake,
     run: StreamRun,
     notify: Callable[[Row], None] = log_notification,
     rules: Sequence[AlertRule] = RULES,
@@ -72,9 +75,9 @@ def start_notifications(
     """Watch new messages only, and ``notify`` each time a batch leaves a window above its threshold.
 
     Windows go by the job's own clock, and bookings are forgotten after ten minutes of silence, so
-    the job can run for ever. Notifications are sent at least once, and recorded in ``sent``.
+    the job can run for ever. Notifications are sent at least once, and recorded in the lake.
     """
-    rides = decode_typed(log.follow(spark, run.checkpoint), ["booking_id", *columns_read(rules)])
+    rides = decode_typed(log.follow(lake.spark, run.checkpoint), ["booking_id", *columns_read(rules)])
     fresh = drop_retries(rides.withColumn("seen_at", from_instant(F.current_timestamp())), clock="seen_at")
 
     def send(windows: DataFrame, batch: int) -> None:
@@ -84,6 +87,6 @@ def start_notifications(
             for alert in due:
                 notify(alert)
             if due:
-                sent.write(alerts.coalesce(1), batch)
+                notifications_table(lake).write(alerts.coalesce(1), batch)
 
     return run.deliver(judge(fresh, rules, clock="seen_at"), send)

@@ -8,6 +8,7 @@ from kerbside.operators.dedup import first_per_key
 from kerbside.plans.silver import as_silver, clean_values
 from kerbside.schema import ARRIVAL_ORDER
 from kerbside.session import cached
+from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.sources.messages import decode_text
 from kerbside.sources.tables import Table, TableError
@@ -17,25 +18,26 @@ BROADCAST_ID_BYTES = 32 * 1024 * 1024
 _BYTES_PER_BROADCAST_ROW = 48
 
 
-def start_bronze_ingest(log: EventLog, bronze: Table, run: StreamRun) -> StreamingQuery:
+def start_bronze_ingest(log: EventLog, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Write each message to bronze exactly once, with its position in the log.
 
     Spark's file sink lists its committed files in the folder, and readers see only those. So the
     folder belongs to this job, and can't also take batch replays.
     """
+    bronze = lake.bronze
     if not bronze.is_fed_by_stream() and bronze.stored() is not None:
         raise TableError(f"{bronze.path} holds rows from batch jobs, which a stream's file list would hide")
-    records = decode_text(log.read_stream(bronze.spark)).drop("log_time")
-    return run.start(bronze.spark, records.writeStream.format("parquet").option("path", bronze.path))
+    records = decode_text(log.read_stream(lake.spark)).drop("log_time")
+    return run.start(lake.spark, records.writeStream.format("parquet").option("path", bronze.path))
 
 
-def start_silver_ingest(log: EventLog, silver: Table, run: StreamRun) -> StreamingQuery:
+def start_silver_ingest(log: EventLog, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Append each booking's first message to silver, cleaned, unless the booking is stored.
 
     Silver itself records what was seen, so the job keeps no state and a repeated batch adds nothing.
     """
-    rides = clean_values(decode_text(log.read_stream(silver.spark)))
-    return run.deliver(rides, lambda batch, _: append_first_arrivals(batch, silver))
+    rides = clean_values(decode_text(log.read_stream(lake.spark)))
+    return run.deliver(rides, lambda batch, _: append_first_arrivals(batch, lake.silver))
 
 
 def append_first_arrivals(rides: DataFrame, silver: Table, broadcast_bytes: int = BROADCAST_ID_BYTES) -> None:

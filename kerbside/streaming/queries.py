@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.audits.layers import row_counts
 from kerbside.functions.clock import to_instant
@@ -22,9 +21,16 @@ from kerbside.sources.messages import decode_text
 from kerbside.sources.storage import scratch_folder
 from kerbside.sources.tables import Table
 from kerbside.streaming import metrics, studies
-from kerbside.streaming.alerts import ALERT, alerts_table, backfill_alerts, start_alerts, start_notifications
+from kerbside.streaming.alerts import (
+    alerts_table,
+    backfill_alerts,
+    notifications_table,
+    start_alerts,
+    start_notifications,
+)
 from kerbside.streaming.dedup import distinct_bookings, drop_retries
 from kerbside.streaming.ingest import start_bronze_ingest, start_silver_ingest
+from kerbside.streaming.jobs import StreamJob
 from kerbside.streaming.rules import RULES
 from kerbside.streaming.runtime import StreamRun, await_all
 from kerbside.streaming.sinks import BatchTable, WindowTable
@@ -56,12 +62,19 @@ def _halves(messages: DataFrame) -> Sequence[DataFrame]:
     return messages.where(arrival <= F.lit(middle)), messages.where(arrival > F.lit(middle))
 
 
-def _run_with_a_stop(spark: SparkSession, data_dir: str, start: Callable[[FileLog, StreamRun], StreamingQuery]) -> None:
+def _run(spark: SparkSession, data_dir: str, job: StreamJob) -> Lake:
+    lake = Lake.scratch(spark)
+    await_all(job(DataFolder(spark, data_dir).log(), lake, _new_run(spark)))
+    return lake
+
+
+def _run_with_a_stop(spark: SparkSession, data_dir: str, job: StreamJob) -> Lake:
     """Run a job on the first half of the log, let the rest arrive while it is down, and resume it."""
-    log, run = FileLog.scratch(spark), _new_run(spark)
+    log, lake, run = FileLog.scratch(spark), Lake.scratch(spark), _new_run(spark)
     for half in _halves(DataFolder(spark, data_dir).messages()):
         log.mirror(half)
-        await_all(start(log, run))
+        await_all(job(log, lake, run))
+    return lake
 
 
 def stream_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,76 +111,67 @@ def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the log for high cancellation rates and high value per kilometre; return the alerts table."""
-    alerts = alerts_table(spark, scratch_folder(spark, "alerts"))
-    await_all(start_alerts(spark, DataFolder(spark, data_dir).log(), alerts, _new_run(spark)))
-    return alerts.read().drop("rides")
+    return alerts_table(_run(spark, data_dir, start_alerts)).read().drop("rides")
 
 
 def stream_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop the alert job halfway through the log, resume it, and return its alerts."""
-    alerts = alerts_table(spark, scratch_folder(spark, "alerts"))
-    _run_with_a_stop(spark, data_dir, lambda log, run: start_alerts(spark, log, alerts, run))
-    return alerts.read().drop("threshold", "message")
+    return alerts_table(_run_with_a_stop(spark, data_dir, start_alerts)).read().drop("threshold", "message")
 
 
 def stream_live_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the log to a running notification job in two bursts, and return what it sent."""
-    log = FileLog(scratch_folder(spark, "log"))
-    sent = BatchTable(spark, scratch_folder(spark, "notifications"), ALERT)
-    query = start_notifications(spark, log, sent, _new_run(spark, "100 milliseconds"))
+    log, lake = FileLog(scratch_folder(spark, "log")), Lake.scratch(spark)
+    query = start_notifications(log, lake, _new_run(spark, "100 milliseconds"))
     try:
         for burst in _halves(DataFolder(spark, data_dir).messages()):
             log.mirror(burst)
             query.processAllAvailable()
     finally:
         query.stop()
-    return sent.read()
+    return notifications_table(lake).read()
 
 
 def stream_surge_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a trigger when bookings at a pickup location jump far above its level of the hour before."""
-    triggers = triggers_table(spark, scratch_folder(spark, "surges"))
-    await_all(start_surge_triggers(spark, DataFolder(spark, data_dir).log(), triggers, _new_run(spark)))
-    return triggers.read()
+    return triggers_table(_run(spark, data_dir, start_surge_triggers)).read()
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed bronze from the stream, with a stop halfway, so that each message lands exactly once."""
     columns = layout(**dict.fromkeys(LOG_POSITION, BIGINT), **dict.fromkeys(RIDE_COLUMNS, STRING))
-    bronze = Table(spark, scratch_folder(spark, "bronze"), columns)
-    _run_with_a_stop(spark, data_dir, lambda log, run: start_bronze_ingest(log, bronze, run))
-    return bronze.read()
+    return Table(spark, _run_with_a_stop(spark, data_dir, start_bronze_ingest).bronze.path, columns).read()
 
 
 def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed a copy of the stored silver layer from the stream, and return the appended bookings."""
-    data, silver = DataFolder(spark, data_dir), Lake.scratch(spark).silver
-    silver.append(data.silver())
-    before = silver.file_names()
-    await_all(start_silver_ingest(data.log(), silver, _new_run(spark)))
-    return silver.read_since(before).where("is_new").drop("is_new")
+    data, lake = DataFolder(spark, data_dir), Lake.scratch(spark)
+    lake.silver.append(data.silver())
+    before = lake.silver.file_names()
+    await_all(start_silver_ingest(data.log(), lake, _new_run(spark)))
+    return lake.silver.read_since(before).where("is_new").drop("is_new")
 
 
 def requests_to_star_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole platform: publish the posted bodies, feed alerts and lake from that log, count all outputs."""
     log, lake = FileLog.scratch(spark), Lake.scratch(spark)
-    alerts = alerts_table(spark, scratch_folder(spark, "alerts"))
     answers = publish_requests(DataFolder(spark, data_dir).requests(), log)
-    watching = start_alerts(spark, log, alerts, _new_run(spark))
+    watching = start_alerts(log, lake, _new_run(spark))
     run_together(spark, lambda: await_all(watching), lambda: run_chain(log, lake, retry=Retry(wait_seconds=0)))
 
+    alerts = alerts_table(lake).read()
     outputs = {
         "refused": answers.where(F.col("status_code") == REFUSED),
         "log": log.read(spark),
         **{name: table.read() for name, table in lake.tables.items()},
-        **{f"{rule.name}_alerts": alerts.read().where(F.col("alert_type") == rule.name) for rule in RULES},
+        **{f"{rule.name}_alerts": alerts.where(F.col("alert_type") == rule.name) for rule in RULES},
     }
     return row_counts(outputs).withColumnRenamed("table_name", "output_name")
 
 
 def replay_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver's history through both alert rules by booking time, and return the alerts table."""
-    alerts = alerts_table(spark, scratch_folder(spark, "alerts"))
+    alerts = alerts_table(Lake.scratch(spark))
     backfill_alerts(DataFolder(spark, data_dir).silver(), alerts)
     return alerts.read().drop("threshold", "message")
 

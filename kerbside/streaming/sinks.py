@@ -37,7 +37,7 @@ class WindowTable:
 
     def read(self) -> DataFrame:
         """The latest figures of every stored window."""
-        return self._table.read().drop("period")
+        return self._table.read(missing_ok=True).drop("period")
 
 
 class BatchTable:
@@ -54,4 +54,5 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches, each with its ``batch`` number."""
-        return Table(self._spark, self._path, StructType([*self._schema, StructField("batch", BIGINT)])).read()
+        columns = StructType([*self._schema, StructField("batch", BIGINT)])
+        return Table(self._spark, self._path, columns).read(missing_ok=True)

@@ -1,10 +1,11 @@
 """Surge triggers: bookings at a pickup location jumping far above its level of the hour before."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.schema import BIGINT, STRING, UTC_TIME, layout
+from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.streaming.dedup import distinct_bookings
 from kerbside.streaming.runtime import StreamRun
@@ -18,9 +19,9 @@ _BASELINE_MINUTES = 60
 _TRIGGER = layout(pickup_location=STRING, window_start=UTC_TIME, rides=BIGINT, previous_hour_rides=BIGINT)
 
 
-def triggers_table(spark: SparkSession, path: str) -> WindowTable:
+def triggers_table(lake: Lake) -> WindowTable:
     """The table with one trigger per location and window."""
-    return WindowTable(spark, path, _TRIGGER, group=["pickup_location"], daily=True)
+    return WindowTable(lake.spark, f"{lake.root}/surge_triggers", _TRIGGER, group=["pickup_location"], daily=True)
 
 
 def pickup_demand(messages: DataFrame) -> DataFrame:
@@ -45,12 +46,8 @@ def is_surge(min_rides: int = MIN_RIDES, factor: float = SURGE_FACTOR) -> Column
 
 
 def start_surge_triggers(
-    spark: SparkSession,
-    log: EventLog,
-    triggers: WindowTable,
-    run: StreamRun,
-    min_rides: int = MIN_RIDES,
-    factor: float = SURGE_FACTOR,
+    log: EventLog, lake: Lake, run: StreamRun, min_rides: int = MIN_RIDES, factor: float = SURGE_FACTOR
 ) -> StreamingQuery:
     """Keep the table of surge triggers current with the log."""
-    return triggers.follow(pickup_demand(log.read_stream(spark)), run, keep=is_surge(min_rides, factor))
+    demand = pickup_demand(log.read_stream(lake.spark))
+    return triggers_table(lake).follow(demand, run, keep=is_surge(min_rides, factor))
