@@ -5,8 +5,7 @@ import pytest
 
 from kerbside.session import build_session
 from kerbside.sources.lake import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables, write_export
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +36,16 @@ def export(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_export(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session", params=["export", "awkward_export"])
+def any_export(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

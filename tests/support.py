@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -107,6 +108,18 @@ def assert_matches_sql(rows: DataFrame, export: str, statement: str):
     assert_rows(actual, expected)
 
 
+def stationary_distribution(edges):
+    """(node, outflow, score) of a damped walk on (source, target, weight) edges, by matrix powers."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    weights = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        weights[nodes.index(source), nodes.index(target)] += weight
+    outflow = weights.sum(axis=1)
+    followed = 0.85 * weights / np.maximum(outflow, 1)[:, None]
+    step = followed + (1 - followed.sum(axis=1))[:, None] / len(nodes)
+    return list(zip(nodes, outflow.astype(int).tolist(), np.linalg.matrix_power(step, 1024)[0].tolist()))
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     rows.collect()
