@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import plain_number, real_date
 from kerbside.functions.clock import HOUR, epoch_second, from_epoch_second, slot, to_instant
-from kerbside.functions.json_text import field_types, is_json, utf8_text
+from kerbside.functions.json_text import is_json, object_shape, shape_fields
 from kerbside.operators.ranking import exact_percentiles
 from kerbside.schema import BIGINT, LOG_POSITION, MEASURES, MESSAGE_FIELDS, STRING, UTC_TIME, layout
 from kerbside.sources.lake import Lake
-from kerbside.sources.messages import decode_text, decode_typed, ride_fields
+from kerbside.sources.messages import decode_text, decode_typed, payload_text, ride_fields
 from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Table
 from kerbside.streaming.metrics import LATENESS_SECONDS
@@ -26,11 +26,11 @@ def quarantine_table(lake: Lake) -> Table:
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that yield no booking id and so never reach silver, each with the reason."""
     rejected = messages.select("*", ride_fields(["booking_id"])).where(F.col("booking_id").isNull())
-    payload = F.make_valid_utf8(F.col("value").cast("string"))
+    payload = F.make_valid_utf8(payload_text())
     content = F.btrim(payload, F.lit(" \t\r\n"))
     reason = (
         F.when(content.isNull() | (content == ""), "no_payload")
-        .when(~is_json(utf8_text(F.col("value"))), "malformed")
+        .when(~is_json(payload_text()), "malformed")
         .when(~content.startswith("{"), "not_object")
         .otherwise("no_booking_id")
     )
@@ -39,13 +39,17 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type that senders use, how often and since when."""
-    fields = messages.select("log_time", F.inline_outer(field_types(utf8_text(F.col("value")))))
-    usage = fields.where(F.col("json_type").isNotNull()).groupBy(
-        "field_name", "json_type", F.col("field_name").isin(list(MESSAGE_FIELDS)).alias("in_schema")
-    )
-    return usage.agg(
+    # Messages come in few shapes, so they are counted per shape before being split into fields.
+    shapes = messages.groupBy(object_shape(payload_text()).alias("shape")).agg(
         F.count("*").alias("messages"), F.min("log_time").alias("first_seen"), F.max("log_time").alias("last_seen")
     )
+    fields = shapes.select("*", F.inline(shape_fields(F.col("shape"))))
+    in_schema = F.col("field_name").isin(list(MESSAGE_FIELDS))
+    return fields.groupBy("field_name", "json_type", in_schema.alias("in_schema")).agg(
+        F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def offset_audit(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:

@@ -16,28 +16,22 @@ from kerbside.schema import STRING
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL_FIELD = "_seal"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
-_TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_TYPE_BY_MARK = {" ": "string", "{": "object", "[": "array", "t": "boolean", "0": "number", "n": "null"}
 
 
 def _only_value(text: Column, kind: T.DataType, seal_of: Callable[[Column], Column]) -> Column:
     """A list holding the text's one JSON value, read as ``kind``; null for any other text."""
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_FIELD}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_SEAL_FIELD}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, T.ArrayType(kind), _STRICT)
     # The lambda gives the parsed list a name, so that the text is parsed once.
     intact = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & (seal_of(F.get(pair, 1)) == seal))
     return F.slice(F.get(intact, 0), 1, 1)
 
 
-def utf8_text(payload: Column) -> Column:
-    """Bytes as text; null if they are not valid UTF-8."""
-    return F.try_validate_utf8(payload.cast("string"))
-
-
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any kind. Never null."""
-    return _only_value(text, STRING, lambda entry: F.get_json_object(entry, f"$.{_SEAL_FIELD}")).isNotNull()
+    """Whether the text is exactly one JSON value of any kind, in valid UTF-8. Never null."""
+    return _only_value(text, STRING, lambda entry: F.split_part(entry, F.lit('"'), F.lit(-2))).isNotNull()
 
 
 def object_fields(text: Column, fields: T.StructType) -> Column:
@@ -51,37 +45,40 @@ def object_fields(text: Column, fields: T.StructType) -> Column:
     return F.inline_outer(F.transform(found, lambda entry: entry.dropFields(_SEAL_FIELD)))
 
 
-def field_types(text: Column) -> Column:
-    """The object's top-level fields as a list of (field_name, json_type); null if no object.
+def object_shape(text: Column) -> Column:
+    """The object's top-level ``names``, and ``marks``: a character for each one's type. Null if no object.
 
-    Of a repeated name the last counts.
+    Objects that differ only in their values have equal shapes.
     """
-    # Read as text, "12" and 12 look the same, so each string gets a mark before parsing.
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    found = _only_value(marked, T.MapType(STRING, STRING), lambda entry: entry[_SEAL_FIELD])
-    return F.transform(
-        F.get(F.transform(found, _last_entry_per_name), 0),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            _type_of_marked(entry["value"]).alias("json_type"),
-        ),
+    # Read as text, "12" and 12 look the same, so every string gets a leading space. Without
+    # escapes it is enough, and much faster, to put one after each quote.
+    marked = F.when(text.contains("\\"), F.regexp_replace(text, _STRING_LITERAL, '" $1"')).otherwise(
+        F.replace(text, F.lit('"'), F.lit('" '))
     )
 
+    def shape(fields: Column) -> Column:
+        initials = F.array_join(F.transform(F.map_values(fields), lambda value: value.substr(1, 1)), "", "n")
+        return F.struct(F.map_keys(fields).alias("names"), F.translate(initials, "f-123456789", "t0000000000").alias("marks"))
+
+    def parse(once: Column) -> Column:
+        return _only_value(once, T.MapType(STRING, STRING), lambda entry: entry[_SEAL_FIELD])
 
-def _last_entry_per_name(fields: Column) -> Column:
-    names, entries = F.map_keys(fields), F.map_entries(fields)
+    return F.get(F.transform(F.flatten(F.transform(F.array(marked), parse)), shape), 0)
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(F.filter(entries, is_last))
+def shape_fields(shape: Column) -> Column:
+    """A shape as a list of (field_name, json_type). Of a repeated name the last counts."""
+    names = shape["names"]
+    type_of = F.map_from_arrays(F.lit(list(_TYPE_BY_MARK)), F.lit(list(_TYPE_BY_MARK.values())))
 
+    def field(name: Column, index: Column) -> Column:
+        described = F.struct(
+            F.substr(name, F.lit(2)).alias("field_name"),
+            type_of[F.substr(shape["marks"], index + 1, F.lit(1))].alias("json_type"),
+        )
+        return F.when(~F.array_contains(F.slice(names, index + 2, F.size(names)), name), described)
 
-def _type_of_marked(value: Column) -> Column:
-    kind = F.when(value.isNull(), "null")
-    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
-        kind = kind.when(value.startswith(character), name)
-    return kind.otherwise("number")
+    return F.array_compact(F.transform(names, field))
 
 
 def on_one_line(json: Column) -> Column:

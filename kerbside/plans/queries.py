@@ -25,7 +25,7 @@ from kerbside.schema import FACT_RIDES, INT, SILVER, STRING, layout
 from kerbside.session import run_together
 from kerbside.sources.lake import BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
 from kerbside.sources.log import FileLog
-from kerbside.sources.messages import decode_typed
+from kerbside.sources.messages import decode_typed, payload_text
 from kerbside.sources.storage import materialize, scratch_folder
 from kerbside.sources.tables import Table
 
@@ -72,7 +72,7 @@ def republish_silver_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append silver's bookings to a log as messages, and show what each written message holds."""
     log = FileLog.scratch(spark)
     republish_rides(DataFolder(spark, data_dir).silver(), log)
-    message, fields = F.col("value").cast("string"), F.col("fields")
+    message, fields = payload_text(), F.col("fields")
     written = log.read(spark).select(message.alias("message"), F.from_json(message, "map<string, string>").alias("fields"))
     return written.select(
         fields["Booking_ID"].alias("booking_id"),

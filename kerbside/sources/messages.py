@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import DATE_FORMAT, finite
-from kerbside.functions.json_text import object_fields, on_one_line, utf8_text
+from kerbside.functions.json_text import object_fields, on_one_line
 from kerbside.schema import FIELD_OF_COLUMN, MEASURES, MESSAGE_FIELDS, RIDE_COLUMNS, STRING, layout
 
 
+def payload_text() -> Column:
+    """A message's payload as text."""
+    return F.col("value").cast("string")
+
+
 def ride_fields(columns: Sequence[str] = RIDE_COLUMNS, *, typed: bool = False) -> Column:
     """Generate the named ride columns from the payload in ``value``, parsing it once.
 
@@ -17,7 +22,7 @@ def ride_fields(columns: Sequence[str] = RIDE_COLUMNS, *, typed: bool = False) -
     """
     fields = (FIELD_OF_COLUMN[name] for name in columns)
     wanted = layout(**{field: MESSAGE_FIELDS[field] if typed else STRING for field in fields})
-    return object_fields(utf8_text(F.col("value")), wanted).alias(*columns)
+    return object_fields(payload_text(), wanted).alias(*columns)
 
 
 def decode_text(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.functions.json_text import field_types, is_json, object_fields, on_one_line
+from kerbside.functions.json_text import is_json, object_fields, object_shape, on_one_line, shape_fields
 from kerbside.schema import STRING, layout
 from tests.support import frame, records
 
@@ -60,8 +60,9 @@ def test_fields_come_only_from_whole_objects(texts):
         assert (row["a"] if isinstance(expected, str | None) else json.loads(row["a"])) == expected, row
 
 
-def test_field_types_list_each_top_level_name_once(texts):
-    for row in records(texts.withColumn("fields", field_types(F.col("text")))):
+def test_shapes_list_each_top_level_name_once_with_its_type(texts):
+    shapes = texts.withColumn("shape", object_shape(F.col("text")))
+    for row in records(shapes.withColumn("fields", shape_fields(F.col("shape")))):
         value = parse(row["text"])
         if isinstance(value, dict):
             expected = sorted((name, TYPE_NAMES.get(type(content), "object")) for name, content in value.items())
