@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from kerbside.operators.joins import for_every_label
 from kerbside.plans.silver import clean_values
 from kerbside.schema import FLAGS, RIDE_COLUMNS
 from kerbside.sources.messages import decode_text
+from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Table
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -73,6 +75,23 @@ def status_contradictions(silver: DataFrame) -> DataFrame:
     return findings.where(F.col("rule_name").isNotNull())
 
 
+def location_spellings(silver: DataFrame) -> DataFrame:
+    """Location names that differ from others only in case, white space around them or Unicode form.
+
+    The star keeps each as a location of its own, which splits a place's figures. Every name comes
+    with its ``uses`` as pickup or drop, and with the spelling of that place that is used most.
+    """
+    names = silver.select(F.explode(F.array("pickup_location", "drop_location")).alias("location")).dropna()
+    place = F.collate(F.btrim("location", F.lit(" \t\r\n")), "UNICODE_CI")
+    spellings = materialize(names.groupBy("location").agg(F.count("*").alias("uses"))).withColumn("place", place)
+    places = spellings.groupBy("place").agg(
+        F.count("*").alias("spellings"),
+        F.min(F.struct(-F.col("uses"), "location"))["location"].alias("usual_spelling"),
+    )
+    split = places.where(F.col("spellings") > 1)
+    return spellings.join(split, "place").select("location", "uses", "usual_spelling", "spellings")
+
+
 def reconcile(messages: DataFrame, bronze: DataFrame, silver: DataFrame, facts: DataFrame) -> DataFrame:
     """Count booking ids by the set of layers that have them, in one shuffle of the ids."""
     layers = {
@@ -101,12 +120,13 @@ def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> Data
 
 def key_profile(tables: Mapping[str, Table]) -> DataFrame:
     """Each table's rows, different keys and null keys. The keys must be single columns."""
-    keys = (
-        table.read().select(F.lit(label).alias("table_name"), F.col(*table.key).cast("string").alias("key"))
-        for label, table in tables.items()
-    )
+
+    def keys_of(label: str, table: Table) -> DataFrame:
+        key = F.col(*table.key).cast("string")
+        return table.read(missing_ok=True).select(F.lit(label).alias("table_name"), key.alias("key"))
+
     profile = (
-        reduce(DataFrame.union, keys)
+        reduce(DataFrame.union, starmap(keys_of, tables.items()))
         .groupBy("table_name")
         .agg(
             F.count("*").alias("row_count"),

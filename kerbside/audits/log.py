@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import plain_number, real_date
 from kerbside.functions.clock import HOUR, epoch_second, from_epoch_second, slot, to_instant
-from kerbside.functions.json_text import is_json, object_shape, shape_fields
+from kerbside.functions.json_text import WHITE_SPACE, is_json, shape_fields, with_shape
 from kerbside.operators.ranking import exact_percentiles
 from kerbside.schema import BIGINT, LOG_POSITION, MEASURES, MESSAGE_FIELDS, STRING, UTC_TIME, layout
 from kerbside.sources.lake import Lake
-from kerbside.sources.messages import decode_text, decode_typed, payload_text, ride_fields
+from kerbside.sources.messages import decode_text, decode_typed, payload_text, with_ride_fields
 from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Table
 from kerbside.streaming.metrics import LATENESS_SECONDS
@@ -25,9 +25,9 @@ def quarantine_table(lake: Lake) -> Table:
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that yield no booking id and so never reach silver, each with the reason."""
-    rejected = messages.select("*", ride_fields(["booking_id"])).where(F.col("booking_id").isNull())
+    rejected = with_ride_fields(messages, ["booking_id"]).where(F.col("booking_id").isNull())
     payload = F.make_valid_utf8(payload_text())
-    content = F.btrim(payload, F.lit(" \t\r\n"))
+    content = F.btrim(payload, F.lit(WHITE_SPACE))
     reason = (
         F.when(content.isNull() | (content == ""), "no_payload")
         .when(~is_json(payload_text()), "malformed")
@@ -40,7 +40,8 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type that senders use, how often and since when."""
     # Messages come in few shapes, so they are counted per shape before being split into fields.
-    shapes = messages.groupBy(object_shape(payload_text()).alias("shape")).agg(
+    shaped = with_shape(messages, "shape", payload_text())
+    shapes = shaped.groupBy("shape").agg(
         F.count("*").alias("messages"), F.min("log_time").alias("first_seen"), F.max("log_time").alias("last_seen")
     )
     fields = shapes.select("*", F.inline(shape_fields(F.col("shape"))))
@@ -131,7 +132,7 @@ def reading_parity(messages: DataFrame) -> DataFrame:
     The stream takes negative numbers that the batch rejects; the batch takes quoted numbers that
     the stream rejects.
     """
-    as_text = messages.select("value", ride_fields(MEASURES))
+    as_text = with_ride_fields(messages, MEASURES)
     batch_read = as_text.select("value", *(plain_number(F.trim(name)).alias(f"batch_{name}") for name in MEASURES))
 
     def comparison(name: str) -> Column:

@@ -48,6 +48,11 @@ def ride_status_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.status_contradictions(DataFolder(spark, data_dir).silver())
 
 
+def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places that silver spells in several ways, which the star takes for different locations."""
+    return layers.location_spellings(DataFolder(spark, data_dir).silver())
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking ids reconciled across log, bronze, silver and gold, to see what each layer lacks."""
     data = DataFolder(spark, data_dir)

@@ -4,6 +4,7 @@ import argparse
 import datetime
 import json
 import logging
+import pkgutil
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -14,15 +15,16 @@ from kerbside.functions.calendar import DEFAULT_CALENDAR, Calendar
 from kerbside.plans import catalog, derived
 from kerbside.plans.bronze import compact_bronze, replay_log
 from kerbside.plans.chain import Retry, run_chain
-from kerbside.plans.gold import load_gold
+from kerbside.plans.dimensions import repair_dimensions
+from kerbside.plans.gold import load_gold, revise_gold
 from kerbside.plans.publish import publish_requests, republish_rides
 from kerbside.plans.silver import apply_corrections, load_silver, relayout_silver
 from kerbside.registry import named_queries
 from kerbside.session import build_session
-from kerbside.sources.lake import BY_MONTH_AND_DAY, BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
+from kerbside.sources.lake import BY_DATE_KEY, BY_MONTH_AND_DAY, BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
 from kerbside.sources.log import EventLog, open_log, scram_options
-from kerbside.streaming.alerts import alerts_table, backfill_alerts
-from kerbside.streaming.jobs import STREAM_JOBS, run_jobs
+from kerbside.streaming.alerts import alerts_table, backfill_alerts, log_notification
+from kerbside.streaming.jobs import run_jobs, stream_jobs
 
 Options = argparse.Namespace
 
@@ -36,7 +38,8 @@ def _log(options: Options) -> EventLog:
 
 
 def _lake(spark: SparkSession, options: Options) -> Lake:
-    return Lake(spark, options.lake, BY_YEAR_MONTH_AND_DAY if options.silver_by_year else BY_MONTH_AND_DAY)
+    silver_partitions = BY_YEAR_MONTH_AND_DAY if options.silver_by_year else BY_MONTH_AND_DAY
+    return Lake(spark, options.lake, silver_partitions, BY_DATE_KEY if options.facts_by_day else ())
 
 
 def _calendar(options: Options) -> Calendar:
@@ -84,7 +87,10 @@ def gold(spark: SparkSession, options: Options) -> None:
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Run streaming jobs side by side; all end when one fails."""
-    run_jobs(options.jobs, _log(options), _lake(spark, options), options.checkpoints, options.interval)
+    jobs = stream_jobs(
+        *options.jobs, calendar=_calendar(options), forget_after=options.forget_after, notify=options.notify
+    )
+    run_jobs(jobs, _log(options), _lake(spark, options), options.checkpoints, options.interval)
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
@@ -108,6 +114,17 @@ def correct(spark: SparkSession, options: Options) -> None:
     apply_corrections(_log(options).read(spark), _lake(spark, options).silver)
 
 
+def revise(spark: SparkSession, options: Options) -> None:
+    """Load silver into the star, also replacing the facts of corrected bookings."""
+    lake = _lake(spark, options)
+    revise_gold(lake.silver.read(), lake, _calendar(options))
+
+
+def repair(spark: SparkSession, options: Options) -> None:
+    """Drop repeated dimension members, and add the customers and drivers that only the facts know."""
+    repair_dimensions(_lake(spark, options))
+
+
 def relayout(spark: SparkSession, options: Options) -> None:
     """Copy silver to a new folder that is partitioned by year as well."""
     relayout_silver(_lake(spark, options).silver, silver_table(spark, options.target, BY_YEAR_MONTH_AND_DAY))
@@ -158,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     log.add_argument("--log-secret", type=Path, help="JSON file with the username and password for Kafka")
     lake.add_argument("--lake", required=True, help="the lake's root folder")
     lake.add_argument("--silver-by-year", action="store_true", help="silver is partitioned by year as well")
+    lake.add_argument("--facts-by-day", action="store_true", help="the facts are partitioned by date key")
     days.add_argument("--first-day", type=datetime.date.fromisoformat, default=DEFAULT_CALENDAR.first)
     days.add_argument("--last-day", type=datetime.date.fromisoformat, default=DEFAULT_CALENDAR.last)
     data.add_argument("--data", required=True, help="a lake or an export of one; it is only read")
@@ -180,14 +198,20 @@ def _parser() -> argparse.ArgumentParser:
     command(bronze, log, lake)
     command(silver, lake)
     command(gold, lake, days)
-    streams = command(stream, log, lake)
-    streams.add_argument("jobs", nargs="+", choices=STREAM_JOBS)
+    streams = command(stream, log, lake, days)
+    streams.add_argument("jobs", nargs="+", choices=stream_jobs())
     streams.add_argument("--checkpoints", required=True, help="shared folder for the jobs' progress")
     streams.add_argument("--interval", help='such as "10 seconds"; without it the jobs catch up and end')
+    streams.add_argument("--forget-after", type=int, metavar="SECONDS", help="bounds the memory of seen bookings")
+    streams.add_argument(
+        "--notify", type=pkgutil.resolve_name, default=log_notification, metavar="MODULE:FUNCTION", help="sends alerts"
+    )
     command(backfill, lake)
     command(quarantine, log, lake)
     command(compact, lake)
     command(correct, log, lake)
+    command(revise, lake, days)
+    command(repair, lake)
     command(relayout, lake).add_argument("--target", required=True)
     command(summarize, lake, days).add_argument("--rebuild", action="store_true")
     command(history, lake, days)

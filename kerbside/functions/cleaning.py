@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.schema import MEASURES
 
-# How senders must write measures, dates and times.
-NUMBER_PATTERN = r"[0-9]+(\.[0-9]+)?"
+# How senders must write measures, dates and times. More than 308 digits would overflow a double.
+NUMBER_PATTERN = r"0*[0-9]{1,308}(\.[0-9]+)?"
 DATE_FORMAT = "dd-MM-yyyy"
 DATE_PATTERN = r"[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}"
 TIME_PATTERN = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -26,7 +26,7 @@ def finite(number: Column) -> Column:
 
 def plain_number(text: Column) -> Column:
     """An unsigned decimal as a double. Signs, exponents and separators give null."""
-    return finite(matching(text, NUMBER_PATTERN).try_cast("double"))
+    return matching(text, NUMBER_PATTERN).cast("double")
 
 
 def real_date(text: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import real_time
 
+MICROS = 1_000_000
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR

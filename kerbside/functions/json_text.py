@@ -1,69 +1,88 @@
 """Strict JSON reading with Spark's built-in parser.
 
 ``from_json`` stops after the first value, so it accepts ``{"a": 1} junk``. Every function here
-parses ``[<text>,<seal>]`` instead: the text is exactly one JSON value if that is a list of two
-whose second entry is the seal. The seal holds a hash of the text, so no text can bring its own.
+parses ``[<seal>,<text>,<seal>]`` instead: the text is exactly one JSON value if that is a list of
+three which begins and ends with the seal. The seal holds a hash of the text, so no text can bring
+its own.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.schema import STRING
+from kerbside.schema import STRING, layout
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL_FIELD = "_seal"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _TYPE_BY_MARK = {" ": "string", "{": "object", "[": "array", "t": "boolean", "0": "number", "n": "null"}
 
+# JSON's white space, and the line breaks that it allows inside strings.
+WHITE_SPACE = " \t\r\n"
+_UNICODE_LINE_BREAKS = "\u0085  "
 
-def _only_value(text: Column, kind: T.DataType, seal_of: Callable[[Column], Column]) -> Column:
-    """A list holding the text's one JSON value, read as ``kind``; null for any other text."""
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_SEAL_FIELD}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, T.ArrayType(kind), _STRICT)
-    # The lambda gives the parsed list a name, so that the text is parsed once.
-    intact = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & (seal_of(F.get(pair, 1)) == seal))
-    return F.slice(F.get(intact, 0), 1, 1)
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _sealed(text: Column) -> Column:
+    seal = F.lit(f'{{"{_SEAL_FIELD}":"'), _seal(text), F.lit('"}')
+    return F.concat(F.lit("["), *seal, F.lit(","), F.try_validate_utf8(text), F.lit(","), *seal, F.lit("]"))
+
+
+def _is_intact(entries: Column, is_seal: Callable[[Column], Column]) -> Column:
+    return (F.size(entries) == 3) & is_seal(F.get(entries, 0)) & is_seal(F.get(entries, 2))
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind, in valid UTF-8. Never null."""
-    return _only_value(text, STRING, lambda entry: F.split_part(entry, F.lit('"'), F.lit(-2))).isNotNull()
+    parsed = F.from_json(_sealed(text), T.ArrayType(STRING), _STRICT)
+    # The lambda gives the parsed list a name, so that the text is parsed once.
+    intact = F.exists(F.array(parsed), lambda entries: _is_intact(entries, lambda entry: entry.contains(_seal(text))))
+    return intact.eqNullSafe(True)
 
 
-def object_fields(text: Column, fields: T.StructType) -> Column:
-    """Generate one row with the object's top-level ``fields``; all null if it is no JSON object.
+def with_object(rows: DataFrame, name: str, text: Column, fields: T.StructType | T.MapType) -> DataFrame:
+    """Add the column ``name``: the text's top-level ``fields``, or null unless it is one JSON object.
 
-    Names match in exact case, and a value of the wrong type nulls only its own field. Being a
-    generator, this also keeps Spark from copying the parse into every later filter.
+    Names match in exact case, and a value of the wrong type nulls only its own field.
     """
-    with_seal = T.StructType([*fields, T.StructField(_SEAL_FIELD, STRING)])
-    found = _only_value(text, with_seal, lambda entry: entry[_SEAL_FIELD])
-    return F.inline_outer(F.transform(found, lambda entry: entry.dropFields(_SEAL_FIELD)))
+    if isinstance(fields, T.StructType):
+        fields = T.StructType([*fields, T.StructField(_SEAL_FIELD, STRING)])
+    envelope = F.concat(F.lit('{"entries":'), _sealed(text), F.lit("}"))
+    reading = F.from_json(
+        envelope, layout(entries=T.ArrayType(fields), flaw=STRING), _STRICT | {"columnNameOfCorruptRecord": "flaw"}
+    )
+    parsed = rows.withColumns({"_parsed": reading, "_expected": _seal(text)})
+    entries = F.col("_parsed.entries")
+    intact = _is_intact(entries, lambda entry: entry[_SEAL_FIELD] == F.col("_expected"))
+    # The parser steps over a syntax error in a field as it does over a wrong type. Only the few
+    # texts with either flaw are parsed again, to tell which it was.
+    is_object = intact & (F.col("_parsed.flaw").isNull() | is_json(text))
+    # Unlike a plain column, a generator keeps Spark from copying the parse into every later filter.
+    return parsed.select(*rows.columns, F.explode_outer(F.when(is_object, F.slice(entries, 2, 1))).alias(name))
 
 
-def object_shape(text: Column) -> Column:
-    """The object's top-level ``names``, and ``marks``: a character for each one's type. Null if no object.
+def with_shape(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column ``name``: the object's top-level names, and a one-letter mark of each one's type.
 
-    Objects that differ only in their values have equal shapes.
+    Objects that differ only in their values have equal shapes. Anything but an object has none.
     """
     # Read as text, "12" and 12 look the same, so every string gets a leading space. Without
     # escapes it is enough, and much faster, to put one after each quote.
-    marked = F.when(text.contains("\\"), F.regexp_replace(text, _STRING_LITERAL, '" $1"')).otherwise(
+    spaced = F.when(text.contains("\\"), F.regexp_replace(text, _STRING_LITERAL, '" $1"')).otherwise(
         F.replace(text, F.lit('"'), F.lit('" '))
     )
-
-    def shape(fields: Column) -> Column:
-        initials = F.array_join(F.transform(F.map_values(fields), lambda value: value.substr(1, 1)), "", "n")
-        return F.struct(F.map_keys(fields).alias("names"), F.translate(initials, "f-123456789", "t0000000000").alias("marks"))
-
-    def parse(once: Column) -> Column:
-        return _only_value(once, T.MapType(STRING, STRING), lambda entry: entry[_SEAL_FIELD])
-
-    return F.get(F.transform(F.flatten(F.transform(F.array(marked), parse)), shape), 0)
+    objects = with_object(rows.withColumn("_spaced", spaced), name, F.col("_spaced"), T.MapType(STRING, STRING))
+    initials = F.array_join(F.transform(F.map_values(name), lambda value: value.substr(1, 1)), "", "n")
+    marks = F.translate(initials, "f-123456789", "t0000000000")
+    shape = F.struct(F.map_keys(name).alias("names"), marks.alias("marks"))
+    return objects.select(*rows.columns, F.when(F.col(name).isNotNull(), shape).alias(name))
 
 
 def shape_fields(shape: Column) -> Column:
@@ -83,8 +102,10 @@ def shape_fields(shape: Column) -> Column:
 
 def on_one_line(json: Column) -> Column:
     """Well-formed JSON without line breaks. It is not re-encoded, so numbers stay as written."""
+    trimmed = F.btrim(json, F.lit(WHITE_SPACE))
     # Raw CR and LF can only stand between tokens, and Unicode line breaks only inside strings.
-    line = F.regexp_replace(F.btrim(json, F.lit(" \t\r\n")), r"[\r\n][ \t\r\n]*", "")
-    for separator in "\u0085  ":
-        line = F.replace(line, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
-    return line
+    joined = F.regexp_replace(trimmed, r"[\r\n][ \t\r\n]*", "")
+    for separator in _UNICODE_LINE_BREAKS:
+        joined = F.replace(joined, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
+    has_break = reduce(or_, (json.contains(separator) for separator in "\r\n" + _UNICODE_LINE_BREAKS))
+    return F.when(has_break, joined).otherwise(trimmed)

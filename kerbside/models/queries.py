@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.calendar import DEFAULT_YEAR
-from kerbside.models import demand, fares, networks, risk, segments
+from kerbside.models import demand, fares, networks, risk, segments, trips
 from kerbside.sources.lake import DataFolder
 
 HOLDOUT_START = datetime.date(DEFAULT_YEAR, 9, 1)
@@ -32,6 +32,11 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.scored_bookings(DataFolder(spark, data_dir).facts(), HOLDOUT_START)
 
 
+def trip_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long each trip from September on takes, from its route and time of day in earlier ones."""
+    return trips.estimated_trips(DataFolder(spark, data_dir).facts(), HOLDOUT_START)
+
+
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast daily bookings per pickup location for early October, beside what happened."""
     return demand.forecast_pickups(DataFolder(spark, data_dir).facts(), FORECAST_START)

@@ -67,7 +67,7 @@ def exact_percentiles(
         targets = materialize(_split_bins(values, group, targets, finer))
 
     found = _split_bins(values, group, targets, number)
-    picks = (F.max(F.when(F.col("_percent") == percent, F.col("_low"))).alias(name) for name, percent in percents.items())
+    picks = (F.max(F.when(F.col("_percent") == p, F.col("_low"))).alias(name) for name, p in percents.items())
     return found.groupBy(*group, "values").agg(*picks)
 
 

@@ -1,8 +1,8 @@
 """Operators on each key's events in time order. Times are whole seconds and never null.
 
-A window over a key alone would sort all of a hot key's events in one task. Each operator here
-cuts the timeline into slots, works on (key, slot), and joins the slots up through summaries whose
-number is bounded by the calendar rather than by the traffic.
+A window over a key alone would sort all of a hot key's events in one task. So each operator here
+either folds the events into slots of time first, whose number is bounded by the calendar rather
+than by the traffic, or cuts them into blocks of equal size and then joins up the blocks' edges.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, MINUTE, slot
+from kerbside.functions.clock import DAY, HOUR, slot
 from kerbside.sources.storage import materialize
 
 
@@ -38,95 +38,136 @@ def sessions(
     return numbered.groupBy(*key, "_session").agg(*spans, *combined).drop("_session")
 
 
-def value_runs(events: DataFrame, key: str, value: str, at: str, tie_break: str, slot_seconds: int = HOUR) -> DataFrame:
+def value_runs(
+    events: DataFrame, key: str, value: str, at: str, tie_break: str, blocks: int | None = None
+) -> DataFrame:
     """Each key's longest runs of consecutive events with the same ``value``. Neither may be null.
 
     Returns the key, ``run`` (from 1), the value, ``first_at``, ``next_at`` (the start of the next
     run, null for the last) and ``rows``.
+
+    The ordered events are cut into ``blocks`` of about equal size, by default one per shuffle
+    partition. That also splits a key whose events all fall on one second.
     """
-    pieces = materialize(_runs_within_slots(events, key, value, at, tie_break, slot_seconds))
-    placed = pieces.join(_slot_links(pieces, key, value), [key, "_slot"])
+    order = (key, at, tie_break)
+    ranged = events.repartitionByRange(blocks, *order) if blocks else events.repartitionByRange(*order)
+    # Written out, because a second evaluation could cut the blocks elsewhere.
+    pieces = materialize(_runs_within_blocks(ranged.withColumn("_block", F.spark_partition_id()), value, *order))
+    placed = pieces.join(_block_links(pieces, key, value), [key, "_block"])
     return placed.groupBy(key, (F.col("_runs_before") + F.col("_piece")).alias("run"), value).agg(
         F.min("first_at").alias("first_at"),
-        F.max_by(F.coalesce("next_at", "_next_slot_at"), "_slot").alias("next_at"),
+        F.max_by(F.coalesce("next_at", "_next_block_at"), "_block").alias("next_at"),
         F.sum("rows").alias("rows"),
     )
 
 
-def _runs_within_slots(events: DataFrame, key: str, value: str, at: str, tie_break: str, width: int) -> DataFrame:
-    within_slot = Window.partitionBy(key, "_slot")
-    in_order = within_slot.orderBy(at, tie_break)
-    numbered = (
-        events.withColumn("_slot", slot(F.col(at), width))
-        .withColumn("_changes", ~F.col(value).eqNullSafe(F.lag(value).over(in_order)))
-        .withColumn("_piece", F.count_if("_changes").over(in_order))
-    )
-    pieces = numbered.groupBy(key, "_slot", "_piece", value).agg(
+def _runs_within_blocks(events: DataFrame, value: str, key: str, at: str, tie_break: str) -> DataFrame:
+    within_block = Window.partitionBy(key, "_block")
+    in_order = within_block.orderBy(at, tie_break)
+    marked = events.withColumn("_changes", ~F.col(value).eqNullSafe(F.lag(value).over(in_order)))
+    numbered = marked.withColumn("_piece", F.count_if("_changes").over(in_order))
+    pieces = numbered.groupBy(key, "_block", "_piece", value).agg(
         F.min(at).alias("first_at"), F.count("*").alias("rows")
     )
-    return pieces.withColumn("next_at", F.lead("first_at").over(within_slot.orderBy("_piece")))
+    return pieces.withColumn("next_at", F.lead("first_at").over(within_block.orderBy("_piece")))
 
 
-def _slot_links(pieces: DataFrame, key: str, value: str) -> DataFrame:
-    """Per slot: how many runs ended before its first piece, and when the next slot's first begins."""
+def _block_links(pieces: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key and block: how many runs ended before its first piece, and when the next block's first begins."""
     is_first, is_last = F.col("_piece") == 1, F.col("next_at").isNull()
-    # At most two pieces per slot reach the window over the whole key.
-    timeline = Window.partitionBy(key).orderBy("_slot", "_piece")
+    # At most two pieces per block reach the window over the whole key.
+    timeline = Window.partitionBy(key).orderBy("_block", "_piece")
     continues = is_first & F.col(value).eqNullSafe(F.lag(value).over(timeline))
     begun = F.when(is_first, (~continues).cast("long")).otherwise(F.col("_piece") - 1)
     edges = pieces.where(is_first | is_last).withColumns(
-        {"_begun": begun, "_next_slot_at": F.lead("first_at").over(timeline)}
+        {"_begun": begun, "_next_block_at": F.lead("first_at").over(timeline)}
     )
     counted = edges.withColumn("_runs_before", F.sum("_begun").over(timeline) - F.col("_piece"))
-    return counted.where(is_last).select(key, "_slot", "_runs_before", "_next_slot_at")
+    return counted.where(is_last).select(key, "_block", "_runs_before", "_next_block_at")
 
 
-def next_within(events: DataFrame, candidates: DataFrame, key: str, at: str, label: str, horizon: int) -> DataFrame:
+def next_within(
+    events: DataFrame, candidates: DataFrame, key: str, at: str, label: str, horizon: int, slot_seconds: int = DAY
+) -> DataFrame:
     """For each event, the same key's earliest candidate that is later by 1 to ``horizon`` seconds.
 
     Adds ``next_label`` and ``gap_seconds``, both null if there is none. Of candidates at the same
-    second the one with the smallest ``label`` wins. Events and candidates are sorted together, so
-    no pairs are formed.
+    second the one with the smallest ``label`` wins; labels are never null.
+
+    Both sides are folded to one row per key and second, so a window holds at most the seconds of
+    one slot and one horizon, and no pairs are formed.
     """
-    own_slot = slot(F.col(at), horizon)
-    offers = candidates.select(
-        key, at, F.struct(at, label).alias("_offer"), F.explode(F.array(own_slot, own_slot - 1)).alias("_slot")
+    marks = candidates.select(key, at, F.col(label).alias("_label")).unionByName(
+        events.select(key, at, F.lit(True).alias("_asks")), allowMissingColumns=True
     )
-    together = events.withColumn("_slot", own_slot).unionByName(offers, allowMissingColumns=True)
-    # Latest first, and at equal times events before offers: all offers passed are strictly later.
-    passed = (
-        Window.partitionBy(key, "_slot")
-        .orderBy(F.desc(at), F.col("_offer").isNotNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seconds = marks.groupBy(key, at).agg(F.min("_label").alias("_label"), F.max("_asks").alias("_asks"))
+
+    # A second near the start of its slot also answers the events of the slot before.
+    own_slot = slot(F.col(at), slot_seconds)
+    spread = seconds.withColumn("_slot", F.explode(F.sequence(slot(F.col(at) - horizon, slot_seconds), own_slot)))
+    later = Window.partitionBy(key, "_slot").orderBy(F.desc(at)).rowsBetween(Window.unboundedPreceding, -1)
+    nearest = {
+        "next_label": F.last("_label", ignorenulls=True).over(later),
+        "gap_seconds": F.min(F.when(F.col("_label").isNotNull(), F.col(at))).over(later) - F.col(at),
+    }
+    is_answer = F.col("_asks") & (F.col("_slot") == own_slot) & (F.col("gap_seconds") <= horizon)
+    answers = spread.withColumns(nearest).where(is_answer).select(key, at, *nearest)
+    return events.join(answers, [key, at], "left").select(*events.columns, *nearest)
+
+
+def overlaps(spans: DataFrame, key: str, label: str, start: str, end: str, slot_seconds: int = HOUR) -> DataFrame:
+    """The pairs of one key's spans in which the second starts before the first has ended.
+
+    Spans are ordered by start, then by their unique ``label``; one without an ``end`` can only be
+    second. Returns ``first_label``, ``second_label``, the key and ``gap_seconds`` between the starts.
+
+    Spans are joined on exact seconds: in each slot that a span covers, either its own seconds or
+    those at which another span starts, whichever are fewer. So the join forms hardly a pair that is
+    no overlap, however crowded a slot is.
+    """
+    begin, finish = F.col(start), F.col(end)
+    slots = spans.groupBy(key, slot(begin, slot_seconds).alias("_slot")).agg(
+        F.collect_set(start).alias("_seconds"), F.count("*").alias("_spans")
     )
-    found = together.withColumn("_next", F.min("_offer").over(passed)).where(F.col("_offer").isNull())
-    gap = F.col("_next")[at] - F.col(at)
-    return found.select(
-        *events.columns,
-        F.when(gap <= horizon, F.col("_next")[label]).alias("next_label"),
-        F.when(gap <= horizon, gap).alias("gap_seconds"),
+    covered = F.explode(F.sequence(slot(begin, slot_seconds), slot(finish - 1, slot_seconds))).alias("_slot")
+    firsts = spans.where(finish > begin).select(key, F.col(label).alias("first_label"), start, end, covered)
+
+    # A span's own second only matters in a slot where some spans start together.
+    earliest = F.when(F.col("_spans") > F.size("_seconds"), begin).otherwise(begin + 1)
+    low = F.greatest(earliest, F.col("_slot") * slot_seconds)
+    high = F.least(finish, (F.col("_slot") + 1) * slot_seconds) - 1
+    # Spark's size estimate ignores the explode, so it must not choose to broadcast that side.
+    parts = firsts.hint("merge").join(slots, [key, "_slot"]).where(low <= high)
+    inside = F.when(high - low < F.size("_seconds"), F.sequence(low, high)).otherwise(
+        F.filter("_seconds", lambda second: second.between(low, high))
     )
+    hits = parts.select(key, "first_label", start, F.explode(inside).alias("_second"))
 
+    seconds = spans.select(key, F.col(label).alias("second_label"), begin.alias("_second"))
+    gap = F.col("_second") - begin
+    pairs = hits.join(seconds, [key, "_second"]).where((gap > 0) | (F.col("first_label") < F.col("second_label")))
+    return pairs.select("first_label", "second_label", key, gap.alias("gap_seconds"))
 
-def overlaps(spans: DataFrame, key: str, label: str, start: str, end: str, slot_seconds: int = 15 * MINUTE) -> DataFrame:
-    """The pairs of one key's spans in which the second starts before the first has ended.
 
-    Spans are ordered by start, then by their unique ``label``; one without an ``end`` can only be
-    second. A span meets only those that start in a slot it covers, so the work follows the number
-    of overlaps and not the square of a key's spans. Returns ``first_label``, ``second_label``, the
-    key and ``gap_seconds`` between the starts.
+def daily_peaks(spans: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+    """Per key and ``day`` since 1970, the ``peak`` number of spans open at once, first reached at ``peak_at``.
+
+    Also returns the number of ``spans`` that touch the day and their ``span_seconds`` within it. A
+    span includes its start but not its end, and is cut at each midnight. Openings and closings
+    are added up per second, so a window holds at most a day's seconds.
     """
-    covered = F.sequence(slot(F.col(start), slot_seconds), slot(F.col(end) - 1, slot_seconds))
-    position = F.struct(start, label)
-    firsts = spans.where(F.col(end) > F.col(start)).select(
-        key, end, position.alias("_first"), F.explode(covered).alias("_slot")
+    begin, finish, midnight = F.col(start), F.col(end), F.col("day") * DAY
+    days = spans.where(finish > begin).withColumn("day", F.explode(F.sequence(slot(begin, DAY), slot(finish - 1, DAY))))
+    opening = F.struct(F.greatest(begin, midnight).alias("_at"), F.lit(1).alias("_change"))
+    closing = F.struct(F.least(finish, midnight + DAY).alias("_at"), F.lit(-1).alias("_change"))
+    edges = days.select(*key, "day", F.inline(F.array(opening, closing)))
+    seconds = edges.groupBy(*key, "day", "_at").agg(
+        F.sum("_change").alias("_change"), F.count_if(F.col("_change") > 0).alias("_opened")
     )
-    seconds = spans.select(key, position.alias("_second"), slot(F.col(start), slot_seconds).alias("_slot"))
-    first, second = F.col("_first"), F.col("_second")
-    pairs = firsts.join(seconds, [key, "_slot"]).where((first < second) & (second[start] < F.col(end)))
-    return pairs.select(
-        first[label].alias("first_label"),
-        second[label].alias("second_label"),
-        key,
-        (second[start] - first[start]).alias("gap_seconds"),
+    levels = seconds.withColumn("_open", F.sum("_change").over(Window.partitionBy(*key, "day").orderBy("_at")))
+    return levels.groupBy(*key, "day").agg(
+        F.sum("_opened").alias("spans"),
+        F.sum((midnight - F.col("_at")) * F.col("_change")).alias("span_seconds"),
+        F.max("_open").alias("peak"),
+        F.min(F.struct(-F.col("_open"), "_at"))["_at"].alias("peak_at"),
     )

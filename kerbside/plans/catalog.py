@@ -36,11 +36,17 @@ def register_views(star: Mapping[str, DataFrame]) -> None:
 
 
 def register_tables(lake: Lake, database: str) -> None:
-    """Enter the star in the catalog as external tables, for other sessions and SQL engines."""
+    """Enter the star in the catalog as external tables, for other sessions and SQL engines.
+
+    Run it again after a load that added partitions.
+    """
     catalog = lake.spark.catalog
     lake.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for name, table in lake.star.items():
-        if catalog.tableExists(f"{database}.{name}"):
-            catalog.refreshTable(f"{database}.{name}")
-        else:
-            catalog.createTable(f"{database}.{name}", table.path, "parquet", table.schema)
+        entry = f"{database}.{name}"
+        if not catalog.tableExists(entry):
+            # Spark finds a folder's partition columns only if it is left to find the whole schema.
+            catalog.createTable(entry, table.path, "parquet", None if table.partition_by else table.schema)
+        if table.partition_by:
+            catalog.recoverPartitions(entry)
+        catalog.refreshTable(entry)

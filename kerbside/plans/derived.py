@@ -9,6 +9,7 @@ from kerbside.functions.rides import if_completed, is_completed
 from kerbside.operators.joins import matched, unmatched
 from kerbside.operators.timelines import value_runs
 from kerbside.schema import BIGINT, DOUBLE, INT, STRING, UTC_TIME, layout
+from kerbside.session import cached
 from kerbside.sources.lake import Lake
 from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Table
@@ -50,7 +51,8 @@ def refresh_summary(facts: DataFrame, silver: DataFrame, summary: Table, calenda
     additions = materialize(_summarize(pending.withColumn("date_key", calendar.key(F.col("date"))), new=True))
     touched = _summarize(matched(facts, additions, _SUMMARY_KEY), new=False)
     totals = (F.sum(name).alias(name) for name in _SUMMARY_TOTALS)
-    summary.merge(touched.unionByName(additions).groupBy(*_SUMMARY_KEY).agg(*totals))
+    with cached(touched.unionByName(additions).groupBy(*_SUMMARY_KEY).agg(*totals)) as changes:
+        summary.merge(changes)
 
 
 def history_table(lake: Lake) -> Table:

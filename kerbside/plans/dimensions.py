@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.rides import placeholder_name
 from kerbside.operators.joins import matched, unmatched
 from kerbside.operators.keys import assign_keys
+from kerbside.session import run_together
+from kerbside.sources.lake import Lake
 from kerbside.sources.tables import Table
 
 
@@ -18,15 +20,15 @@ class KeyedMembers(NamedTuple):
     new: DataFrame
 
 
-def new_customers(silver: DataFrame, dimension: Table) -> DataFrame:
+def new_customers(rides: DataFrame, dimension: Table) -> DataFrame:
     """Customers that the dimension lacks, each with a placeholder name."""
-    unseen = dimension.unseen(silver.select("customer_id").distinct())
+    unseen = dimension.unseen(rides.select("customer_id").distinct())
     return unseen.withColumn("customer_name", placeholder_name(F.col("customer_id")))
 
 
-def new_drivers(silver: DataFrame, dimension: Table) -> DataFrame:
+def new_drivers(rides: DataFrame, dimension: Table) -> DataFrame:
     """Drivers that the dimension lacks, each with the known vehicle type they drove most often."""
-    usage = dimension.unseen(silver.groupBy("driver_id", "vehicle_type").count())
+    usage = dimension.unseen(rides.groupBy("driver_id", "vehicle_type").count())
     preference = F.struct(F.isnull("vehicle_type"), -F.col("count"), "vehicle_type")
     return usage.groupBy("driver_id").agg(F.min(preference)["vehicle_type"].alias("vehicle_type"))
 
@@ -51,3 +53,26 @@ def _keyed_members(names: DataFrame, key: str, dimension: Table) -> KeyedMembers
     new = assign_keys(unmatched(names, stored, dimension.key), key, taken=stored)
     known = matched(stored, names, dimension.key).groupBy(*dimension.key).agg(F.min(key).alias(key))
     return KeyedMembers(used=new.unionByName(known), new=new)
+
+
+def repair_dimensions(lake: Lake) -> None:
+    """Rewrite the dimensions so that joins to them double no customer or driver, and lose none.
+
+    Each customer and driver keeps one row, with the smallest known attribute, and those who occur
+    only in the facts are added. Locations and payment methods lose their repeated rows; a key
+    without a name, or with two, can't be mended from the star and stays for the audit to report.
+    """
+    facts = lake.fact_rides.read()
+
+    def repair_people(dimension: Table, unknown: DataFrame) -> None:
+        key, attribute = dimension.schema.names
+        once = dimension.read().groupBy(key).agg(F.min(attribute).alias(attribute))
+        dimension.replace(once.unionByName(unknown.dropna(subset=key)))
+
+    run_together(
+        lake.spark,
+        lambda: repair_people(lake.dim_customer, new_customers(facts, lake.dim_customer)),
+        lambda: repair_people(lake.dim_driver, new_drivers(facts, lake.dim_driver)),
+        lambda: lake.dim_location.replace(lake.dim_location.read().distinct()),
+        lambda: lake.dim_payment.replace(lake.dim_payment.read().distinct()),
+    )

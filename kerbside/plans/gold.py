@@ -9,15 +9,15 @@ from kerbside.operators.keys import irregular_keys, with_key
 from kerbside.plans import dimensions
 from kerbside.session import run_together
 from kerbside.sources.lake import Lake
-from kerbside.sources.storage import materialize
+from kerbside.sources.storage import materialize, temporary_scratch
 
 
 class StarLoad:
-    """One load of silver into the star, in two writes: the facts, then the dimensions.
+    """One load of silver bookings into the star, in two writes: the facts, then the dimensions.
 
     Creating it works out all new dimension members, and so reads every stored dimension: an
-    unreadable one fails the load before anything is appended. Keys depend only on silver and the
-    stored dimensions, so a load that stopped between the writes is completed by running it again.
+    unreadable one fails the load before anything is appended. Keys depend only on the bookings and
+    the stored dimensions, so a load that stopped between the writes is completed by running it again.
 
     Silver is not cached. Each dimension scans just its own one or two columns.
     """
@@ -34,15 +34,14 @@ class StarLoad:
             lambda: dimensions.payment_members(silver, lake.dim_payment),
         )
 
-    def write_facts(self) -> None:
-        """Append the bookings that the fact table lacks."""
-        rides, locations, payments = run_together(
+    def facts(self) -> DataFrame:
+        """The fact row of every booking, whether stored or not."""
+        locations, payments = run_together(
             self._lake.spark,
-            lambda: self._lake.fact_rides.unseen(self._silver),
             lambda: irregular_keys(self._locations.used),
             lambda: irregular_keys(self._payments.used),
         )
-        rides = with_key(rides, "pickup_location", "pickup_location_key", locations)
+        rides = with_key(self._silver, "pickup_location", "pickup_location_key", locations)
         rides = with_key(rides, "drop_location", "drop_location_key", locations)
         rides = with_key(rides, "payment_method", "payment_key", payments)
         derived = {
@@ -50,23 +49,59 @@ class StarLoad:
             "time_of_day": time_of_day(F.col("time")),
             "fare_per_distance": fare_per_distance(),
         }
-        self._lake.fact_rides.append(rides.withColumns(derived))
+        return rides.withColumns(derived).select(*self._lake.fact_rides.schema.names)
 
-    def write_dimensions(self) -> None:
-        """Append new customers, drivers and locations; replace payment methods and dates."""
+    def write_facts(self) -> None:
+        """Append the bookings that the fact table lacks."""
+        self._lake.fact_rides.append_new(self.facts())
+
+    def write_dimensions(self, *, keep_unused_payments: bool = False) -> None:
+        """Append new customers, drivers and locations, and replace the dates.
+
+        Payment methods are replaced by those of the loaded bookings, unless told to keep the others.
+        """
         lake = self._lake
+
+        def write_payments() -> None:
+            if keep_unused_payments:
+                lake.dim_payment.append(self._payments.new)
+            else:
+                lake.dim_payment.replace(self._payments.used)
+
         run_together(
             lake.spark,
             lambda: lake.dim_customer.append(self._customers),
             lambda: lake.dim_driver.append(self._drivers),
             lambda: lake.dim_location.append(self._locations.new),
-            lambda: lake.dim_payment.replace(self._payments.used),
+            write_payments,
             lambda: lake.dim_date.overwrite(self._calendar.days(lake.spark)),
         )
 
 
 def load_gold(silver: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Load all of silver into the star. Stored facts never change, and a rerun changes no table."""
+    with temporary_scratch():
+        load = StarLoad(silver, lake, calendar)
+        load.write_facts()
+        load.write_dimensions()
+
+
+def extend_gold(bookings: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+    """Load just some of silver's bookings, such as those that are new since the last load. Safe to repeat."""
+    with temporary_scratch():
+        load = StarLoad(bookings, lake, calendar)
+        lake.fact_rides.append(lake.fact_rides.unseen_in_batch(load.facts()))
+        load.write_dimensions(keep_unused_payments=True)
+
+
+def revise_gold(silver: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Make the facts follow silver also where a booking was corrected, which ``load_gold`` never does.
+
+    Facts that silver lacks stay. Returns ``booking_id`` and ``merge_action``, inserted or updated,
+    for the facts that changed.
+    """
     load = StarLoad(silver, lake, calendar)
-    load.write_facts()
-    load.write_dimensions()
+    changes = materialize(lake.fact_rides.differences(load.facts()))
+    lake.fact_rides.merge(changes)
+    load.write_dimensions(keep_unused_payments=True)
+    return changes.select("booking_id", "merge_action")

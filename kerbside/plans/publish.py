@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from kerbside.functions.json_text import is_json, object_fields, on_one_line
+from kerbside.functions.json_text import is_json, on_one_line, with_object
 from kerbside.schema import layout
 from kerbside.sources.log import EventLog
-from kerbside.sources.messages import ride_message
+from kerbside.sources.messages import encode_rides
 from kerbside.sources.storage import materialize
 
 ACCEPTED = 200
@@ -20,14 +20,16 @@ def answer_requests(requests: DataFrame) -> DataFrame:
     Any single JSON value is accepted, and a missing body stands for the empty object. Ride fields
     are not checked here, so the log keeps everything that senders said.
     """
-    body = F.coalesce("body", F.lit("{}"))
-    judged = requests.select("request_id", "received_at", F.when(is_json(body), on_one_line(body)).alias("message"))
-    sent_id = F.col("Booking_ID")
-    return judged.select("*", object_fields(F.col("message"), layout(Booking_ID=VariantType()))).select(
+    body, sent_id = F.col("body"), F.col("ride.Booking_ID")
+    posted = requests.select("request_id", "received_at", F.coalesce(body, F.lit("{}")).alias("body"))
+    parsed = with_object(posted, "ride", body, layout(Booking_ID=VariantType()))
+    # Only the few bodies that are no object are parsed a second time.
+    judged = parsed.withColumn("accepted", F.col("ride").isNotNull() | is_json(body))
+    return judged.select(
         "request_id",
         "received_at",
-        F.when(F.col("message").isNull(), REFUSED).otherwise(ACCEPTED).alias("status_code"),
-        "message",
+        F.when(F.col("accepted"), ACCEPTED).otherwise(REFUSED).alias("status_code"),
+        F.when(F.col("accepted"), on_one_line(body)).alias("message"),
         F.when(F.schema_of_variant(sent_id) == "STRING", sent_id.cast("string")).alias("booking_id"),
     )
 
@@ -44,4 +46,4 @@ def publish_requests(requests: DataFrame, log: EventLog) -> DataFrame:
 
 def republish_rides(silver: DataFrame, log: EventLog) -> None:
     """Append one message per stored booking, so that history can run through both paths again."""
-    log.append(silver.select(ride_message().alias("value")))
+    log.append(encode_rides(silver))

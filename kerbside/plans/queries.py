@@ -18,10 +18,10 @@ from kerbside.operators.joins import join_on, look_up
 from kerbside.plans import catalog, derived, dimensions
 from kerbside.plans.bronze import compact_bronze, replay_log
 from kerbside.plans.chain import Retry, layer_steps, run_chain, run_steps
-from kerbside.plans.gold import StarLoad, load_gold
+from kerbside.plans.gold import StarLoad, load_gold, revise_gold
 from kerbside.plans.publish import publish_requests, republish_rides
 from kerbside.plans.silver import apply_corrections, load_silver, relayout_silver, valid_rides, yearly_partitions
-from kerbside.schema import FACT_RIDES, INT, SILVER, STRING, layout
+from kerbside.schema import FACT_RIDES, INT, STRING, layout
 from kerbside.session import run_together
 from kerbside.sources.lake import BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
 from kerbside.sources.log import FileLog
@@ -63,6 +63,10 @@ def _with_names(facts: DataFrame, lake: Lake) -> DataFrame:
     return named.select(*FACT_RIDES.names, "pickup_location", "drop_location", "payment_method", *extras)
 
 
+def _with_actions(rows: DataFrame, actions: DataFrame) -> DataFrame:
+    return rows.join(actions, "booking_id", "left").fillna({"merge_action": "unchanged"})
+
+
 def publish_ride_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the posted bodies that are JSON to a log, and answer each request with a status."""
     return publish_requests(DataFolder(spark, data_dir).requests(), FileLog.scratch(spark))
@@ -73,7 +77,7 @@ def republish_silver_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     log = FileLog.scratch(spark)
     republish_rides(DataFolder(spark, data_dir).silver(), log)
     message, fields = payload_text(), F.col("fields")
-    written = log.read(spark).select(message.alias("message"), F.from_json(message, "map<string, string>").alias("fields"))
+    written = log.read(spark).withColumns({"message": message, "fields": F.from_json(message, "map<string, string>")})
     return written.select(
         fields["Booking_ID"].alias("booking_id"),
         "message",
@@ -127,8 +131,7 @@ def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     silver = _lake_with(spark, silver=data.silver()).silver
     actions = apply_corrections(data.messages(), silver)
-    merged = silver.read().join(actions, "booking_id", "left")
-    return merged.select(*SILVER.names, F.coalesce("merge_action", F.lit("unchanged")).alias("merge_action"))
+    return _with_actions(silver.read(), actions)
 
 
 def silver_relayout_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +158,29 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_names(lake.fact_rides.read_since(before), lake)
 
 
+def gold_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge silver into the stored facts, corrected bookings too; ``merge_action`` tells what became of each."""
+    data = DataFolder(spark, data_dir)
+    lake = _lake_with(spark, **_stored_star(data))
+    actions = revise_gold(data.silver(), lake)
+    facts = _with_names(_with_actions(lake.fact_rides.read(), actions), lake)
+    return facts.drop("pickup_location_key", "drop_location_key", "payment_key")
+
+
+def dim_member_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop repeated dimension members and add people known only to the facts; count rows and broken facts."""
+    data = DataFolder(spark, data_dir)
+    lake = _lake_with(spark, **_stored_star(data))
+    dimensions.repair_dimensions(lake)
+
+    def health(star: Mapping[str, DataFrame], moment: str) -> DataFrame:
+        members = {name: star[name] for name in ("dim_customer", "dim_driver", "dim_location", "dim_payment")}
+        dangling = dangling_facts(star).withColumnRenamed("dangling_facts", f"dangling_facts_{moment}")
+        return row_counts(members, f"rows_{moment}").join(dangling, "table_name")
+
+    return health(data.star(), "before").join(health(DataFolder(spark, lake.root).star(), "after"), "table_name")
+
+
 def dim_customer_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the customers first seen in silver to their dimension, each with a placeholder name."""
     data = DataFolder(spark, data_dir)

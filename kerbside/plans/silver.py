@@ -52,21 +52,11 @@ def apply_corrections(messages: DataFrame, silver: Table) -> DataFrame:
     Returns ``booking_id`` and ``merge_action``, inserted or updated, for the rows that changed.
     """
     latest = as_silver(last_per_key(clean_values(decode_text(messages)), "booking_id", ARRIVAL_ORDER))
-    changes = materialize(_differences(latest, silver.stored()))
+    changes = materialize(silver.differences(latest))
     silver.merge(changes)
     return changes.select("booking_id", "merge_action")
 
 
-def _differences(latest: DataFrame, stored: DataFrame | None) -> DataFrame:
-    if stored is None:
-        return latest.withColumn("merge_action", F.lit("inserted"))
-    row, before = F.struct(*SILVER.names), F.col("_before")
-    compared = latest.join(stored.select("booking_id", row.alias("_before")), "booking_id", "left")
-    action = F.when(before.isNull(), "inserted").otherwise("updated").alias("merge_action")
-    # A merge that stopped between two partitions can leave a booking in both.
-    return compared.where(~row.eqNullSafe(before)).select(*SILVER.names, action).distinct()
-
-
 def relayout_silver(source: Table, target: Table) -> None:
     """Copy silver, unchanged, to a table with other partitions. A rerun copies only what is missing."""
     target.append_new(source.read())

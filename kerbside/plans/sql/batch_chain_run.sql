@@ -1,16 +1,6 @@
 -- Rows and keys of the eight tables after one run on an empty lake.
 WITH bronze_rides AS $bronze_replay,
-silver AS $silver_first_load,
-keys AS (
-    SELECT 'bronze' AS table_name, booking_id AS key FROM bronze_rides
-    UNION ALL SELECT 'silver', booking_id FROM silver
-    UNION ALL SELECT 'fact_rides', booking_id FROM silver
-    UNION ALL SELECT DISTINCT 'dim_customer', customer_id FROM silver
-    UNION ALL SELECT DISTINCT 'dim_driver', driver_id FROM silver
-    UNION ALL SELECT DISTINCT 'dim_location', unnest([pickup_location, drop_location]) FROM silver
-    UNION ALL SELECT DISTINCT 'dim_payment', payment_method FROM silver
-    UNION ALL SELECT 'dim_date', date::VARCHAR FROM $calendar_days
-)
-SELECT table_name, count(*) AS row_count, count(DISTINCT key) AS distinct_keys, count(*) - count(key) AS null_keys
-FROM keys
-GROUP BY table_name
+silver AS $silver_first_load
+FROM $table_profile
+UNION ALL
+SELECT 'bronze', count(*), count(DISTINCT booking_id), count(*) - count(booking_id) FROM bronze_rides

@@ -1,4 +1,4 @@
-"""Reports on the fleet: scorecards, shifts and impossible double rides."""
+"""Reports on the fleet: scorecards, shifts, peak load and impossible double rides."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from kerbside.functions.clock import DAY, HOUR, MINUTE, from_epoch_second
 from kerbside.functions.rides import if_completed, is_completed, is_set, ride_start
 from kerbside.operators.joins import look_up
 from kerbside.operators.ranking import rank_by_count
-from kerbside.operators.timelines import overlaps, sessions
+from kerbside.operators.timelines import daily_peaks, overlaps, sessions
 
 
 def scorecard(facts: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -32,13 +32,13 @@ def scorecard(facts: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def _timed_rides(facts: DataFrame, year: int) -> DataFrame:
-    return facts.withColumn("start", ride_start(year)).dropna(subset=["driver_id", "start"])
+    return facts.withColumn("start", ride_start(year)).dropna(subset="start")
 
 
 def shifts(facts: DataFrame, break_seconds: int = 2 * HOUR, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each driver's rides cut into shifts wherever two starts lie more than ``break_seconds`` apart."""
     figures = {"rides": F.lit(1), "completed": is_completed().cast("int"), "revenue": if_completed("booking_value")}
-    rides = _timed_rides(facts, year).withColumns(figures)
+    rides = _timed_rides(facts, year).dropna(subset="driver_id").withColumns(figures)
     return sessions(rides, ["driver_id"], "start", break_seconds, dict.fromkeys(figures, F.sum)).select(
         "driver_id",
         from_epoch_second(F.col("first_at")).alias("shift_start"),
@@ -47,12 +47,28 @@ def shifts(facts: DataFrame, break_seconds: int = 2 * HOUR, year: int = DEFAULT_
     )
 
 
-def overlapping_rides(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Pairs of one driver's completed rides in which the second starts before the first has ended."""
+def _trips(facts: DataFrame, year: int) -> DataFrame:
+    """Completed rides with their ``start`` and, if the trip took some time, their ``end``."""
     start, trip = F.col("start"), F.col("avg_ctat") * MINUTE
     # No ride starts after the year is over, so an absurdly long trip need not be followed further.
     rest_of_year = (F.unix_date(F.lit(Calendar.of_year(year).last)) + 1).cast("long") * DAY - start
     end = start + F.when(trip > 0, F.floor(F.least(trip, rest_of_year.cast("double")) + 0.5))
-    rides = _timed_rides(facts.where(is_completed()), year).withColumn("end", end)
-    pairs = overlaps(rides, "driver_id", "booking_id", "start", "end")
+    return _timed_rides(facts.where(is_completed()), year).withColumn("end", end)
+
+
+def overlapping_rides(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Pairs of one driver's completed rides in which the second starts before the first has ended."""
+    pairs = overlaps(_trips(facts, year).dropna(subset="driver_id"), "driver_id", "booking_id", "start", "end")
     return pairs.withColumnsRenamed({"first_label": "first_booking_id", "second_label": "second_booking_id"})
+
+
+def peak_load(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per day and vehicle type, the most completed rides under way at once: the fleet that was needed."""
+    return daily_peaks(_trips(facts, year), ["vehicle_type"], "start", "end").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("date"),
+        "vehicle_type",
+        F.col("spans").alias("rides"),
+        (F.col("span_seconds") / HOUR).alias("ride_hours"),
+        F.col("peak").alias("peak_rides"),
+        from_epoch_second(F.col("peak_at")).alias("peak_at"),
+    )

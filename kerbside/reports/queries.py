@@ -104,3 +104,8 @@ def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of completed rides that one driver seems to have driven at the same time."""
     return fleet.overlapping_rides(DataFolder(spark, data_dir).facts())
+
+
+def fleet_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rides under way at once, per day and vehicle type, for sizing the fleet."""
+    return fleet.peak_load(DataFolder(spark, data_dir).facts())

@@ -10,6 +10,9 @@ from kerbside.operators.ranking import exact_percentiles
 from kerbside.sources.storage import materialize
 
 FARE_QUANTILES = {"p50_value": 0.5, "p90_value": 0.9, "p99_value": 0.99}
+CUBE_BITS = {"quarter": 4, "vehicle_type": 2, "time_of_day": 1}
+PRICE_GROUP = ("vehicle_type", "time_of_day")
+OVERPRICE_FACTOR = 4
 
 
 def by_month_and_payment(facts: DataFrame, payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -17,7 +20,11 @@ def by_month_and_payment(facts: DataFrame, payments: DataFrame, year: int = DEFA
     by_key = (
         facts.where(is_completed())
         .groupBy(F.trunc(ride_date(year), "month").alias("first_day"), "payment_key")
-        .agg(F.count("*").alias("rides"), F.count("booking_value").alias("fares"), F.sum("booking_value").alias("value"))
+        .agg(
+            F.count("*").alias("rides"),
+            F.count("booking_value").alias("fares"),
+            F.sum("booking_value").alias("value"),
+        )
     )
     named = look_up(by_key, "payment_key", payments.select("payment_key", "payment_method"), "payment_method")
     by_method = named.groupBy(
@@ -37,20 +44,17 @@ def cube(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     Every subtotal is included. ``rolled_up`` adds 4, 2 and 1 for each of the three that is left
     out, which tells a subtotal from a real null.
     """
-    attributes = ("quarter", "vehicle_type", "time_of_day")
     rides = facts.where(is_completed()).withColumn("quarter", F.quarter(ride_date(year)))
-    # The cube makes eight copies of its input, so rides are folded per customer first.
-    per_customer = rides.groupBy("customer_id", *attributes).agg(
-        F.count("*").alias("rides"), F.sum("booking_value").alias("revenue"), F.sum("ride_distance").alias("distance")
-    )
-    cells = per_customer.cube(*attributes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("rides").alias("rides"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("distance").alias("distance"),
-    )
-    return cells.select("rolled_up", *attributes, "rides", "customers", "revenue", "distance")
+    measures = {"rides": F.lit(1), "revenue": F.col("booking_value"), "distance": F.col("ride_distance")}
+    totals = [F.sum(name).alias(name) for name in measures]
+    # ``DataFrame.cube`` would shuffle eight copies of these rows to count distinct customers. With
+    # each customer's few rows in one partition, the copies are made and folded where they lie.
+    finest = rides.withColumns(measures).groupBy("customer_id", *CUBE_BITS).agg(*totals).repartition("customer_id")
+    levels = finest.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_BITS.values())))))
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_BITS.items()}
+    per_customer = levels.withColumns(kept).groupBy("customer_id", "rolled_up", *CUBE_BITS).agg(*totals)
+    cells = per_customer.groupBy("rolled_up", *CUBE_BITS).agg(F.count("customer_id").alias("customers"), *totals)
+    return cells.select("rolled_up", *CUBE_BITS, "rides", "customers", "revenue", "distance")
 
 
 def weekly_trend(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -70,18 +74,28 @@ def weekly_trend(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     return daily.withColumns(weeks).withColumn("week_ratio", F.try_divide("revenue_7d", "previous_7d"))
 
 
-def overpriced_rides(facts: DataFrame, factor: float = 4) -> DataFrame:
+def median_fares(facts: DataFrame) -> DataFrame:
+    """The exact ``median_fare`` per kilometre for each vehicle type and time of day, among fares above 0."""
+    priced = facts.where(F.col("fare_per_distance") > 0)
+    return materialize(exact_percentiles(priced, PRICE_GROUP, "fare_per_distance", {"median_fare": 50}).drop("values"))
+
+
+def above_median(rides: DataFrame, medians: DataFrame, factor: float = OVERPRICE_FACTOR) -> DataFrame:
+    """The rides, in a batch or a stream, that cost over ``factor`` times their group's ``median_fares``."""
+    fare, median = F.col("fare_per_distance"), F.col("median_fare")
+    compared = join_on(rides.where(fare > 0), medians, PRICE_GROUP, "inner")
+    return compared.where(fare > factor * median).withColumn("times_median", fare / median)
+
+
+def overpriced_rides(facts: DataFrame, factor: float = OVERPRICE_FACTOR) -> DataFrame:
     """Rides that cost over ``factor`` times the median per kilometre for their vehicle type and time of day."""
-    group, fare = ["vehicle_type", "time_of_day"], F.col("fare_per_distance")
-    priced = facts.where(fare > 0).select("booking_id", *group, fare)
-    medians = materialize(exact_percentiles(priced, group, "fare_per_distance", {"median_fare": 50}).drop("values"))
-    outliers = join_on(priced, medians, group, "inner").where(fare > factor * F.col("median_fare"))
-    return outliers.withColumn("times_median", fare / F.col("median_fare"))
+    return above_median(facts.select("booking_id", *PRICE_GROUP, "fare_per_distance"), median_fares(facts), factor)
 
 
 def fare_quantiles(facts: DataFrame, year: int = DEFAULT_YEAR, rank_error: float = 0.0002) -> DataFrame:
     """Estimated fare quantiles of completed rides per month and vehicle type, from mergeable sketches."""
-    rides = facts.where(is_completed() & F.col("booking_value").isNotNull()).withColumn("month", F.month(ride_date(year)))
+    priced = facts.where(is_completed() & F.col("booking_value").isNotNull())
+    rides = priced.withColumn("month", F.month(ride_date(year)))
     estimates = F.percentile_approx("booking_value", list(FARE_QUANTILES.values()), int(1 / rank_error))
     groups = (
         rides.dropna(subset="month")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,5 +51,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        results = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [result.result() for result in results]

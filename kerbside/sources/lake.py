@@ -11,6 +11,7 @@ from kerbside.sources.tables import Table
 
 BY_MONTH_AND_DAY = ("month", "day")
 BY_YEAR_MONTH_AND_DAY = ("year", "month", "day")
+BY_DATE_KEY = ("date_key",)
 
 
 def silver_table(spark: SparkSession, path: str, partition_by: tuple[str, ...] = BY_MONTH_AND_DAY) -> Table:
@@ -19,15 +20,27 @@ def silver_table(spark: SparkSession, path: str, partition_by: tuple[str, ...] =
 
 
 class Lake:
-    """The eight tables under one root: ``bronze``, ``silver`` and the star in ``gold``."""
+    """The eight tables under one root: ``bronze``, ``silver`` and the star in ``gold``.
 
-    def __init__(self, spark: SparkSession, root: str, silver_partitions: tuple[str, ...] = BY_MONTH_AND_DAY):
+    A large lake should use ``BY_YEAR_MONTH_AND_DAY`` for silver and ``BY_DATE_KEY`` for the facts:
+    queries then skip other days, and corrections rewrite only the days that they touch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        silver_partitions: tuple[str, ...] = BY_MONTH_AND_DAY,
+        fact_partitions: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.root = root = root.rstrip("/")
         self.bronze = Table(spark, f"{root}/bronze", schema.BRONZE, ("booking_id",))
         self.silver = silver_table(spark, f"{root}/silver", silver_partitions)
         gold = f"{root}/gold"
-        self.fact_rides = Table(spark, f"{gold}/fact_rides", schema.FACT_RIDES, ("booking_id",), key_has_nulls=False)
+        self.fact_rides = Table(
+            spark, f"{gold}/fact_rides", schema.FACT_RIDES, ("booking_id",), fact_partitions, key_has_nulls=False
+        )
         self.dim_customer = Table(spark, f"{gold}/dim_customer", schema.DIM_CUSTOMER, ("customer_id",))
         self.dim_driver = Table(spark, f"{gold}/dim_driver", schema.DIM_DRIVER, ("driver_id",))
         self.dim_location = Table(spark, f"{gold}/dim_location", schema.DIM_LOCATION, ("location",))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import DATE_FORMAT, finite
-from kerbside.functions.json_text import object_fields, on_one_line
+from kerbside.functions.json_text import on_one_line, with_object
 from kerbside.schema import FIELD_OF_COLUMN, MEASURES, MESSAGE_FIELDS, RIDE_COLUMNS, STRING, layout
 
 
@@ -15,19 +15,20 @@ def payload_text() -> Column:
     return F.col("value").cast("string")
 
 
-def ride_fields(columns: Sequence[str] = RIDE_COLUMNS, *, typed: bool = False) -> Column:
-    """Generate the named ride columns from the payload in ``value``, parsing it once.
+def with_ride_fields(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS, *, typed: bool = False) -> DataFrame:
+    """Add the named ride columns from the payload in ``value``, parsing it once.
 
     A payload that is not exactly one JSON object in UTF-8 gives nulls.
     """
-    fields = (FIELD_OF_COLUMN[name] for name in columns)
-    wanted = layout(**{field: MESSAGE_FIELDS[field] if typed else STRING for field in fields})
-    return object_fields(payload_text(), wanted).alias(*columns)
+    fields = {name: FIELD_OF_COLUMN[name] for name in columns}
+    wanted = layout(**{field: MESSAGE_FIELDS[field] if typed else STRING for field in fields.values()})
+    parsed = with_object(messages, "_ride", payload_text(), wanted)
+    return parsed.select(*messages.columns, *(F.col(f"_ride.{field}").alias(name) for name, field in fields.items()))
 
 
 def decode_text(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS) -> DataFrame:
     """Replace the payload by ride columns as text: strings as sent, other values as compact JSON."""
-    return messages.select("*", ride_fields(columns)).drop("value")
+    return with_ride_fields(messages, columns).drop("value")
 
 
 def decode_typed(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS) -> DataFrame:
@@ -35,12 +36,13 @@ def decode_typed(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS) ->
 
     Types are strict: a quoted number is no measure, and 1.0 is no flag. Both give null.
     """
-    return messages.select("*", ride_fields(columns, typed=True)).drop("value")
+    return with_ride_fields(messages, columns, typed=True).drop("value")
 
 
-def ride_message() -> Column:
-    """A silver row as a one-line JSON message with all 22 fields, nulls spelled out."""
+def encode_rides(silver: DataFrame) -> DataFrame:
+    """Each silver row as a ``value``: a one-line JSON message with all 22 fields, nulls spelled out."""
     values = {name: finite(F.col(name)) if name in MEASURES else F.col(name) for name in RIDE_COLUMNS}
     values["date"] = F.date_format("date", DATE_FORMAT)
     record = F.struct(*(value.alias(FIELD_OF_COLUMN[name]) for name, value in values.items()))
-    return on_one_line(F.to_json(record, {"ignoreNullFields": "false"}))
+    encoded = silver.select(F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
+    return encoded.select(on_one_line(F.col("json")).alias("value"))

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made within the innermost ``temporary_scratch`` block, if there is one.
+_made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,6 +31,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def partition_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names on the first path of ``name=value`` folders below a folder, outermost first."""
+    files, location = _locate(spark, path)
+    is_partition = spark._jvm.org.apache.hadoop.fs.GlobFilter("*=*")
+    names = []
+    while len(found := files.listStatus(location, is_partition)):
+        location = found[0].getPath()
+        names.append(location.getName().partition("=")[0].lower())
+    return tuple(names)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that is still free."""
     files, origin = _locate(spark, source)
@@ -53,9 +70,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not files.mkdirs(made_here):
         raise OSError(f"could not create {path}")
     files.deleteOnExit(made_here)
+    if (made := _made_in_block.get()) is not None:
+        made.append((files, made_here))
     return path
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, so that a long run doesn't pile them up.
+
+    No DataFrame that reads one of them may outlive the block.
+    """
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for files, made_here in made:
+            files.cancelDeleteOnExit(made_here)
+            files.delete(made_here, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back.
 

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.joins import matched, unmatched
-from kerbside.session import cached
+from kerbside.operators.joins import join_on, matched, unmatched
 from kerbside.sources import storage
 
+BROADCAST_KEY_BYTES = 32 * 1024 * 1024
+
+_BYTES_PER_BROADCAST_ROW = 48
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_MANIFEST = "_spark_metadata"
 
@@ -61,6 +63,10 @@ class Table:
             raise
         if missing := [name for name in self.schema.names if name not in found]:
             raise TableError(f"{self.path} lacks the columns {', '.join(missing)}")
+        # A folder that has lost its last partition ends the path early, so fewer levels may be found.
+        levels = storage.partition_columns(self.spark, self.path)
+        if levels != self.partition_by[: len(levels) or None]:
+            raise TableError(f"{self.path} is partitioned by {list(levels)}, not by {list(self.partition_by)}")
         return self.read()
 
     def is_fed_by_stream(self) -> bool:
@@ -80,6 +86,32 @@ class Table:
         stored = self.stored()
         return rows if stored is None else unmatched(rows, stored, self.key, self.key_has_nulls)
 
+    def unseen_in_batch(self, rows: DataFrame, broadcast_bytes: int = BROADCAST_KEY_BYTES) -> DataFrame:
+        """Like ``unseen``, for rows that are cheap to read again and usually few beside the table.
+
+        Their keys are measured. If these take at most ``broadcast_bytes`` they are sent to the scan
+        of the table, so that the stored keys are not shuffled for every batch.
+        """
+        stored = self.stored()
+        if stored is None:
+            return rows
+        known, offered = stored.select(*self.key), rows.select(*self.key)
+        (key_bytes,) = offered.agg(F.sum(F.octet_length(F.concat_ws("", *self.key)) + _BYTES_PER_BROADCAST_ROW)).first()
+        if (key_bytes or 0) <= broadcast_bytes:
+            known = join_on(known, F.broadcast(offered), self.key, "left_semi", self.key_has_nulls)
+        return unmatched(rows, known, self.key, self.key_has_nulls)
+
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """The rows that the table doesn't hold as they are, each with a ``merge_action``: inserted or updated."""
+        stored, rows = self.stored(), rows.to(self.schema)
+        if stored is None:
+            return rows.withColumn("merge_action", F.lit("inserted"))
+        row, before = F.struct(*self.schema.names), F.col("_before")
+        compared = join_on(rows, stored.select(*self.key, row.alias("_before")), self.key, "left", self.key_has_nulls)
+        action = F.when(before.isNull(), "inserted").otherwise("updated").alias("merge_action")
+        # A merge that stopped between two partitions can leave a key in both.
+        return compared.where(~row.eqNullSafe(before)).select(*self.schema.names, action).distinct()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping what is there."""
         self._writer(rows).mode("append").parquet(self.path)
@@ -110,18 +142,17 @@ class Table:
         """Put each changed row in place of the stored row with its key, or insert it.
 
         A change for which ``keep`` is not true only removes the stored row. ``changes`` must hold
-        each key once. Only the partitions that gain or lose a row are read whole and rewritten.
+        each key once, and is read several times, so it should be cached or materialized. Only the
+        partitions that gain or lose a row are read whole and rewritten.
         """
         keep = F.lit(True) if keep is None else keep.eqNullSafe(True)
         stored = self.stored()
         if stored is None:
             self.append(changes.where(keep))
-            return
-        with cached(changes):
-            if self.partition_by:
-                self._merge_partitions(stored, changes, keep)
-            elif changes.count():
-                self.replace(self._merged(stored, changes, keep))
+        elif self.partition_by:
+            self._merge_partitions(stored, changes, keep)
+        elif changes.count():
+            self.replace(self._merged(stored, changes, keep))
 
     def _merged(self, stored: DataFrame, changes: DataFrame, keep: Column) -> DataFrame:
         untouched = unmatched(stored, changes, self.key, self.key_has_nulls)

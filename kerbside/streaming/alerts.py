@@ -43,13 +43,15 @@ def notifications_table(lake: Lake) -> BatchTable:
     return BatchTable(lake.spark, f"{lake.root}/notifications", _ALERT)
 
 
-def start_alerts(log: EventLog, lake: Lake, run: StreamRun, rules: Sequence[AlertRule] = RULES) -> StreamingQuery:
+def start_alerts(
+    log: EventLog, lake: Lake, run: StreamRun, rules: Sequence[AlertRule] = RULES, forget_after: int | None = None
+) -> StreamingQuery:
     """Keep the alerts table current with the log, by arrival time and counting each booking once.
 
     A window gets its row as soon as it is above the threshold, and loses it if it falls back. The
     rules run in one query: they share the scan and the seen bookings, and fail together.
     """
-    rides = distinct_bookings(log.read_stream(lake.spark), columns_read(rules))
+    rides = distinct_bookings(log.read_stream(lake.spark), columns_read(rules), forget_after)
     return alerts_table(lake).follow(judge(rides, rules), run, keep=is_alerting())
 
 

@@ -13,13 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import MINUTE, to_instant
+from kerbside.functions.clock import MICROS, MINUTE, to_instant
 from kerbside.operators.dedup import first_per_key, ordered_row
 from kerbside.schema import ARRIVAL_ORDER
 from kerbside.sources.messages import decode_typed
 
 SILENCE_SECONDS = 10 * MINUTE
-_MICROS = 1_000_000
 
 
 def first_arrivals(rides: DataFrame) -> DataFrame:
@@ -37,9 +36,13 @@ def first_arrivals(rides: DataFrame) -> DataFrame:
     return touched.where("_is_new").select("booking_id", "_first.*").select(*rides.columns)
 
 
-def distinct_bookings(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The typed ``columns`` of each booking's first message. Only these are parsed and kept as state."""
-    return first_arrivals(decode_typed(messages, ["booking_id", *columns]))
+def distinct_bookings(messages: DataFrame, columns: Sequence[str], forget_after: int | None = None) -> DataFrame:
+    """The typed ``columns`` of each booking's first message. Only these are parsed and kept as state.
+
+    With ``forget_after`` a stream's state is bounded instead: see ``drop_retries``.
+    """
+    rides = decode_typed(messages, ["booking_id", *columns])
+    return first_arrivals(rides) if forget_after is None else drop_retries(rides, silence_seconds=forget_after)
 
 
 def drop_retries(rides: DataFrame, clock: str = "log_time", silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
@@ -52,7 +55,7 @@ def drop_retries(rides: DataFrame, clock: str = "log_time", silence_seconds: int
     Time is cut into slots as long as the silence. Only a slot's first message can follow that much
     silence, and only the slot before can deny it, so state is kept per pair of adjacent slots.
     """
-    silence = silence_seconds * _MICROS
+    silence = silence_seconds * MICROS
     slot, pair = f"{silence_seconds} seconds", f"{2 * silence_seconds} seconds"
     paired = (
         rides.where(F.col("booking_id").isNotNull())

@@ -1,22 +1,21 @@
-"""Feeding bronze and silver straight from the stream, instead of by replays of the whole log."""
+"""Feeding the lake straight from the stream, so that a load costs what arrived and not the whole log."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.calendar import DEFAULT_CALENDAR, Calendar
 from kerbside.operators.dedup import first_per_key
+from kerbside.plans.gold import extend_gold
 from kerbside.plans.silver import as_silver, clean_values
 from kerbside.schema import ARRIVAL_ORDER
 from kerbside.session import cached
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.sources.messages import decode_text
-from kerbside.sources.tables import Table, TableError
+from kerbside.sources.storage import materialize, temporary_scratch
+from kerbside.sources.tables import BROADCAST_KEY_BYTES, Table, TableError
 from kerbside.streaming.runtime import StreamRun
 
-BROADCAST_ID_BYTES = 32 * 1024 * 1024
-_BYTES_PER_BROADCAST_ROW = 48
-
 
 def start_bronze_ingest(log: EventLog, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Write each message to bronze exactly once, with its position in the log.
@@ -40,22 +39,33 @@ def start_silver_ingest(log: EventLog, lake: Lake, run: StreamRun) -> StreamingQ
     return run.deliver(rides, lambda batch, _: append_first_arrivals(batch, lake.silver))
 
 
-def append_first_arrivals(rides: DataFrame, silver: Table, broadcast_bytes: int = BROADCAST_ID_BYTES) -> None:
-    """Append the unseen bookings of one batch of cleaned messages.
+def start_star_ingest(
+    log: EventLog, lake: Lake, run: StreamRun, calendar: Calendar = DEFAULT_CALENDAR
+) -> StreamingQuery:
+    """Feed silver as ``start_silver_ingest`` does, and load each new booking into the star as well."""
+    rides = clean_values(decode_text(log.read_stream(lake.spark)))
+    return run.deliver(rides, lambda batch, _: load_first_arrivals(batch, lake, calendar))
+
+
+def _first_bookings(rides: DataFrame) -> DataFrame:
+    return as_silver(first_per_key(rides, "booking_id", ARRIVAL_ORDER))
+
+
+def append_first_arrivals(rides: DataFrame, silver: Table, broadcast_bytes: int = BROADCAST_KEY_BYTES) -> None:
+    """Append the unseen bookings of one batch of cleaned messages to silver."""
+    with cached(_first_bookings(rides)) as bookings:
+        silver.append(silver.unseen_in_batch(bookings, broadcast_bytes))
+
+
+def load_first_arrivals(rides: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+    """Load the unseen bookings of one batch of cleaned messages into the star and into silver.
 
-    A batch is usually tiny beside silver. If its ids measure at most ``broadcast_bytes`` they are
-    sent to the scan of silver, so that the stored ids are not shuffled for every batch.
+    Silver decides what is unseen, so it is written last: wherever a batch stops, its next delivery
+    finds the same bookings and completes them.
     """
-    bookings = as_silver(first_per_key(rides, "booking_id", ARRIVAL_ORDER))
-    stored = silver.stored()
-    if stored is None:
-        silver.append(bookings)
-        return
-    with cached(bookings):
-        (id_bytes,) = bookings.agg(F.sum(F.octet_length("booking_id") + _BYTES_PER_BROADCAST_ROW)).first()
-        if id_bytes is None:
-            return
-        known = stored.select("booking_id")
-        if id_bytes <= broadcast_bytes:
-            known = known.join(F.broadcast(bookings.select("booking_id")), "booking_id", "left_semi")
-        silver.append(bookings.join(known, "booking_id", "left_anti"))
+    with temporary_scratch():
+        with cached(_first_bookings(rides)) as bookings:
+            unseen = materialize(lake.silver.unseen_in_batch(bookings))
+        if not unseen.isEmpty():
+            extend_gold(unseen, lake, calendar)
+            lake.silver.append(unseen)

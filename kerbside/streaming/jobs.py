@@ -1,16 +1,19 @@
-"""The streaming jobs by name, each writing to its own table in the lake."""
+"""The streaming jobs by name, each writing to its own tables in the lake."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.calendar import DEFAULT_CALENDAR, Calendar
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.streaming import metrics
-from kerbside.streaming.alerts import start_alerts, start_notifications
-from kerbside.streaming.ingest import start_bronze_ingest, start_silver_ingest
+from kerbside.streaming.alerts import log_notification, start_alerts, start_notifications
+from kerbside.streaming.fares import start_fare_watch
+from kerbside.streaming.ingest import start_bronze_ingest, start_silver_ingest, start_star_ingest
 from kerbside.streaming.runtime import StreamRun, await_all
 from kerbside.streaming.sinks import WindowTable
 from kerbside.streaming.surge import start_surge_triggers
@@ -18,32 +21,50 @@ from kerbside.streaming.surge import start_surge_triggers
 StreamJob = Callable[[EventLog, Lake, StreamRun], StreamingQuery]
 
 
-def _metric_job(metric: Callable[[DataFrame], DataFrame]) -> StreamJob:
+def _metric_job(metric: Callable[..., DataFrame], **settings) -> StreamJob:
     def start(log: EventLog, lake: Lake, run: StreamRun) -> StreamingQuery:
-        windows = metric(log.read_stream(lake.spark))
+        windows = metric(log.read_stream(lake.spark), **settings)
         return WindowTable(lake.spark, f"{lake.root}/metrics/{metric.__name__}", windows.schema).follow(windows, run)
 
     return start
 
 
-STREAM_JOBS: dict[str, StreamJob] = {
-    "alerts": start_alerts,
-    "notifications": start_notifications,
-    "surges": start_surge_triggers,
-    "bronze": start_bronze_ingest,
-    "silver": start_silver_ingest,
-    "cancel_rate": _metric_job(metrics.cancel_rate),
-    "value_per_km": _metric_job(metrics.value_per_km),
-    "cancel_rate_by_booking_time": _metric_job(metrics.cancel_rate_by_booking_time),
-    "active_users": _metric_job(metrics.active_users),
-}
+def stream_jobs(
+    *names: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    forget_after: int | None = None,
+    notify: Callable[[Row], None] = log_notification,
+) -> dict[str, StreamJob]:
+    """The named jobs, or all of them if none is named.
 
+    Jobs that count each booking once remember all bookings for ever, unless told to ``forget_after``
+    so many seconds without a message for one.
+    """
+    jobs = {
+        "alerts": partial(start_alerts, forget_after=forget_after),
+        "notifications": partial(start_notifications, notify=notify),
+        "surges": partial(start_surge_triggers, forget_after=forget_after),
+        "fares": partial(start_fare_watch, forget_after=forget_after),
+        "bronze": start_bronze_ingest,
+        "silver": start_silver_ingest,
+        "star": partial(start_star_ingest, calendar=calendar),
+        "cancel_rate": _metric_job(metrics.cancel_rate, forget_after=forget_after),
+        "value_per_km": _metric_job(metrics.value_per_km, forget_after=forget_after),
+        "cancel_rate_by_booking_time": _metric_job(metrics.cancel_rate_by_booking_time, forget_after=forget_after),
+        "active_users": _metric_job(metrics.active_users),
+    }
+    return {name: jobs[name] for name in names or jobs}
 
-def run_jobs(names: Iterable[str], log: EventLog, lake: Lake, checkpoints: str, interval: str | None = None) -> None:
-    """Run the named jobs side by side until all have ended. If one fails, stop the others and raise."""
+
+def run_jobs(
+    jobs: Mapping[str, StreamJob], log: EventLog, lake: Lake, checkpoints: str, interval: str | None = None
+) -> None:
+    """Run jobs side by side until all have ended. If one fails, stop the others and raise."""
+    if {"silver", "star"} <= jobs.keys():
+        raise ValueError("the jobs silver and star both write the silver layer; run only one of them")
     with ExitStack() as started:
         queries = []
-        for name in names:
-            queries.append(STREAM_JOBS[name](log, lake, StreamRun(f"{checkpoints}/{name}", interval)))
+        for name, start in jobs.items():
+            queries.append(start(log, lake, StreamRun(f"{checkpoints}/{name}", interval)))
             started.callback(queries[-1].stop)
         await_all(*queries)

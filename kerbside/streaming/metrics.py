@@ -1,7 +1,8 @@
 """Windowed figures of the event log.
 
 Each function takes log messages, as a stream or as a batch, and gives the same final rows for
-both. None drops a message as late. ``WindowTable.follow`` keeps any of them up to date.
+both. None drops a message as late, unless ``forget_after`` bounds a stream's memory of bookings
+as in ``distinct_bookings``. ``WindowTable.follow`` keeps any of them up to date.
 """
 
 from pyspark.sql import DataFrame
@@ -17,28 +18,30 @@ from kerbside.streaming.rules import CANCEL_RATE, VALUE_PER_KM, AlertRule, colum
 LATENESS_SECONDS = 10 * MINUTE
 
 
-def _rule_windows(messages: DataFrame, rule: AlertRule, **names: str) -> DataFrame:
-    windows = measure(distinct_bookings(messages, columns_read([rule])), [rule])
+def _rule_windows(messages: DataFrame, rule: AlertRule, forget_after: int | None, **names: str) -> DataFrame:
+    windows = measure(distinct_bookings(messages, columns_read([rule]), forget_after), [rule])
     return windows.drop("alert_type").withColumnsRenamed(names)
 
 
-def cancel_rate(messages: DataFrame) -> DataFrame:
+def cancel_rate(messages: DataFrame, forget_after: int | None = None) -> DataFrame:
     """Per minute of arrival, the share of bookings cancelled by drivers or left incomplete."""
-    return _rule_windows(messages, CANCEL_RATE, rides="total_rides", metric="cancel_percent")
+    return _rule_windows(messages, CANCEL_RATE, forget_after, rides="total_rides", metric="cancel_percent")
 
 
-def value_per_km(messages: DataFrame) -> DataFrame:
+def value_per_km(messages: DataFrame, forget_after: int | None = None) -> DataFrame:
     """Per five minutes of arrival, the value of completed bookings over their distance."""
-    return _rule_windows(messages, VALUE_PER_KM, rides="completed_rides", metric="value_per_km")
+    return _rule_windows(messages, VALUE_PER_KM, forget_after, rides="completed_rides", metric="value_per_km")
 
 
-def cancel_rate_by_booking_time(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+def cancel_rate_by_booking_time(
+    messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS, forget_after: int | None = None
+) -> DataFrame:
     """The cancellation rate per minute of booking time, with late bookings counted apart.
 
     A booking is late by its own arrival time and not by a watermark, so the result doesn't depend
     on how the stream is cut into batches. Bookings without a valid date and time are left out.
     """
-    rides = distinct_bookings(messages, ["date", "time", *columns_read([CANCEL_RATE])])
+    rides = distinct_bookings(messages, ["date", "time", *columns_read([CANCEL_RATE])], forget_after)
     booked = F.col("booked")
     dated = rides.withColumn("booked", epoch_second(real_date(F.col("date")), F.col("time"))).where(booked.isNotNull())
     late = F.col("log_time") > from_epoch_second(booked + lateness_seconds)

@@ -5,11 +5,12 @@ returns the table that it left behind.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.audits.layers import row_counts
+from kerbside.audits.layers import key_profile, row_counts
 from kerbside.functions.clock import to_instant
 from kerbside.plans.chain import Retry, run_chain
 from kerbside.plans.publish import REFUSED, publish_requests
@@ -29,7 +30,8 @@ from kerbside.streaming.alerts import (
     start_notifications,
 )
 from kerbside.streaming.dedup import distinct_bookings, drop_retries
-from kerbside.streaming.ingest import start_bronze_ingest, start_silver_ingest
+from kerbside.streaming.fares import overpriced_table, start_fare_watch
+from kerbside.streaming.ingest import start_bronze_ingest, start_silver_ingest, start_star_ingest
 from kerbside.streaming.jobs import StreamJob
 from kerbside.streaming.rules import RULES
 from kerbside.streaming.runtime import StreamRun, await_all
@@ -100,7 +102,8 @@ def stream_approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each booking exactly once, by its first message, however late its repeats arrive."""
     messages = DataFolder(spark, data_dir).log().read_stream(spark)
-    return _passed_rows(distinct_bookings(messages, ["booking_status", "customer_id", "booking_value", "ride_distance"]))
+    columns = ["booking_status", "customer_id", "booking_value", "ride_distance"]
+    return _passed_rows(distinct_bookings(messages, columns))
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +140,12 @@ def stream_surge_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     return triggers_table(_run(spark, data_dir, start_surge_triggers)).read()
 
 
+def stream_fare_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag arriving rides whose fare per kilometre is over four times the usual one in the stored facts."""
+    watch = partial(start_fare_watch, history=DataFolder(spark, data_dir).facts())
+    return overpriced_table(_run(spark, data_dir, watch)).read().drop("batch")
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed bronze from the stream, with a stop halfway, so that each message lands exactly once."""
     columns = layout(**dict.fromkeys(LOG_POSITION, BIGINT), **dict.fromkeys(RIDE_COLUMNS, STRING))
@@ -152,6 +161,12 @@ def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read_since(before).where("is_new").drop("is_new")
 
 
+def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed silver and the star from the stream, with a stop halfway, and count each table's rows and keys."""
+    lake = _run_with_a_stop(spark, data_dir, start_star_ingest)
+    return key_profile({"silver": lake.silver, **lake.star})
+
+
 def requests_to_star_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole platform: publish the posted bodies, feed alerts and lake from that log, count all outputs."""
     log, lake = FileLog.scratch(spark), Lake.scratch(spark)
@@ -189,3 +204,8 @@ def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each alert would fire on the log at several thresholds."""
     return studies.backtest(studies.replayed_windows(DataFolder(spark, data_dir).messages()))
+
+
+def dedup_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeats would count twice if the streams forgot bookings after a minute, up to a day."""
+    return studies.horizon_backtest(DataFolder(spark, data_dir).messages())

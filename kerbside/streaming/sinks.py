@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from kerbside.schema import BIGINT, DATE
+from kerbside.session import cached
 from kerbside.sources.tables import Table
 from kerbside.streaming.runtime import StreamRun
 
@@ -29,7 +30,8 @@ class WindowTable:
     def update(self, windows: DataFrame, keep: Column | None = None) -> None:
         """Store changed windows. One for which ``keep`` is not true is removed instead."""
         day = F.col("window_start").cast("date")
-        self._table.merge(windows.withColumn("period", day if self._daily else F.trunc(day, "month")), keep)
+        with cached(windows.withColumn("period", day if self._daily else F.trunc(day, "month"))) as changes:
+            self._table.merge(changes, keep)
 
     def follow(self, windows: DataFrame, run: StreamRun, keep: Column | None = None) -> StreamingQuery:
         """Start a query that updates the table after every batch, without waiting for windows to close."""

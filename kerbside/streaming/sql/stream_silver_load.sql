@@ -1,6 +1,3 @@
 -- The cleaned first message of each booking that is not stored.
-WITH records AS $text_messages
-SELECT * EXCLUDE (log_partition, log_offset, log_time)
-FROM $cleaned_records
+FROM $first_bookings
 WHERE booking_id NOT IN (SELECT booking_id FROM silver_rides)
-QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY log_time, log_partition, log_offset) = 1

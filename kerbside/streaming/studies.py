@@ -1,13 +1,14 @@
-"""Batch studies of the alerts that a log raises: incidents, their causes, and other thresholds."""
+"""Batch studies of the alerts that a log raises: incidents, their causes, and other settings."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import from_epoch_second, to_instant
+from kerbside.functions.clock import DAY, HOUR, MICROS, MINUTE, from_epoch_second, to_instant
 from kerbside.operators.ranking import top_per_group
 from kerbside.operators.timelines import sessions
+from kerbside.sources.messages import decode_text
 from kerbside.streaming.dedup import distinct_bookings
 from kerbside.streaming.rules import (
     CANCEL_RATE,
@@ -21,6 +22,7 @@ from kerbside.streaming.rules import (
 )
 
 TRIAL_THRESHOLDS = {CANCEL_RATE.name: (1, 2, 3, 5, 10, 20), VALUE_PER_KM.name: (30, 40, 50, 60, 80, 100)}
+TRIAL_HORIZONS = (MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY)
 
 
 def replayed_windows(messages: DataFrame, rules: Sequence[AlertRule] = RULES) -> DataFrame:
@@ -75,3 +77,23 @@ def backtest(windows: DataFrame, thresholds: Mapping[str, Sequence[float]] = TRI
                 )
             )
     return windows.agg(F.array(*trials).alias("trials")).select(F.inline("trials"))
+
+
+def horizon_backtest(messages: DataFrame, horizons: Sequence[int] = TRIAL_HORIZONS) -> DataFrame:
+    """How many repeats a stream would count again if it forgot bookings after so many seconds of silence."""
+    arrivals = decode_text(messages, ["booking_id"]).dropna(subset="booking_id")
+    timed = arrivals.withColumns({"at": F.unix_micros(to_instant(F.col("log_time"))), "messages": F.lit(1)})
+    # Bursts lie more than the shortest horizon apart, which bounds their number even for a flood of copies.
+    bursts = sessions(timed, ["booking_id"], "at", min(horizons) * MICROS, {"messages": F.sum})
+    silence = F.col("first_at") - F.lag("last_at").over(Window.partitionBy("booking_id").orderBy("first_at"))
+    bookings = F.count_if(F.col("silence").isNull())
+    trials = (
+        F.struct(
+            F.lit(horizon).alias("forget_after_seconds"),
+            bookings.alias("bookings"),
+            (F.zeroifnull(F.sum("messages")) - bookings).alias("repeats"),
+            F.count_if(F.col("silence") > horizon * MICROS).alias("repeats_let_through"),
+        )
+        for horizon in horizons
+    )
+    return bursts.withColumn("silence", silence).agg(F.array(*trials).alias("trials")).select(F.inline("trials"))

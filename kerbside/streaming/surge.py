@@ -24,12 +24,12 @@ def triggers_table(lake: Lake) -> WindowTable:
     return WindowTable(lake.spark, f"{lake.root}/surge_triggers", _TRIGGER, group=["pickup_location"], daily=True)
 
 
-def pickup_demand(messages: DataFrame) -> DataFrame:
+def pickup_demand(messages: DataFrame, forget_after: int | None = None) -> DataFrame:
     """Bookings per pickup location in each five minutes of arrival, and in the hour before these.
 
     Both counts come from one sliding window that spans the hour and the five minutes after it.
     """
-    rides = distinct_bookings(messages, ["pickup_location"]).where(F.col("pickup_location").isNotNull())
+    rides = distinct_bookings(messages, ["pickup_location"], forget_after).dropna(subset="pickup_location")
     span = F.window("log_time", f"{_BASELINE_MINUTES + _WINDOW_MINUTES} minutes", f"{_WINDOW_MINUTES} minutes")
     window_start = F.timestamp_add("MINUTE", F.lit(_BASELINE_MINUTES), F.col("span.start"))
     spread = rides.withColumn("span", span).withColumn("window_start", window_start)
@@ -46,8 +46,13 @@ def is_surge(min_rides: int = MIN_RIDES, factor: float = SURGE_FACTOR) -> Column
 
 
 def start_surge_triggers(
-    log: EventLog, lake: Lake, run: StreamRun, min_rides: int = MIN_RIDES, factor: float = SURGE_FACTOR
+    log: EventLog,
+    lake: Lake,
+    run: StreamRun,
+    min_rides: int = MIN_RIDES,
+    factor: float = SURGE_FACTOR,
+    forget_after: int | None = None,
 ) -> StreamingQuery:
     """Keep the table of surge triggers current with the log."""
-    demand = pickup_demand(log.read_stream(lake.spark))
+    demand = pickup_demand(log.read_stream(lake.spark), forget_after)
     return triggers_table(lake).follow(demand, run, keep=is_surge(min_rides, factor))

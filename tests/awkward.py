@@ -20,7 +20,8 @@ NAMES = [None, "", "null", "Quay", "Quay", "Quay", "quay", "Quay\t", "Café", "C
 STATUSES = ["Completed"] * 6 + ["completed", "Completed\t", "Incomplete", None]
 FLAGS = [None, None, None, "0", "1", "1", "1.0", "2", "", "007", "1234567890"]
 REASONS = [None, "", "Late", "late", 'said "no",\nthen left \\  ']
-TIMES = [f"{hour:02}:{rest}" for hour in (0, 1, 2, 4, 11, 12, 16, 20, 23) for rest in ("00:00", "00:01", "30:00", "59:59")]
+HOURS = (0, 1, 2, 4, 11, 12, 16, 20, 23)
+TIMES = [f"{hour:02}:{rest}" for hour in HOURS for rest in ("00:00", "00:01", "30:00", "59:59")]
 BAD_TIMES = [None, "", "24:00:00", "9:05:00", "12:60:00", "12:00:00\n", "noon"]
 DATES = [datetime.date(*day) for day in ((2024, 3, 9), (2024, 3, 10), (2024, 3, 10), (2023, 3, 10), (2024, 2, 29))]
 DATE_KEYS = [20240309, 20240310, 20240310, 20240316, 20240317, 20240323, 20240101, 20240229, 20240901, 20241231]
@@ -28,7 +29,8 @@ BAD_DATE_KEYS = [None, 20240230, 20241301, 20240400, 20231231, 20250101, 0, -1]
 NUMBERS = [None, 0.0, 0.125, 0.5, 1.0, 5.0, 5.5, 30.0, 30.0, 120.0, 4000.0, -2.0]
 NUMBER_TEXTS = [None, "", "5", "5.0", "005", "0.5", "120", ".5", "5.", "-2", "1e3", "NaN", "1,250", "5\n", "٥"]
 DATE_TEXTS = ["10-03-2024"] * 6 + ["09-03-2024", "10-03-2023", "30-02-2024", "1-03-2024", "2024-03-10", "", None]
-NOT_RIDES = [None, "", " \n", "{bad", "[]", "42", '"ping"', "null", "{}", '{"Booking_ID": "B1"} x', '[{"Booking_ID": "B1"}]']
+NOT_RIDES = [None, "", " \n", "{bad", "[]", "42", '"ping"', "null", "{}"]
+NOT_RIDES += ['{"Booking_ID": "B1"} x', '[{"Booking_ID": "B1"}]']
 
 
 def _stored_ride(draw: random.Random, booking_id: str) -> dict:

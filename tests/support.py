@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside import schema
+from kerbside.registry import sql_statement
 
 EXPORT_TABLES = {
     "ride_requests": schema.REQUESTS,
@@ -92,17 +93,17 @@ def assert_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def run_sql(export: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the tables of an export."""
+def specified(export: str, name: str) -> pa.Table:
+    """Run the library's SQL statement of that name in DuckDB, over the tables of an export."""
     with duckdb.connect() as database:
-        for name in EXPORT_TABLES:
-            path = Path(export, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return database.sql(statement).to_arrow_table()
+        for table in EXPORT_TABLES:
+            path = Path(export, f"{table}.parquet")
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        return database.sql(sql_statement(name)).to_arrow_table()
 
 
-def assert_matches_sql(rows: DataFrame, export: str, statement: str):
-    actual, expected = rows.toArrow(), run_sql(export, statement)
+def assert_matches_sql(rows: DataFrame, export: str, name: str):
+    actual, expected = rows.toArrow(), specified(export, name)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)

@@ -4,11 +4,8 @@ import bisect
 
 import pytest
 
-from kerbside.registry import sql_statement
 from kerbside.reports import places, queries
-from tests.support import assert_rows, records, run_sql, tuples
-
-DATED_FACTS = f"({sql_statement('dated_facts')})"
+from tests.support import assert_rows, records, specified, tuples
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -17,31 +14,14 @@ def folder(request, data_root, awkward_export):
 
 
 def test_active_customers_are_within_three_percent(spark, folder):
-    exact = run_sql(
-        folder,
-        f"""
-        SELECT days.date,
-               count(customer_id) FILTER (rides.date = days.date),
-               count(DISTINCT customer_id) FILTER (rides.date = days.date),
-               count(DISTINCT customer_id) FILTER (rides.date > days.date - 7),
-               count(DISTINCT customer_id)
-        FROM ({sql_statement("calendar_days")}) AS days
-        LEFT JOIN {DATED_FACTS} AS rides ON rides.date BETWEEN days.date - 27 AND days.date
-        GROUP BY days.date
-        """,
-    )
+    exact = specified(folder, "exact_active_customers")
     for estimated, counted in zip(tuples(queries.approx_active_customers(spark, folder)), tuples(exact), strict=True):
         assert estimated[:2] == counted[:2]
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.03)
 
 
 def test_fare_quantiles_are_fares_close_to_the_wanted_rank(spark, folder):
-    statement = f"""
-        SELECT month, vehicle_type, list(booking_value ORDER BY booking_value) FROM {DATED_FACTS}
-        WHERE booking_status = 'Completed' AND booking_value IS NOT NULL AND date IS NOT NULL
-        GROUP BY ALL
-    """
-    groups = {(month, vehicle): fares for month, vehicle, fares in tuples(run_sql(folder, statement))}
+    groups = {(month, vehicle): fares for month, vehicle, fares in tuples(specified(folder, "sorted_fares"))}
     for month, vehicle, rides, *estimates in tuples(queries.approx_fare_quantiles(spark, folder)):
         fares = groups.pop((month, vehicle))
         assert rides == len(fares) and estimates == sorted(estimates)
@@ -52,12 +32,7 @@ def test_fare_quantiles_are_fares_close_to_the_wanted_rank(spark, folder):
 
 
 def test_frequent_routes_are_exactly_those_above_the_share(spark, folder):
-    statement = """
-        SELECT pickup_location, drop_location, count(*) AS rides, (sum(count(*)) OVER ())::BIGINT AS total
-        FROM silver_rides WHERE pickup_location IS NOT NULL AND drop_location IS NOT NULL
-        GROUP BY pickup_location, drop_location QUALIFY 500 * rides >= total
-    """
-    assert_rows(queries.approx_frequent_routes(spark, folder), run_sql(folder, statement))
+    assert_rows(queries.approx_frequent_routes(spark, folder), specified(folder, "exact_frequent_routes"))
 
 
 def test_a_route_just_at_the_share_survives_a_long_tail(spark):

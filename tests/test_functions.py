@@ -75,7 +75,8 @@ def test_utc_times_ignore_the_session_zone_and_its_summer_time(spark):
     times += [datetime.datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime.datetime(9999, 12, 31)]
     micros = {time: (time - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1) for time in times}
     assert_maps(spark, lambda time: F.unix_micros(clock.to_instant(time)), "timestamp_ntz", micros)
-    assert_maps(spark, lambda time: clock.from_instant(clock.to_instant(time)), "timestamp_ntz", dict(zip(times, times)))
+    unchanged = dict(zip(times, times))
+    assert_maps(spark, lambda time: clock.from_instant(clock.to_instant(time)), "timestamp_ntz", unchanged)
 
 
 def test_slots_are_exact_for_negative_and_huge_positions(spark):

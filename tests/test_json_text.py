@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.functions.json_text import is_json, object_fields, object_shape, on_one_line, shape_fields
+from kerbside.functions.json_text import is_json, on_one_line, shape_fields, with_object, with_shape
 from kerbside.schema import STRING, layout
 from tests.support import frame, records
 
@@ -19,6 +19,8 @@ HANDPICKED = [
     *('{"a": "x"},{"_seal":"0"}] junk', '{"_seal": 1, "a": "x"}', '{"a": "x"} // note', "[{}", '"'),
     *('{"a": "x", "b": 1, "a": null}', '{"a": 1, "a": "y"}', '{"\\u0061": "x", "A": 1}', '{"": "", "q\\"": "\\\\"}'),
     *('{"a": "1.0 \u0085",\r\n "b": 1.0}', '{"b": {"a": 1, "a": 2}, "c": "true", "d": "{"}'),
+    *('{"a": "x\t, "b": 1}', '{"a": "\\q, "b": 1}', '{"a": {"c": "\t}, "b": 1}', '{}],"entries":[{"a": "x"}'),
+    *('{"a": "x"},{}],"other":[1', '{"flaw": 1, "entries": [], "a": "x"}'),
     json.dumps({"a": 'long "\\\n' * 50_000}),
 ]
 
@@ -54,14 +56,16 @@ def test_is_json_accepts_exactly_one_value(texts):
 
 
 def test_fields_come_only_from_whole_objects(texts):
-    for row in records(texts.select("text", object_fields(F.col("text"), layout(a=STRING)))):
+    objects = with_object(texts, "found", F.col("text"), layout(a=STRING))
+    for row in records(objects.select("text", "found.a", F.isnotnull("found").alias("is_object"))):
         value = parse(row["text"])
+        assert row["is_object"] is isinstance(value, dict), row
         expected = value.get("a") if isinstance(value, dict) else None
         assert (row["a"] if isinstance(expected, str | None) else json.loads(row["a"])) == expected, row
 
 
 def test_shapes_list_each_top_level_name_once_with_its_type(texts):
-    shapes = texts.withColumn("shape", object_shape(F.col("text")))
+    shapes = with_shape(texts, "shape", F.col("text"))
     for row in records(shapes.withColumn("fields", shape_fields(F.col("shape")))):
         value = parse(row["text"])
         if isinstance(value, dict):

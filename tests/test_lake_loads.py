@@ -8,18 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import schema
-from kerbside.audits.star import dangling_facts
+from kerbside.audits.star import dangling_facts, integrity
 from kerbside.functions.calendar import Calendar
 from kerbside.functions.rides import PLACEHOLDER_NAMES
 from kerbside.operators.keys import hashed_key
 from kerbside.plans import catalog, chain, derived, queries
 from kerbside.plans.bronze import compact_bronze
-from kerbside.plans.gold import load_gold
+from kerbside.plans.dimensions import repair_dimensions
+from kerbside.plans.gold import load_gold, revise_gold
 from kerbside.plans.silver import apply_corrections, clean_bookings, load_silver
-from kerbside.registry import sql_statement
-from kerbside.sources.lake import DataFolder
+from kerbside.sources.lake import BY_DATE_KEY, DataFolder, Lake
 from kerbside.sources.log import FileLog
-from tests.support import assert_rows, frame, log_of, records, run_sql, tuples
+from tests.support import assert_rows, frame, log_of, records, specified, tuples
 
 
 def contents(tables):
@@ -79,7 +79,7 @@ def test_corrections_repair_a_booking_left_in_two_partitions(spark, lake):
 
 
 def test_first_load_facts_find_their_silver_names(spark, any_export):
-    facts, expected = queries.gold_first_load(spark, any_export), run_sql(any_export, sql_statement("facts_by_name"))
+    facts, expected = queries.gold_first_load(spark, any_export), specified(any_export, "facts_by_name")
     assert_rows(facts.select(*expected.column_names), expected)
 
     rows = records(facts)
@@ -93,8 +93,7 @@ def test_incremental_load_keeps_stored_facts_and_keys(spark, any_export, data):
     facts = queries.gold_incremental_load(spark, any_export)
     assert_rows(facts.where(~F.col("is_new")).select(*schema.FACT_RIDES.names), data.facts())
 
-    unseen = f"FROM ({sql_statement('facts_by_name')}) ANTI JOIN gold_rides USING (booking_id)"
-    expected = {row["booking_id"]: row for row in run_sql(any_export, unseen).to_pylist()}
+    expected = {row["booking_id"]: row for row in specified(any_export, "unseen_facts_by_name").to_pylist()}
     appended = records(facts.where("is_new"))
     assert sorted(row["booking_id"] for row in appended) == sorted(expected)
     roles = {
@@ -122,9 +121,44 @@ def test_a_second_gold_load_changes_no_table(awkward, lake):
     assert contents(lake.star) == after_first
 
 
+def test_a_revision_rewrites_only_the_days_of_corrected_facts(spark, tmp_path):
+    def silver(**days):
+        rides = [
+            {"booking_id": name, "date": datetime.date(2024, 1, day), "payment_method": f"paid on day {day}"}
+            for name, day in days.items()
+        ]
+        return frame(spark, schema.SILVER, rides)
+
+    lake = Lake(spark, str(tmp_path), fact_partitions=BY_DATE_KEY)
+    load_gold(silver(moved=1, same=2, gone=3), lake)
+    untouched = set(Path(lake.fact_rides.path).glob("date_key=2024010[23]/*"))
+    assert_rows(revise_gold(silver(moved=4, same=2, new=4), lake), [("moved", "updated"), ("new", "inserted")])
+    assert_rows(revise_gold(silver(moved=4, same=2, new=4), lake), [])
+
+    details = catalog.ride_details(DataFolder(spark, lake.root).star()).select("booking_id", "payment_method")
+    assert_rows(details, [(name, f"paid on day {day}") for name, day in dict(moved=4, same=2, gone=3, new=4).items()])
+    assert untouched and untouched == set(Path(lake.fact_rides.path).glob("date_key=2024010[23]/*"))
+
+
+def test_after_a_repair_every_person_in_the_facts_has_one_row(awkward, lake):
+    for name, rows in awkward.star().items():
+        lake.star[name].append(rows)
+    repair_dimensions(lake)
+    repaired = contents(lake.star)
+    audit = integrity({name: table.read() for name, table in lake.star.items()})
+    people = audit.where("column_name IN ('customer_id', 'driver_id')")
+    assert_rows(people.select("orphan_refs", "ambiguous_refs"), [(0, 0), (0, 0)])
+    assert {("Quay", "Ben"), (None, "Ann"), ("gone", "Di")} <= set(repaired["dim_customer"])
+
+    repair_dimensions(lake)
+    assert contents(lake.star) == repaired
+
+
 def test_a_new_location_avoids_a_stored_key_that_equals_its_hash(spark, lake):
-    lake.dim_location.append(spark.range(1).select(hashed_key(F.lit("New")), F.lit("Old")).toDF("location_key", "location"))
-    load_gold(frame(spark, schema.SILVER, [{"booking_id": "a", "pickup_location": "New", "drop_location": "Old"}]), lake)
+    squatter = spark.range(1).select(hashed_key(F.lit("New")), F.lit("Old"))
+    lake.dim_location.append(squatter.toDF("location_key", "location"))
+    ride = {"booking_id": "a", "pickup_location": "New", "drop_location": "Old"}
+    load_gold(frame(spark, schema.SILVER, [ride]), lake)
     key_of = {name: key for key, name in lake.dim_location.read().collect()}
     assert key_of["New"] != key_of["Old"]
     fact = lake.fact_rides.read().first()
@@ -205,7 +239,7 @@ def test_a_repeated_summary_merge_counts_nothing_twice(awkward, awkward_export,
     derived.build_summary(awkward.facts(), summary)
     for silver in (awkward.silver().where("booking_id < 'B3'"), awkward.silver(), awkward.silver()):
         derived.refresh_summary(awkward.facts(), silver, summary)
-    assert_rows(summary.read(), run_sql(awkward_export, sql_statement("daily_summary_refresh")))
+    assert_rows(summary.read(), specified(awkward_export, "daily_summary_refresh"))
 
 
 def test_the_star_can_be_queried_by_table_name(spark, awkward_export, awkward):

@@ -30,7 +30,8 @@ def test_credentials_are_quoted_and_kept_out_of_printouts():
 def test_appends_continue_each_partition_without_gaps(spark, tmp_path):
     log = FileLog(str(tmp_path / "log"))
     for first, tasks in ((0, 2), (100, 3), (200, 1)):
-        log.append(spark.range(first, first + 100, numPartitions=tasks).select(F.col("id").cast("string").alias("value")))
+        numbers = spark.range(first, first + 100, numPartitions=tasks)
+        log.append(numbers.select(F.col("id").cast("string").alias("value")))
     messages = log.read(spark)
     assert sorted(int(row.value) for row in messages.collect()) == list(range(300))
     audit = offset_audit(messages).select("log_partition", "first_offset", "missing_offsets", "clock_steps_back")

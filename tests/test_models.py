@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import schema
-from kerbside.models import demand, fares, networks, queries, risk, segments
-from kerbside.registry import sql_statement
+from kerbside.models import demand, fares, networks, queries, risk, segments, trips
 from kerbside.sources.lake import DataFolder
-from tests.support import assert_rows, frame, run_sql, stationary_distribution, tuples
+from tests.support import assert_rows, frame, specified, stationary_distribution, tuples
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -27,18 +26,18 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
+def rms(errors):
+    return np.sqrt((errors**2).mean())
+
+
 def test_flow_rank_is_the_stationary_distribution(spark, any_export):
-    statement = """
-        SELECT pickup_location_key, drop_location_key, count(*) FROM gold_rides
-        WHERE booking_status = 'Completed' AND pickup_location_key IS NOT NULL AND drop_location_key IS NOT NULL
-        GROUP BY ALL
-    """
-    expected = stationary_distribution(tuples(run_sql(any_export, statement)))
+    expected = stationary_distribution(tuples(specified(any_export, "completed_routes")))
     assert_rows(queries.location_flow_rank(spark, any_export), expected)
 
 
 def test_links_need_three_rides_and_a_fifth_of_the_customers_rides(spark):
-    shared = {("c2", "x"): 3, ("c2", "y"): 12, ("c1", "y"): 3, ("c3", "x"): 3, ("c3", "z"): 13, ("x", "w"): 3, ("c4", "x"): 2}
+    shared = {("c2", "x"): 3, ("c2", "y"): 12, ("c1", "y"): 3, ("c3", "x"): 3, ("c3", "z"): 13}
+    shared |= {("x", "w"): 3, ("c4", "x"): 2}
     rides = [{"customer_id": c, "driver_id": d} for (c, d), count in shared.items() for _ in range(count)]
     groups = {("c1", 2, 2): (["c1", "c2"], ["x", "y"]), ("c3", 1, 1): (["c3"], ["z"]), ("x", 1, 1): (["x"], ["w"])}
     expected = [
@@ -63,11 +62,7 @@ def test_tariffs_are_recovered_and_unmoved_by_test_rides(spark):
 
 
 def test_risk_ranks_later_rides_well_and_is_calibrated(spark, folder):
-    statement = """
-        SELECT booking_id, avg_vtat, '1' IN (cancelled_rides_by_customer, cancelled_rides_by_driver) IS TRUE AS outcome
-        FROM gold_rides WHERE date_key >= 20240901
-    """
-    later = run_sql(folder, statement).to_pandas()
+    later = specified(folder, "held_out_cancellations").to_pandas()
     scored = later.merge(queries.cancellation_risk_model(spark, folder).toPandas(), how="outer", validate="1:1")
     assert len(scored) == len(later) and (scored.cancelled == scored.outcome).all() and scored.risk.between(0, 1).all()
     by_wait = area_under_curve(scored.avg_vtat.fillna(-1), scored.outcome)
@@ -92,26 +87,41 @@ def test_every_ride_gets_a_risk_however_little_there_is_to_learn(spark, flags):
     assert len(scores) == 4 and all(0 < row.risk < 1 for row in scores)
 
 
+def test_trip_times_beat_the_overall_mean_on_later_rides(spark, folder):
+    later = specified(folder, "held_out_trips").to_pandas()
+    estimated = later.merge(queries.trip_time_model(spark, folder).toPandas(), how="outer", validate="1:1")
+    assert len(estimated) == len(later) and (estimated.estimated_minutes > 0).all()
+    baseline = rms(estimated.baseline_minutes - estimated.trip_minutes)
+    assert rms(estimated.estimated_minutes - estimated.trip_minutes) < 0.85 * baseline
+    assert estimated.estimated_minutes.mean() == pytest.approx(estimated.trip_minutes.mean(), rel=0.05)
+
+
+def test_trip_times_follow_route_and_traffic_but_not_the_rides_they_estimate(spark):
+    def ride(date_key, ends, time_of_day, minutes):
+        route = dict(zip(("pickup_location_key", "drop_location_key"), ends))
+        return route | {"date_key": date_key, "time_of_day": time_of_day, "avg_ctat": minutes}
+
+    learned = {((1, 2), "Night"): 10, ((1, 2), "Evening"): 20, ((1, 3), "Night"): 30, ((1, 3), "Evening"): 60}
+    facts = [ride(20240831, *known, minutes) for known, minutes in learned.items() for _ in range(200)]
+    facts += [ride(20240831, (1, 2), "Night", minutes) for minutes in (None, 0, -5, float("nan"), float("inf"))]
+    asked = {((2, 1), "Night"): 10, ((1, 3), "Evening"): 60, ((8, 9), "Evening"): 40, ((None, 1), "Dawn"): 30}
+    facts += [ride(20240901, *known, 999) | {"booking_id": str(minutes)} for known, minutes in asked.items()]
+    estimated = trips.estimated_trips(completed_facts(spark, facts), queries.HOLDOUT_START).collect()
+    assert {row.booking_id: row.estimated_minutes for row in estimated} == pytest.approx(
+        {str(minutes): minutes for minutes in asked.values()}, rel=0.01
+    )
+
+
 def test_forecast_beats_last_week_and_gets_the_total_right(spark, folder):
     days = queries.demand_forecast(spark, folder).toPandas()
     assert (days.forecast_rides >= 0).all()
-    assert ((days.forecast_rides - days.actual_rides) ** 2).mean() < ((days.baseline_rides - days.actual_rides) ** 2).mean()
+    assert rms(days.forecast_rides - days.actual_rides) < rms(days.baseline_rides - days.actual_rides)
     assert days.forecast_rides.sum() == pytest.approx(days.actual_rides.sum(), rel=0.15)
 
 
 def test_forecast_stands_beside_exact_counts(spark, export):
-    statement = f"""
-        WITH rides AS ({sql_statement("dated_facts")}),
-        wanted AS (
-            SELECT key, DATE '2024-10-01' + unnest(range(14))::INTEGER AS day
-            FROM (SELECT DISTINCT pickup_location_key AS key FROM rides WHERE date < '2024-10-01')
-        )
-        SELECT key, day, count(*) FILTER (date = day),
-               count(*) FILTER (date BETWEEN '2024-09-24' AND '2024-09-30' AND dayofweek(date) = dayofweek(day))
-        FROM wanted JOIN rides ON pickup_location_key = key
-        GROUP BY ALL
-    """
-    assert_rows(queries.demand_forecast(spark, export).drop("forecast_rides"), run_sql(export, statement))
+    counts = queries.demand_forecast(spark, export).drop("forecast_rides")
+    assert_rows(counts, specified(export, "actual_and_baseline_demand"))
 
 
 def test_later_rides_do_not_move_the_forecast(spark, export):
@@ -140,12 +150,7 @@ def test_a_single_training_ride_gives_a_forecast(spark):
 
 def test_segments_are_compact_and_settled(spark, folder):
     segmented = queries.customer_segments(spark, folder)
-    statement = """
-        SELECT customer_id, count(*), avg(booking_value), avg(ride_distance) FROM gold_rides
-        WHERE booking_status = 'Completed' AND customer_id IS NOT NULL AND booking_value + ride_distance IS NOT NULL
-        GROUP BY ALL
-    """
-    assert_rows(segmented.drop("segment"), run_sql(folder, statement))
+    assert_rows(segmented.drop("segment"), specified(folder, "riding_habits"))
 
     customers = segmented.toPandas()
     assert set(customers.segment) == set(range(5))

@@ -15,16 +15,19 @@ ROWS_WITHOUT_INPUT = {
     "batch_chain_run": 8,
     "bronze_field_quality": 22,
     "daily_ride_kpis": 366,
+    "dedup_horizon_backtest": 5,
     "dim_date_overwrite": 366,
+    "dim_member_repair": 4,
     "requests_to_star_and_alerts": 12,
     "star_integrity_audit": 6,
     "stream_batch_parity": 6,
+    "stream_star_load": 7,
 }
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_statement(name)])
 def test_result_matches_sql(spark, any_export, name):
-    assert_matches_sql(QUERIES[name](spark, any_export), any_export, sql_statement(name))
+    assert_matches_sql(QUERIES[name](spark, any_export), any_export, name)
 
 
 @pytest.fixture(scope="module")

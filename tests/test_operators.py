@@ -2,12 +2,13 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import DAY
 from kerbside.operators import dedup, graphs, joins, keys, ranking, timelines
 from tests.support import assert_rows, frame, stationary_distribution, tuples
 
@@ -105,32 +106,33 @@ def test_sessions_break_only_after_more_than_the_gap(spark, events, gap):
     assert_rows(timelines.sessions(given, ["who"], "at", gap, {"events": F.sum}), expected)
 
 
-@pytest.mark.parametrize("slot_seconds", [1, 13, 10_000])
-def test_runs_continue_across_slots(spark, events, slot_seconds):
+@pytest.mark.parametrize("blocks", [None, 1, 13, 200])
+def test_runs_continue_across_blocks(spark, events, blocks):
     expected = []
     for key, rest in grouped(events):
         runs = [(colour, [at for at, *_ in run]) for colour, run in groupby(sorted(rest), lambda event: event[2])]
         ends = [times[0] for _, times in runs[1:]] + [None]
         for number, ((colour, times), end) in enumerate(zip(runs, ends), start=1):
             expected.append((key, number, colour, times[0], end, len(times)))
-    found = timelines.value_runs(frame(spark, EVENT, events), "who", "colour", "at", "label", slot_seconds)
+    found = timelines.value_runs(frame(spark, EVENT, events), "who", "colour", "at", "label", blocks)
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("horizon", [1, 10])
-def test_next_candidate_is_strictly_later_and_within_the_horizon(spark, events, horizon):
+@pytest.mark.parametrize(("horizon", "slot_seconds"), [(1, 1), (10, 3), (10, 10), (10, 64)])
+def test_next_candidate_is_strictly_later_and_within_the_horizon(spark, events, horizon, slot_seconds):
     expected = []
     for event in events:
         later = [(at - event[1], label) for who, at, label, colour in events if who == event[0] and colour == "red"]
         gap, label = min(((gap, label) for gap, label in later if 0 < gap <= horizon), default=(None, None))
         expected.append((*event, label, gap))
     given = frame(spark, EVENT, events)
-    assert_rows(timelines.next_within(given, given.where("colour = 'red'"), "who", "at", "label", horizon), expected)
+    found = timelines.next_within(given, given.where("colour = 'red'"), "who", "at", "label", horizon, slot_seconds)
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("slot_seconds", [1, 16])
 def test_each_overlapping_pair_comes_once(spark, draw, events, slot_seconds):
-    spans = [(who, at, label, draw.choice([None, at - 5, at, at + 1, at + 16, at + 90])) for who, at, label, _ in events]
+    spans = [(who, at, name, draw.choice([None, at - 5, at, at + 1, at + 16, at + 90])) for who, at, name, _ in events]
     expected = [
         (first, second, key, second_start - start)
         for key, rest in grouped(spans)
@@ -141,6 +143,20 @@ def test_each_overlapping_pair_comes_once(spark, draw, events, slot_seconds):
     assert_rows(timelines.overlaps(given, "who", "label", "start", "end", slot_seconds), expected)
 
 
+def test_daily_peaks_cut_spans_at_midnight(spark, draw, events):
+    spans = [(who, at, at + draw.choice([0, 1, 40, 300])) for who, at, *_ in events] + [(None, -1, 2 * DAY)]
+    expected = []
+    for key, rest in grouped(spans):
+        load = Counter(second for start, end in rest for second in range(start, end))
+        for day in {second // DAY for second in load}:
+            today = {second: open_now for second, open_now in load.items() if second // DAY == day}
+            touching = sum(start < end and start // DAY <= day <= (end - 1) // DAY for start, end in rest)
+            peak_at = min(today, key=lambda second: (-today[second], second))
+            expected.append((key, day, touching, sum(today.values()), today[peak_at], peak_at))
+    given = frame(spark, "who string, start bigint, end bigint", spans)
+    assert_rows(timelines.daily_peaks(given, ["who"], "start", "end"), expected)
+
+
 def test_components_join_long_chains_stars_and_cycles(spark, draw):
     chain = draw.sample(range(300), 300)
     shapes = [

@@ -11,23 +11,29 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kerbside import schema
+from kerbside.plans.catalog import ride_details
 from kerbside.plans.silver import clean_values
-from kerbside.registry import sql_statement
 from kerbside.sources.lake import DataFolder, Lake
 from kerbside.sources.log import FileLog
 from kerbside.sources.messages import decode_text
-from kerbside.sources.tables import TableError
+from kerbside.sources.tables import Table, TableError
 from kerbside.streaming import queries
-from kerbside.streaming.alerts import alerts_table, backfill_alerts, notifications_table, start_alerts, start_notifications
+from kerbside.streaming.alerts import (
+    alerts_table,
+    backfill_alerts,
+    notifications_table,
+    start_alerts,
+    start_notifications,
+)
 from kerbside.streaming.dedup import distinct_bookings, drop_retries
-from kerbside.streaming.ingest import append_first_arrivals, start_bronze_ingest
-from kerbside.streaming.jobs import run_jobs
+from kerbside.streaming.ingest import append_first_arrivals, load_first_arrivals, start_bronze_ingest
+from kerbside.streaming.jobs import run_jobs, stream_jobs
 from kerbside.streaming.rules import AlertRule, is_alerting
 from kerbside.streaming.runtime import StreamRun, await_all
 from kerbside.streaming.sinks import BatchTable, WindowTable
 from kerbside.streaming.studies import episodes, replayed_windows
 from kerbside.streaming.surge import triggers_table
-from tests.support import assert_rows, at, frame, log_of, records, run_sql
+from tests.support import assert_rows, at, frame, log_of, records, specified, tuples
 
 
 def ride(booking_id, **fields):
@@ -38,10 +44,6 @@ def completed(booking_id, value, distance):
     return ride(booking_id, Booking_Status="Completed", Booking_Value=value, Ride_Distance=distance)
 
 
-def specified(export, name):
-    return run_sql(export, sql_statement(name))
-
-
 @pytest.fixture
 def log(tmp_path):
     return FileLog(str(tmp_path / "log"))
@@ -66,11 +68,13 @@ def lake_fed_in_parts(spark, awkward_export, uneven_parts, tmp_path_factory):
     folder = tmp_path_factory.mktemp("streams")
     log, lake = FileLog(str(folder / "log")), Lake(spark, str(folder / "lake"))
     lake.silver.append(DataFolder(spark, awkward_export).silver())
-    jobs = ["alerts", "surges", "bronze", "silver", "cancel_rate", "value_per_km", "cancel_rate_by_booking_time"]
+    lake.fact_rides.append(DataFolder(spark, awkward_export).facts())
+    metric_jobs = ["cancel_rate", "value_per_km", "cancel_rate_by_booking_time", "active_users"]
+    jobs = stream_jobs("alerts", "surges", "fares", "bronze", "silver", *metric_jobs)
     for part in [*uneven_parts, None]:
         if part is not None:
             log.mirror(part)
-        run_jobs([*jobs, "active_users"], log, lake, str(folder / "progress"))
+        run_jobs(jobs, log, lake, str(folder / "progress"))
     return lake
 
 
@@ -79,6 +83,7 @@ def lake_fed_in_parts(spark, awkward_export, uneven_parts, tmp_path_factory):
     [
         ("alerts", "stream_alerts_restart"),
         ("surge_triggers", "stream_surge_triggers"),
+        ("overpriced_rides", "stream_fare_anomalies"),
         ("bronze", "stream_bronze_ingest"),
         ("metrics/cancel_rate", "stream_cancel_rate"),
         ("metrics/value_per_km", "stream_value_per_km"),
@@ -91,13 +96,14 @@ def test_tables_do_not_depend_on_how_the_stream_is_cut(spark, awkward_export, la
     assert_rows(spark.read.parquet(f"{lake_fed_in_parts.root}/{table}").select(*expected.column_names), expected)
 
 
-def test_streamed_silver_does_not_depend_on_how_the_stream_is_cut(awkward_export, lake_fed_in_parts):
-    expected = run_sql(awkward_export, f"FROM silver_rides UNION ALL FROM ({sql_statement('stream_silver_load')})")
+def test_streamed_silver_does_not_depend_on_how_the_stream_is_cut(spark, awkward_export, lake_fed_in_parts):
+    stored = DataFolder(spark, awkward_export).silver()
+    expected = tuples(stored) + tuples(specified(awkward_export, "stream_silver_load"))
     assert_rows(lake_fed_in_parts.silver.read(), expected)
 
 
 @pytest.mark.parametrize("name", ["stream_dedup_bookings", "stream_dedup_bounded"])
-def test_deduplication_does_not_depend_on_how_the_stream_is_cut(spark, awkward_export, uneven_parts, tmp_path, run, name):
+def test_deduplication_does_not_depend_on_the_batches(spark, awkward_export, uneven_parts, tmp_path, run, name):
     log = FileLog(str(tmp_path / "log"), {"maxFilesPerTrigger": "1"})
     for part in uneven_parts:
         log.mirror(part.coalesce(1))
@@ -136,8 +142,7 @@ def test_active_users_are_estimated_closely(spark, export, awkward_export, lake_
 
 def test_alerts_carry_their_threshold_and_message(spark, any_export):
     alerts = queries.stream_alerts_job(spark, any_export)
-    statement = f"SELECT * EXCLUDE (rides) FROM ({sql_statement('rule_windows')}) WHERE metric > threshold"
-    assert_rows(alerts.drop("message"), run_sql(any_export, statement))
+    assert_rows(alerts.drop("message"), specified(any_export, "alerting_windows"))
     wording = {
         "cancel_rate": r"High Cancellation Rate: (\d+\.\d\d)% in last 1 minute",
         "value_per_km": r"High Value per KM Alert: (\d+\.\d\d)",
@@ -168,7 +173,8 @@ def test_episodes_cross_midnight_but_not_an_empty_window(spark):
 
 def test_a_team_can_bring_its_own_rule(spark, log, lake, run):
     slow = AlertRule("slow_pickup", "10 minutes", {"wait": "avg_vtat"}, "wait / rides", 12, "Mean wait %.1f")
-    log.mirror(log_of(spark, [(0, ride("a", Avg_VTAT=10)), (599, ride("b", Avg_VTAT=15)), (600, ride("c", Avg_VTAT=12))]))
+    waits = {0: 10, 599: 15, 600: 12}
+    log.mirror(log_of(spark, [(second, ride(f"r{second}", Avg_VTAT=wait)) for second, wait in waits.items()]))
     await_all(start_alerts(log, lake, run, [slow]))
     assert_rows(alerts_table(lake).read(), [("slow_pickup", at(0), at(600), 2, 12.5, 12.0, "Mean wait 12.5")])
 
@@ -213,6 +219,13 @@ def test_ten_minutes_of_silence_is_still_a_retry_and_old_ids_are_forgotten(spark
     assert spark.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled") == "true"
 
 
+def test_alerts_with_bounded_memory_count_a_booking_again_only_after_the_silence(spark, log, lake, tmp_path):
+    for offset, seconds in enumerate([[0, 30], [70, 400], [410]]):
+        log.mirror(log_of(spark, [(second, ride("a", Incomplete_Rides=1)) for second in seconds], 2 * offset))
+        run_jobs(stream_jobs("alerts", forget_after=60), log, lake, str(tmp_path / "progress"))
+    assert_rows(alerts_table(lake).read().select("window_start", "rides"), [(at(0), 1), (at(360), 1)])
+
+
 def test_a_surge_needs_three_rides_and_three_times_the_last_hour(spark, log, lake, tmp_path):
     bursts = {("Quay", 0): 12, ("Quay", 3600): 3, ("Mall", 0): 12, ("Mall", 3900): 3, ("Park", 0): 2, (None, 0): 5}
     rides = [
@@ -221,7 +234,7 @@ def test_a_surge_needs_three_rides_and_three_times_the_last_hour(spark, log, lak
         for n in range(count)
     ]
     log.mirror(log_of(spark, rides))
-    run_jobs(["surges"], log, lake, str(tmp_path / "progress"))
+    run_jobs(stream_jobs("surges"), log, lake, str(tmp_path / "progress"))
     assert_rows(triggers_table(lake).read(), [("Quay", at(0), 12, 0), ("Mall", at(0), 12, 0), ("Mall", at(3900), 3, 0)])
 
 
@@ -263,6 +276,35 @@ def test_a_silver_batch_of_any_size_can_be_delivered_twice(spark, lake, broadcas
     assert_rows(lake.silver.read().select("booking_id", "driver_id"), [("a", "0"), ("b", "0")])
 
 
+@pytest.mark.parametrize("failing", ["dim_location", "silver"])
+def test_a_star_batch_that_stops_halfway_is_completed_by_its_next_delivery(spark, lake, monkeypatch, failing):
+    def batch(**methods):
+        rides = [(0, ride(name, Payment_Method=method, Pickup_Location=name)) for name, method in methods.items()]
+        return clean_values(decode_text(log_of(spark, rides)))
+
+    def append_unless_failing(table, rows, append=Table.append):
+        if table.path == lake.tables[failing].path:
+            raise OSError("disk full")
+        append(table, rows)
+
+    load_first_arrivals(batch(a="Cash"), lake)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Table, "append", append_unless_failing)
+        load_first_arrivals(batch(a="Voucher", b="Card"), lake)
+    for _ in range(2):
+        load_first_arrivals(batch(a="Voucher", b="Card"), lake)
+
+    for rides in (lake.silver.read(), ride_details(DataFolder(spark, lake.root).star())):
+        found = rides.select("booking_id", "pickup_location", "payment_method")
+        assert_rows(found, [("a", "a", "Cash"), ("b", "b", "Card")])
+    assert lake.dim_payment.read().count() == 2
+
+
+def test_two_jobs_may_not_write_silver_at_once(log, lake, tmp_path):
+    with pytest.raises(ValueError, match="only one of them"):
+        run_jobs(stream_jobs("silver", "star"), log, lake, str(tmp_path))
+
+
 def test_stream_and_batch_cannot_hide_each_other_in_one_bronze_folder(spark, log, lake, run, tmp_path):
     log.mirror(log_of(spark, [(0, ride("a"))]))
     await_all(start_bronze_ingest(log, lake, run))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.schema import INT, STRING, layout
+from kerbside.session import run_together
 from kerbside.sources import storage
 from kerbside.sources.tables import Table, TableError
 from tests.support import assert_rows, frame
@@ -62,6 +63,20 @@ def test_nothing_is_appended_to_another_kind_of_table(spark, table, rows):
         table.append_new(rows(("a", "new", 1)))
 
 
+@pytest.mark.parametrize(("stored_by", "loaded_by"), [((), ("day",)), (("day",), ()), (("note", "day"), ("day",))])
+def test_nothing_is_appended_to_a_table_with_other_partitions(spark, tmp_path, rows, stored_by, loaded_by):
+    Table(spark, str(tmp_path), COLUMNS, ("id",), stored_by).append(rows(("a", "x", 1)))
+    with pytest.raises(TableError, match="is partitioned by"):
+        Table(spark, str(tmp_path), COLUMNS, ("id",), loaded_by).append_new(rows(("b", "x", 1)))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_batch_of_any_size_finds_its_unseen_rows(table, rows, broadcast_bytes):
+    table.append(rows(("a", "stored", 1), (None, "stored", 1)))
+    batch = rows(("a", "again", 2), (None, "again", 2), ("", "new", 2))
+    assert_rows(table.unseen_in_batch(batch, broadcast_bytes), [("", "new", 2)])
+
+
 def test_rows_appended_since_are_told_from_stored_ones(by_day, rows):
     by_day.append(rows(("a", "x", 1), ("b", "x", None)))
     before = by_day.file_names()
@@ -127,6 +142,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     assert all(storage.shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_a_block_removes_only_the_scratch_folders_that_it_made(spark):
+    before = storage.scratch_folder(spark, "before")
+    with storage.temporary_scratch():
+        within = run_together(spark, lambda: storage.scratch_folder(spark, "thread"))
+        within.append(storage.scratch_folder(spark, "block"))
+        assert all(storage.exists(spark, path) for path in within)
+    assert [storage.exists(spark, path) for path in (before, *within)] == [True, False, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
