@@ -14,10 +14,11 @@ from kerbside.sources.tables import Table
 
 
 class KeyedMembers(NamedTuple):
-    """The members of a dimension that silver uses, as (key, name), and those of them that are new."""
+    """A dimension's members as (key, name): the new ones, those that silver uses, and all stored or new."""
 
-    used: DataFrame
     new: DataFrame
+    used: DataFrame
+    all: DataFrame
 
 
 def new_customers(rides: DataFrame, dimension: Table) -> DataFrame:
@@ -49,10 +50,10 @@ def _keyed_members(names: DataFrame, key: str, dimension: Table) -> KeyedMembers
     stored = dimension.stored()
     if stored is None:
         new = assign_keys(names, key)
-        return KeyedMembers(used=new, new=new)
+        return KeyedMembers(new, used=new, all=new)
     new = assign_keys(unmatched(names, stored, dimension.key), key, taken=stored)
     known = matched(stored, names, dimension.key).groupBy(*dimension.key).agg(F.min(key).alias(key))
-    return KeyedMembers(used=new.unionByName(known), new=new)
+    return KeyedMembers(new, used=new.unionByName(known), all=new.unionByName(stored))
 
 
 def repair_dimensions(lake: Lake) -> None:

@@ -38,8 +38,8 @@ class StarLoad:
         """The fact row of every booking, whether stored or not."""
         locations, payments = run_together(
             self._lake.spark,
-            lambda: irregular_keys(self._locations.used),
-            lambda: irregular_keys(self._payments.used),
+            lambda: irregular_keys(self._locations.all),
+            lambda: irregular_keys(self._payments.all),
         )
         rides = with_key(self._silver, "pickup_location", "pickup_location_key", locations)
         rides = with_key(rides, "drop_location", "drop_location_key", locations)
@@ -55,27 +55,24 @@ class StarLoad:
         """Append the bookings that the fact table lacks."""
         self._lake.fact_rides.append_new(self.facts())
 
-    def write_dimensions(self, *, keep_unused_payments: bool = False) -> None:
-        """Append new customers, drivers and locations, and replace the dates.
+    def write_dimensions(self, *, only_add: bool = False) -> None:
+        """Append new customers, drivers and locations, and replace the payment methods and dates.
 
-        Payment methods are replaced by those of the loaded bookings, unless told to keep the others.
+        Replacing is right only if all of silver is loaded. With ``only_add`` no dimension loses a row.
         """
-        lake = self._lake
-
-        def write_payments() -> None:
-            if keep_unused_payments:
-                lake.dim_payment.append(self._payments.new)
-            else:
-                lake.dim_payment.replace(self._payments.used)
-
-        run_together(
-            lake.spark,
-            lambda: lake.dim_customer.append(self._customers),
-            lambda: lake.dim_driver.append(self._drivers),
-            lambda: lake.dim_location.append(self._locations.new),
-            write_payments,
-            lambda: lake.dim_date.overwrite(self._calendar.days(lake.spark)),
-        )
+        lake, days = self._lake, self._calendar.days(self._lake.spark)
+        writes = [
+            lambda: lake.dim_customer.append_if_any(self._customers),
+            lambda: lake.dim_driver.append_if_any(self._drivers),
+            lambda: lake.dim_location.append_if_any(self._locations.new),
+        ]
+        if only_add:
+            writes.append(lambda: lake.dim_payment.append_if_any(self._payments.new))
+            writes.append(lambda: lake.dim_date.append_if_any(lake.dim_date.unseen(days)))
+        else:
+            writes.append(lambda: lake.dim_payment.replace(self._payments.used))
+            writes.append(lambda: lake.dim_date.overwrite(days))
+        run_together(lake.spark, *writes)
 
 
 def load_gold(silver: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> None:
@@ -91,7 +88,7 @@ def extend_gold(bookings: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CA
     with temporary_scratch():
         load = StarLoad(bookings, lake, calendar)
         lake.fact_rides.append(lake.fact_rides.unseen_in_batch(load.facts()))
-        load.write_dimensions(keep_unused_payments=True)
+        load.write_dimensions(only_add=True)
 
 
 def revise_gold(silver: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -103,5 +100,5 @@ def revise_gold(silver: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALE
     load = StarLoad(silver, lake, calendar)
     changes = materialize(lake.fact_rides.differences(load.facts()))
     lake.fact_rides.merge(changes)
-    load.write_dimensions(keep_unused_payments=True)
+    load.write_dimensions(only_add=True)
     return changes.select("booking_id", "merge_action")

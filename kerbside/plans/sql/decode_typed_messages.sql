@@ -13,7 +13,8 @@ SELECT
     doc ->> 'Drop_Location' AS drop_location,
     TRY_CAST((doc -> 'Avg_VTAT')::VARCHAR AS DOUBLE) AS avg_vtat,
     TRY_CAST((doc -> 'Avg_CTAT')::VARCHAR AS DOUBLE) AS avg_ctat,
-    TRY_CAST(regexp_extract(doc -> 'Cancelled_Rides_by_Customer', '^-?[0-9]+$') AS INTEGER) AS cancelled_rides_by_customer,
+    TRY_CAST(regexp_extract(doc -> 'Cancelled_Rides_by_Customer', '^-?[0-9]+$') AS INTEGER)
+        AS cancelled_rides_by_customer,
     doc ->> 'Reason_for_cancelling_by_Customer' AS reason_for_cancelling_by_customer,
     TRY_CAST(regexp_extract(doc -> 'Cancelled_Rides_by_Driver', '^-?[0-9]+$') AS INTEGER) AS cancelled_rides_by_driver,
     doc ->> 'Driver_Cancellation_Reason' AS driver_cancellation_reason,

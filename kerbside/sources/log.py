@@ -17,6 +17,8 @@ from kerbside.sources import storage
 from kerbside.sources.tables import Table
 
 _KAFKA_SCHEME = "kafka://"
+# Left to itself, the connector reads each Kafka partition in one task, however large it is.
+_KAFKA_SPLITS = {"maxRecordsPerPartition": "500000"}
 _HEADS = schema.layout(log_partition=schema.BIGINT, head=schema.BIGINT)
 # monotonically_increasing_id keeps a row's number within its task in the lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
@@ -72,7 +74,8 @@ class KafkaLog(EventLog):
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
     def _load(self, reader, **span: str) -> DataFrame:
-        records = reader.format(self.connector).options(**self._settings(subscribe=self.topic, **span)).load()
+        settings = self._settings(subscribe=self.topic, **_KAFKA_SPLITS, **span)
+        records = reader.format(self.connector).options(**settings).load()
         return records.select(
             F.col("partition").cast("long").alias("log_partition"),
             F.col("offset").alias("log_offset"),

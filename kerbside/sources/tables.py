@@ -18,6 +18,7 @@ BROADCAST_KEY_BYTES = 32 * 1024 * 1024
 _BYTES_PER_BROADCAST_ROW = 48
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_MANIFEST = "_spark_metadata"
+_SUCCESS_MARKER = "_SUCCESS"
 
 
 class TableError(RuntimeError):
@@ -114,8 +115,14 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping what is there."""
+        self._finish_interrupted_replace()
         self._writer(rows).mode("append").parquet(self.path)
 
+    def append_if_any(self, rows: DataFrame) -> None:
+        """Like ``append``, for rows that are cheap to read twice. Without any, a table gains no empty file."""
+        if not (storage.exists(self.spark, f"{self.path}/{_SUCCESS_MARKER}") and rows.isEmpty()):
+            self.append(rows)
+
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. ``rows`` must hold each key once."""
         self.append(self.unseen(rows))
@@ -205,5 +212,6 @@ class Table:
         storage.move(self.spark, folder, f"{self.path.rstrip('/')}.retired/{version}")
 
     def _finish_interrupted_replace(self) -> None:
-        if storage.exists(self.spark, f"{self._staged}/_SUCCESS") and not storage.exists(self.spark, self.path):
+        is_complete = storage.exists(self.spark, f"{self._staged}/{_SUCCESS_MARKER}")
+        if is_complete and not storage.exists(self.spark, self.path):
             storage.move(self.spark, self._staged, self.path)

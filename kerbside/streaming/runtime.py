@@ -45,7 +45,13 @@ class StreamRun:
 
         After a failure a batch may be handed over again, so ``handle`` must be safe to repeat.
         """
-        return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle))
+
+        def handle_adaptively(batch: DataFrame, number: int) -> None:
+            # A stateful query turns adaptive execution off, but its sinks need it to size tasks and files.
+            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                handle(batch, number)
+
+        return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle_adaptively))
 
 
 def await_all(*queries: StreamingQuery, poll_seconds: float = 1) -> None:

@@ -65,6 +65,7 @@ def test_kafka_records_become_log_messages(spark, tmp_path, connector_options):
     with session_settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
         assert log.read_stream(spark).schema == log.follow(spark, "unused").schema == schema.LOG
     shared = {"kafka.bootstrap.servers": "a:1", "subscribe": "rides", "path": path}
+    shared |= {"maxRecordsPerPartition": "500000"}
     assert connector_options == [
         shared | {"startingOffsets": "earliest", "endingOffsets": "latest"},
         shared | {"startingOffsets": "earliest"},

@@ -1,5 +1,8 @@
 """Every named query against its SQL specification, and on tables without rows."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from kerbside.registry import named_queries, sql_statement
@@ -43,3 +46,8 @@ def test_empty_tables_give_only_the_fixed_rows(spark, empty_export, name):
 
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+
+
+def test_the_documentation_lists_every_query():
+    listing = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == sorted(QUERIES)

@@ -77,6 +77,13 @@ def test_a_batch_of_any_size_finds_its_unseen_rows(table, rows, broadcast_bytes)
     assert_rows(table.unseen_in_batch(batch, broadcast_bytes), [("", "new", 2)])
 
 
+def test_no_rows_create_a_table_but_add_no_file_to_it(table, rows):
+    table.append_if_any(rows())
+    files = table.file_names()
+    table.append_if_any(rows())
+    assert table.stored().count() == 0 and table.file_names() == files
+
+
 def test_rows_appended_since_are_told_from_stored_ones(by_day, rows):
     by_day.append(rows(("a", "x", 1), ("b", "x", None)))
     before = by_day.file_names()
@@ -100,14 +107,17 @@ def test_a_replace_that_fails_while_writing_changes_nothing(table, rows):
     assert_rows(table.read(), [("a", "new", 1)])
 
 
+@pytest.mark.parametrize("then_append", [False, True])
 @pytest.mark.parametrize(("moves_done", "note"), [(0, "old"), (1, "new")])
-def test_a_replace_that_stops_while_swapping_loses_no_row(table, rows, monkeypatch, moves_done, note):
+def test_a_replace_that_stops_while_swapping_loses_no_row(table, rows, monkeypatch, moves_done, note, then_append):
     table.append(rows(("a", "old", 1)))
     moves = [storage.move] * moves_done
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(storage, "move", lambda *paths: moves.pop()(*paths))
         table.replace(rows(("a", "new", 1)))
-    assert_rows(table.stored(), [("a", note, 1)])
+    if then_append:
+        table.append(rows(("b", "later", 2)))
+    assert_rows(table.stored(), [("a", note, 1)] + [("b", "later", 2)] * then_append)
 
 
 @pytest.mark.parametrize("kind", ["table", "by_day"])
