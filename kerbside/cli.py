@@ -225,4 +225,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the command in ``arguments``. A failed job raises, so the process ends with an error."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("kerbside").setLevel(logging.INFO)
     options.job(spark or build_session(f"kerbside-{options.job.__name__}"), options)

@@ -23,7 +23,7 @@ _TYPE_BY_MARK = {" ": "string", "{": "object", "[": "array", "t": "boolean", "0"
 
 # JSON's white space, and the line breaks that it allows inside strings.
 WHITE_SPACE = " \t\r\n"
-_UNICODE_LINE_BREAKS = "\u0085  "
+_UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
 
 
 def _seal(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """The batch chain: from the event log through bronze and silver to the star."""
 
+import itertools
 import logging
 import time
 from collections.abc import Callable, Mapping
@@ -43,16 +44,18 @@ def run_steps(steps: Mapping[str, Step], retry: Retry = Retry()) -> dict[str, in
 
 
 def _attempts_needed(name: str, step: Step, retry: Retry) -> int:
-    for attempt in range(1, retry.times + 1):
+    for attempt in itertools.count(1):
+        started = time.monotonic()
         try:
             step()
         except Exception as error:
+            if attempt > retry.times:
+                raise
             logger.warning("%s failed on attempt %d; retrying in %s s: %s", name, attempt, retry.wait_seconds, error)
             time.sleep(retry.wait_seconds)
         else:
+            logger.info("%s loaded in %.1f s", name, time.monotonic() - started)
             return attempt
-    step()
-    return retry.times + 1
 
 
 def run_chain(

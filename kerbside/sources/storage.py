@@ -8,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.session import runs_on_one_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The scratch folders made within the innermost ``temporary_scratch`` block, if there is one.
@@ -58,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if runs_on_one_machine(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from kerbside.functions.cleaning import matching
 from kerbside.functions.clock import epoch_second, from_epoch_second, from_instant
@@ -14,10 +15,11 @@ from kerbside.session import cached
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.sources.messages import decode_typed
+from kerbside.sources.tables import Table
 from kerbside.streaming.dedup import distinct_bookings, drop_retries
 from kerbside.streaming.rules import RULES, AlertRule, columns_read, is_alerting, judge
 from kerbside.streaming.runtime import StreamRun
-from kerbside.streaming.sinks import BatchTable, WindowTable
+from kerbside.streaming.sinks import WindowTable
 
 logger = logging.getLogger(__name__)
 
@@ -38,9 +40,9 @@ def alerts_table(lake: Lake) -> WindowTable:
     return WindowTable(lake.spark, f"{lake.root}/alerts", _ALERT, group=["alert_type"])
 
 
-def notifications_table(lake: Lake) -> BatchTable:
-    """The record of the notifications that were sent."""
-    return BatchTable(lake.spark, f"{lake.root}/notifications", _ALERT)
+def notifications_table(lake: Lake) -> Table:
+    """The record of the notifications that were sent, each with the number of its ``batch``."""
+    return Table(lake.spark, f"{lake.root}/notifications", StructType([*_ALERT, StructField("batch", BIGINT)]))
 
 
 def start_alerts(
@@ -89,6 +91,6 @@ def start_notifications(
             for alert in due:
                 notify(alert)
             if due:
-                notifications_table(lake).write(alerts.coalesce(1), batch)
+                notifications_table(lake).append(alerts.withColumn("batch", F.lit(batch)).coalesce(1))
 
     return run.deliver(judge(fresh, rules, clock="seen_at"), send)

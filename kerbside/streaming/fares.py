@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.rides import fare_per_distance, time_of_day
 from kerbside.reports.revenue import OVERPRICE_FACTOR, above_median, median_fares
-from kerbside.schema import DOUBLE, STRING, UTC_TIME, layout
+from kerbside.schema import DATE, DOUBLE, STRING, UTC_TIME, layout
+from kerbside.session import cached
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
+from kerbside.sources.tables import Table
 from kerbside.streaming.dedup import distinct_bookings
 from kerbside.streaming.runtime import StreamRun
-from kerbside.streaming.sinks import BatchTable
 
 _PRICE_COLUMNS = ("time", "booking_status", "vehicle_type", "booking_value", "ride_distance")
 _FINDING = layout(
@@ -22,12 +23,13 @@ _FINDING = layout(
     fare_per_distance=DOUBLE,
     median_fare=DOUBLE,
     times_median=DOUBLE,
+    day=DATE,
 )
 
 
-def overpriced_table(lake: Lake) -> BatchTable:
-    """The table with one row per overpriced booking."""
-    return BatchTable(lake.spark, f"{lake.root}/overpriced_rides", _FINDING)
+def overpriced_table(lake: Lake) -> Table:
+    """The table with one row per overpriced booking, partitioned by the ``day`` of its arrival."""
+    return Table(lake.spark, f"{lake.root}/overpriced_rides", _FINDING, ("booking_id", "log_time"), ("day",))
 
 
 def start_fare_watch(
@@ -46,4 +48,10 @@ def start_fare_watch(
     medians = median_fares(lake.fact_rides.read() if history is None else history)
     rides = distinct_bookings(log.read_stream(lake.spark), _PRICE_COLUMNS, forget_after)
     priced = rides.withColumns({"time_of_day": time_of_day(F.col("time")), "fare_per_distance": fare_per_distance()})
-    return run.deliver(above_median(priced, medians, factor), overpriced_table(lake).write)
+    table = overpriced_table(lake)
+
+    def record(batch: DataFrame, _: int) -> None:
+        with cached(batch.withColumn("day", F.col("log_time").cast("date"))) as findings:
+            table.append(table.unseen_in_batch(findings))
+
+    return run.deliver(above_median(priced, medians, factor), record)

@@ -132,7 +132,7 @@ def stream_live_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
             query.processAllAvailable()
     finally:
         query.stop()
-    return notifications_table(lake).read()
+    return notifications_table(lake).read(missing_ok=True)
 
 
 def stream_surge_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def stream_surge_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fare_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag arriving rides whose fare per kilometre is over four times the usual one in the stored facts."""
     watch = partial(start_fare_watch, history=DataFolder(spark, data_dir).facts())
-    return overpriced_table(_run(spark, data_dir, watch)).read().drop("batch")
+    return overpriced_table(_run(spark, data_dir, watch)).read(missing_ok=True).drop("day")
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbside.session import session_settings
+from kerbside.session import runs_on_one_machine, session_settings
 
 # Seen bookings outgrow the heap, so state goes to RocksDB unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -21,6 +21,14 @@ _STATE_DEFAULTS = {
 _ALLOW_WINDOWS_AFTER_DEDUP = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STATE_DEFAULTS)
+    if runs_on_one_machine(spark):
+        # Each shuffle partition opens its own state stores, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job saves its progress, and how often it looks for messages.
@@ -36,8 +44,7 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. It keeps a copy of its settings, so the session is left as it was."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-        with session_settings(spark, defaults | _ALLOW_WINDOWS_AFTER_DEDUP):
+        with session_settings(spark, _state_settings(spark) | _ALLOW_WINDOWS_AFTER_DEDUP):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def deliver(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:

@@ -16,10 +16,10 @@ from tests.support import EXPORT_TABLES, arrow_table, payload
 # Includes the night on which the test session's time zone skips from 02:00 to 03:00.
 LOG_START = datetime.datetime(2024, 3, 10, 1, 40)
 
-NAMES = [None, "", "null", "Quay", "Quay", "Quay", "quay", "Quay\t", "Café", "Café", "￮", "\U0001f695"]
+NAMES = [None, "", "null", "Quay", "Quay", "Quay", "quay", "Quay\t", "Café", "Cafe\u0301", "\uffee", "\U0001f695"]
 STATUSES = ["Completed"] * 6 + ["completed", "Completed\t", "Incomplete", None]
 FLAGS = [None, None, None, "0", "1", "1", "1.0", "2", "", "007", "1234567890"]
-REASONS = [None, "", "Late", "late", 'said "no",\nthen left \\  ']
+REASONS = [None, "", "Late", "late", 'said "no",\nthen left \\ \u2028']
 HOURS = (0, 1, 2, 4, 11, 12, 16, 20, 23)
 TIMES = [f"{hour:02}:{rest}" for hour in HOURS for rest in ("00:00", "00:01", "30:00", "59:59")]
 BAD_TIMES = [None, "", "24:00:00", "9:05:00", "12:60:00", "12:00:00\n", "noon"]

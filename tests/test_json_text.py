@@ -14,11 +14,11 @@ INVALID = object()
 TYPE_NAMES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array"}
 HANDPICKED = [
     *(None, "", " ", "null", "true", "42", "-0.5", '"ping"', "[]", "{}", " {} \n", "[{}]", '[{"a": "x"}]'),
-    *("{bad", "{'a': 1}", '{"a": NaN}', '{"a": 007}', '{"a": 1,}', '{"a": "x\ty"}', '{"a": "\\q"}', "﻿{}"),
+    *("{bad", "{'a': 1}", '{"a": NaN}', '{"a": 007}', '{"a": 1,}', '{"a": "x\ty"}', '{"a": "\\q"}', "\ufeff{}"),
     *('{"a": "x"} junk', '{"a": "x"}{"a": "y"}', '{"a": "x"},{"a": "y"}', '{"a": "x"}]', "1 2", "1,", ",1", "[1"),
     *('{"a": "x"},{"_seal":"0"}] junk', '{"_seal": 1, "a": "x"}', '{"a": "x"} // note', "[{}", '"'),
     *('{"a": "x", "b": 1, "a": null}', '{"a": 1, "a": "y"}', '{"\\u0061": "x", "A": 1}', '{"": "", "q\\"": "\\\\"}'),
-    *('{"a": "1.0 \u0085",\r\n "b": 1.0}', '{"b": {"a": 1, "a": 2}, "c": "true", "d": "{"}'),
+    *('{"a": "1.0\u2028\u0085",\r\n "b": 1.0}', '{"b": {"a": 1, "a": 2}, "c": "true", "d": "{"}'),
     *('{"a": "x\t, "b": 1}', '{"a": "\\q, "b": 1}', '{"a": {"c": "\t}, "b": 1}', '{}],"entries":[{"a": "x"}'),
     *('{"a": "x"},{}],"other":[1', '{"flaw": 1, "entries": [], "a": "x"}'),
     json.dumps({"a": 'long "\\\n' * 50_000}),

@@ -32,7 +32,7 @@ def test_look_up_neither_loses_nor_doubles_rows(spark):
 
 
 def test_smallest_row_compares_by_code_point_with_nulls_last(spark, draw):
-    texts, numbers = [None, "", "B", "a", "￮", "\U0001f695"], [None, 2.0, 10.0]
+    texts, numbers = [None, "", "B", "a", "\uffee", "\U0001f695"], [None, 2.0, 10.0]
     rows = [(draw.choice([0, draw.randrange(150)]), draw.choice(texts), draw.choice(numbers)) for _ in range(600)]
     expected = [(key, *min(rest, key=lambda row: [(v is None, v) for v in row])) for key, rest in grouped(rows)]
     assert_rows(dedup.smallest_per_key(frame(spark, "id int, text string, number double", rows), "id"), expected)
