@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import plain_number, real_date
 from kerbside.functions.clock import HOUR, epoch_second, from_epoch_second, slot, to_instant
-from kerbside.functions.json_text import WHITE_SPACE, is_json, shape_fields, with_shape
+from kerbside.functions.json_text import WHITE_SPACE, is_json, opens_object, shape_fields, with_shape
 from kerbside.operators.ranking import exact_percentiles
 from kerbside.schema import BIGINT, LOG_POSITION, MEASURES, MESSAGE_FIELDS, STRING, UTC_TIME, layout
 from kerbside.sources.lake import Lake
@@ -31,7 +31,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(content.isNull() | (content == ""), "no_payload")
         .when(~is_json(payload_text()), "malformed")
-        .when(~content.startswith("{"), "not_object")
+        .when(~opens_object(payload), "not_object")
         .otherwise("no_booking_id")
     )
     return rejected.select(*LOG_POSITION, "log_time", reason.alias("reason"), payload.alias("payload"))

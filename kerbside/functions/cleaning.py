@@ -14,9 +14,14 @@ DATE_PATTERN = r"[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}"
 TIME_PATTERN = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the pattern matches all of the text, a final line break included."""
+    return text.rlike(rf"\A{pattern}\z")
+
+
 def matching(text: Column, pattern: str) -> Column:
-    """The text if the pattern matches all of it, a final line break included; otherwise null."""
-    return F.when(text.rlike(rf"\A{pattern}\z"), text)
+    """The text if the pattern ``matches`` it; otherwise null."""
+    return F.when(matches(text, pattern), text)
 
 
 def finite(number: Column) -> Column:
@@ -31,7 +36,9 @@ def plain_number(text: Column) -> Column:
 
 def real_date(text: Column) -> Column:
     """A day that exists, written exactly dd-MM-yyyy, as a date."""
-    return F.try_to_date(matching(text, DATE_PATTERN), DATE_FORMAT)
+    # Casting yyyy-MM-dd is faster than parsing with a format, and no legacy parser setting affects it.
+    reordered = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2))
+    return F.when(matches(text, DATE_PATTERN), reordered.try_cast("date"))
 
 
 def real_time(text: Column) -> Column:

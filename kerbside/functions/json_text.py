@@ -1,15 +1,10 @@
 """Strict JSON reading with Spark's built-in parser.
 
-``from_json`` stops after the first value, so it accepts ``{"a": 1} junk``. Every function here
-parses ``[<seal>,<text>,<seal>]`` instead: the text is exactly one JSON value if that is a list of
-three which begins and ends with the seal. The seal holds a hash of the text, so no text can bring
-its own.
+``from_json`` stops after the first value, so it accepts ``{"a": 1} junk``, and it steps over some
+syntax errors. The functions here accept exactly one well-formed value, and still parse an ordinary
+message only once.
 """
 
-from collections.abc import Callable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +12,7 @@ from pyspark.sql import types as T
 from kerbside.schema import STRING, layout
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL_FIELD = "_seal"
+_FLAW = "_flaw"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _TYPE_BY_MARK = {" ": "string", "{": "object", "[": "array", "t": "boolean", "0": "number", "n": "null"}
 
@@ -26,46 +21,51 @@ WHITE_SPACE = " \t\r\n"
 _UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value of any kind, in valid UTF-8. Never null.
 
+    It is if ``[<text>,<seal>]`` is a list of two that ends with the seal. The seal is a hash of
+    the text, so no text can bring its own.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]"))
+    return F.slice(F.from_json(sealed, T.ArrayType(STRING), _STRICT), 2, 2).eqNullSafe(F.array(seal))
 
-def _sealed(text: Column) -> Column:
-    seal = F.lit(f'{{"{_SEAL_FIELD}":"'), _seal(text), F.lit('"}')
-    return F.concat(F.lit("["), *seal, F.lit(","), F.try_validate_utf8(text), F.lit(","), *seal, F.lit("]"))
 
+def opens_object(text: Column) -> Column:
+    """Whether the text begins like a JSON object."""
+    return text.rlike(rf"\A[{WHITE_SPACE}]*\{{")
 
-def _is_intact(entries: Column, is_seal: Callable[[Column], Column]) -> Column:
-    return (F.size(entries) == 3) & is_seal(F.get(entries, 0)) & is_seal(F.get(entries, 2))
 
+def _ends_at_first_brace(text: Column) -> Column:
+    # Cutting bytes is several times faster than cutting characters or matching a pattern.
+    before_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return text.endswith("}") & ~before_last.contains("}")
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any kind, in valid UTF-8. Never null."""
-    parsed = F.from_json(_sealed(text), T.ArrayType(STRING), _STRICT)
-    # The lambda gives the parsed list a name, so that the text is parsed once.
-    intact = F.exists(F.array(parsed), lambda entries: _is_intact(entries, lambda entry: entry.contains(_seal(text))))
-    return intact.eqNullSafe(True)
+
+def _reading(json: Column, fields: T.StructType) -> Column:
+    """The fields of the first object, and a flaw that is null unless the parser met an error."""
+    with_flaw = T.StructType([*fields, T.StructField(_FLAW, STRING)])
+    return F.from_json(json, with_flaw, _STRICT | {"columnNameOfCorruptRecord": _FLAW})
 
 
-def with_object(rows: DataFrame, name: str, text: Column, fields: T.StructType | T.MapType) -> DataFrame:
-    """Add the column ``name``: the text's top-level ``fields``, or null unless it is one JSON object.
+def _with_reading(rows: DataFrame, name: str, text: Column, reading: Column) -> DataFrame:
+    """Add a ``_reading`` of the text as the column ``name``, null unless the text is one JSON object."""
+    read, reading = rows.withColumn("_reading", reading), F.col("_reading")
+    # Nothing can follow an object that was read without a flaw if the first closing brace ends the
+    # text. Only the few other texts are parsed again.
+    is_plain = reading[_FLAW].isNull() & text.startswith("{") & _ends_at_first_brace(text)
+    is_object = F.when(is_plain, F.is_valid_utf8(text)).otherwise(opens_object(text) & is_json(text))
+    # Unlike a plain column, a generator keeps Spark from copying the parse into every later filter.
+    return read.select(*rows.columns, F.explode_outer(F.when(is_object, F.array(reading))).alias(name))
+
+
+def with_object(rows: DataFrame, name: str, text: Column, fields: T.StructType) -> DataFrame:
+    """Add the column ``name``: a struct with the text's top-level ``fields``, null unless it is one JSON object.
 
     Names match in exact case, and a value of the wrong type nulls only its own field.
     """
-    if isinstance(fields, T.StructType):
-        fields = T.StructType([*fields, T.StructField(_SEAL_FIELD, STRING)])
-    envelope = F.concat(F.lit('{"entries":'), _sealed(text), F.lit("}"))
-    reading = F.from_json(
-        envelope, layout(entries=T.ArrayType(fields), flaw=STRING), _STRICT | {"columnNameOfCorruptRecord": "flaw"}
-    )
-    parsed = rows.withColumns({"_parsed": reading, "_expected": _seal(text)})
-    entries = F.col("_parsed.entries")
-    intact = _is_intact(entries, lambda entry: entry[_SEAL_FIELD] == F.col("_expected"))
-    # The parser steps over a syntax error in a field as it does over a wrong type. Only the few
-    # texts with either flaw are parsed again, to tell which it was.
-    is_object = intact & (F.col("_parsed.flaw").isNull() | is_json(text))
-    # Unlike a plain column, a generator keeps Spark from copying the parse into every later filter.
-    return parsed.select(*rows.columns, F.explode_outer(F.when(is_object, F.slice(entries, 2, 1))).alias(name))
+    return _with_reading(rows, name, text, _reading(text, fields))
 
 
 def with_shape(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -78,11 +78,14 @@ def with_shape(rows: DataFrame, name: str, text: Column) -> DataFrame:
     spaced = F.when(text.contains("\\"), F.regexp_replace(text, _STRING_LITERAL, '" $1"')).otherwise(
         F.replace(text, F.lit('"'), F.lit('" '))
     )
-    objects = with_object(rows.withColumn("_spaced", spaced), name, F.col("_spaced"), T.MapType(STRING, STRING))
-    initials = F.array_join(F.transform(F.map_values(name), lambda value: value.substr(1, 1)), "", "n")
+    # The parser reports flaws only for a struct, so the object is read as the field of one.
+    envelope = F.concat(F.lit('{"entries":'), spaced, F.lit("}"))
+    objects = _with_reading(rows, name, text, _reading(envelope, layout(entries=T.MapType(STRING, STRING))))
+    entries = F.col(name)["entries"]
+    initials = F.array_join(F.transform(F.map_values(entries), lambda value: value.substr(1, 1)), "", "n")
     marks = F.translate(initials, "f-123456789", "t0000000000")
-    shape = F.struct(F.map_keys(name).alias("names"), marks.alias("marks"))
-    return objects.select(*rows.columns, F.when(F.col(name).isNotNull(), shape).alias(name))
+    shape = F.struct(F.map_keys(entries).alias("names"), marks.alias("marks"))
+    return objects.select(*rows.columns, F.when(entries.isNotNull(), shape).alias(name))
 
 
 def shape_fields(shape: Column) -> Column:
@@ -102,10 +105,8 @@ def shape_fields(shape: Column) -> Column:
 
 def on_one_line(json: Column) -> Column:
     """Well-formed JSON without line breaks. It is not re-encoded, so numbers stay as written."""
-    trimmed = F.btrim(json, F.lit(WHITE_SPACE))
     # Raw CR and LF can only stand between tokens, and Unicode line breaks only inside strings.
-    joined = F.regexp_replace(trimmed, r"[\r\n][ \t\r\n]*", "")
-    for separator in _UNICODE_LINE_BREAKS:
-        joined = F.replace(joined, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
-    has_break = reduce(or_, (json.contains(separator) for separator in "\r\n" + _UNICODE_LINE_BREAKS))
-    return F.when(has_break, joined).otherwise(trimmed)
+    spellings = dict.fromkeys("\r\n", "") | {mark: f"\\u{ord(mark):04x}" for mark in _UNICODE_LINE_BREAKS}
+    for mark, spelling in spellings.items():
+        json = F.replace(json, F.lit(mark), F.lit(spelling))
+    return F.trim(json)

@@ -21,6 +21,7 @@ HANDPICKED = [
     *('{"a": "1.0\u2028\u0085",\r\n "b": 1.0}', '{"b": {"a": 1, "a": 2}, "c": "true", "d": "{"}'),
     *('{"a": "x\t, "b": 1}', '{"a": "\\q, "b": 1}', '{"a": {"c": "\t}, "b": 1}', '{}],"entries":[{"a": "x"}'),
     *('{"a": "x"},{}],"other":[1', '{"flaw": 1, "entries": [], "a": "x"}'),
+    *('{"a": "x"} }', '{"a": "}"}', '{"a": "}', '{"a": "é"}\n', "null }", '{"_flaw": 1, "a": "x"}', "}", "{", "1]"),
     json.dumps({"a": 'long "\\\n' * 50_000}),
 ]
 
