@@ -36,6 +36,18 @@ def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str], null_is_val
     return join_on(rows, other.select(*key), key, "left_anti", null_is_value)
 
 
+def new_groups(rows: DataFrame, other: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
+    """Each key of ``rows`` that does not occur in ``other``, once, with the totals of its rows. Null is a key.
+
+    Both sides are grouped together instead of joined: that is one shuffle, and repeats on either
+    side are folded before it.
+    """
+    known = other.select(*key, F.lit(True).alias("_known"))
+    both = rows.unionByName(known, allowMissingColumns=True)
+    groups = both.groupBy(*key).agg(F.count("_known").alias("_known"), *totals)
+    return groups.where(F.col("_known") == 0).drop("_known")
+
+
 def look_up(rows: DataFrame, foreign_key: str, members: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the value that ``members``, a frame of (key, value), has for each row.
 

@@ -24,11 +24,12 @@ def assign_keys(names: DataFrame, key: str, taken: DataFrame | None = None, bits
     drawn = names.withColumn("_draw", F.lit(0))
     for _ in range(_MAX_DRAWS):
         drawn = materialize(drawn.withColumn(key, hashed_key(F.col(name), F.col("_draw"), bits)))
-        claims = drawn.select(key) if taken is None else drawn.select(key).union(taken.select(key).distinct())
-        contested = claims.groupBy(key).agg(F.count("*").alias("_claims")).where(F.col("_claims") > 1)
+        claims = drawn if taken is None else drawn.unionByName(taken.select(key), allowMissingColumns=True)
+        is_contested = (F.count("_draw") > 0) & (F.count("*") > 1)
+        contested = claims.groupBy(key).agg(is_contested.alias("_contested")).where("_contested")
         if contested.isEmpty():
             return drawn.select(key, name)
-        next_draw = F.col("_draw") + F.col("_claims").isNotNull().cast("int")
+        next_draw = F.col("_draw") + F.col("_contested").isNotNull().cast("int")
         drawn = drawn.join(contested, key, "left").select(name, next_draw.alias("_draw"))
     raise RuntimeError(f"{bits} bits leave too few free values for {key}")
 

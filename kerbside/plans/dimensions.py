@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.rides import placeholder_name
-from kerbside.operators.joins import matched, unmatched
+from kerbside.operators.joins import matched, new_groups
 from kerbside.operators.keys import assign_keys
 from kerbside.session import run_together
 from kerbside.sources.lake import Lake
@@ -23,36 +23,35 @@ class KeyedMembers(NamedTuple):
 
 def new_customers(rides: DataFrame, dimension: Table) -> DataFrame:
     """Customers that the dimension lacks, each with a placeholder name."""
-    unseen = dimension.unseen(rides.select("customer_id").distinct())
-    return unseen.withColumn("customer_name", placeholder_name(F.col("customer_id")))
+    return dimension.unseen_keys(rides).withColumn("customer_name", placeholder_name(F.col("customer_id")))
 
 
 def new_drivers(rides: DataFrame, dimension: Table) -> DataFrame:
     """Drivers that the dimension lacks, each with the known vehicle type they drove most often."""
-    usage = dimension.unseen(rides.groupBy("driver_id", "vehicle_type").count())
+    usage = rides.groupBy("driver_id", "vehicle_type").count()
     preference = F.struct(F.isnull("vehicle_type"), -F.col("count"), "vehicle_type")
-    return usage.groupBy("driver_id").agg(F.min(preference)["vehicle_type"].alias("vehicle_type"))
+    return dimension.unseen_keys(usage, F.min(preference)["vehicle_type"].alias("vehicle_type"))
 
 
 def location_members(silver: DataFrame, dimension: Table) -> KeyedMembers:
     """Pickup and drop locations together, since one dimension serves both roles."""
     names = silver.select(F.explode(F.array("pickup_location", "drop_location")).alias("location"))
-    return _keyed_members(names.distinct(), "location_key", dimension)
+    return _keyed_members(names, "location_key", dimension)
 
 
 def payment_members(silver: DataFrame, dimension: Table) -> KeyedMembers:
     """The payment methods in use."""
-    return _keyed_members(silver.select("payment_method").distinct(), "payment_key", dimension)
+    return _keyed_members(silver.select("payment_method"), "payment_key", dimension)
 
 
 def _keyed_members(names: DataFrame, key: str, dimension: Table) -> KeyedMembers:
     """Known names keep their stored key, so stored facts still find them; others get an unused one."""
     stored = dimension.stored()
     if stored is None:
-        new = assign_keys(names, key)
+        new = assign_keys(names.distinct(), key)
         return KeyedMembers(new, used=new, all=new)
-    new = assign_keys(unmatched(names, stored, dimension.key), key, taken=stored)
-    known = matched(stored, names, dimension.key).groupBy(*dimension.key).agg(F.min(key).alias(key))
+    new = assign_keys(new_groups(names, stored, dimension.key), key, taken=stored)
+    known = matched(stored, names.distinct(), dimension.key).groupBy(*dimension.key).agg(F.min(key).alias(key))
     return KeyedMembers(new, used=new.unionByName(known), all=new.unionByName(stored))
 
 

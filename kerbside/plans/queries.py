@@ -228,7 +228,7 @@ def route_append_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = Table(spark, f"{scratch_folder(spark, 'routes')}/routes", columns, key=ends)
     offers = data.silver().select(*ends), data.bronze().select(*(F.trim(end).alias(end) for end in ends))
     for load, pairs in enumerate(offers, start=1):
-        routes.append_new(pairs.distinct().withColumn("added_by_load", F.lit(load)))
+        routes.append(routes.unseen_keys(pairs).withColumn("added_by_load", F.lit(load)))
     return routes.read()
 
 

@@ -84,7 +84,7 @@ class DataFolder:
 
     def requests(self) -> DataFrame:
         """Posted bodies, not yet validated."""
-        return self._read(self._find("ride_requests", f"{self._lake.root}/requests"), schema.REQUESTS)
+        return self._unparsed(self._find("ride_requests", f"{self._lake.root}/requests"), schema.REQUESTS)
 
     def log(self) -> FileLog:
         """The event log."""
@@ -96,7 +96,7 @@ class DataFolder:
 
     def bronze(self) -> DataFrame:
         """Decoded messages as text, repeats included."""
-        return self._layer("bronze_rides", self._lake.bronze)
+        return self._unparsed(self._find("bronze_rides", self._lake.bronze.path), schema.BRONZE)
 
     def silver(self) -> DataFrame:
         """Clean bookings."""
@@ -147,5 +147,8 @@ class DataFolder:
     def _layer(self, export_name: str, table: Table) -> DataFrame:
         return self._read(self._find(export_name, table.path), table.schema)
 
+    def _unparsed(self, path: str, columns: StructType) -> DataFrame:
+        return storage.spread_if_small(self._read(path, columns), path)
+
     def _read(self, path: str, columns: StructType) -> DataFrame:
         return Table(self._spark, path, columns).read()

@@ -8,8 +8,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kerbside import schema
 from kerbside.functions.clock import from_instant
@@ -73,7 +74,7 @@ class KafkaLog(EventLog):
     def _settings(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
-    def _load(self, reader, **span: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, **span: str) -> DataFrame:
         settings = self._settings(subscribe=self.topic, **_KAFKA_SPLITS, **span)
         records = reader.format(self.connector).options(**settings).load()
         return records.select(
@@ -97,7 +98,7 @@ class FileLog(EventLog):
         return cls(f"{storage.scratch_folder(spark, 'log')}/log")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schema.LOG).options(**self.options).parquet(self.path)
+        return self._load(spark.read, self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         path = self.path
@@ -105,7 +106,7 @@ class FileLog(EventLog):
             # A file stream takes a folder or a pattern, but not the name of a file.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return spark.readStream.schema(schema.LOG).options(**self.options).parquet(path)
+        return self._load(spark.readStream, path)
 
     def follow(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         start = Table(spark, f"{checkpoint}/log_start", _HEADS)
@@ -136,6 +137,9 @@ class FileLog(EventLog):
         """Append messages of another log, keeping their positions and arrival times."""
         messages.to(schema.LOG).write.options(**self.options).mode("append").parquet(self.path)
 
+    def _load(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+        return storage.spread_if_small(reader.schema(schema.LOG).options(**self.options).parquet(pattern), self.path)
+
     def _heads(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).groupBy("log_partition").agg(F.max("log_offset").alias("head"))
 

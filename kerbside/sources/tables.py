@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.joins import join_on, matched, unmatched
+from kerbside.operators.joins import join_on, matched, new_groups, unmatched
 from kerbside.sources import storage
 
 BROADCAST_KEY_BYTES = 32 * 1024 * 1024
@@ -44,7 +44,7 @@ class Table:
     def read(self, *, missing_ok: bool = False) -> DataFrame:
         """The rows that the table holds now. Stored column names may be in any case."""
         if missing_ok and not storage.exists(self.spark, self.path):
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
+            return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def stored(self) -> DataFrame | None:
@@ -87,6 +87,11 @@ class Table:
         stored = self.stored()
         return rows if stored is None else unmatched(rows, stored, self.key, self.key_has_nulls)
 
+    def unseen_keys(self, rows: DataFrame, *totals: Column) -> DataFrame:
+        """Each key of the rows that is not stored yet, once, with the totals of its rows."""
+        stored = self.stored()
+        return new_groups(rows, self._no_rows() if stored is None else stored, self.key, *totals)
+
     def unseen_in_batch(self, rows: DataFrame, broadcast_bytes: int = BROADCAST_KEY_BYTES) -> DataFrame:
         """Like ``unseen``, for rows that are cheap to read again and usually few beside the table.
 
@@ -161,6 +166,10 @@ class Table:
         elif changes.count():
             self.replace(self._merged(stored, changes, keep))
 
+    def _no_rows(self) -> DataFrame:
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
+        return self.spark.range(0).select(*nulls).where(F.lit(False))
+
     def _merged(self, stored: DataFrame, changes: DataFrame, keep: Column) -> DataFrame:
         untouched = unmatched(stored, changes, self.key, self.key_has_nulls)
         return untouched.unionByName(changes.where(keep).select(*self.schema.names))

@@ -31,6 +31,13 @@ def test_look_up_neither_loses_nor_doubles_rows(spark):
     assert_rows(joins.look_up(rows, "id", members, "name"), [(1, "a"), (1, "a"), (2, None), (3, None), (None, None)])
 
 
+def test_new_groups_come_once_with_their_totals(spark):
+    rows = frame(spark, "id string, n int", [(None, 1), (None, 2), ("", 4), ("a", 8), ("a", 16), ("b", None)])
+    for known, expected in ([["a", "a", "z"], {None: 3, "": 4, "b": None}], [[None, "b"], {"": 4, "a": 24}]):
+        other = frame(spark, "id string", zip(known))
+        assert_rows(joins.new_groups(rows, other, ["id"], F.sum("n")), expected.items())
+
+
 def test_smallest_row_compares_by_code_point_with_nulls_last(spark, draw):
     texts, numbers = [None, "", "B", "a", "\uffee", "\U0001f695"], [None, 2.0, 10.0]
     rows = [(draw.choice([0, draw.randrange(150)]), draw.choice(texts), draw.choice(numbers)) for _ in range(600)]

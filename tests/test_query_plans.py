@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from kerbside.operators import dedup, joins, timelines
@@ -11,6 +12,7 @@ from kerbside.registry import named_queries
 from kerbside.reports import queries as reports
 from kerbside.session import session_settings
 from kerbside.sources.lake import DataFolder
+from kerbside.sources.log import FileLog
 from kerbside.sources.messages import decode_typed
 from tests.support import final_plan
 
@@ -77,6 +79,16 @@ def test_decoding_needs_no_shuffle_and_is_not_repeated_by_filters(spark, export)
     assert plan.count("from_json") == final_plan(messages).count("from_json")
 
 
+def test_a_log_is_spread_only_if_its_files_would_leave_cores_idle(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    one_file = DataFolder(spark, str(data_root / "sf0.1")).messages()
+    assert one_file.select(F.spark_partition_id()).distinct().count() == 6
+
+    log = FileLog(str(tmp_path / "log"))
+    log.mirror(one_file)
+    assert "Exchange" not in final_plan(log.read(spark).drop("value"))
+
+
 def test_checking_for_stored_bookings_reuses_the_shuffle_that_deduplicates_them(spark, export, lake):
     data = DataFolder(spark, export)
     lake.silver.append(data.silver().where("day = 1"))
@@ -87,6 +99,11 @@ def test_copies_of_a_hot_key_are_reduced_before_the_shuffle(hot_rows):
     assert rows_through(dedup.first_per_key(hot_rows, "key", ["id"]), "Exchange") == [ROWS * 2 // 3 + TASKS]
 
 
+def test_new_keys_take_one_shuffle_that_reduces_both_sides(hot_rows):
+    (shuffled,) = rows_through(joins.new_groups(hot_rows, hot_rows.where("key < 0"), ["key"]), "Exchange")
+    assert shuffled == ROWS * 2 // 3 + 2 * TASKS
+
+
 def test_a_hot_foreign_key_is_split_across_tasks(spark, hot_rows):
     members = spark.range(-1, ROWS).select(F.col("id").alias("member"), F.col("id").alias("name"))
     tiny_partitions = {
