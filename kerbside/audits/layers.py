@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import FIELD_RULES
-from kerbside.functions.rides import is_completed, is_set
+from kerbside.functions.rides import is_completed, is_set, time_of_day
 from kerbside.operators.joins import for_every_label
 from kerbside.plans.silver import clean_values
-from kerbside.schema import FLAGS, RIDE_COLUMNS
+from kerbside.schema import FLAGS, MEASURES, RIDE_COLUMNS
 from kerbside.sources.messages import decode_text
 from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Table
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
+# The upper ends of the bands in which measures are compared: fine for stars, wider for minutes and fares.
+BAND_ENDS = (0, 1, 2, 3, 4, 5, 10, 20, 30, 50, 100, 200, 300, 500, 1000, 2000)
+
 
 def field_quality(bronze: DataFrame) -> DataFrame:
     """For each bronze column, how many values are null, blank, padded or rejected by silver's rules."""
@@ -112,6 +115,38 @@ def reconcile(messages: DataFrame, bronze: DataFrame, silver: DataFrame, facts:
     )
 
 
+def distribution_drift(silver: DataFrame, facts: DataFrame) -> DataFrame:
+    """For each status, vehicle, time and measure column, how far silver's values lie from the stored facts'.
+
+    ``distance`` is the share of silver's rows that would need another value for both to look alike,
+    from 0 to 1. ``most_grown`` is the value whose share rose most. Measures are compared in bands, and
+    null is a value, so a sender that changes a unit or drops a field stands out. No rows if a side is empty.
+    """
+
+    def band(name: str) -> Column:
+        ends = (F.when(F.col(name) <= end, f"up to {end}") for end in BAND_ENDS)
+        return F.coalesce(*ends, F.when(F.col(name).isNotNull(), f"over {BAND_ENDS[-1]}")).alias(name)
+
+    compared = ["booking_status", "vehicle_type", "time_of_day", *map(band, MEASURES)]
+    arriving = silver.withColumn("time_of_day", time_of_day(F.col("time")))
+    both = arriving.select(F.lit(True).alias("arriving"), *compared).union(facts.select(F.lit(False), *compared))
+    shares = (
+        both.unpivot("arriving", None, "column_name", "most_grown")
+        .groupBy("column_name", "most_grown")
+        .agg(
+            F.try_divide(F.count_if("arriving"), F.lit(silver.count())).alias("silver_share"),
+            F.try_divide(F.count_if(~F.col("arriving")), F.lit(facts.count())).alias("gold_share"),
+        )
+        .dropna(subset=["silver_share", "gold_share"])
+    )
+    growth = F.col("silver_share") - F.col("gold_share")
+    drift = shares.groupBy("column_name").agg(
+        (F.sum(F.abs(growth)) / 2).alias("distance"),
+        F.max(F.struct(growth, "most_grown", "silver_share", "gold_share")).alias("top"),
+    )
+    return drift.select("column_name", "distance", "top.most_grown", "top.silver_share", "top.gold_share")
+
+
 def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
     """``table_name`` and the number of rows of each table, without reading any column."""
     labels = reduce(DataFrame.union, (rows.select(F.lit(label).alias("table_name")) for label, rows in tables.items()))

@@ -53,6 +53,12 @@ def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.location_spellings(DataFolder(spark, data_dir).silver())
 
 
+def silver_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of silver has drifted from the stored facts, to check before loading gold."""
+    data = DataFolder(spark, data_dir)
+    return layers.distribution_drift(data.silver(), data.facts())
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking ids reconciled across log, bronze, silver and gold, to see what each layer lacks."""
     data = DataFolder(spark, data_dir)

@@ -26,6 +26,8 @@ from kerbside.sources.log import EventLog, open_log, scram_options
 from kerbside.streaming.alerts import alerts_table, backfill_alerts, log_notification
 from kerbside.streaming.jobs import run_jobs, stream_jobs
 
+logger = logging.getLogger(__name__)
+
 Options = argparse.Namespace
 
 
@@ -109,6 +111,13 @@ def compact(spark: SparkSession, options: Options) -> None:
     compact_bronze(_lake(spark, options).bronze)
 
 
+def pack(spark: SparkSession, options: Options) -> None:
+    """Join the small files that frequent loads have left in silver and the star."""
+    lake = _lake(spark, options)
+    for name, table in {"silver": lake.silver, **lake.star}.items():
+        logger.info("%s: packed %d partitions", name, table.pack())
+
+
 def correct(spark: SparkSession, options: Options) -> None:
     """Replace silver rows by their bookings' latest messages."""
     apply_corrections(_log(options).read(spark), _lake(spark, options).silver)
@@ -209,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     command(backfill, lake)
     command(quarantine, log, lake)
     command(compact, lake)
+    command(pack, lake)
     command(correct, log, lake)
     command(revise, lake, days)
     command(repair, lake)

@@ -107,6 +107,8 @@ def on_one_line(json: Column) -> Column:
     """Well-formed JSON without line breaks. It is not re-encoded, so numbers stay as written."""
     # Raw CR and LF can only stand between tokens, and Unicode line breaks only inside strings.
     spellings = dict.fromkeys("\r\n", "") | {mark: f"\\u{ord(mark):04x}" for mark in _UNICODE_LINE_BREAKS}
+    joined, has_break = json, F.lit(False)
     for mark, spelling in spellings.items():
-        json = F.replace(json, F.lit(mark), F.lit(spelling))
-    return F.trim(json)
+        joined = F.replace(joined, F.lit(mark), F.lit(spelling))
+        has_break |= json.contains(mark)
+    return F.trim(F.when(has_break, joined).otherwise(json))

@@ -28,6 +28,8 @@ def rank_by_count(rows: DataFrame, group: Sequence[str], count: str, name: str)
     Only the different counts are sorted. Counts that add up to n take fewer than sqrt(2n) + 1
     different values, however many rows there are.
     """
+    # The rows are needed twice, and would otherwise be aggregated twice from their source.
+    rows = materialize(rows)
     levels = rows.groupBy(*group, count).agg(F.count("*").alias("_tied"))
     whole_group = Window.partitionBy(*group)
     at_or_above = F.sum("_tied").over(whole_group.orderBy(F.desc(count)))
@@ -37,7 +39,7 @@ def rank_by_count(rows: DataFrame, group: Sequence[str], count: str, name: str)
         (at_or_above - F.col("_tied") + 1).alias(name),
         F.sum(F.col("_tied") * F.col(count)).over(whole_group).alias("group_total"),
     )
-    return join_on(rows, ranks, [*group, count], "inner")
+    return join_on(rows, materialize(ranks), [*group, count], "inner")
 
 
 def exact_percentiles(

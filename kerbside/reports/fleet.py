@@ -1,4 +1,4 @@
-"""Reports on the fleet: scorecards, shifts, peak load and impossible double rides."""
+"""Reports on the fleet: scorecards, shifts, idle time, peak load and impossible double rides."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from kerbside.functions.clock import DAY, HOUR, MINUTE, from_epoch_second
 from kerbside.functions.rides import if_completed, is_completed, is_set, ride_start
 from kerbside.operators.joins import look_up
 from kerbside.operators.ranking import rank_by_count
-from kerbside.operators.timelines import daily_peaks, overlaps, sessions
+from kerbside.operators.timelines import daily_peaks, next_within, overlaps, sessions
 
 
 def scorecard(facts: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -62,6 +62,25 @@ def overlapping_rides(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     return pairs.withColumnsRenamed({"first_label": "first_booking_id", "second_label": "second_booking_id"})
 
 
+def idle_time(facts: DataFrame, within_seconds: int = 2 * HOUR, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per drop location and time of day, how soon and where drivers find a booking after a completed ride.
+
+    ``followed`` counts the rides after whose end the same driver is booked within ``within_seconds``,
+    and ``followed_there`` those where that booking starts at the drop location, with no empty run.
+    """
+    ends = _trips(facts, year).select("driver_id", F.col("end").alias("at"), "drop_location_key", "time_of_day")
+    bookings = _timed_rides(facts, year).select(
+        "driver_id", F.col("start").alias("at"), F.struct("booking_id", "pickup_location_key").alias("booking")
+    )
+    followed = next_within(ends.dropna(), bookings.dropna(), "driver_id", "at", "booking", within_seconds)
+    return followed.groupBy("drop_location_key", "time_of_day").agg(
+        F.count("*").alias("rides"),
+        F.count("gap_seconds").alias("followed"),
+        F.count_if(F.col("next_label.pickup_location_key") == F.col("drop_location_key")).alias("followed_there"),
+        (F.avg("gap_seconds") / MINUTE).alias("avg_idle_minutes"),
+    )
+
+
 def peak_load(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per day and vehicle type, the most completed rides under way at once: the fleet that was needed."""
     return daily_peaks(_trips(facts, year), ["vehicle_type"], "start", "end").select(

@@ -106,6 +106,11 @@ def driver_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.overlapping_rides(DataFolder(spark, data_dir).facts())
 
 
+def dropoff_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vehicles stand idle after a drop-off at each location, and how often the next ride starts there."""
+    return fleet.idle_time(DataFolder(spark, data_dir).facts())
+
+
 def fleet_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most rides under way at once, per day and vehicle type, for sizing the fleet."""
     return fleet.peak_load(DataFolder(spark, data_dir).facts())

@@ -14,6 +14,7 @@ from kerbside.operators.joins import join_on, matched, new_groups, unmatched
 from kerbside.sources import storage
 
 BROADCAST_KEY_BYTES = 32 * 1024 * 1024
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 _BYTES_PER_BROADCAST_ROW = 48
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -166,6 +167,25 @@ class Table:
         elif changes.count():
             self.replace(self._merged(stored, changes, keep))
 
+    def pack(self, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
+        """Rewrite each partition whose several files are small on average; return how many there were.
+
+        Rows stay as they are. A table without partitions counts as one.
+        """
+        stored = self.stored()
+        if stored is None:
+            return 0
+        folder = self._partition_folder()
+        files = stored.select(folder.alias("folder"), "_metadata.file_name", "_metadata.file_size").distinct()
+        is_scattered = (F.count("*") > 1) & (F.avg("file_size") < small_file_bytes)
+        # One row per partition folder.
+        scattered = [name for name, found in files.groupBy("folder").agg(is_scattered).collect() if found]
+        if scattered and self.partition_by:
+            self._overwrite_partitions(stored.where(folder.isin(scattered)))
+        elif scattered:
+            self.replace(stored.hint("rebalance"))
+        return len(scattered)
+
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
         return self.spark.range(0).select(*nulls).where(F.lit(False))
@@ -191,11 +211,14 @@ class Table:
         if emptied:
             still_filled = merged.where(folder.isin(list(emptied))).select(folder).distinct()
             emptied -= {name for (name,) in still_filled.collect()}
-        self._writer(merged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._overwrite_partitions(merged)
         for name in emptied:
             if storage.exists(self.spark, f"{self.path}/{name}"):
                 self._retire(f"{self.path}/{name}")
 
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def _partition_folder(self) -> Column:
         levels = (
             F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))

@@ -36,7 +36,7 @@ from kerbside.streaming.jobs import StreamJob
 from kerbside.streaming.rules import RULES
 from kerbside.streaming.runtime import StreamRun, await_all
 from kerbside.streaming.sinks import BatchTable, WindowTable
-from kerbside.streaming.surge import start_surge_triggers, triggers_table
+from kerbside.streaming.surge import factor_backtest, start_surge_triggers, triggers_table
 
 
 def _new_run(spark: SparkSession, interval: str | None = None) -> StreamRun:
@@ -209,3 +209,13 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many repeats would count twice if the streams forgot bookings after a minute, up to a day."""
     return studies.horizon_backtest(DataFolder(spark, data_dir).messages())
+
+
+def alert_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the stream raised or missed only because it ignores later corrections of a booking."""
+    return studies.correction_impact(DataFolder(spark, data_dir).messages())
+
+
+def surge_factor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many surges several factors would trigger, and whether their rides fail more and cost more."""
+    return factor_backtest(DataFolder(spark, data_dir).messages())

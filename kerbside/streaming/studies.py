@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import DAY, HOUR, MICROS, MINUTE, from_epoch_second, to_instant
+from kerbside.operators.dedup import ordered_row
 from kerbside.operators.ranking import top_per_group
 from kerbside.operators.timelines import sessions
-from kerbside.sources.messages import decode_text
+from kerbside.schema import ARRIVAL_ORDER
+from kerbside.sources.messages import decode_text, decode_typed
+from kerbside.sources.storage import materialize
 from kerbside.streaming.dedup import distinct_bookings
 from kerbside.streaming.rules import (
     CANCEL_RATE,
@@ -60,6 +63,27 @@ def worst_pickups(messages: DataFrame, k: int = 3, threshold: float = CANCEL_RAT
     )
 
 
+def correction_impact(messages: DataFrame, rules: Sequence[AlertRule] = RULES) -> DataFrame:
+    """The windows whose alert would come or go if each booking counted with its latest values.
+
+    The stream counts a booking's first message and ignores corrections. Here a booking stays in the
+    window of its first arrival, and the ``verdict`` on the stream is false_alarm or missed.
+    """
+    columns = columns_read(rules)
+    rides = decode_typed(messages, ["booking_id", *columns])
+    message = ordered_row(rides, "booking_id", ARRIVAL_ORDER)
+    versions = rides.groupBy("booking_id").agg(F.min(message).alias("first"), F.max(message).alias("last"))
+    bookings, window = materialize(versions.drop("booking_id")), ["alert_type", "window_start", "threshold"]
+
+    def metrics(version: str, name: str) -> DataFrame:
+        counted = bookings.select("first.log_time", *(f"{version}.{column}" for column in columns))
+        return judge(counted, rules).select(*window, F.col("metric").alias(name))
+
+    compared = metrics("first", "metric").join(metrics("last", "corrected_metric"), window, "full")
+    raised, due = ((F.col(name) > F.col("threshold")).eqNullSafe(True) for name in ("metric", "corrected_metric"))
+    return compared.where(raised != due).withColumn("verdict", F.when(raised, "false_alarm").otherwise("missed"))
+
+
 def backtest(windows: DataFrame, thresholds: Mapping[str, Sequence[float]] = TRIAL_THRESHOLDS) -> DataFrame:
     """For each alert type and trial threshold, how many windows and rides would have alerted."""
     trials = []

@@ -1,18 +1,24 @@
 """Surge triggers: bookings at a pickup location jumping far above its level of the hour before."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.clock import MINUTE, slot, to_instant
+from kerbside.functions.rides import if_completed
 from kerbside.schema import BIGINT, STRING, UTC_TIME, layout
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.streaming.dedup import distinct_bookings
+from kerbside.streaming.rules import RULES, columns_read, failures
 from kerbside.streaming.runtime import StreamRun
 from kerbside.streaming.sinks import WindowTable
 
 MIN_RIDES = 3
 SURGE_FACTOR = 3
+TRIAL_FACTORS = (2, 3, 5, 10, 20)
 
 _WINDOW_MINUTES = 5
 _BASELINE_MINUTES = 60
@@ -56,3 +62,39 @@ def start_surge_triggers(
     """Keep the table of surge triggers current with the log."""
     demand = pickup_demand(log.read_stream(lake.spark), forget_after)
     return triggers_table(lake).follow(demand, run, keep=is_surge(min_rides, factor))
+
+
+def factor_backtest(messages: DataFrame, factors: Sequence[int] = TRIAL_FACTORS) -> DataFrame:
+    """For each trial factor, the triggers that a log would raise and how their rides differ from all others.
+
+    A good factor picks out the windows in which rides fail more often and cost more per kilometre.
+    """
+    rides = distinct_bookings(messages, ["pickup_location", *columns_read(RULES)]).dropna(subset="pickup_location")
+    window = slot(F.unix_seconds(to_instant(F.col("log_time"))), _WINDOW_MINUTES * MINUTE)
+    counts = rides.groupBy("pickup_location", window.alias("window")).agg(
+        F.count("*").alias("rides"),
+        F.sum(failures()).alias("failed"),
+        F.sum(if_completed("booking_value")).alias("value"),
+        F.sum(if_completed("ride_distance")).alias("distance"),
+    )
+    # One row per location and five minutes, however busy the location is.
+    timeline = Window.partitionBy("pickup_location").orderBy("window")
+    hour_before = F.sum("rides").over(timeline.rangeBetween(-_BASELINE_MINUTES // _WINDOW_MINUTES, -1))
+
+    def trial(factor: int) -> Column:
+        def ratio(part: str, whole: str, among: Column) -> Column:
+            return F.try_divide(F.sum(F.when(among, F.col(part))), F.sum(F.when(among, F.col(whole))))
+
+        surges = is_surge(factor=factor)
+        return F.struct(
+            F.lit(factor).alias("factor"),
+            F.count_if(surges).alias("triggers"),
+            F.sum(F.when(surges, F.col("rides"))).alias("rides"),
+            (100 * ratio("failed", "rides", surges)).alias("cancel_percent"),
+            (100 * ratio("failed", "rides", ~surges)).alias("other_cancel_percent"),
+            ratio("value", "distance", surges).alias("value_per_km"),
+            ratio("value", "distance", ~surges).alias("other_value_per_km"),
+        )
+
+    demand = counts.withColumn("previous_hour_rides", F.zeroifnull(hour_before))
+    return demand.agg(F.array(*map(trial, factors)).alias("trials")).select(F.inline("trials")).fillna({"rides": 0})

@@ -53,7 +53,7 @@ def test_the_batch_jobs_carry_a_correction_from_request_to_report(spark, tmp_pat
     kerbside(f"summarize {in_star}")
     kerbside(f"gold {in_star}")
     assert_rows(lake.fact_rides.read().select("booking_id", "booking_value"), [("a", 30.0), ("b", 10.0)])
-    for job in (f"revise {in_star}", f"repair {in_lake}", f"history {in_star}"):
+    for job in (f"revise {in_star}", f"repair {in_lake}", f"pack {in_lake}", f"history {in_star}"):
         kerbside(job)
 
     def written(table, *columns):

@@ -25,6 +25,7 @@ ROWS_WITHOUT_INPUT = {
     "star_integrity_audit": 6,
     "stream_batch_parity": 6,
     "stream_star_load": 7,
+    "surge_factor_backtest": 5,
 }
 
 

@@ -146,6 +146,20 @@ def test_merge_can_empty_a_table_and_fill_it_again(by_day, rows):
     assert_rows(by_day.read(), [("a", "y", 1)])
 
 
+@pytest.mark.parametrize(("kind", "scattered", "files_after"), [("table", 1, 1), ("by_day", 2, 3)])
+def test_packing_joins_small_files_and_keeps_every_row(request, rows, kind, scattered, files_after):
+    table = request.getfixturevalue(kind)
+    assert table.pack() == 0
+    loads = [[("a", "x", 1), (None, None, None), ("apart", "x", 9)], [("a", "x", 1), ("b", "x", None)]]
+    for load in loads:
+        table.append(rows(*load))
+    untouched = set(Path(table.path).glob("day=9/*"))
+    assert [table.pack(small_file_bytes=1), table.pack(), table.pack()] == [0, scattered, 0]
+    assert_rows(table.read(), loads[0] + loads[1])
+    assert len(table.read().inputFiles()) == files_after
+    assert set(Path(table.path).glob("day=9/*")) == untouched
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     staged = storage.materialize(rows(("a", None, 1)))
     assert_rows(staged, [("a", None, 1)])
