@@ -14,6 +14,9 @@ from kerbside.schema import STRING, layout
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FLAW = "_flaw"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_WITH_EXPONENT = r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z"
+# A number format with room for all decimals of the smallest double.
+_ALL_DECIMALS = "0.0" + "#" * 339
 _TYPE_BY_MARK = {" ": "string", "{": "object", "[": "array", "t": "boolean", "0": "number", "n": "null"}
 
 # JSON's white space, and the line breaks that it allows inside strings.
@@ -68,6 +71,17 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: T.StructType)
     return _with_reading(rows, name, text, _reading(text, fields))
 
 
+def written_out(value: Column, field: str, text: Column) -> Column:
+    """The value that was read as a string from a field of the JSON text, with a number in plain decimals.
+
+    The parser gives 12345678.5 and 0.0001 an exponent. A quoted value that has one stays as it was sent.
+    """
+    was_quoted = F.regexp_like(text, F.concat(F.lit(rf'"\Q{field}\E"\s*:\s*"\Q'), value, F.lit(r'\E"')))
+    gained_exponent = value.contains("E") & value.rlike(_WITH_EXPONENT) & ~was_quoted
+    plain = F.call_function("format_number", value.try_cast("double"), F.lit(_ALL_DECIMALS))
+    return F.when(gained_exponent, plain).otherwise(value)
+
+
 def with_shape(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the column ``name``: the object's top-level names, and a one-letter mark of each one's type.
 
@@ -83,7 +97,8 @@ def with_shape(rows: DataFrame, name: str, text: Column) -> DataFrame:
     objects = _with_reading(rows, name, text, _reading(envelope, layout(entries=T.MapType(STRING, STRING))))
     entries = F.col(name)["entries"]
     initials = F.array_join(F.transform(F.map_values(entries), lambda value: value.substr(1, 1)), "", "n")
-    marks = F.translate(initials, "f-123456789", "t0000000000")
+    # A number too large for a double is read as "Infinity", quotes included.
+    marks = F.translate(initials, 'f"-123456789', "t00000000000")
     shape = F.struct(F.map_keys(entries).alias("names"), marks.alias("marks"))
     return objects.select(*rows.columns, F.when(entries.isNotNull(), shape).alias(name))
 

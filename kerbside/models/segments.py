@@ -31,10 +31,10 @@ def _standardized(habits: DataFrame) -> tuple[Column, float]:
     """The three features scaled to mean 0 and variance 1, and their summed squares over all customers."""
     features = [F.log("rides"), finite(F.col("avg_value")), finite(F.col("avg_distance"))]
     statistics = habits.agg(
-        *(F.struct(F.count(x), F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in features)
+        *(F.struct(F.count(x), F.avg(x), F.when(F.min(x) < F.max(x), finite(F.stddev_pop(x)))) for x in features)
     ).first()
     scaled = (
-        F.zeroifnull((feature - mean) / deviation) if deviation else F.lit(0.0)
+        F.zeroifnull(finite((feature - mean) / deviation)) if deviation else F.lit(0.0)
         for feature, (_, mean, deviation) in zip(features, statistics)
     )
     return array_to_vector(F.array(*scaled)), sum(count for count, _, deviation in statistics if deviation)

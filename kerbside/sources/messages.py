@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import DATE_FORMAT, finite
-from kerbside.functions.json_text import on_one_line, with_object
+from kerbside.functions.json_text import on_one_line, with_object, written_out
 from kerbside.schema import FIELD_OF_COLUMN, MEASURES, MESSAGE_FIELDS, RIDE_COLUMNS, STRING, layout
 
 
@@ -22,8 +22,10 @@ def with_ride_fields(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS,
     """
     fields = {name: FIELD_OF_COLUMN[name] for name in columns}
     wanted = layout(**{field: MESSAGE_FIELDS[field] if typed else STRING for field in fields.values()})
-    parsed = with_object(messages, "_ride", payload_text(), wanted)
-    return parsed.select(*messages.columns, *(F.col(f"_ride.{field}").alias(name) for name, field in fields.items()))
+    values = {name: F.col(f"_ride.{field}") for name, field in fields.items()}
+    if not typed:
+        values |= {name: written_out(values[name], fields[name], payload_text()) for name in columns if name in MEASURES}
+    return with_object(messages, "_ride", payload_text(), wanted).withColumns(values).drop("_ride")
 
 
 def decode_text(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS) -> DataFrame:

@@ -22,6 +22,7 @@ HANDPICKED = [
     *('{"a": "x\t, "b": 1}', '{"a": "\\q, "b": 1}', '{"a": {"c": "\t}, "b": 1}', '{}],"entries":[{"a": "x"}'),
     *('{"a": "x"},{}],"other":[1', '{"flaw": 1, "entries": [], "a": "x"}'),
     *('{"a": "x"} }', '{"a": "}"}', '{"a": "}', '{"a": "é"}\n', "null }", '{"_flaw": 1, "a": "x"}', "}", "{", "1]"),
+    '{"b": 1e999, "c": -1e999}',
     json.dumps({"a": 'long "\\\n' * 50_000}),
 ]
 

@@ -27,6 +27,15 @@ def test_text_reading_keeps_values_as_sent(spark):
     assert decoded(spark, decode_text, "booking_value", contents) == list(cases.values())
 
 
+def test_very_large_and_small_measures_reach_silver_unless_quoted_with_an_exponent(spark):
+    cases = {"12345678.5": 12345678.5, "0.0001": 0.0001, "10000000.0": 1e7, "1.25E-300": 1.25e-300}
+    cases |= {'"1.0E7"': None, "-12345678.5": None, "1e999": None, '"\\\\E("': None}
+    contents = [f'{{"Booking_ID": {json.dumps(sent)}, "Booking_Value": {sent}}}' for sent in cases]
+    assert decoded(spark, decode_text, "booking_value", contents[:3]) == list(cases)[:3]
+    silver = clean_bookings(decode_text(log_of(spark, enumerate(contents))))
+    assert {row["booking_id"]: row["booking_value"] for row in records(silver)} == cases
+
+
 @pytest.mark.parametrize("decode", [decode_text, decode_typed])
 def test_unreadable_messages_give_a_row_of_nulls(spark, decode):
     contents = [None, "", "null", '{"Booking_ID": "B1", "Date"', [{"Booking_ID": "B1"}], {"booking_id": "B1"}]

@@ -162,7 +162,7 @@ def test_segments_are_compact_and_settled(spark, folder):
     assert ((points - centres[customers.segment]) ** 2).sum() < 0.5 * (points**2).sum()
 
 
-@pytest.mark.parametrize(("values", "used"), [([9], 1), ([9, 9, 9], 1), ([9, 9, 20], 2)])
+@pytest.mark.parametrize(("values", "used"), [([9], 1), ([9, 9, 9], 1), ([9, 9, 20], 2), ([1e308, -1e308, 9], 1)])
 def test_fewer_different_customers_than_segments(spark, values, used):
     rides = [{"customer_id": str(n), "booking_value": value, "ride_distance": 0.1} for n, value in enumerate(values)]
     segmented = segments.segment_customers(completed_facts(spark, rides)).collect()
