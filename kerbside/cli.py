@@ -16,9 +16,9 @@ from kerbside.plans import catalog, derived
 from kerbside.plans.bronze import compact_bronze, replay_log
 from kerbside.plans.chain import Retry, run_chain
 from kerbside.plans.dimensions import repair_dimensions
-from kerbside.plans.gold import load_gold, revise_gold
+from kerbside.plans.gold import revise_gold, update_gold
 from kerbside.plans.publish import publish_requests, republish_rides
-from kerbside.plans.silver import apply_corrections, load_silver, relayout_silver
+from kerbside.plans.silver import apply_corrections, relayout_silver, update_silver
 from kerbside.registry import named_queries
 from kerbside.session import build_session
 from kerbside.sources.lake import BY_DATE_KEY, BY_MONTH_AND_DAY, BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
@@ -77,14 +77,12 @@ def bronze(spark: SparkSession, options: Options) -> None:
 
 def silver(spark: SparkSession, options: Options) -> None:
     """Clean bronze and append the unseen bookings to silver."""
-    lake = _lake(spark, options)
-    load_silver(lake.bronze.read(), lake.silver)
+    update_silver(_lake(spark, options))
 
 
 def gold(spark: SparkSession, options: Options) -> None:
     """Load silver into the star."""
-    lake = _lake(spark, options)
-    load_gold(lake.silver.read(), lake, _calendar(options))
+    update_gold(_lake(spark, options), _calendar(options))
 
 
 def stream(spark: SparkSession, options: Options) -> None:

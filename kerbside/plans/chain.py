@@ -8,8 +8,8 @@ from dataclasses import dataclass
 
 from kerbside.functions.calendar import DEFAULT_CALENDAR, Calendar
 from kerbside.plans.bronze import replay_log
-from kerbside.plans.gold import load_gold
-from kerbside.plans.silver import load_silver
+from kerbside.plans.gold import update_gold
+from kerbside.plans.silver import update_silver
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 
@@ -30,8 +30,8 @@ def layer_steps(log: EventLog, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR
     """The three layer loads in order. Each reads what the one before wrote, so it can run alone."""
     return {
         "bronze": lambda: replay_log(log, lake.bronze),
-        "silver": lambda: load_silver(lake.bronze.read(), lake.silver),
-        "gold": lambda: load_gold(lake.silver.read(), lake, calendar),
+        "silver": lambda: update_silver(lake),
+        "gold": lambda: update_gold(lake, calendar),
     }
 
 

@@ -34,14 +34,15 @@ class StarLoad:
             lambda: dimensions.payment_members(silver, lake.dim_payment),
         )
 
-    def facts(self) -> DataFrame:
-        """The fact row of every booking, whether stored or not."""
+    def facts(self, part: DataFrame | None = None) -> DataFrame:
+        """The fact row of every booking of the load, or of a ``part`` of them, whether stored or not."""
         locations, payments = run_together(
             self._lake.spark,
             lambda: irregular_keys(self._locations.all),
             lambda: irregular_keys(self._payments.all),
         )
-        rides = with_key(self._silver, "pickup_location", "pickup_location_key", locations)
+        rides = self._silver if part is None else part
+        rides = with_key(rides, "pickup_location", "pickup_location_key", locations)
         rides = with_key(rides, "drop_location", "drop_location_key", locations)
         rides = with_key(rides, "payment_method", "payment_key", payments)
         derived = {
@@ -51,9 +52,9 @@ class StarLoad:
         }
         return rides.withColumns(derived).select(*self._lake.fact_rides.schema.names)
 
-    def write_facts(self) -> None:
-        """Append the bookings that the fact table lacks."""
-        self._lake.fact_rides.append_new(self.facts())
+    def write_facts(self, part: DataFrame | None = None) -> None:
+        """Append those ``facts`` that the table lacks."""
+        self._lake.fact_rides.append_new(self.facts(part))
 
     def write_dimensions(self, *, only_add: bool = False) -> None:
         """Append new customers, drivers and locations, and replace the payment methods and dates.
@@ -75,14 +76,25 @@ class StarLoad:
         run_together(lake.spark, *writes)
 
 
-def load_gold(silver: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """Load all of silver into the star. Stored facts never change, and a rerun changes no table."""
+def load_gold(
+    silver: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR, recent: DataFrame | None = None
+) -> None:
+    """Load all of silver into the star. Stored facts never change, and a rerun changes no table.
+
+    ``recent`` may give a part of silver that is known to hold all unseen bookings.
+    """
     with temporary_scratch():
         load = StarLoad(silver, lake, calendar)
-        load.write_facts()
+        load.write_facts(recent)
         load.write_dimensions()
 
 
+def update_gold(lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+    """Load the lake's silver into its star. Whole rows are read only from files that are not loaded yet."""
+    silver = lake.silver.read()
+    load_gold(silver, lake, calendar, recent=lake.fact_rides.skip_loaded_files(silver, F.col("booking_id")))
+
+
 def extend_gold(bookings: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Load just some of silver's bookings, such as those that are new since the last load. Safe to repeat."""
     with temporary_scratch():

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.cleaning import FIELD_RULES
 from kerbside.operators.dedup import last_per_key, smallest_per_key
 from kerbside.schema import ARRIVAL_ORDER, RIDE_COLUMNS, SILVER
+from kerbside.sources.lake import Lake
 from kerbside.sources.messages import decode_text
 from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Table
@@ -46,6 +47,11 @@ def load_silver(bronze: DataFrame, silver: Table) -> None:
     silver.append_new(clean_bookings(bronze))
 
 
+def update_silver(lake: Lake) -> None:
+    """Load the lake's bronze into its silver. Replays that are loaded already are not cleaned again."""
+    load_silver(lake.silver.skip_loaded_files(lake.bronze.read(), F.trim("booking_id")), lake.silver)
+
+
 def apply_corrections(messages: DataFrame, silver: Table) -> DataFrame:
     """Make each booking's latest message its silver row, which ``load_silver`` never does.
 

@@ -93,6 +93,22 @@ class Table:
         stored = self.stored()
         return new_groups(rows, self._no_rows() if stored is None else stored, self.key, *totals)
 
+    def skip_loaded_files(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Rows read from another table, without the files written before its first one with an unseen key.
+
+        This table's key must be one column. ``key`` computes it from a row, and is null for rows that
+        are never loaded. Only keys are read and shuffled to find that file, so a load spends little
+        on history. File times merely order the files: whatever they are, no unseen row is skipped.
+        """
+        stored = self.stored()
+        if stored is None:
+            return rows
+        written = F.unix_micros(F.col("_metadata.file_modification_time"))
+        keys = rows.select(key.alias(*self.key), written.alias("_written")).dropna(subset=self.key)
+        unseen = new_groups(keys, stored, self.key, F.min("_written").alias("_written"))
+        (earliest,) = unseen.agg(F.min("_written")).first()
+        return rows.where(written >= F.lit(earliest))
+
     def unseen_in_batch(self, rows: DataFrame, broadcast_bytes: int = BROADCAST_KEY_BYTES) -> DataFrame:
         """Like ``unseen``, for rows that are cheap to read again and usually few beside the table.
 

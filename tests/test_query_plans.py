@@ -7,6 +7,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from kerbside.operators import dedup, joins, timelines
+from kerbside.plans.gold import update_gold
 from kerbside.plans.silver import clean_bookings, valid_rides
 from kerbside.registry import named_queries
 from kerbside.reports import queries as reports
@@ -95,6 +96,15 @@ def test_checking_for_stored_bookings_reuses_the_shuffle_that_deduplicates_them(
     assert len(rows_through(lake.silver.unseen(clean_bookings(data.bronze())), "Exchange")) == 2
 
 
+def test_loaded_files_are_not_even_scanned(spark, export, lake):
+    silver = DataFolder(spark, export).silver()
+    lake.silver.append(silver.where("day = 1"))
+    update_gold(lake)
+    lake.silver.append(silver.where("day = 2"))
+    left = lake.fact_rides.skip_loaded_files(lake.silver.read(), F.col("booking_id"))
+    assert rows_through(left, "Scan") == [silver.where("day = 2").count()]
+
+
 def test_copies_of_a_hot_key_are_reduced_before_the_shuffle(hot_rows):
     assert rows_through(dedup.first_per_key(hot_rows, "key", ["id"]), "Exchange") == [ROWS * 2 // 3 + TASKS]
 

@@ -1,5 +1,6 @@
 """Repeatable loads into Parquet folders, and what happens when they stop halfway."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -77,6 +78,27 @@ def test_a_batch_of_any_size_finds_its_unseen_rows(table, rows, broadcast_bytes)
     assert_rows(table.unseen_in_batch(batch, broadcast_bytes), [("", "new", 2)])
 
 
+@pytest.mark.parametrize(
+    ("file_times", "kept"),
+    [((1, 2, 3), [2, 3]), ((3, 2, 1), [1, 2, 3]), ((2, 2, 2), [1, 2, 3])],
+    ids=["in order", "clock set back", "all at once"],
+)
+def test_only_files_from_before_every_unseen_key_are_skipped(table, by_day, rows, file_times, kept):
+    by_day.append(rows((" a", "x", 1), (None, "x", 1), ("b", "x", 2), ("a", "x", 3), ("b ", "x", 3)))
+    for day, hour in enumerate(file_times, start=1):
+        for file in Path(by_day.path, f"day={day}").iterdir():
+            os.utime(file, (3600 * hour, 3600 * hour))
+
+    def days_left():
+        return sorted({row.day for row in table.skip_loaded_files(by_day.read(), F.trim("id")).collect()})
+
+    assert days_left() == [1, 2, 3]
+    table.append(rows(("a", "loaded", 1)))
+    assert days_left() == kept
+    table.append(rows(("b", "loaded", 2)))
+    assert days_left() == []
+
+
 def test_no_rows_create_a_table_but_add_no_file_to_it(table, rows):
     table.append_if_any(rows())
     files = table.file_names()
