@@ -34,13 +34,18 @@ def answer_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def publish_requests(requests: DataFrame, log: EventLog) -> DataFrame:
-    """Append one message per accepted request, in the order received, and return the answers."""
-    answers = materialize(answer_requests(requests))
+def publish_accepted(answers: DataFrame, log: EventLog) -> None:
+    """Append the message of each accepted request to the log, in the order received."""
     messages = answers.where(F.col("status_code") == ACCEPTED).select(
         "request_id", F.col("received_at").alias("log_time"), F.col("message").alias("value")
     )
     log.append(messages, order=("log_time", "request_id"))
+
+
+def publish_requests(requests: DataFrame, log: EventLog) -> DataFrame:
+    """Decide on each posted body, publish the accepted ones, and return the answers."""
+    answers = materialize(answer_requests(requests))
+    publish_accepted(answers, log)
     return answers.drop("received_at")
 
 

@@ -20,7 +20,7 @@ def silver_table(spark: SparkSession, path: str, partition_by: tuple[str, ...] =
 
 
 class Lake:
-    """The eight tables under one root: ``bronze``, ``silver`` and the star in ``gold``.
+    """The eight tables under one root: ``bronze``, ``silver`` and the star in ``gold``, beside posted ``requests``.
 
     A large lake should use ``BY_YEAR_MONTH_AND_DAY`` for silver and ``BY_DATE_KEY`` for the facts:
     queries then skip other days, and corrections rewrite only the days that they touch.
@@ -35,6 +35,7 @@ class Lake:
     ):
         self.spark = spark
         self.root = root = root.rstrip("/")
+        self.requests_path = f"{root}/requests"
         self.bronze = Table(spark, f"{root}/bronze", schema.BRONZE, ("booking_id",))
         self.silver = silver_table(spark, f"{root}/silver", silver_partitions)
         gold = f"{root}/gold"
@@ -82,9 +83,13 @@ class DataFolder:
         self._spark = spark
         self._lake = Lake(spark, folder)
 
+    def requests_path(self) -> str:
+        """Where the posted bodies are."""
+        return self._find("ride_requests", self._lake.requests_path)
+
     def requests(self) -> DataFrame:
         """Posted bodies, not yet validated."""
-        return self._unparsed(self._find("ride_requests", f"{self._lake.root}/requests"), schema.REQUESTS)
+        return self._unparsed(self.requests_path(), schema.REQUESTS)
 
     def log(self) -> FileLog:
         """The event log."""

@@ -48,6 +48,9 @@ class EventLog(ABC):
         is one, and positions the messages by the columns in ``order``.
         """
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Make the log readable before its first message. A Kafka topic is left to its administrators."""
+
 
 @dataclass(frozen=True)
 class KafkaLog(EventLog):
@@ -101,12 +104,7 @@ class FileLog(EventLog):
         return self._load(spark.read, self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        path = self.path
-        if storage.is_file(spark, path):
-            # A file stream takes a folder or a pattern, but not the name of a file.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        return self._load(spark.readStream, path)
+        return self._load(spark.readStream, storage.stream_pattern(spark, self.path))
 
     def follow(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         start = Table(spark, f"{checkpoint}/log_start", _HEADS)
@@ -133,6 +131,9 @@ class FileLog(EventLog):
             placed = placed.withColumn("log_offset", F.col("log_offset") + F.coalesce(F.col("head") + 1, F.lit(0)))
         self.mirror(placed)
 
+    def prepare(self, spark: SparkSession) -> None:
+        storage.make_folder(spark, self.path)
+
     def mirror(self, messages: DataFrame) -> None:
         """Append messages of another log, keeping their positions and arrival times."""
         messages.to(schema.LOG).write.options(**self.options).mode("append").parquet(self.path)

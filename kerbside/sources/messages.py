@@ -24,7 +24,8 @@ def with_ride_fields(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS,
     wanted = layout(**{field: MESSAGE_FIELDS[field] if typed else STRING for field in fields.values()})
     values = {name: F.col(f"_ride.{field}") for name, field in fields.items()}
     if not typed:
-        values |= {name: written_out(values[name], fields[name], payload_text()) for name in columns if name in MEASURES}
+        for name in values.keys() & MEASURES:
+            values[name] = written_out(values[name], fields[name], payload_text())
     return with_object(messages, "_ride", payload_text(), wanted).withColumns(values).drop("_ride")
 
 

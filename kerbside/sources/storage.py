@@ -31,10 +31,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a single file."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it is there."""
     files, location = _locate(spark, path)
-    return files.isFile(location)
+    if not files.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
+def stream_pattern(spark: SparkSession, path: str) -> str:
+    """The path as a file stream takes it: a folder as it is, and a single file as a pattern for its name."""
+    files, location = _locate(spark, path)
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}" if files.isFile(location) else path
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
@@ -87,9 +95,8 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared one. It is removed when the application ends."""
     path = f"{shared_folder(spark)}/kerbside-{label}-{uuid.uuid4().hex}"
+    make_folder(spark, path)
     files, made_here = _locate(spark, path)
-    if not files.mkdirs(made_here):
-        raise OSError(f"could not create {path}")
     files.deleteOnExit(made_here)
     if (made := _made_in_block.get()) is not None:
         made.append((files, made_here))

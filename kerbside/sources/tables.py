@@ -113,13 +113,17 @@ class Table:
         """Like ``unseen``, for rows that are cheap to read again and usually few beside the table.
 
         Their keys are measured. If these take at most ``broadcast_bytes`` they are sent to the scan
-        of the table, so that the stored keys are not shuffled for every batch.
+        of the table, so that the stored keys are not shuffled for every batch. If the key includes the
+        partition columns, only the rows' own partitions are scanned.
         """
         stored = self.stored()
         if stored is None:
             return rows
         known, offered = stored.select(*self.key), rows.select(*self.key)
-        (key_bytes,) = offered.agg(F.sum(F.octet_length(F.concat_ws("", *self.key)) + _BYTES_PER_BROADCAST_ROW)).first()
+        folder, row_bytes = self._partition_folder(), F.octet_length(F.concat_ws("", *self.key))
+        key_bytes, folders = rows.agg(F.sum(row_bytes + _BYTES_PER_BROADCAST_ROW), F.collect_set(folder)).first()
+        if self._key_fixes_partition:
+            known = known.where(folder.isin(folders))
         if (key_bytes or 0) <= broadcast_bytes:
             known = join_on(known, F.broadcast(offered), self.key, "left_semi", self.key_has_nulls)
         return unmatched(rows, known, self.key, self.key_has_nulls)
@@ -213,7 +217,7 @@ class Table:
     def _merge_partitions(self, stored: DataFrame, changes: DataFrame, keep: Column) -> None:
         folder = self._partition_folder()
         visits = changes.select(folder.alias("folder"), keep.alias("gains"))
-        if not set(self.partition_by) <= set(self.key):
+        if not self._key_fixes_partition:
             replaced = matched(stored, changes, self.key, self.key_has_nulls)
             visits = visits.union(replaced.select(folder, F.lit(False)))
         # One row per partition folder.
@@ -251,6 +255,10 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
 
+    @property
+    def _key_fixes_partition(self) -> bool:
+        return set(self.partition_by) <= set(self.key)
+
     @property
     def _staged(self) -> str:
         return f"{self.path.rstrip('/')}.staged"

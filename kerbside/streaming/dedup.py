@@ -71,4 +71,14 @@ def drop_retries(rides: DataFrame, clock: str = "log_time", silence_seconds: int
         (F.min(F.when(in_later_slot, F.col("_batch"))) == F.max("_batch")).alias("_is_new"),
     )
     passing = touched.where(F.col("_is_new") & (F.col("_pause").isNull() | (F.col("_pause") > silence)))
-    return passing.select("booking_id", "_first.*").select(*rides.columns)
+    passed = passing.select("booking_id", "_first.*").select(*rides.columns)
+    return passed.withMetadata(clock, paired.schema["_at"].metadata)
+
+
+def closing_with(windowed: DataFrame, window_end: str, clock: str = "log_time") -> DataFrame:
+    """Let a grouping by ``window_end`` forget a window once the watermark of ``drop_retries`` has passed it.
+
+    Spark knows a watermarked column by its metadata, which is lost in any calculation. Without a
+    watermark on the clock, as in a batch or after ``first_arrivals``, windows stay open.
+    """
+    return windowed.withMetadata(window_end, windowed.schema[clock].metadata)

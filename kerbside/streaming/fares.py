@@ -29,7 +29,7 @@ _FINDING = layout(
 
 def overpriced_table(lake: Lake) -> Table:
     """The table with one row per overpriced booking, partitioned by the ``day`` of its arrival."""
-    return Table(lake.spark, f"{lake.root}/overpriced_rides", _FINDING, ("booking_id", "log_time"), ("day",))
+    return Table(lake.spark, f"{lake.root}/overpriced_rides", _FINDING, ("day", "booking_id", "log_time"), ("day",))
 
 
 def start_fare_watch(

@@ -14,6 +14,7 @@ from kerbside.streaming import metrics
 from kerbside.streaming.alerts import log_notification, start_alerts, start_notifications
 from kerbside.streaming.fares import start_fare_watch
 from kerbside.streaming.ingest import start_bronze_ingest, start_silver_ingest, start_star_ingest
+from kerbside.streaming.publish import start_publishing
 from kerbside.streaming.runtime import StreamRun, await_all
 from kerbside.streaming.sinks import WindowTable
 from kerbside.streaming.surge import start_surge_triggers
@@ -38,9 +39,10 @@ def stream_jobs(
     """The named jobs, or all of them if none is named.
 
     Jobs that count each booking once remember all bookings for ever, unless told to ``forget_after``
-    so many seconds without a message for one.
+    so many seconds without a message for one. They then forget windows of arrival that old as well.
     """
     jobs = {
+        "publish": start_publishing,
         "alerts": partial(start_alerts, forget_after=forget_after),
         "notifications": partial(start_notifications, notify=notify),
         "surges": partial(start_surge_triggers, forget_after=forget_after),
@@ -59,12 +61,17 @@ def stream_jobs(
 def run_jobs(
     jobs: Mapping[str, StreamJob], log: EventLog, lake: Lake, checkpoints: str, interval: str | None = None
 ) -> None:
-    """Run jobs side by side until all have ended. If one fails, stop the others and raise."""
+    """Run jobs side by side until all have ended. If one fails, stop the others and raise.
+
+    Without an ``interval`` the job publish ends before the others start, so that they find its messages.
+    """
     if {"silver", "star"} <= jobs.keys():
         raise ValueError("the jobs silver and star both write the silver layer; run only one of them")
     with ExitStack() as started:
         queries = []
-        for name, start in jobs.items():
-            queries.append(start(log, lake, StreamRun(f"{checkpoints}/{name}", interval)))
+        for name in sorted(jobs, key=lambda name: name != "publish"):
+            queries.append(jobs[name](log, lake, StreamRun(f"{checkpoints}/{name}", interval)))
             started.callback(queries[-1].stop)
+            if name == "publish" and not interval:
+                await_all(*queries)
         await_all(*queries)

@@ -33,6 +33,7 @@ from kerbside.streaming.dedup import distinct_bookings, drop_retries
 from kerbside.streaming.fares import overpriced_table, start_fare_watch
 from kerbside.streaming.ingest import start_bronze_ingest, start_silver_ingest, start_star_ingest
 from kerbside.streaming.jobs import StreamJob
+from kerbside.streaming.publish import answers_table, start_publishing
 from kerbside.streaming.rules import RULES
 from kerbside.streaming.runtime import StreamRun, await_all
 from kerbside.streaming.sinks import BatchTable, WindowTable
@@ -79,6 +80,13 @@ def _run_with_a_stop(spark: SparkSession, data_dir: str, job: StreamJob) -> Lake
     return lake
 
 
+def stream_publish_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the posted bodies as a stream, publish those that are JSON to a log, and return the answers."""
+    requests, lake = DataFolder(spark, data_dir).requests_path(), Lake.scratch(spark)
+    await_all(start_publishing(FileLog.scratch(spark), lake, _new_run(spark), requests))
+    return answers_table(lake).read(missing_ok=True).drop("day")
+
+
 def stream_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the share of rides cancelled by drivers or left incomplete current, per minute of arrival."""
     return _final_windows(spark, data_dir, metrics.cancel_rate)

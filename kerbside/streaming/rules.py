@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.rides import COMPLETED
+from kerbside.streaming.dedup import closing_with
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,9 @@ def measure(rides: DataFrame, rules: Sequence[AlertRule] = RULES, clock: str = "
             )
         )
     sums = {name: column for rule in rules for name, column in rule.sums.items()}
+    counted = rides.select("*", F.inline(F.array(*memberships))).where("_counts")
     windows = (
-        rides.select("*", F.inline(F.array(*memberships)))
-        .where("_counts")
+        closing_with(counted, "window_end", clock)
         .groupBy("alert_type", "window_start", "window_end")
         .agg(F.count("*").alias("rides"), *(F.sum(column).alias(name) for name, column in sums.items()))
     )

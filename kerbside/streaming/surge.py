@@ -11,7 +11,7 @@ from kerbside.functions.rides import if_completed
 from kerbside.schema import BIGINT, STRING, UTC_TIME, layout
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
-from kerbside.streaming.dedup import distinct_bookings
+from kerbside.streaming.dedup import closing_with, distinct_bookings
 from kerbside.streaming.rules import RULES, columns_read, failures
 from kerbside.streaming.runtime import StreamRun
 from kerbside.streaming.sinks import WindowTable
@@ -38,11 +38,11 @@ def pickup_demand(messages: DataFrame, forget_after: int | None = None) -> DataF
     rides = distinct_bookings(messages, ["pickup_location"], forget_after).dropna(subset="pickup_location")
     span = F.window("log_time", f"{_BASELINE_MINUTES + _WINDOW_MINUTES} minutes", f"{_WINDOW_MINUTES} minutes")
     window_start = F.timestamp_add("MINUTE", F.lit(_BASELINE_MINUTES), F.col("span.start"))
-    spread = rides.withColumn("span", span).withColumn("window_start", window_start)
+    spread = rides.withColumn("span", span).withColumns({"window_start": window_start, "end": F.col("span.end")})
     current = F.col("log_time") >= F.col("window_start")
-    return spread.groupBy("pickup_location", "window_start").agg(
-        F.count_if(current).alias("rides"), F.count_if(~current).alias("previous_hour_rides")
-    )
+    windows = closing_with(spread, "end").groupBy("pickup_location", "window_start", "end")
+    counts = F.count_if(current).alias("rides"), F.count_if(~current).alias("previous_hour_rides")
+    return windows.agg(*counts).drop("end")
 
 
 def is_surge(min_rides: int = MIN_RIDES, factor: float = SURGE_FACTOR) -> Column:

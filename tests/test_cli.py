@@ -91,6 +91,12 @@ def test_the_streams_catch_up_and_notify_through_the_given_function(spark, tmp_p
     assert Lake(spark, f"{tmp_path}/lake").fact_rides.read().count() == 2
 
 
+def test_one_stream_command_carries_posted_bodies_to_the_alerts(spark, tmp_path, kerbside):
+    frame(spark, schema.REQUESTS, [("r", at(0), booking("dear", 400))]).write.parquet(f"{tmp_path}/lake/requests")
+    kerbside("stream alerts publish --log @/log --lake @/lake --checkpoints @/progress")
+    assert_rows(spark.read.parquet(f"{tmp_path}/lake/alerts").select("metric"), [(200.0,)])
+
+
 def test_credentials_come_from_a_file_and_options_override_them(tmp_path, kerbside, monkeypatch):
     opened = []
     monkeypatch.setattr(cli, "replay_log", lambda log, _: opened.append(log))

@@ -28,6 +28,7 @@ from kerbside.streaming.alerts import (
 from kerbside.streaming.dedup import distinct_bookings, drop_retries
 from kerbside.streaming.ingest import append_first_arrivals, load_first_arrivals, start_bronze_ingest
 from kerbside.streaming.jobs import run_jobs, stream_jobs
+from kerbside.streaming.publish import answers_table, start_publishing
 from kerbside.streaming.rules import AlertRule, is_alerting
 from kerbside.streaming.runtime import StreamRun, await_all
 from kerbside.streaming.sinks import BatchTable, WindowTable
@@ -226,6 +227,41 @@ def test_alerts_with_bounded_memory_count_a_booking_again_only_after_the_silence
     assert_rows(alerts_table(lake).read().select("window_start", "rides"), [(at(0), 1), (at(360), 1)])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "open_windows"), [("alerts", alerts_table, 1), ("surges", triggers_table, 13)]
+)
+def test_bounded_memory_forgets_old_windows_but_keeps_their_rows(spark, log, lake, run, job, table, open_windows):
+    start = stream_jobs(job, forget_after=600)[job]
+    for offset, second in enumerate([0, 30, 90_000]):
+        crowd = [(second, ride(f"r{second}-{n}", Pickup_Location="Quay", Incomplete_Rides=1)) for n in range(3)]
+        log.mirror(log_of(spark, crowd, 3 * offset))
+        await_all(query := start(log, lake, run))
+    assert_rows(table(lake).read().select("window_start", "rides"), [(at(0), 6), (at(90_000), 3)])
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [open_windows, 3 * 2]
+
+
+def test_an_answered_request_is_not_published_again(spark, log, lake, run, tmp_path, monkeypatch):
+    append = Table.append
+
+    def append_then_crash(*arguments):
+        append(*arguments)
+        raise OSError("lost before the progress was saved")
+
+    for requests in ([("a", at(0), "1"), ("b", at(1), "not JSON")], [("c", at(2), '{"Booking_ID":"B1"}')]):
+        frame(spark, schema.REQUESTS, requests).write.mode("append").parquet(lake.requests_path)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+            patch.setattr(Table, "append", append_then_crash)
+            await_all(start_publishing(log, lake, run))
+        await_all(start_publishing(log, lake, run))
+    frame(spark, schema.REQUESTS, [("d", at(90_000), None)]).write.mode("append").parquet(lake.requests_path)
+    await_all(start_publishing(log, lake, StreamRun(str(tmp_path / "progress begun anew"))))
+
+    expected = [("a", 200, None), ("b", 500, None), ("c", 200, "B1"), ("d", 200, None)]
+    assert_rows(answers_table(lake).read().drop("day"), expected)
+    published = [(at(0), b"1"), (at(2), b'{"Booking_ID":"B1"}'), (at(90_000), b"{}")]
+    assert_rows(log.read(spark).select("log_time", "value"), published)
+
+
 def test_a_surge_needs_three_rides_and_three_times_the_last_hour(spark, log, lake, tmp_path):
     bursts = {("Quay", 0): 12, ("Quay", 3600): 3, ("Mall", 0): 12, ("Mall", 3900): 3, ("Park", 0): 2, (None, 0): 5}
     rides = [
