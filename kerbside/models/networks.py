@@ -19,7 +19,8 @@ def flow_rank(facts: DataFrame, damping: float = 0.85) -> DataFrame:
 def close_pairs(facts: DataFrame, min_rides: int = 3, one_in: int = 5) -> DataFrame:
     """Customers and drivers who share ``min_rides`` completed rides, and one in ``one_in`` of the customer's."""
     people = ["customer_id", "driver_id"]
-    pairs = facts.where(is_completed()).dropna(subset=people).groupBy(*people).count()
+    known = F.col("customer_id").isNotNull() & F.col("driver_id").isNotNull()
+    pairs = facts.where(is_completed() & known).groupBy(*people).count()
     totals = pairs.groupBy("customer_id").sum("count").toDF("customer_id", "rides")
     weighed = look_up(pairs.where(F.col("count") >= min_rides), "customer_id", totals, "all_rides")
     return weighed.where(F.col("count") * one_in >= F.col("all_rides")).select(*people)

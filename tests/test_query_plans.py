@@ -6,6 +6,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from kerbside.models.networks import close_pairs
 from kerbside.operators import dedup, joins, timelines
 from kerbside.plans.gold import update_gold
 from kerbside.plans.silver import clean_bookings, valid_rides
@@ -96,6 +97,10 @@ def test_checking_for_stored_bookings_reuses_the_shuffle_that_deduplicates_them(
     assert len(rows_through(lake.silver.unseen(clean_bookings(data.bronze())), "Exchange")) == 2
 
 
+def test_close_pairs_and_their_totals_share_one_scan(spark, export):
+    assert len(rows_through(close_pairs(DataFolder(spark, export).facts()), "Scan")) == 1
+
+
 def test_loaded_files_are_not_even_scanned(spark, export, lake):
     silver = DataFolder(spark, export).silver()
     lake.silver.append(silver.where("day = 1"))
