@@ -71,6 +71,12 @@ def partition_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(names)
 
 
+def partition_folders(spark: SparkSession, path: str, levels: int) -> list[str]:
+    """The ``name=value`` folders that lie so many levels below a folder, as paths within it."""
+    files, pattern = _locate(spark, path + "/*=*" * levels)
+    return ["/".join(found.getPath().toString().split("/")[-levels:]) for found in files.globStatus(pattern)]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that is still free."""
     files, origin = _locate(spark, source)

@@ -1,9 +1,7 @@
 """Parquet folders with loads that are safe to repeat."""
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.operators.joins import join_on, matched, new_groups, unmatched
 from kerbside.sources import storage
+from kerbside.sources.swaps import SUCCESS_MARKER, Swap
 
 BROADCAST_KEY_BYTES = 32 * 1024 * 1024
 SMALL_FILE_BYTES = 4 * 1024 * 1024
@@ -19,7 +18,6 @@ SMALL_FILE_BYTES = 4 * 1024 * 1024
 _BYTES_PER_BROADCAST_ROW = 48
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_MANIFEST = "_spark_metadata"
-_SUCCESS_MARKER = "_SUCCESS"
 
 
 class TableError(RuntimeError):
@@ -33,6 +31,9 @@ class Table:
     ``key`` identifies a row in ``append_new`` and ``merge``. A null in it is a value like any
     other; ``key_has_nulls=False`` promises there is none, which lets a load reuse an earlier
     shuffle on the key. Partition columns must be whole numbers or dates.
+
+    ``merges_in_place`` is for small tables that change too often to keep every old version: a merge
+    then overwrites partitions instead of swapping them, and is not completed if it stops halfway.
     """
 
     spark: SparkSession
@@ -41,6 +42,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     key_has_nulls: bool = True
+    merges_in_place: bool = False
 
     def read(self, *, missing_ok: bool = False) -> DataFrame:
         """The rows that the table holds now. Stored column names may be in any case."""
@@ -54,7 +56,7 @@ class Table:
         Only a missing or empty folder is a first run. Taking an unreadable table for an empty
         one would load every row a second time, so anything else that goes wrong is raised.
         """
-        self._finish_interrupted_replace()
+        self._swap.finish()
         if not storage.exists(self.spark, self.path):
             return None
         try:
@@ -141,12 +143,12 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping what is there."""
-        self._finish_interrupted_replace()
+        self._swap.finish()
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_if_any(self, rows: DataFrame) -> None:
         """Like ``append``, for rows that are cheap to read twice. Without any, a table gains no empty file."""
-        if not (storage.exists(self.spark, f"{self.path}/{_SUCCESS_MARKER}") and rows.isEmpty()):
+        if not (storage.exists(self.spark, f"{self.path}/{SUCCESS_MARKER}") and rows.isEmpty()):
             self.append(rows)
 
     def append_new(self, rows: DataFrame) -> None:
@@ -163,13 +165,7 @@ class Table:
         The table is untouched until the new files are complete. The old files are not deleted but
         moved to ``<path>.retired``.
         """
-        self._finish_interrupted_replace()
-        if storage.exists(self.spark, self._staged):
-            self._retire(self._staged)
-        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._staged)
-        if storage.exists(self.spark, self.path):
-            self._retire(self.path)
-        storage.move(self.spark, self._staged, self.path)
+        self._swap.whole(self._writer(rows))
 
     def merge(self, changes: DataFrame, keep: Column | None = None) -> None:
         """Put each changed row in place of the stored row with its key, or insert it.
@@ -201,7 +197,7 @@ class Table:
         # One row per partition folder.
         scattered = [name for name, found in files.groupBy("folder").agg(is_scattered).collect() if found]
         if scattered and self.partition_by:
-            self._overwrite_partitions(stored.where(folder.isin(scattered)))
+            self._swap.partitions(self._writer(stored.where(folder.isin(scattered))), scattered)
         elif scattered:
             self.replace(stored.hint("rebalance"))
         return len(scattered)
@@ -226,18 +222,18 @@ class Table:
             return
 
         merged = self._merged(stored.where(folder.isin(list(gains))), changes, keep)
+        if self.merges_in_place:
+            self._overwrite_partitions(merged, shrinking={name for name, gaining in gains.items() if not gaining})
+        else:
+            self._swap.partitions(self._writer(merged), gains)
+
+    def _overwrite_partitions(self, rows: DataFrame, shrinking: set[str]) -> None:
         # Spark only replaces the partitions that it writes to, not those left without a row.
-        emptied = {name for name, gaining in gains.items() if not gaining}
-        if emptied:
-            still_filled = merged.where(folder.isin(list(emptied))).select(folder).distinct()
-            emptied -= {name for (name,) in still_filled.collect()}
-        self._overwrite_partitions(merged)
-        for name in emptied:
-            if storage.exists(self.spark, f"{self.path}/{name}"):
-                self._retire(f"{self.path}/{name}")
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        folder = self._partition_folder()
+        filled = rows.where(folder.isin(list(shrinking))).select(folder).distinct().collect() if shrinking else []
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for name in shrinking - {name for (name,) in filled}:
+            self._swap.retire(f"{self.path}/{name}")
 
     def _partition_folder(self) -> Column:
         levels = (
@@ -260,14 +256,5 @@ class Table:
         return set(self.partition_by) <= set(self.key)
 
     @property
-    def _staged(self) -> str:
-        return f"{self.path.rstrip('/')}.staged"
-
-    def _retire(self, folder: str) -> None:
-        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        storage.move(self.spark, folder, f"{self.path.rstrip('/')}.retired/{version}")
-
-    def _finish_interrupted_replace(self) -> None:
-        is_complete = storage.exists(self.spark, f"{self._staged}/{_SUCCESS_MARKER}")
-        if is_complete and not storage.exists(self.spark, self.path):
-            storage.move(self.spark, self._staged, self.path)
+    def _swap(self) -> Swap:
+        return Swap(self.spark, self.path.rstrip("/"), len(self.partition_by))

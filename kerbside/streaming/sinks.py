@@ -24,7 +24,8 @@ class WindowTable:
         self, spark: SparkSession, path: str, schema: StructType, group: Sequence[str] = (), daily: bool = False
     ):
         columns = StructType([*schema.toNullable(), StructField("period", DATE)])
-        self._table = Table(spark, path, columns, key=("period", "window_start", *group), partition_by=("period",))
+        key = ("period", "window_start", *group)
+        self._table = Table(spark, path, columns, key, partition_by=("period",), merges_in_place=True)
         self._daily = daily
 
     def update(self, windows: DataFrame, keep: Column | None = None) -> None:

@@ -1,5 +1,6 @@
 """Repeatable loads into Parquet folders, and what happens when they stop halfway."""
 
+import dataclasses
 import os
 from pathlib import Path
 from types import SimpleNamespace
@@ -31,6 +32,11 @@ def by_day(spark, tmp_path):
     return Table(spark, str(tmp_path / "by_day"), COLUMNS, key=("id",), partition_by=("day",))
 
 
+@pytest.fixture
+def in_place(by_day):
+    return dataclasses.replace(by_day, merges_in_place=True)
+
+
 def test_keys_with_nulls_are_appended_once(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), COLUMNS, key=("id", "note"))
     keys = [(None, None), (None, ""), ("", None), ("a", "b"), ("b", "a")]
@@ -142,7 +148,7 @@ def test_a_replace_that_stops_while_swapping_loses_no_row(table, rows, monkeypat
     assert_rows(table.stored(), [("a", note, 1)] + [("b", "later", 2)] * then_append)
 
 
-@pytest.mark.parametrize("kind", ["table", "by_day"])
+@pytest.mark.parametrize("kind", ["table", "by_day", "in_place"])
 def test_merge_updates_inserts_and_removes(request, rows, kind):
     table = request.getfixturevalue(kind)
     keep = F.col("note") != "gone"
@@ -160,6 +166,20 @@ def test_merge_leaves_no_copy_in_a_partition_that_a_row_has_left(by_day, rows):
     assert set(Path(by_day.path, "day=9").iterdir()) == untouched
 
 
+@pytest.mark.parametrize("moves_done", range(7))
+def test_a_merge_that_stops_while_swapping_is_completed_or_never_happened(spark, by_day, rows, monkeypatch, moves_done):
+    before, after = [("moves", "old", None), ("stays", "old", 1)], [("moves", "new", 2), ("stays", "new", 1)]
+    by_day.append(rows(*before))
+    moves = [storage.move] * moves_done
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(storage, "move", lambda *paths: moves.pop()(*paths))
+        by_day.merge(rows(*after))
+    assert_rows(by_day.stored(), after if moves_done else before)
+    if moves_done:
+        retired = spark.read.parquet(f"{by_day.path}.retired", recursiveFileLookup=True)
+        assert_rows(retired, [row[:2] for row in before])
+
+
 def test_merge_can_empty_a_table_and_fill_it_again(by_day, rows):
     by_day.append(rows(("a", "x", 1)))
     by_day.merge(rows(("a", "x", 1)), keep=F.lit(False))
