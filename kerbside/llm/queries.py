@@ -7,14 +7,19 @@ import os
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import bpe
+from kerbside.llm.extraction import extract_main_text, fit_token_weights, self_labelled
 from kerbside.llm.frames import total_before
 from kerbside.llm.jaccard import JaccardJoin, similarity_classes
+from kerbside.llm.language import declared_language, fit_text_model, identify_languages
 from kerbside.llm.line_templates import drop_template_lines
 from kerbside.llm.mixing import plan_mix
+from kerbside.llm.neighbours import nearest_neighbours
+from kerbside.llm.quality import score_quality
+from kerbside.llm.toxicity import ToxicityChain, fit_chain, score_toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -35,6 +40,25 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Data
     return ranked.select("source", F.lit(list(cycle))[(F.col("rank") % len(cycle)).cast("int")].alias("weight"))
 
 
+def moderation_chain(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
+    """The chain of the two categories that the labels give: ``spam``, which is a quality of 0, and then ``toxic``."""
+    return fit_chain(docs, labels.select("doc_id", (F.col("quality") == 0).alias("spam"), "toxic"), ["spam", "toxic"])
+
+
+def _with_main_text(pages: DataFrame) -> DataFrame:
+    return extract_main_text(pages, fit_token_weights(self_labelled(pages)))
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth of the ``embeddings``, the 20 others with the highest inner product, in steps of 1/64."""
+
+    def quantized(value: Column) -> Column:
+        return F.when(F.abs(value) < float("inf"), F.floor(value.cast("double") * 64))
+
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantized))
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the ``documents`` without the lines of recurring templates, and how many those were."""
     cleaned = drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -46,6 +70,17 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents"), JaccardJoin(width=3, threshold=0.9))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each of the ``pages``, and of each of the ``documents``, whose labels train the text model.
+
+    A row has either a ``page_id`` or a ``doc_id``. Documents have no markup and no address.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    pages = _with_main_text(pages).select("page_id", "url", declared_language(F.col("html")).alias("declared"), "text")
+    everything = docs.select("doc_id", "text").unionByName(pages, allowMissingColumns=True)
+    return identify_languages(everything, fit_text_model(docs))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each of the ``documents``, for ``cycling_weights``."""
     docs = read_table(spark, data_dir, "documents")
@@ -53,6 +88,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each of the ``documents`` is toxic and is spam, learned from the ``labels``, with a verdict."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, moderation_chain(docs, read_table(spark, data_dir, "labels")))
+    toxic, spam = F.col("toxicity.toxic"), F.col("toxicity.spam")
+    return scored.select("doc_id", (toxic > 0.5).alias("is_toxic"), toxic.alias("p_toxic"), spam.alias("p_spam"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode the ``documents``: the number of tokens, and SHA-256 digests of the ids and decoded bytes."""
     vocabulary = multilingual_vocabulary()
@@ -64,3 +107,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     decoded = bpe.decode(encoded, vocabulary)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each of the ``pages`` as plain text, with weights from pages that mark their article."""
+    pages = _with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each of the ``documents`` is good, co-trained from the ``labels``, and whether to keep it."""
+    scored = score_quality(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+    return scored.withColumn("keep", F.col("quality") >= 0.5)
