@@ -30,6 +30,11 @@ class Calendar:
         """The calendar of one whole year."""
         return cls(datetime.date(year, 1, 1), datetime.date(year, 12, 31))
 
+    @property
+    def end_second(self) -> int:
+        """The midnight after the last day, in seconds since 1970."""
+        return int((self.last - datetime.date(1969, 12, 31)).total_seconds())
+
     def key(self, date: Column) -> Column:
         """The date's key; null outside the calendar."""
         number = F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)
@@ -61,6 +66,7 @@ class Calendar:
 
 
 DEFAULT_CALENDAR = Calendar.of_year(DEFAULT_YEAR)
+ALL_DAYS = Calendar(datetime.date.min, datetime.date.max)
 
 
 def month_name(date: Column) -> Column:

@@ -43,7 +43,11 @@ def fare_per_distance() -> Column:
 
 def time_of_day(time: Column) -> Column:
     """The part of the day that an HH:mm:ss text falls in."""
-    second = second_of_day(time)
+    return part_of_day(second_of_day(time))
+
+
+def part_of_day(second: Column) -> Column:
+    """The part of the day that holds a second since midnight."""
     parts = (F.when(second < end * HOUR, part) for part, end in DAY_PARTS.items())
     return F.coalesce(*parts, F.lit(NIGHT))
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import DAY, HOUR, slot
 from kerbside.sources.storage import materialize
 
+_UNSALTED_SPANS = 16
+
 
 def sessions(
     events: DataFrame,
@@ -86,6 +88,37 @@ def _block_links(pieces: DataFrame, key: str, value: str) -> DataFrame:
     return counted.where(is_last).select(key, "_block", "_runs_before", "_next_block_at")
 
 
+def next_from(
+    events: DataFrame, candidates: DataFrame, key: str, at: str, label: str, slot_seconds: int = DAY
+) -> DataFrame:
+    """For each event, the same key's earliest candidate at its second or any time after.
+
+    Adds ``next_label`` and ``gap_seconds``, both null if there is none. Of candidates at the same
+    second the one with the smallest ``label`` wins; labels are never null.
+
+    Both sides are folded to one row per key and second, and each slot of time is told the first
+    candidate after it. So a window holds either one slot's seconds or one row per slot, and no
+    pairs are formed.
+    """
+    offer = F.struct(F.col(at).alias("at"), F.col(label).alias("label"))
+    marks = candidates.select(key, at, offer.alias("_offer")).unionByName(
+        events.select(key, at, F.lit(True).alias("_asks")), allowMissingColumns=True
+    )
+    seconds = marks.groupBy(key, at).agg(F.min("_offer").alias("_offer"), F.max("_asks").alias("_asks"))
+    seconds = materialize(seconds.withColumn("_slot", slot(F.col(at), slot_seconds)))
+
+    later_slots = Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
+    slots = seconds.groupBy(key, "_slot").agg(F.min("_offer").alias("_offer"))
+    carried_back = slots.withColumn("_offer", F.min("_offer").over(later_slots))
+    from_here = Window.partitionBy(key, "_slot").orderBy(F.desc_nulls_first(at))
+    answered = seconds.unionByName(carried_back, allowMissingColumns=True).withColumn(
+        "_next", F.min("_offer").over(from_here)
+    )
+    found = events.join(answered.where("_asks").select(key, at, "_next"), [key, at], "left")
+    gap = F.col("_next.at") - F.col(at)
+    return found.select(*events.columns, F.col("_next.label").alias("next_label"), gap.alias("gap_seconds"))
+
+
 def next_within(
     events: DataFrame, candidates: DataFrame, key: str, at: str, label: str, horizon: int, slot_seconds: int = DAY
 ) -> DataFrame:
@@ -123,11 +156,16 @@ def overlaps(spans: DataFrame, key: str, label: str, start: str, end: str, slot_
 
     Spans are joined on exact seconds: in each slot that a span covers, either its own seconds or
     those at which another span starts, whichever are fewer. So the join forms hardly a pair that is
-    no overlap, however crowded a slot is.
+    no overlap, however crowded a slot is. The n spans of a crowded second are salted into sqrt(n)
+    parts, so that many tasks form their pairs.
     """
-    begin, finish = F.col(start), F.col(end)
-    slots = spans.groupBy(key, slot(begin, slot_seconds).alias("_slot")).agg(
-        F.collect_set(start).alias("_seconds"), F.count("*").alias("_spans")
+    begin, finish, crowd = F.col(start), F.col(end), F.col("count")
+    starts = spans.groupBy(key, start).count()
+    starts = materialize(starts.withColumn("_salts", F.when(crowd > _UNSALTED_SPANS, F.ceil(F.sqrt(crowd)))))
+    slots = starts.groupBy(key, slot(begin, slot_seconds).alias("_slot")).agg(
+        F.collect_list(start).alias("_seconds"),
+        F.sum(crowd).alias("_spans"),
+        F.map_from_entries(F.collect_list(F.when(F.isnotnull("_salts"), F.struct(start, "_salts")))).alias("_salts"),
     )
     covered = F.explode(F.sequence(slot(begin, slot_seconds), slot(finish - 1, slot_seconds))).alias("_slot")
     firsts = spans.where(finish > begin).select(key, F.col(label).alias("first_label"), start, end, covered)
@@ -141,11 +179,18 @@ def overlaps(spans: DataFrame, key: str, label: str, start: str, end: str, slot_
     inside = F.when(high - low < F.size("_seconds"), F.sequence(low, high)).otherwise(
         F.filter("_seconds", lambda second: second.between(low, high))
     )
-    hits = parts.select(key, "first_label", start, F.explode(inside).alias("_second"))
-
-    seconds = spans.select(key, F.col(label).alias("second_label"), begin.alias("_second"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts")[F.col("_second")], F.lit(1)) - 1))
+    hits = parts.withColumn("_second", F.explode(inside))
+    hits = hits.select(key, "first_label", start, "_second", every_salt.alias("_salt"))
+
+    salt = F.pmod(F.xxhash64(label), F.coalesce("_salts", F.lit(1)))
+    salted = spans.join(materialize(starts.dropna(subset="_salts")), [key, start], "left")
+    seconds = salted.select(key, F.col(label).alias("second_label"), begin.alias("_second"), salt.alias("_salt"))
+    # Left to itself, Spark would size the join's tasks by their few input bytes and not by their pairs.
+    n_tasks, meeting = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "_second", "_salt"]
+    pairs = hits.repartition(n_tasks, *meeting).hint("merge").join(seconds.repartition(n_tasks, *meeting), meeting)
     gap = F.col("_second") - begin
-    pairs = hits.join(seconds, [key, "_second"]).where((gap > 0) | (F.col("first_label") < F.col("second_label")))
+    pairs = pairs.where((gap > 0) | (F.col("first_label") < F.col("second_label")))
     return pairs.select("first_label", "second_label", key, gap.alias("gap_seconds"))
 
 

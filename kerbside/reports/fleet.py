@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.calendar import DEFAULT_YEAR, Calendar
-from kerbside.functions.clock import DAY, HOUR, MINUTE, from_epoch_second
-from kerbside.functions.rides import if_completed, is_completed, is_set, ride_start
+from kerbside.functions.calendar import ALL_DAYS, DEFAULT_YEAR, Calendar
+from kerbside.functions.clock import DAY, HOUR, MINUTE, epoch_second, from_epoch_second
+from kerbside.functions.rides import if_completed, is_completed, is_set, part_of_day
 from kerbside.operators.joins import look_up
 from kerbside.operators.ranking import rank_by_count
-from kerbside.operators.timelines import daily_peaks, next_within, overlaps, sessions
+from kerbside.operators.timelines import daily_peaks, next_from, overlaps, sessions
 
 
 def scorecard(facts: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -31,14 +31,15 @@ def scorecard(facts: DataFrame, drivers: DataFrame) -> DataFrame:
     return ranked.select("driver_id", "vehicle_type", *scores.columns[1:], "fleet_rank")
 
 
-def _timed_rides(facts: DataFrame, year: int) -> DataFrame:
-    return facts.withColumn("start", ride_start(year)).dropna(subset="start")
+def _timed_rides(facts: DataFrame, calendar: Calendar) -> DataFrame:
+    start = epoch_second(calendar.date(F.col("date_key")), F.col("time"))
+    return facts.withColumn("start", start).dropna(subset="start")
 
 
 def shifts(facts: DataFrame, break_seconds: int = 2 * HOUR, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each driver's rides cut into shifts wherever two starts lie more than ``break_seconds`` apart."""
     figures = {"rides": F.lit(1), "completed": is_completed().cast("int"), "revenue": if_completed("booking_value")}
-    rides = _timed_rides(facts, year).dropna(subset="driver_id").withColumns(figures)
+    rides = _timed_rides(facts, Calendar.of_year(year)).dropna(subset="driver_id").withColumns(figures)
     return sessions(rides, ["driver_id"], "start", break_seconds, dict.fromkeys(figures, F.sum)).select(
         "driver_id",
         from_epoch_second(F.col("first_at")).alias("shift_start"),
@@ -47,43 +48,55 @@ def shifts(facts: DataFrame, break_seconds: int = 2 * HOUR, year: int = DEFAULT_
     )
 
 
-def _trips(facts: DataFrame, year: int) -> DataFrame:
-    """Completed rides with their ``start`` and, if the trip took some time, their ``end``."""
-    start, trip = F.col("start"), F.col("avg_ctat") * MINUTE
-    # No ride starts after the year is over, so an absurdly long trip need not be followed further.
-    rest_of_year = (F.unix_date(F.lit(Calendar.of_year(year).last)) + 1).cast("long") * DAY - start
-    end = start + F.when(trip > 0, F.floor(F.least(trip, rest_of_year.cast("double")) + 0.5))
-    return _timed_rides(facts.where(is_completed()), year).withColumn("end", end)
+def _trips(facts: DataFrame, calendar: Calendar) -> DataFrame:
+    """Completed rides with their ``start`` and, if the trip took some time, its whole ``seconds`` as a double."""
+    seconds = F.round(F.col("avg_ctat") * MINUTE)
+    return _timed_rides(facts.where(is_completed()), calendar).withColumn("seconds", F.when(seconds > 0, seconds))
+
+
+def _ended_trips(facts: DataFrame) -> DataFrame:
+    """The trips of any year with their ``end``. A length that leads to no date at all, such as infinity, is unknown."""
+    trips = _trips(facts, ALL_DAYS).where(F.col("start") + F.col("seconds") < ALL_DAYS.end_second)
+    return trips.withColumn("end", F.try_add("start", F.col("seconds").try_cast("long")))
 
 
 def overlapping_rides(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Pairs of one driver's completed rides in which the second starts before the first has ended."""
-    pairs = overlaps(_trips(facts, year).dropna(subset="driver_id"), "driver_id", "booking_id", "start", "end")
+    calendar, start, seconds = Calendar.of_year(year), F.col("start"), F.col("seconds")
+    # Both rides of a pair start within the year, so following a trip beyond it could add no pair.
+    end = F.when(seconds.isNotNull(), F.least(start + seconds, F.lit(calendar.end_second))).cast("long")
+    trips = _trips(facts, calendar).dropna(subset="driver_id").withColumn("end", end)
+    pairs = overlaps(trips, "driver_id", "booking_id", "start", "end")
     return pairs.withColumnsRenamed({"first_label": "first_booking_id", "second_label": "second_booking_id"})
 
 
-def idle_time(facts: DataFrame, within_seconds: int = 2 * HOUR, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Per drop location and time of day, how soon and where drivers find a booking after a completed ride.
+def idle_time(facts: DataFrame, long_seconds: int = 2 * HOUR) -> DataFrame:
+    """Per location and time of day of a drop-off, how soon and where its driver is booked again. All years count.
 
-    ``followed`` counts the rides after whose end the same driver is booked within ``within_seconds``,
-    and ``followed_there`` those where that booking starts at the drop location, with no empty run.
+    Of the completed ``rides``, ``followed`` counts those whose driver has a booking at or after
+    their end, and ``followed_there`` those where that booking starts at the drop location, with no
+    empty run. ``avg_idle_minutes`` covers all these waits. ``long_waits`` counts the ones of over
+    ``long_seconds``, which are often the end of a shift, and ``avg_short_minutes`` covers the rest.
     """
-    ends = _trips(facts, year).select("driver_id", F.col("end").alias("at"), "drop_location_key", "time_of_day")
-    bookings = _timed_rides(facts, year).select(
+    facts = facts.dropna(subset="driver_id")
+    ends = _ended_trips(facts).select("driver_id", F.col("end").alias("at"), "drop_location_key")
+    bookings = _timed_rides(facts, ALL_DAYS).select(
         "driver_id", F.col("start").alias("at"), F.struct("booking_id", "pickup_location_key").alias("booking")
     )
-    followed = next_within(ends.dropna(), bookings.dropna(), "driver_id", "at", "booking", within_seconds)
-    return followed.groupBy("drop_location_key", "time_of_day").agg(
+    followed, wait = next_from(ends, bookings, "driver_id", "at", "booking"), F.col("gap_seconds")
+    return followed.groupBy("drop_location_key", part_of_day(F.pmod("at", DAY)).alias("time_of_day")).agg(
         F.count("*").alias("rides"),
-        F.count("gap_seconds").alias("followed"),
+        F.count(wait).alias("followed"),
         F.count_if(F.col("next_label.pickup_location_key") == F.col("drop_location_key")).alias("followed_there"),
-        (F.avg("gap_seconds") / MINUTE).alias("avg_idle_minutes"),
+        (F.avg(wait) / MINUTE).alias("avg_idle_minutes"),
+        F.count_if(wait > long_seconds).alias("long_waits"),
+        (F.avg(F.when(wait <= long_seconds, wait)) / MINUTE).alias("avg_short_minutes"),
     )
 
 
-def peak_load(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Per day and vehicle type, the most completed rides under way at once: the fleet that was needed."""
-    return daily_peaks(_trips(facts, year), ["vehicle_type"], "start", "end").select(
+def peak_load(facts: DataFrame) -> DataFrame:
+    """Per day of any year and vehicle type, the most completed rides under way at once: the fleet that was needed."""
+    return daily_peaks(_ended_trips(facts), ["vehicle_type"], "start", "end").select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("date"),
         "vehicle_type",
         F.col("spans").alias("rides"),

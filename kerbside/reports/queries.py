@@ -1,25 +1,26 @@
-"""The reports as named queries of (spark, data_dir)."""
+"""The reports as named queries of (spark, data_dir). Those that cover one year can be given another."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.calendar import DEFAULT_YEAR
 from kerbside.reports import customers, fleet, places, revenue, service
 from kerbside.sources.lake import DataFolder
 
 
-def revenue_by_month_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_month_payment(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Monthly revenue of completed rides by payment method, with each method's share."""
     data = DataFolder(spark, data_dir)
-    return revenue.by_month_and_payment(data.facts(), data.payments())
+    return revenue.by_month_and_payment(data.facts(), data.payments(), year=year)
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Revenue and distinct customers by quarter, vehicle type and time of day, with all subtotals."""
-    return revenue.cube(DataFolder(spark, data_dir).facts())
+    return revenue.cube(DataFolder(spark, data_dir).facts(), year=year)
 
 
-def location_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_revenue_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Rolling seven-day revenue per pickup location, against the seven days before."""
-    return revenue.weekly_trend(DataFolder(spark, data_dir).facts())
+    return revenue.weekly_trend(DataFolder(spark, data_dir).facts(), year=year)
 
 
 def fare_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,19 +28,19 @@ def fare_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.overpriced_rides(DataFolder(spark, data_dir).facts())
 
 
-def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fare_quantiles(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Estimated median and upper quantiles of fares per month and vehicle type."""
-    return revenue.fare_quantiles(DataFolder(spark, data_dir).facts())
+    return revenue.fare_quantiles(DataFolder(spark, data_dir).facts(), year=year)
 
 
-def daily_ride_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ride_kpis(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The daily dashboard: rides, active people, revenue and both alert metrics."""
-    return service.daily_kpis(DataFolder(spark, data_dir).facts())
+    return service.daily_kpis(DataFolder(spark, data_dir).facts(), year=year)
 
 
-def demand_by_weekday_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_weekday_time_of_day(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Demand, completion, waiting time and price level by weekday, time of day and vehicle type."""
-    return service.weekly_pattern(DataFolder(spark, data_dir).facts())
+    return service.weekly_pattern(DataFolder(spark, data_dir).facts(), year=year)
 
 
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +53,10 @@ def wait_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.wait_percentiles(DataFolder(spark, data_dir).facts())
 
 
-def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_routes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The ten busiest routes of each month, with names, revenue and trip time."""
     data = DataFolder(spark, data_dir)
-    return places.busiest_routes(data.facts(), data.locations())
+    return places.busiest_routes(data.facts(), data.locations(), year=year)
 
 
 def location_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,25 +70,25 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.frequent_routes(DataFolder(spark, data_dir).silver())
 
 
-def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Recency, frequency and spend of every customer, with their usual pickup and rank."""
     data = DataFolder(spark, data_dir)
-    return customers.lifetime_value(data.facts(), data.customers())
+    return customers.lifetime_value(data.facts(), data.customers(), year=year)
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Monthly retention of customers, grouped by the month of their first completed ride."""
-    return customers.cohort_retention(DataFolder(spark, data_dir).facts())
+    return customers.cohort_retention(DataFolder(spark, data_dir).facts(), year=year)
 
 
-def rebooking_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebooking_after_cancellation(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """For each cancelled ride, whether the customer got a completed one within half an hour."""
-    return customers.rebookings(DataFolder(spark, data_dir).facts())
+    return customers.rebookings(DataFolder(spark, data_dir).facts(), year=year)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Estimated daily, weekly and four-weekly active customers for every day of the year."""
-    return customers.active_customers(DataFolder(spark, data_dir).facts())
+    return customers.active_customers(DataFolder(spark, data_dir).facts(), year=year)
 
 
 def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +97,14 @@ def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.scorecard(data.facts(), data.drivers())
 
 
-def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_shifts(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each driver's working shifts, with their length, rides and earnings."""
-    return fleet.shifts(DataFolder(spark, data_dir).facts())
+    return fleet.shifts(DataFolder(spark, data_dir).facts(), year=year)
 
 
-def driver_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_overlapping_rides(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Pairs of completed rides that one driver seems to have driven at the same time."""
-    return fleet.overlapping_rides(DataFolder(spark, data_dir).facts())
+    return fleet.overlapping_rides(DataFolder(spark, data_dir).facts(), year=year)
 
 
 def dropoff_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,10 @@
 -- Completed rides cut at each midnight; the load is counted afresh at the start of every piece.
-WITH trips AS (
-    SELECT vehicle_type, start, start + to_seconds(round(least(avg_ctat * 60, 366 * 86400))::BIGINT) AS finish
-    FROM $dated_facts
-    WHERE booking_status = 'Completed' AND start IS NOT NULL AND round(avg_ctat * 60) > 0
+WITH days AS (
+    SELECT *, unnest(range(start::DATE::TIMESTAMP, finish, INTERVAL 1 DAY))::DATE AS date FROM $timed_rides
 ),
 pieces AS (
     SELECT date, vehicle_type, greatest(start, date::TIMESTAMP) AS opens, least(finish, (date + 1)::TIMESTAMP) AS closes
-    FROM trips
-    JOIN $calendar_days ON start < date + 1 AND finish > date
+    FROM days
 ),
 loads AS (
     SELECT

@@ -137,8 +137,21 @@ def test_next_candidate_is_strictly_later_and_within_the_horizon(spark, events,
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("slot_seconds", [1, 16, 1000])
+def test_the_next_candidate_is_found_however_far_it_lies(spark, events, slot_seconds):
+    expected = []
+    for event in events:
+        later = [(at - event[1], label) for who, at, label, colour in events if who == event[0] and colour == "blue"]
+        gap, label = min(((gap, label) for gap, label in later if gap >= 0), default=(None, None))
+        expected.append((*event, label, gap))
+    given = frame(spark, EVENT, events)
+    found = timelines.next_from(given, given.where("colour = 'blue'"), "who", "at", "label", slot_seconds)
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("slot_seconds", [1, 16])
 def test_each_overlapping_pair_comes_once(spark, draw, events, slot_seconds):
+    events += [("a", 7, f"crowd{number}", None) for number in range(40)]
     spans = [(who, at, name, draw.choice([None, at - 5, at, at + 1, at + 16, at + 90])) for who, at, name, _ in events]
     expected = [
         (first, second, key, second_start - start)
