@@ -5,16 +5,23 @@ syntax errors. The functions here accept exactly one well-formed value, and stil
 message only once.
 """
 
+from collections.abc import Collection, Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbside.functions.cleaning import finite
 from kerbside.schema import STRING, layout
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FLAW = "_flaw"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_WITH_EXPONENT = r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z"
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-+.0-9eE]++)'
+# Numbers that come out of a double with another spelling: with an exponent, a last decimal 0, many digits, or -0.
+_RESPELLED = r"[:,\[]\s*+(?=[-0-9])(?:-0|-?(?:[\d.]+[eE][-+\d]+|\d+\.\d+0|\d{8,}\.\d+|0\.000\d+|[\d.]{17,}))\s*[,}\]]"
+# A noncharacter, which Unicode reserves for such internal use.
+_MARK = "\ufdd0"
 # A number format with room for all decimals of the smallest double.
 _ALL_DECIMALS = "0.0" + "#" * 339
 _TYPE_BY_MARK = {" ": "string", "{": "object", "[": "array", "t": "boolean", "0": "number", "n": "null"}
@@ -71,15 +78,84 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: T.StructType)
     return _with_reading(rows, name, text, _reading(text, fields))
 
 
-def written_out(value: Column, field: str, text: Column) -> Column:
-    """The value that was read as a string from a field of the JSON text, with a number in plain decimals.
+def with_fields(
+    rows: DataFrame, text: Column, fields: Mapping[str, T.StructField], in_decimals: Collection[str] = ()
+) -> DataFrame:
+    """Add one column for each of the text's top-level ``fields``; all are null unless it is one JSON object.
 
-    The parser gives 12345678.5 and 0.0001 an exponent. A quoted value that has one stays as it was sent.
+    This is ``with_object`` with two refinements. A number that is read as a string keeps its
+    spelling, but for losing its exponent in the columns ``in_decimals``. And of a repeated name the
+    last value decides, also if it has the wrong type. Only the few texts in which the parser would
+    spell a number anew, or met a wrong type, are parsed once more.
     """
-    was_quoted = F.regexp_like(text, F.concat(F.lit(rf'"\Q{field}\E"\s*:\s*"\Q'), value, F.lit(r'\E"')))
-    gained_exponent = value.contains("E") & value.rlike(_WITH_EXPONENT) & ~was_quoted
-    plain = F.call_function("format_number", value.try_cast("double"), F.lit(_ALL_DECIMALS))
-    return F.when(gained_exponent, plain).otherwise(value)
+    strings = {name: field for name, field in fields.items() if field.dataType == STRING}
+    numbers = {name: field for name, field in fields.items() if name not in strings}
+    values = {name: F.col("_read")[field.name] for name, field in fields.items()}
+    read = with_object(rows, "_read", text, T.StructType(list(fields.values())))
+
+    def with_second_reading(name: str, is_needed: Column, json: Column, wanted: Iterable[T.StructField]) -> DataFrame:
+        again = _reading(json, T.StructType(list(wanted)))
+        return read.withColumn(name, F.explode_outer(F.when(F.isnotnull("_read") & is_needed, F.array(again))))
+
+    if strings:
+        read = with_second_reading("_spelled", text.rlike(_RESPELLED), _with_marked_numbers(text), strings.values())
+        for name, field in strings.items():
+            marked = F.col("_spelled")[field.name]
+            spelled = _written_out(marked) if name in in_decimals else _unmarked(marked)
+            values[name] = F.when(marked != values[name], spelled).otherwise(values[name])
+    if numbers:
+        any_type = (T.StructField(field.name, T.VariantType()) for field in numbers.values())
+        read = with_second_reading("_last", F.col("_read")[_FLAW].isNotNull(), text, any_type)
+        for name, field in numbers.items():
+            fitting = "^BIGINT" if isinstance(field.dataType, T.IntegralType) else "^(BIGINT|DECIMAL|DOUBLE)"
+            is_wrong = ~F.schema_of_variant(F.col("_last")[field.name]).rlike(fitting)
+            values[name] = F.when(is_wrong, None).otherwise(values[name])
+    return read.withColumns(values).drop("_read", "_spelled", "_last")
+
+
+def _with_marked_numbers(json: Column) -> Column:
+    """Well-formed JSON with each number turned into a marked string, which the parser leaves as it is."""
+    return F.regexp_replace(json, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _unmarked(value: Column) -> Column:
+    return F.regexp_replace(value, f'"?{_MARK}([-+.0-9eE]+){_MARK}"?', "$1")
+
+
+def _written_out(value: Column) -> Column:
+    """Like ``_unmarked``, but a number with an exponent is given in plain decimals if a double can hold it."""
+    number = F.regexp_extract(value, rf"\A{_MARK}([-.0-9]+[eE][-+0-9]+){_MARK}\z", 1).try_cast("double")
+    return F.coalesce(F.call_function("format_number", finite(number), F.lit(_ALL_DECIMALS)), _unmarked(value))
+
+
+def _with_spaced_strings(json: Column) -> Column:
+    """Read as text, "12" and 12 look the same, so this gives every string a leading space."""
+    # Without escapes it is enough, and much faster, to put one after each quote.
+    escaped = F.regexp_replace(json, _STRING_LITERAL, '" $1"')
+    return F.when(json.contains("\\"), escaped).otherwise(F.replace(json, F.lit('"'), F.lit('" ')))
+
+
+def _as_json(marked: Column, spaced: Column) -> Column:
+    """A value as JSON again, from its readings with marked numbers and with spaced strings."""
+    quoted = F.regexp_extract(F.to_json(F.array(marked)), r"(?s)\[(.*)]", 1)
+    return F.when(spaced.startswith(" "), quoted).otherwise(F.coalesce(_unmarked(marked), F.lit("null")))
+
+
+def elements(json: Column) -> Column:
+    """The elements of a well-formed JSON array, each as JSON with its numbers as they were written."""
+    readings = (F.from_json(each(json), T.ArrayType(STRING)) for each in (_with_marked_numbers, _with_spaced_strings))
+    return F.zip_with(*readings, _as_json)
+
+
+def members(json: Column) -> Column:
+    """The members of a well-formed JSON object in order, as ``name`` and ``json``. Repeated names all stay."""
+    as_map = T.MapType(STRING, STRING)
+    marked, spaced = (F.from_json(each(json), as_map) for each in (_with_marked_numbers, _with_spaced_strings))
+
+    def member(entry: Column, spaced_value: Column) -> Column:
+        return F.struct(entry["key"].alias("name"), _as_json(entry["value"], spaced_value).alias("json"))
+
+    return F.zip_with(F.map_entries(marked), F.map_values(spaced), member)
 
 
 def with_shape(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -87,13 +163,8 @@ def with_shape(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
     Objects that differ only in their values have equal shapes. Anything but an object has none.
     """
-    # Read as text, "12" and 12 look the same, so every string gets a leading space. Without
-    # escapes it is enough, and much faster, to put one after each quote.
-    spaced = F.when(text.contains("\\"), F.regexp_replace(text, _STRING_LITERAL, '" $1"')).otherwise(
-        F.replace(text, F.lit('"'), F.lit('" '))
-    )
     # The parser reports flaws only for a struct, so the object is read as the field of one.
-    envelope = F.concat(F.lit('{"entries":'), spaced, F.lit("}"))
+    envelope = F.concat(F.lit('{"entries":'), _with_spaced_strings(text), F.lit("}"))
     objects = _with_reading(rows, name, text, _reading(envelope, layout(entries=T.MapType(STRING, STRING))))
     entries = F.col(name)["entries"]
     initials = F.array_join(F.transform(F.map_values(entries), lambda value: value.substr(1, 1)), "", "n")

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from kerbside.functions.cleaning import DATE_FORMAT, finite
-from kerbside.functions.json_text import on_one_line, with_object, written_out
-from kerbside.schema import FIELD_OF_COLUMN, MEASURES, MESSAGE_FIELDS, RIDE_COLUMNS, STRING, layout
+from kerbside.functions.json_text import on_one_line, with_fields
+from kerbside.schema import FIELD_OF_COLUMN, MEASURES, MESSAGE_FIELDS, RIDE_COLUMNS, STRING
 
 
 def payload_text() -> Column:
@@ -16,17 +17,13 @@ def payload_text() -> Column:
 
 
 def with_ride_fields(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS, *, typed: bool = False) -> DataFrame:
-    """Add the named ride columns from the payload in ``value``, parsing it once.
+    """Add the named ride columns from the payload in ``value``.
 
     A payload that is not exactly one JSON object in UTF-8 gives nulls.
     """
-    fields = {name: FIELD_OF_COLUMN[name] for name in columns}
-    wanted = layout(**{field: MESSAGE_FIELDS[field] if typed else STRING for field in fields.values()})
-    values = {name: F.col(f"_ride.{field}") for name, field in fields.items()}
-    if not typed:
-        for name in values.keys() & MEASURES:
-            values[name] = written_out(values[name], fields[name], payload_text())
-    return with_object(messages, "_ride", payload_text(), wanted).withColumns(values).drop("_ride")
+    spellings = {name: FIELD_OF_COLUMN[name] for name in columns}
+    fields = {name: StructField(field, MESSAGE_FIELDS[field] if typed else STRING) for name, field in spellings.items()}
+    return with_fields(messages, payload_text(), fields, in_decimals=MEASURES)
 
 
 def decode_text(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS) -> DataFrame:

@@ -22,11 +22,28 @@ def decoded(spark, decode, column, contents):
 
 def test_text_reading_keeps_values_as_sent(spark):
     cases = {'" a\\u00e9 "': " aé ", "12": "12", "12.0": "12.0", "-0.5": "-0.5", "true": "true", "null": None}
+    cases["250.50"] = "250.50"
     cases['{"zone": [1, "a b"]}'] = '{"zone":[1,"a b"]}'
     contents = [f'{{"Booking_Value": {sent}}}' for sent in cases]
     assert decoded(spark, decode_text, "booking_value", contents) == list(cases.values())
 
 
+@pytest.mark.parametrize("decode", [decode_text, decode_typed])
+def test_numbers_in_text_columns_keep_their_spelling(spark, decode):
+    cases = ["250.50", "12345678.5", "0.0001", "1e400", "-0", "0.12345678901234567890", '{"a":[1.10,"2.20"],"b":3}']
+    contents = [f'{{"Date": "x: 1.50,", "Booking_ID": {sent} }}' for sent in cases]
+    assert decoded(spark, decode, "booking_id", contents) == cases
+    assert decoded(spark, decode, "date", contents) == ["x: 1.50,"] * len(cases)
+
+
+@pytest.mark.parametrize("field", ["Booking_Value", "Incomplete_Rides"])
+def test_the_last_of_a_repeated_name_decides_also_if_it_is_mistyped(spark, field):
+    cases = {("-5", '"7"'): None, ('"7"', "-5"): -5, ("1", "null"): None, ("1", "[2]"): None, ("1", "2"): 2}
+    cases["1", "1.0"] = 1.0 if field == "Booking_Value" else None
+    contents = [f'{{"{field}": {first}, "{field}": {last}}}' for first, last in cases]
+    assert decoded(spark, decode_typed, field.lower(), contents) == list(cases.values())
+
+
 def test_very_large_and_small_measures_reach_silver_unless_quoted_with_an_exponent(spark):
     cases = {"12345678.5": 12345678.5, "0.0001": 0.0001, "10000000.0": 1e7, "1.25E-300": 1.25e-300}
     cases |= {'"1.0E7"': None, "-12345678.5": None, "1e999": None, '"\\\\E("': None}
