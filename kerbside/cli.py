@@ -2,6 +2,7 @@
 
 import argparse
 import datetime
+import inspect
 import json
 import logging
 import pkgutil
@@ -24,7 +25,7 @@ from kerbside.session import build_session
 from kerbside.sources.lake import BY_DATE_KEY, BY_MONTH_AND_DAY, BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
 from kerbside.sources.log import EventLog, open_log, scram_options
 from kerbside.streaming.alerts import alerts_table, backfill_alerts, log_notification
-from kerbside.streaming.jobs import run_jobs, stream_jobs
+from kerbside.streaming.jobs import WINDOW_TABLES, run_jobs, stream_jobs
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def republish(spark: SparkSession, options: Options) -> None:
     """Append silver's bookings to a log as messages."""
-    republish_rides(_lake(spark, options).silver.read(), _log(options))
+    republish_rides(_lake(spark, options).silver.recovered().read(), _log(options))
 
 
 def chain(spark: SparkSession, options: Options) -> None:
@@ -93,10 +94,15 @@ def stream(spark: SparkSession, options: Options) -> None:
     run_jobs(jobs, _log(options), _lake(spark, options), options.checkpoints, options.interval)
 
 
+def windows(spark: SparkSession, options: Options) -> None:
+    """Show the current rows of the table of windows that a streaming job keeps."""
+    _emit(WINDOW_TABLES[options.table](_lake(spark, options)).read(), options)
+
+
 def backfill(spark: SparkSession, options: Options) -> None:
     """Fill the alerts table for the past from silver."""
     lake = _lake(spark, options)
-    backfill_alerts(lake.silver.read(), alerts_table(lake))
+    backfill_alerts(lake.silver.recovered().read(), alerts_table(lake))
 
 
 def quarantine(spark: SparkSession, options: Options) -> None:
@@ -116,6 +122,18 @@ def pack(spark: SparkSession, options: Options) -> None:
         logger.info("%s: packed %d partitions", name, table.pack())
 
 
+def recover(spark: SparkSession, options: Options) -> None:
+    """Complete the swaps that a stopped job has left, so that the tables can be read again."""
+    _lake(spark, options).recovered()
+
+
+def expired(spark: SparkSession, options: Options) -> None:
+    """Print the folders of retired table versions that have been kept long enough, for you to delete."""
+    for table in _lake(spark, options).tables.values():
+        for folder in table.retired_versions(datetime.timedelta(days=options.keep_days)):
+            print(folder)
+
+
 def correct(spark: SparkSession, options: Options) -> None:
     """Replace silver rows by their bookings' latest messages."""
     apply_corrections(_log(options).read(spark), _lake(spark, options).silver)
@@ -124,7 +142,7 @@ def correct(spark: SparkSession, options: Options) -> None:
 def revise(spark: SparkSession, options: Options) -> None:
     """Load silver into the star, also replacing the facts of corrected bookings."""
     lake = _lake(spark, options)
-    revise_gold(lake.silver.read(), lake, _calendar(options))
+    revise_gold(lake.silver.recovered().read(), lake, _calendar(options))
 
 
 def repair(spark: SparkSession, options: Options) -> None:
@@ -138,10 +156,10 @@ def relayout(spark: SparkSession, options: Options) -> None:
 
 
 def summarize(spark: SparkSession, options: Options) -> None:
-    """Merge silver's new bookings into the daily summary, building it first if there is none."""
+    """Bring the daily summary up to date with the facts and with silver's new bookings."""
     lake = _lake(spark, options)
     facts, summary = lake.fact_rides.read(), derived.summary_table(lake)
-    if options.rebuild or summary.stored() is None:
+    if options.rebuild:
         derived.build_summary(facts, summary)
     derived.refresh_summary(facts, lake.silver.read(), summary, _calendar(options))
 
@@ -165,7 +183,10 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 def query(spark: SparkSession, options: Options) -> None:
     """Run a named report, audit, model or dry run of a job."""
-    _emit(named_queries()[options.name](spark, options.data), options)
+    run, settings = named_queries()[options.name], {"year": options.year} if options.year else {}
+    if not settings.keys() <= inspect.signature(run).parameters.keys():
+        raise ValueError(f"{options.name} is no report on one year")
+    _emit(run(spark, options.data, **settings), options)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -213,10 +234,13 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument(
         "--notify", type=pkgutil.resolve_name, default=log_notification, metavar="MODULE:FUNCTION", help="sends alerts"
     )
+    command(windows, lake, output).add_argument("table", choices=WINDOW_TABLES)
     command(backfill, lake)
     command(quarantine, log, lake)
     command(compact, lake)
     command(pack, lake)
+    command(recover, lake)
+    command(expired, lake).add_argument("--keep-days", type=float, default=7)
     command(correct, log, lake)
     command(revise, lake, days)
     command(repair, lake)
@@ -225,7 +249,9 @@ def _parser() -> argparse.ArgumentParser:
     command(history, lake, days)
     command(register, lake).add_argument("--database", required=True)
     command(sql, data, output).add_argument("statement")
-    command(query, data, output).add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
+    named = command(query, data, output)
+    named.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
+    named.add_argument("--year", type=int, help="for the reports that cover one year")
     return parser
 
 

@@ -1,12 +1,12 @@
 """One whole row per key, chosen by a rule rather than by chance.
 
-The choice is an aggregate, so each task passes on one candidate per key. A key with a third of
-all rows costs the shuffle no more than any other.
+Each task passes on one candidate per key, so a key with a third of all rows costs the shuffle
+no more than any other.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,8 +32,6 @@ def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 def smallest_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Each key's smallest row, comparing columns from left to right with nulls last."""
-    others = [name for name in rows.columns if name != key]
-    # Structs sort nulls first, so each column is preceded by whether it is null.
-    marked = rows.withColumns({f"_no_{name}": F.isnull(name) for name in others})
-    order = [column for name in others for column in (f"_no_{name}", name)]
-    return first_per_key(marked, key, order).select(*rows.columns)
+    # Spark keeps only the first row per key before the shuffle, and sorts wide rows faster than it aggregates them.
+    order = Window.partitionBy(key).orderBy(*(F.asc_nulls_last(name) for name in rows.columns if name != key))
+    return rows.withColumn("_position", F.row_number().over(order)).where("_position = 1").drop("_position")

@@ -34,23 +34,25 @@ def assign_keys(names: DataFrame, key: str, taken: DataFrame | None = None, bits
     raise RuntimeError(f"{bits} bits leave too few free values for {key}")
 
 
-def irregular_keys(members: DataFrame) -> DataFrame:
-    """The members, given as (key, name), whose key is not the hash of their name.
+def irregular_keys(members: DataFrame) -> DataFrame | None:
+    """The members, given as (key, name), whose key is not the hash of their name; None if there are none.
 
     These are keys from before the dimension was loaded by this library, and the rare collisions.
     Their number stays the same as the dimension grows.
     """
     named = members.toDF("_key", "_name").where(F.col("_name").isNotNull())
     irregular = named.where(F.col("_key") != hashed_key(F.col("_name")))
-    return materialize(irregular.groupBy("_name").agg(F.min("_key").alias("_key")))
+    return None if irregular.isEmpty() else materialize(irregular.groupBy("_name").agg(F.min("_key").alias("_key")))
 
 
-def with_key(rows: DataFrame, name: str, key: str, irregular: DataFrame) -> DataFrame:
+def with_key(rows: DataFrame, name: str, key: str, irregular: DataFrame | None) -> DataFrame:
     """Add the ``key`` of the member that column ``name`` names; null for a null name.
 
     Regular keys are computed on the spot, so the rows are joined with ``irregular_keys`` only and
     not with the whole dimension.
     """
+    regular = F.when(F.col(name).isNotNull(), hashed_key(F.col(name)))
+    if irregular is None:
+        return rows.withColumn(key, regular)
     joined = rows.join(irregular, F.col(name) == F.col("_name"), "left")
-    found = F.when(F.col(name).isNotNull(), F.coalesce("_key", hashed_key(F.col(name))))
-    return joined.withColumn(key, found).drop("_name", "_key")
+    return joined.withColumn(key, F.coalesce("_key", regular)).drop("_name", "_key")

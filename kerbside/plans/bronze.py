@@ -1,12 +1,7 @@
 """The bronze layer: every log message as 22 text columns, uncleaned and with repeats."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from kerbside.schema import RIDE_COLUMNS
 from kerbside.sources.log import EventLog
 from kerbside.sources.messages import decode_text
-from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Table, TableError
 
 
@@ -15,14 +10,12 @@ def replay_log(log: EventLog, bronze: Table) -> None:
     bronze.append(decode_text(log.read(bronze.spark)))
 
 
-def compact_bronze(bronze: Table) -> DataFrame:
-    """Rewrite bronze with each different row once; return those rows with their number of ``copies``.
+def compact_bronze(bronze: Table) -> None:
+    """Rewrite bronze with each different row once.
 
     If the job stops halfway, bronze is either unchanged or completed by the next run.
     """
     stored = bronze.stored()
     if stored is None:
         raise TableError(f"there is no bronze layer at {bronze.path}")
-    counted = materialize(stored.groupBy(*RIDE_COLUMNS).agg(F.count("*").alias("copies")))
-    bronze.replace(counted)
-    return counted
+    bronze.replace(stored.distinct())

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from kerbside.functions.calendar import DEFAULT_CALENDAR, Calendar
 from kerbside.functions.clock import epoch_second, from_epoch_second
 from kerbside.functions.rides import if_completed, is_completed
-from kerbside.operators.joins import matched, unmatched
+from kerbside.operators.joins import unmatched
 from kerbside.operators.timelines import value_runs
 from kerbside.schema import BIGINT, DOUBLE, INT, STRING, UTC_TIME, layout
 from kerbside.session import cached
@@ -27,8 +28,8 @@ def summary_table(lake: Lake) -> Table:
     return Table(lake.spark, f"{lake.root}/gold/daily_summary", _SUMMARY, _SUMMARY_KEY)
 
 
-def _summarize(rides: DataFrame, *, new: bool) -> DataFrame:
-    return rides.groupBy(*_SUMMARY_KEY).agg(
+def _summarize(rides: DataFrame, *more_keys: str, new: bool) -> DataFrame:
+    return rides.groupBy(*_SUMMARY_KEY, *more_keys).agg(
         F.count("*").alias("rides"),
         F.count_if(F.lit(new)).alias("new_rides"),
         F.count_if(is_completed()).alias("completed"),
@@ -36,23 +37,45 @@ def _summarize(rides: DataFrame, *, new: bool) -> DataFrame:
     )
 
 
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_SUMMARY_KEY).agg(*(F.sum(name).alias(name) for name in _SUMMARY_TOTALS))
+
+
+def _totals_by_file(facts: DataFrame, summary: Table, *, rebuild: bool = False) -> DataFrame:
+    """The totals of each file of the facts, which are kept beside the summary.
+
+    A file never changes: loads add files and revisions exchange them. So only the files without
+    totals are summed, and the totals of files that are gone are dropped.
+    """
+    ledger = Table(summary.spark, f"{summary.path}_by_file", StructType([*_SUMMARY, StructField("file", STRING)]))
+    known = ledger.recovered().read(missing_ok=True).where(F.lit(not rebuild))
+    file, written = F.col("_metadata.file_path").alias("file"), F.unix_micros(F.col("_metadata.file_modification_time"))
+    files = materialize(facts.select(file, written.alias("written")).distinct())
+    fresh = materialize(files.join(known, "file", "left_anti"))
+    (earliest,) = fresh.agg(F.min("written")).first()
+    if rebuild or earliest is not None or not known.join(files, "file", "left_anti").isEmpty():
+        rides = facts.where(written >= F.lit(earliest)).select("*", file).join(fresh, "file", "left_semi")
+        ledger.replace(known.join(files, "file", "left_semi").unionByName(_summarize(rides, "file", new=False)))
+    return ledger.read(missing_ok=True).drop("file")
+
+
 def build_summary(facts: DataFrame, summary: Table) -> None:
     """Write the summary of the stored facts from scratch."""
-    summary.overwrite(_summarize(facts, new=False))
+    summary.overwrite(_added_up(_totals_by_file(facts, summary, rebuild=True)))
 
 
 def refresh_summary(facts: DataFrame, silver: DataFrame, summary: Table, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """Merge in the bookings of silver that the facts lack, however old their day. Run it before ``load_gold``.
+    """Bring the summary up to date with the stored facts, and with the bookings of silver that they still lack.
 
-    The rows that they touch are recomputed rather than added to, so a repeated merge counts
-    nothing twice.
+    The latter are the ``new_rides``. It doesn't matter which loads and revisions ran since the last
+    refresh, and repeating it counts nothing twice.
     """
     pending = unmatched(silver, facts, ["booking_id"], null_is_value=False)
-    additions = materialize(_summarize(pending.withColumn("date_key", calendar.key(F.col("date"))), new=True))
-    touched = _summarize(matched(facts, additions, _SUMMARY_KEY), new=False)
-    totals = (F.sum(name).alias(name) for name in _SUMMARY_TOTALS)
-    with cached(touched.unionByName(additions).groupBy(*_SUMMARY_KEY).agg(*totals)) as changes:
-        summary.merge(changes)
+    additions = _summarize(pending.withColumn("date_key", calendar.key(F.col("date"))), new=True)
+    current = materialize(_added_up(_totals_by_file(facts, summary).unionByName(additions)))
+    emptied = unmatched(summary.recovered().read(missing_ok=True), current, _SUMMARY_KEY).withColumn("rides", F.lit(0))
+    with cached(summary.differences(current).drop("merge_action").unionByName(emptied)) as changes:
+        summary.merge(changes, keep=F.col("rides") > 0)
 
 
 def history_table(lake: Lake) -> Table:

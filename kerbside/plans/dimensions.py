@@ -10,6 +10,7 @@ from kerbside.operators.joins import matched, new_groups
 from kerbside.operators.keys import assign_keys
 from kerbside.session import run_together
 from kerbside.sources.lake import Lake
+from kerbside.sources.storage import exists, materialize
 from kerbside.sources.tables import Table
 
 
@@ -40,8 +41,11 @@ def location_members(silver: DataFrame, dimension: Table) -> KeyedMembers:
 
 
 def payment_members(silver: DataFrame, dimension: Table) -> KeyedMembers:
-    """The payment methods in use."""
-    return _keyed_members(silver.select("payment_method"), "payment_key", dimension)
+    """The payment methods in use. Beside stored ones they are needed twice, so they are first reduced once."""
+    methods = silver.select("payment_method")
+    if exists(dimension.spark, dimension.path):
+        methods = materialize(methods.distinct())
+    return _keyed_members(methods, "payment_key", dimension)
 
 
 def _keyed_members(names: DataFrame, key: str, dimension: Table) -> KeyedMembers:
@@ -62,7 +66,7 @@ def repair_dimensions(lake: Lake) -> None:
     only in the facts are added. Locations and payment methods lose their repeated rows; a key
     without a name, or with two, can't be mended from the star and stays for the audit to report.
     """
-    facts = lake.fact_rides.read()
+    facts = lake.recovered().fact_rides.read()
 
     def repair_people(dimension: Table, unknown: DataFrame) -> None:
         key, attribute = dimension.schema.names

@@ -91,7 +91,7 @@ def load_gold(
 
 def update_gold(lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Load the lake's silver into its star. Whole rows are read only from files that are not loaded yet."""
-    silver = lake.silver.read()
+    silver = lake.silver.recovered().read()
     load_gold(silver, lake, calendar, recent=lake.fact_rides.skip_loaded_files(silver, F.col("booking_id")))
 
 

@@ -21,9 +21,9 @@ from kerbside.plans.chain import Retry, layer_steps, run_chain, run_steps
 from kerbside.plans.gold import StarLoad, load_gold, revise_gold
 from kerbside.plans.publish import publish_requests, republish_rides
 from kerbside.plans.silver import apply_corrections, load_silver, relayout_silver, valid_rides, yearly_partitions
-from kerbside.schema import FACT_RIDES, INT, STRING, layout
+from kerbside.schema import FACT_RIDES, INT, RIDE_COLUMNS, STRING, layout
 from kerbside.session import run_together
-from kerbside.sources.lake import BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
+from kerbside.sources.lake import BY_DATE_KEY, BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
 from kerbside.sources.log import FileLog
 from kerbside.sources.messages import decode_typed, payload_text
 from kerbside.sources.storage import materialize, scratch_folder
@@ -32,9 +32,9 @@ from kerbside.sources.tables import Table
 RETRY_AT_ONCE = Retry(wait_seconds=0)
 
 
-def _lake_with(spark: SparkSession, **contents: DataFrame) -> Lake:
+def _lake_with(spark: SparkSession, fact_partitions: tuple[str, ...] = (), **contents: DataFrame) -> Lake:
     """A scratch lake whose named tables start with the given rows."""
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, fact_partitions)
     run_together(spark, *(partial(lake.tables[name].append, rows) for name, rows in contents.items()))
     return lake
 
@@ -48,7 +48,7 @@ def _contents(tables: Mapping[str, Table]) -> dict[str, DataFrame]:
 
 
 def _after_append(table: Table, rows: DataFrame) -> DataFrame:
-    before = table.file_names()
+    before = table.files()
     table.append(rows)
     return table.read_since(before)
 
@@ -107,7 +107,11 @@ def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite bronze with each different row once, and tell how many copies each stands for."""
-    return compact_bronze(_lake_with(spark, bronze=DataFolder(spark, data_dir).bronze()).bronze)
+    swollen = DataFolder(spark, data_dir).bronze()
+    bronze = _lake_with(spark, bronze=swollen).bronze
+    compact_bronze(bronze)
+    copies = swollen.groupBy(*RIDE_COLUMNS).agg(F.count("*").alias("copies"))
+    return join_on(bronze.read(), copies, RIDE_COLUMNS, "left")
 
 
 def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +125,7 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze into the stored silver layer; ``is_new`` marks the appended bookings."""
     data = DataFolder(spark, data_dir)
     silver = _lake_with(spark, silver=data.silver()).silver
-    before = silver.file_names()
+    before = silver.files()
     load_silver(data.bronze(), silver)
     return silver.read_since(before)
 
@@ -153,7 +157,7 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver into the stored star; ``is_new`` marks the appended facts."""
     data = DataFolder(spark, data_dir)
     lake = _lake_with(spark, **_stored_star(data))
-    before = lake.fact_rides.file_names()
+    before = lake.fact_rides.files()
     load_gold(data.silver(), lake)
     return _with_names(lake.fact_rides.read_since(before), lake)
 
@@ -161,7 +165,7 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge silver into the stored facts, corrected bookings too; ``merge_action`` tells what became of each."""
     data = DataFolder(spark, data_dir)
-    lake = _lake_with(spark, **_stored_star(data))
+    lake = _lake_with(spark, BY_DATE_KEY, **_stored_star(data))
     actions = revise_gold(data.silver(), lake)
     facts = _with_names(_with_actions(lake.fact_rides.read(), actions), lake)
     return facts.drop("pickup_location_key", "drop_location_key", "payment_key")

@@ -49,7 +49,7 @@ def load_silver(bronze: DataFrame, silver: Table) -> None:
 
 def update_silver(lake: Lake) -> None:
     """Load the lake's bronze into its silver. Replays that are loaded already are not cleaned again."""
-    load_silver(lake.silver.skip_loaded_files(lake.bronze.read(), F.trim("booking_id")), lake.silver)
+    load_silver(lake.silver.skip_loaded_files(lake.bronze.recovered().read(), F.trim("booking_id")), lake.silver)
 
 
 def apply_corrections(messages: DataFrame, silver: Table) -> DataFrame:
@@ -65,7 +65,7 @@ def apply_corrections(messages: DataFrame, silver: Table) -> DataFrame:
 
 def relayout_silver(source: Table, target: Table) -> None:
     """Copy silver, unchanged, to a table with other partitions. A rerun copies only what is missing."""
-    target.append_new(source.read())
+    target.append_new(source.recovered().read())
 
 
 def yearly_partitions(silver: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Few compressed bytes are worth a task that parses them, so inputs are split finer than Spark's 4 MB.
+        "spark.sql.files.openCostInBytes": "256k",
         # Recording the Python call site of every column costs more than planning these jobs.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -49,9 +49,15 @@ class Lake:
         self.dim_date = Table(spark, f"{gold}/dim_date", schema.DIM_DATE, ("date",))
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, fact_partitions: tuple[str, ...] = ()) -> "Lake":
         """An empty lake in shared scratch space, which lasts as long as the application."""
-        return cls(spark, storage.scratch_folder(spark, "lake"))
+        return cls(spark, storage.scratch_folder(spark, "lake"), fact_partitions=fact_partitions)
+
+    def recovered(self) -> "Lake":
+        """The lake, after completing any swap that a stopped job has left in one of its tables."""
+        for table in self.tables.values():
+            table.recovered()
+        return self
 
     @property
     def star(self) -> dict[str, Table]:
@@ -89,7 +95,7 @@ class DataFolder:
 
     def requests(self) -> DataFrame:
         """Posted bodies, not yet validated."""
-        return self._unparsed(self.requests_path(), schema.REQUESTS)
+        return self._read(self.requests_path(), schema.REQUESTS)
 
     def log(self) -> FileLog:
         """The event log."""
@@ -101,7 +107,7 @@ class DataFolder:
 
     def bronze(self) -> DataFrame:
         """Decoded messages as text, repeats included."""
-        return self._unparsed(self._find("bronze_rides", self._lake.bronze.path), schema.BRONZE)
+        return self._read(self._find("bronze_rides", self._lake.bronze.path), schema.BRONZE)
 
     def silver(self) -> DataFrame:
         """Clean bookings."""
@@ -146,14 +152,10 @@ class DataFolder:
 
     def _find(self, export_name: str, lake_path: str) -> str:
         exported = f"{self._lake.root}/{export_name}.parquet"
-        in_lake = not storage.exists(self._spark, exported) and storage.exists(self._spark, lake_path)
-        return lake_path if in_lake else exported
+        return exported if storage.exists(self._spark, exported) else lake_path
 
     def _layer(self, export_name: str, table: Table) -> DataFrame:
         return self._read(self._find(export_name, table.path), table.schema)
 
-    def _unparsed(self, path: str, columns: StructType) -> DataFrame:
-        return storage.spread_if_small(self._read(path, columns), path)
-
     def _read(self, path: str, columns: StructType) -> DataFrame:
         return Table(self._spark, path, columns).read()

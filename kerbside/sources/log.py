@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -110,8 +110,8 @@ class FileLog(EventLog):
         start = Table(spark, f"{checkpoint}/log_start", _HEADS)
         if start.stored() is None:
             start.replace(self._heads(spark))
-        messages = self.read_stream(spark).join(start.read(), "log_partition", "left")
-        return messages.where(F.col("head").isNull() | (F.col("log_offset") > F.col("head"))).drop("head")
+        # One row per log partition. The filter reaches the scan, which skips old files by their statistics.
+        return self.read_stream(spark).where(_after_heads(start.read().collect()))
 
     def append(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
         spark = messages.sparkSession
@@ -139,12 +139,21 @@ class FileLog(EventLog):
         messages.to(schema.LOG).write.options(**self.options).mode("append").parquet(self.path)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-        return storage.spread_if_small(reader.schema(schema.LOG).options(**self.options).parquet(pattern), self.path)
+        return reader.schema(schema.LOG).options(**self.options).parquet(pattern)
 
     def _heads(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).groupBy("log_partition").agg(F.max("log_offset").alias("head"))
 
 
+def _after_heads(heads: Sequence[Row]) -> Column:
+    """Whether a message comes after the head of its partition, as a balanced tree that stays shallow."""
+    if len(heads) > 1:
+        return _after_heads(heads[: len(heads) // 2]) & _after_heads(heads[len(heads) // 2 :])
+    if not heads:
+        return F.lit(True)
+    return (F.col("log_partition") != heads[0].log_partition) | (F.col("log_offset") > heads[0].head)
+
+
 def open_log(location: str, options: Mapping[str, str] | None = None) -> EventLog:
     """The log at ``kafka://host:port[,host:port]/topic``, or at any other path as Parquet."""
     if not location.startswith(_KAFKA_SCHEME):

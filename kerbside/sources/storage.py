@@ -12,10 +12,6 @@ from kerbside.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Spark cuts files into splits of at least 4 MB, but far fewer compressed bytes are worth a task that parses them.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 256 * 1024
-
 # The scratch folders made within the innermost ``temporary_scratch`` block, if there is one.
 _made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
 
@@ -45,19 +41,11 @@ def stream_pattern(spark: SparkSession, path: str) -> str:
     return f"{folder}{slash}{{{name}}}" if files.isFile(location) else path
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows read from a path out to more tasks, if its few bytes would leave most cores idle.
-
-    This is for rows that are costly to parse. Anything over 2 MB per core is left as it is, unshuffled.
-    """
-    spark = rows.sparkSession
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders within a folder, in order; none if it is missing."""
     files, location = _locate(spark, path)
-    if not files.exists(location):
-        return rows
-    content = files.getContentSummary(location)
-    splits = max(content.getFileCount(), content.getLength() / _SMALLEST_SPLIT_BYTES, 1)
-    tasks = min(spark.sparkContext.defaultParallelism, content.getLength() // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+    found = files.listStatus(location) if files.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
 
 
 def partition_columns(spark: SparkSession, path: str) -> tuple[str, ...]:

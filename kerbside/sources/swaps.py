@@ -7,7 +7,7 @@ folder in ``<table>.retired``.
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -15,6 +15,8 @@ from kerbside.sources import storage
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_STAMP = "%Y%m%dT%H%M%S"
+
 
 @dataclass(frozen=True)
 class Swap:
@@ -39,10 +41,14 @@ class Swap:
         storage.move(self.spark, self._staged, self._incoming)
         self.finish()
 
+    def is_unfinished(self) -> bool:
+        """Whether a swap is under way or was cut short, so that the table's folder may lack rows."""
+        return storage.exists(self.spark, self._incoming) or self._is_only_staged()
+
     def finish(self) -> None:
         """Complete a swap that was cut short after its new files were written, if there is one."""
         spark = self.spark
-        if storage.exists(spark, f"{self._staged}/{SUCCESS_MARKER}") and not storage.exists(spark, self.path):
+        if self._is_only_staged():
             storage.move(spark, self._staged, self.path)
         if storage.exists(spark, self._incoming):
             retired = self._new_retired_folder()
@@ -57,13 +63,23 @@ class Swap:
         if storage.exists(self.spark, folder):
             storage.move(self.spark, folder, self._new_retired_folder())
 
+    def retired_versions(self, older_than: timedelta = timedelta(0)) -> list[str]:
+        """The folders of old files that were retired at least so long ago, oldest first."""
+        latest = f"{datetime.now(timezone.utc) - older_than:{_STAMP}}"
+        names = storage.subfolders(self.spark, f"{self.path}.retired")
+        return [f"{self.path}.retired/{name}" for name in names if not older_than or name.partition("-")[0] <= latest]
+
+    def _is_only_staged(self) -> bool:
+        is_complete = storage.exists(self.spark, f"{self._staged}/{SUCCESS_MARKER}")
+        return is_complete and not storage.exists(self.spark, self.path)
+
     def _stage(self, writer: DataFrameWriter) -> None:
         self.finish()
         self.retire(self._staged)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._staged)
 
     def _new_retired_folder(self) -> str:
-        return f"{self.path}.retired/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path}.retired/{datetime.now(timezone.utc):{_STAMP}}-{uuid.uuid4().hex[:8]}"
 
     @property
     def _staged(self) -> str:

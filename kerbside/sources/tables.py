@@ -1,7 +1,7 @@
 """Parquet folders with loads that are safe to repeat."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -31,9 +31,6 @@ class Table:
     ``key`` identifies a row in ``append_new`` and ``merge``. A null in it is a value like any
     other; ``key_has_nulls=False`` promises there is none, which lets a load reuse an earlier
     shuffle on the key. Partition columns must be whole numbers or dates.
-
-    ``merges_in_place`` is for small tables that change too often to keep every old version: a merge
-    then overwrites partitions instead of swapping them, and is not completed if it stops halfway.
     """
 
     spark: SparkSession
@@ -42,14 +39,23 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     key_has_nulls: bool = True
-    merges_in_place: bool = False
 
     def read(self, *, missing_ok: bool = False) -> DataFrame:
-        """The rows that the table holds now. Stored column names may be in any case."""
+        """The rows that the table holds now. Stored column names may be in any case.
+
+        It raises rather than give a part of the rows, if a swap of the table's files is unfinished.
+        """
+        if self._swap.is_unfinished():
+            raise TableError(f"{self.path} is in the middle of a swap; if its job has stopped, run the command recover")
         if missing_ok and not storage.exists(self.spark, self.path):
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
+    def recovered(self) -> "Table":
+        """The table, after completing any swap that a stopped job has left. For jobs that may write to the lake."""
+        self._swap.finish()
+        return self
+
     def stored(self) -> DataFrame | None:
         """What a load finds in the table; None on a first run.
 
@@ -77,13 +83,19 @@ class Table:
         """Whether Spark's streaming file sink keeps its list of committed files in the folder."""
         return storage.exists(self.spark, f"{self.path}/{_STREAM_MANIFEST}")
 
-    def file_names(self) -> set[str]:
-        """The names of the data files, to be given to ``read_since`` after a load."""
-        return {path.rpartition("/")[2] for path in self.read().inputFiles()}
+    def files(self) -> DataFrame:
+        """A scratch table of the files that hold rows now, to be given to ``read_since`` after a load."""
+        return storage.materialize(self.read().select(F.col("_metadata.file_path").alias("_file")).distinct())
 
-    def read_since(self, file_names: Collection[str]) -> DataFrame:
-        """All rows, with ``is_new`` true for those outside the given files. Needs no shuffle."""
-        return self.read().withColumn("is_new", ~F.col("_metadata.file_name").isin(sorted(file_names)))
+    def read_since(self, files: DataFrame) -> DataFrame:
+        """All rows, with ``is_new`` true for those outside the given files."""
+        rows = self.read().withColumn("_file", F.col("_metadata.file_path"))
+        marked = rows.join(files.withColumn("is_new", F.lit(False)), "_file", "left")
+        return marked.drop("_file").fillna({"is_new": True})
+
+    def retired_versions(self, older_than: timedelta = timedelta(0)) -> list[str]:
+        """The folders in which swaps left the table's old files at least so long ago. No job reads them."""
+        return self._swap.retired_versions(older_than)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet."""
@@ -167,6 +179,10 @@ class Table:
         """
         self._swap.whole(self._writer(rows))
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Like ``replace``, for only those partitions in which the rows lie."""
+        self._swap.partitions(self._writer(rows), [])
+
     def merge(self, changes: DataFrame, keep: Column | None = None) -> None:
         """Put each changed row in place of the stored row with its key, or insert it.
 
@@ -218,23 +234,10 @@ class Table:
             visits = visits.union(replaced.select(folder, F.lit(False)))
         # One row per partition folder.
         gains = dict(visits.groupBy("folder").agg(F.max("gains")).collect())
-        if not gains:
-            return
-
-        merged = self._merged(stored.where(folder.isin(list(gains))), changes, keep)
-        if self.merges_in_place:
-            self._overwrite_partitions(merged, shrinking={name for name, gaining in gains.items() if not gaining})
-        else:
+        if gains:
+            merged = self._merged(stored.where(folder.isin(list(gains))), changes, keep)
             self._swap.partitions(self._writer(merged), gains)
 
-    def _overwrite_partitions(self, rows: DataFrame, shrinking: set[str]) -> None:
-        # Spark only replaces the partitions that it writes to, not those left without a row.
-        folder = self._partition_folder()
-        filled = rows.where(folder.isin(list(shrinking))).select(folder).distinct().collect() if shrinking else []
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for name in shrinking - {name for (name,) in filled}:
-            self._swap.retire(f"{self.path}/{name}")
-
     def _partition_folder(self) -> Column:
         levels = (
             F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))

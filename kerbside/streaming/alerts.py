@@ -10,14 +10,13 @@ from pyspark.sql.types import StructField, StructType
 
 from kerbside.functions.cleaning import matching
 from kerbside.functions.clock import epoch_second, from_epoch_second, from_instant
+from kerbside.operators.joins import unmatched
 from kerbside.schema import BIGINT, DOUBLE, FLAGS, STRING, UTC_TIME, layout
 from kerbside.session import cached
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
-from kerbside.sources.messages import decode_typed
 from kerbside.sources.tables import Table
-from kerbside.streaming.dedup import distinct_bookings, drop_retries
-from kerbside.streaming.rules import RULES, AlertRule, columns_read, is_alerting, judge
+from kerbside.streaming.rules import RULES, AlertRule, is_alerting, judge, judged_windows
 from kerbside.streaming.runtime import StreamRun
 from kerbside.streaming.sinks import WindowTable
 
@@ -42,7 +41,8 @@ def alerts_table(lake: Lake) -> WindowTable:
 
 def notifications_table(lake: Lake) -> Table:
     """The record of the notifications that were sent, each with the number of its ``batch``."""
-    return Table(lake.spark, f"{lake.root}/notifications", StructType([*_ALERT, StructField("batch", BIGINT)]))
+    columns = StructType([*_ALERT, StructField("batch", BIGINT)])
+    return Table(lake.spark, f"{lake.root}/notifications", columns, ("batch", "alert_type", "window_start"))
 
 
 def start_alerts(
@@ -53,8 +53,11 @@ def start_alerts(
     A window gets its row as soon as it is above the threshold, and loses it if it falls back. The
     rules run in one query: they share the scan and the seen bookings, and fail together.
     """
-    rides = distinct_bookings(log.read_stream(lake.spark), columns_read(rules), forget_after)
-    return alerts_table(lake).follow(judge(rides, rules), run, keep=is_alerting())
+
+    def store(windows: DataFrame, _: int) -> None:
+        alerts_table(lake).update(windows, keep=is_alerting())
+
+    return judged_windows(rules).deliver(log.read_stream(lake.spark), run, store, forget_after)
 
 
 def backfill_alerts(silver: DataFrame, alerts: WindowTable, rules: Sequence[AlertRule] = RULES) -> None:
@@ -75,22 +78,24 @@ def start_notifications(
     run: StreamRun,
     notify: Callable[[Row], None] = log_notification,
     rules: Sequence[AlertRule] = RULES,
+    forget_after: int | None = None,
 ) -> StreamingQuery:
     """Watch new messages only, and ``notify`` each time a batch leaves a window above its threshold.
 
-    Windows go by the job's own clock, and bookings are forgotten after ten minutes of silence, so
-    the job can run for ever. Notifications are sent at least once, and recorded in the lake.
+    Windows, and the silence of ``forget_after``, go by the job's own clock. Notifications are
+    recorded in the lake once they are sent. One is sent twice only if the job stops between the two.
     """
-    rides = decode_typed(log.follow(lake.spark, run.checkpoint), ["booking_id", *columns_read(rules)])
-    fresh = drop_retries(rides.withColumn("seen_at", from_instant(F.current_timestamp())), clock="seen_at")
+    sent = notifications_table(lake)
 
     def send(windows: DataFrame, batch: int) -> None:
-        with cached(windows.where(is_alerting())) as alerts:
+        with cached(windows.where(is_alerting()).withColumn("batch", F.lit(batch))) as alerts:
+            if not alerts.count():
+                return
+            unsent = unmatched(alerts, sent.read(missing_ok=True).where(F.col("batch") == batch), sent.key)
             # A batch reads the clock once, so it changes at most one window per rule.
-            due = alerts.collect()
-            for alert in due:
+            for alert in unsent.collect():
                 notify(alert)
-            if due:
-                notifications_table(lake).append(alerts.withColumn("batch", F.lit(batch)).coalesce(1))
+            sent.append_if_any(unsent.coalesce(1))
 
-    return run.deliver(judge(fresh, rules, clock="seen_at"), send)
+    messages = log.follow(lake.spark, run.checkpoint).withColumn("log_time", from_instant(F.current_timestamp()))
+    return judged_windows(rules).deliver(messages, run, send, forget_after)

@@ -1,25 +1,31 @@
 """Dropping repeated bookings from a stream of decoded messages.
 
 Spark's ``dropDuplicates`` keeps an arbitrary one of the copies in a batch, and sends all copies of
-an id to one task. Both operators here are update-mode aggregates instead: they keep the copy that
-arrived first, and reduce a flood of copies before the shuffle.
+an id to one task. The operators here are aggregates instead: they keep the copy that arrived
+first, and reduce a flood of copies before the shuffle.
 
 An update-mode aggregate emits a key in every batch that touches it. ``current_timestamp`` is fixed
 per batch, and the same when a batch is redone, so it tells which batch was the first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.clock import MICROS, MINUTE, to_instant
+from kerbside.functions.clock import MICROS, MINUTE, slot, to_instant
 from kerbside.operators.dedup import first_per_key, ordered_row
-from kerbside.schema import ARRIVAL_ORDER
+from kerbside.schema import ARRIVAL_ORDER, BIGINT, STRING, layout
 from kerbside.sources.messages import decode_typed
+from kerbside.sources.storage import materialize, temporary_scratch
+from kerbside.sources.tables import Table
+from kerbside.streaming.runtime import StreamRun
 
 SILENCE_SECONDS = 10 * MINUTE
 
+_RECENT = layout(booking_id=STRING, last_at=BIGINT)
+
 
 def first_arrivals(rides: DataFrame) -> DataFrame:
     """Each booking's first message, however late its repeats come. Null is one id.
@@ -36,49 +42,57 @@ def first_arrivals(rides: DataFrame) -> DataFrame:
     return touched.where("_is_new").select("booking_id", "_first.*").select(*rides.columns)
 
 
-def distinct_bookings(messages: DataFrame, columns: Sequence[str], forget_after: int | None = None) -> DataFrame:
-    """The typed ``columns`` of each booking's first message. Only these are parsed and kept as state.
-
-    With ``forget_after`` a stream's state is bounded instead: see ``drop_retries``.
-    """
-    rides = decode_typed(messages, ["booking_id", *columns])
-    return first_arrivals(rides) if forget_after is None else drop_retries(rides, silence_seconds=forget_after)
+def distinct_bookings(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The typed ``columns`` of each booking's first message. Only these are parsed and kept as state."""
+    return first_arrivals(decode_typed(messages, ["booking_id", *columns]))
 
 
-def drop_retries(rides: DataFrame, clock: str = "log_time", silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
-    """The messages of a stream that follow more than ``silence_seconds`` without one for their booking.
+def deliver_bookings(
+    rides: DataFrame, run: StreamRun, handle: Callable[[DataFrame, int], None], forget_after: int | None = None
+) -> StreamingQuery:
+    """Start a query that hands each batch's messages to ``handle``, without repeats. Null is one id.
 
-    Messages without an id are left out. The others pass at once, and state is bounded: a watermark
-    forgets an id soon after it can have no further repeat. A message that reaches the job more
-    than ``silence_seconds`` behind the newest one may be dropped as late.
+    By default a booking passes once, as in ``first_arrivals``. With ``forget_after``, it passes again
+    after more than so many seconds without a message, and is forgotten as soon as it can have no
+    further repeat. No message is dropped for being late: one that lags behind the others passes
+    unless its booking is still remembered.
 
-    Time is cut into slots as long as the silence. Only a slot's first message can follow that much
-    silence, and only the slot before can deny it, so state is kept per pair of adjacent slots.
+    A watermark would bound the memory too, but only by dropping all that lags. So the recent
+    bookings are kept in two tables in the checkpoint instead. A batch reads one and writes the
+    other, which makes it safe to repeat.
     """
-    silence = silence_seconds * MICROS
-    slot, pair = f"{silence_seconds} seconds", f"{2 * silence_seconds} seconds"
-    paired = (
-        rides.where(F.col("booking_id").isNotNull())
-        .withColumns({"_at": to_instant(F.col(clock)), "_batch": F.current_timestamp()})
-        .withWatermark("_at", slot)
-        .withColumn("_pair", F.window("_at", pair, slot))
-    )
-    at = F.unix_micros("_at")
-    in_later_slot = at - F.unix_micros("_pair.start") >= silence
-    touched = paired.groupBy("booking_id", "_pair").agg(
-        F.min(F.when(in_later_slot, ordered_row(rides, "booking_id", ARRIVAL_ORDER))).alias("_first"),
-        (F.min(F.when(in_later_slot, at)) - F.max(F.when(~in_later_slot, at))).alias("_pause"),
-        (F.min(F.when(in_later_slot, F.col("_batch"))) == F.max("_batch")).alias("_is_new"),
-    )
-    passing = touched.where(F.col("_is_new") & (F.col("_pause").isNull() | (F.col("_pause") > silence)))
-    passed = passing.select("booking_id", "_first.*").select(*rides.columns)
-    return passed.withMetadata(clock, paired.schema["_at"].metadata)
+    if forget_after is None:
+        return run.deliver(first_arrivals(rides), handle)
+    silence = forget_after * MICROS
 
+    def handle_fresh(batch: DataFrame, number: int) -> None:
+        before, after = (
+            Table(batch.sparkSession, f"{run.checkpoint}/recent_bookings/{turn % 2}", _RECENT)
+            for turn in (number - 1, number)
+        )
+        with temporary_scratch():
+            bursts = materialize(_bursts(batch, before.read(missing_ok=number == 0), silence))
+            is_fresh = F.isnotnull("_first") & (F.isnull("_pause") | (F.col("_pause") > silence))
+            handle(bursts.where(is_fresh).select("booking_id", "_first.*").select(*batch.columns), number)
 
-def closing_with(windowed: DataFrame, window_end: str, clock: str = "log_time") -> DataFrame:
-    """Let a grouping by ``window_end`` forget a window once the watermark of ``drop_retries`` has passed it.
+            (newest,) = bursts.dropna(subset="_first").agg(F.max("last_at")).first()
+            recent = bursts if newest is None else bursts.where(F.col("last_at") >= newest - silence)
+            after.overwrite(recent.groupBy("booking_id").agg(F.max("last_at").alias("last_at")))
 
-    Spark knows a watermarked column by its metadata, which is lost in any calculation. Without a
-    watermark on the clock, as in a batch or after ``first_arrivals``, windows stay open.
+    return run.deliver(rides, handle_fresh)
+
+
+def _bursts(rides: DataFrame, recent: DataFrame, silence: int) -> DataFrame:
+    """Each booking's messages folded into slots as long as the silence, after what is remembered of it.
+
+    Only a slot's ``_first`` message can follow that much silence; ``_pause`` is the time before it.
     """
-    return windowed.withMetadata(window_end, windowed.schema[clock].metadata)
+    at = F.unix_micros(to_instant(F.col("log_time")))
+    slots = rides.groupBy("booking_id", slot(at, silence).alias("_slot")).agg(
+        F.min(ordered_row(rides, "booking_id", ARRIVAL_ORDER)).alias("_first"),
+        F.min(at).alias("first_at"),
+        F.max(at).alias("last_at"),
+    )
+    earlier = Window.partitionBy("booking_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = slots.unionByName(recent, allowMissingColumns=True)
+    return timeline.withColumn("_pause", F.col("first_at") - F.max("last_at").over(earlier))

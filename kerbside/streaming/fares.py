@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.rides import fare_per_distance, time_of_day
 from kerbside.reports.revenue import OVERPRICE_FACTOR, above_median, median_fares
 from kerbside.schema import DATE, DOUBLE, STRING, UTC_TIME, layout
-from kerbside.session import cached
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
+from kerbside.sources.messages import decode_typed
+from kerbside.sources.storage import materialize, temporary_scratch
 from kerbside.sources.tables import Table
-from kerbside.streaming.dedup import distinct_bookings
+from kerbside.streaming.dedup import deliver_bookings
 from kerbside.streaming.runtime import StreamRun
 
 _PRICE_COLUMNS = ("time", "booking_status", "vehicle_type", "booking_value", "ride_distance")
@@ -46,12 +47,14 @@ def start_fare_watch(
     default the lake's own. The medians are worked out once, when the job starts.
     """
     medians = median_fares(lake.fact_rides.read() if history is None else history)
-    rides = distinct_bookings(log.read_stream(lake.spark), _PRICE_COLUMNS, forget_after)
-    priced = rides.withColumns({"time_of_day": time_of_day(F.col("time")), "fare_per_distance": fare_per_distance()})
     table = overpriced_table(lake)
+    derived = {"time_of_day": time_of_day(F.col("time")), "fare_per_distance": fare_per_distance()}
 
     def record(batch: DataFrame, _: int) -> None:
-        with cached(batch.withColumn("day", F.col("log_time").cast("date"))) as findings:
-            table.append(table.unseen_in_batch(findings))
+        # Spark saves a batch's state only if all of it is read, which a join with no medians would not do.
+        with temporary_scratch():
+            findings = above_median(materialize(batch.withColumns(derived)), medians, factor)
+            table.append(table.unseen_in_batch(findings.withColumn("day", F.col("log_time").cast("date"))))
 
-    return run.deliver(above_median(priced, medians, factor), record)
+    rides = decode_typed(log.read_stream(lake.spark), ["booking_id", *_PRICE_COLUMNS])
+    return deliver_bookings(rides, run, record, forget_after)

@@ -7,27 +7,47 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside import schema
 from kerbside.functions.calendar import DEFAULT_CALENDAR, Calendar
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.streaming import metrics
-from kerbside.streaming.alerts import log_notification, start_alerts, start_notifications
+from kerbside.streaming.alerts import alerts_table, log_notification, start_alerts, start_notifications
 from kerbside.streaming.fares import start_fare_watch
 from kerbside.streaming.ingest import start_bronze_ingest, start_silver_ingest, start_star_ingest
 from kerbside.streaming.publish import start_publishing
 from kerbside.streaming.runtime import StreamRun, await_all
 from kerbside.streaming.sinks import WindowTable
-from kerbside.streaming.surge import start_surge_triggers
+from kerbside.streaming.surge import start_surge_triggers, triggers_table
 
 StreamJob = Callable[[EventLog, Lake, StreamRun], StreamingQuery]
 
+_BOOKING_METRICS = {
+    "cancel_rate": metrics.cancel_rate(),
+    "value_per_km": metrics.value_per_km(),
+    "cancel_rate_by_booking_time": metrics.cancel_rate_by_booking_time(),
+}
+METRICS = {name: figures.of for name, figures in _BOOKING_METRICS.items()} | {"active_users": metrics.active_users}
 
-def _metric_job(metric: Callable[..., DataFrame], **settings) -> StreamJob:
-    def start(log: EventLog, lake: Lake, run: StreamRun) -> StreamingQuery:
-        windows = metric(log.read_stream(lake.spark), **settings)
-        return WindowTable(lake.spark, f"{lake.root}/metrics/{metric.__name__}", windows.schema).follow(windows, run)
 
-    return start
+def metric_table(name: str, lake: Lake) -> WindowTable:
+    """The table that the job of a metric keeps."""
+    columns = METRICS[name](lake.spark.createDataFrame([], schema.LOG)).schema
+    return WindowTable(lake.spark, f"{lake.root}/metrics/{name}", columns)
+
+
+WINDOW_TABLES = {
+    "alerts": alerts_table,
+    "surges": triggers_table,
+    **{name: partial(metric_table, name) for name in METRICS},
+}
+
+
+def _start_metric(name: str, forget_after: int | None, log: EventLog, lake: Lake, run: StreamRun) -> StreamingQuery:
+    table, messages = metric_table(name, lake), log.read_stream(lake.spark)
+    if name in _BOOKING_METRICS:
+        return _BOOKING_METRICS[name].deliver(messages, run, lambda changed, _: table.update(changed), forget_after)
+    return table.follow(METRICS[name](messages), run)
 
 
 def stream_jobs(
@@ -39,21 +59,18 @@ def stream_jobs(
     """The named jobs, or all of them if none is named.
 
     Jobs that count each booking once remember all bookings for ever, unless told to ``forget_after``
-    so many seconds without a message for one. They then forget windows of arrival that old as well.
+    so many seconds without a message for one. A repeat that comes later than that counts again.
     """
     jobs = {
         "publish": start_publishing,
         "alerts": partial(start_alerts, forget_after=forget_after),
-        "notifications": partial(start_notifications, notify=notify),
+        "notifications": partial(start_notifications, notify=notify, forget_after=forget_after),
         "surges": partial(start_surge_triggers, forget_after=forget_after),
         "fares": partial(start_fare_watch, forget_after=forget_after),
         "bronze": start_bronze_ingest,
         "silver": start_silver_ingest,
         "star": partial(start_star_ingest, calendar=calendar),
-        "cancel_rate": _metric_job(metrics.cancel_rate, forget_after=forget_after),
-        "value_per_km": _metric_job(metrics.value_per_km, forget_after=forget_after),
-        "cancel_rate_by_booking_time": _metric_job(metrics.cancel_rate_by_booking_time, forget_after=forget_after),
-        "active_users": _metric_job(metrics.active_users),
+        **{name: partial(_start_metric, name, forget_after) for name in METRICS},
     }
     return {name: jobs[name] for name in names or jobs}
 

@@ -1,10 +1,11 @@
 """Windowed figures of the event log.
 
-Each function takes log messages, as a stream or as a batch, and gives the same final rows for
-both. None drops a message as late, unless ``forget_after`` bounds a stream's memory of bookings
-as in ``distinct_bookings``. ``WindowTable.follow`` keeps any of them up to date.
+Each takes log messages, as a stream or as a batch, and gives the same final rows for both. None
+drops a message as late. A ``WindowTable`` keeps any of them up to date.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,45 +13,58 @@ from kerbside.functions.cleaning import real_date
 from kerbside.functions.clock import MINUTE, epoch_second, from_epoch_second, slot
 from kerbside.functions.sketches import id_sketch
 from kerbside.sources.messages import decode_text
-from kerbside.streaming.dedup import distinct_bookings
-from kerbside.streaming.rules import CANCEL_RATE, VALUE_PER_KM, AlertRule, columns_read, failures, measure
+from kerbside.streaming.rules import (
+    CANCEL_RATE,
+    VALUE_PER_KM,
+    AlertRule,
+    columns_read,
+    failures,
+    judged_windows,
+    with_metric,
+)
+from kerbside.streaming.windows import WindowFigures
 
 LATENESS_SECONDS = 10 * MINUTE
 
 
-def _rule_windows(messages: DataFrame, rule: AlertRule, forget_after: int | None, **names: str) -> DataFrame:
-    windows = measure(distinct_bookings(messages, columns_read([rule]), forget_after), [rule])
-    return windows.drop("alert_type").withColumnsRenamed(names)
+def _rule_windows(rule: AlertRule, **names: str) -> WindowFigures:
+    def finish(totals: DataFrame) -> DataFrame:
+        return with_metric(totals, [rule]).drop("alert_type").withColumnsRenamed(names)
+
+    return replace(judged_windows([rule]), finish=finish)
 
 
-def cancel_rate(messages: DataFrame, forget_after: int | None = None) -> DataFrame:
+def cancel_rate() -> WindowFigures:
     """Per minute of arrival, the share of bookings cancelled by drivers or left incomplete."""
-    return _rule_windows(messages, CANCEL_RATE, forget_after, rides="total_rides", metric="cancel_percent")
+    return _rule_windows(CANCEL_RATE, rides="total_rides", metric="cancel_percent")
 
 
-def value_per_km(messages: DataFrame, forget_after: int | None = None) -> DataFrame:
+def value_per_km() -> WindowFigures:
     """Per five minutes of arrival, the value of completed bookings over their distance."""
-    return _rule_windows(messages, VALUE_PER_KM, forget_after, rides="completed_rides", metric="value_per_km")
+    return _rule_windows(VALUE_PER_KM, rides="completed_rides", metric="value_per_km")
 
 
-def cancel_rate_by_booking_time(
-    messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS, forget_after: int | None = None
-) -> DataFrame:
+def cancel_rate_by_booking_time(lateness_seconds: int = LATENESS_SECONDS) -> WindowFigures:
     """The cancellation rate per minute of booking time, with late bookings counted apart.
 
     A booking is late by its own arrival time and not by a watermark, so the result doesn't depend
     on how the stream is cut into batches. Bookings without a valid date and time are left out.
     """
-    rides = distinct_bookings(messages, ["date", "time", *columns_read([CANCEL_RATE])], forget_after)
-    booked = F.col("booked")
-    dated = rides.withColumn("booked", epoch_second(real_date(F.col("date")), F.col("time"))).where(booked.isNotNull())
-    late = F.col("log_time") > from_epoch_second(booked + lateness_seconds)
-    windows = dated.groupBy(from_epoch_second(slot(booked, MINUTE) * MINUTE).alias("window_start")).agg(
-        F.count_if(~late).alias("total_rides"),
-        F.count_if(late).alias("late_rides"),
-        F.sum(F.when(late, 0).otherwise(failures())).alias("failed"),
-    )
-    return windows.withColumn("cancel_percent", F.zeroifnull(F.try_divide(100.0 * F.col("failed"), "total_rides")))
+
+    def count(rides: DataFrame) -> DataFrame:
+        booked = epoch_second(real_date(F.col("date")), F.col("time"))
+        dated = rides.withColumn("booked", booked).dropna(subset="booked")
+        late = F.col("log_time") > from_epoch_second(F.col("booked") + lateness_seconds)
+        return dated.groupBy(from_epoch_second(slot(F.col("booked"), MINUTE) * MINUTE).alias("window_start")).agg(
+            F.count_if(~late).alias("total_rides"),
+            F.count_if(late).alias("late_rides"),
+            F.sum(F.when(late, 0).otherwise(failures())).alias("failed"),
+        )
+
+    def finish(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("cancel_percent", F.zeroifnull(F.try_divide(100.0 * F.col("failed"), "total_rides")))
+
+    return WindowFigures(["date", "time", *columns_read([CANCEL_RATE])], count, finish=finish)
 
 
 def active_users(messages: DataFrame, span: str = "60 minutes", step: str = "15 minutes") -> DataFrame:

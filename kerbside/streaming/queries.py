@@ -4,7 +4,7 @@ Each starts the real job with scratch output and progress, lets it work off the
 returns the table that it left behind.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,10 @@ from kerbside.schema import BIGINT, LOG_POSITION, RIDE_COLUMNS, STRING, layout
 from kerbside.session import run_together
 from kerbside.sources.lake import DataFolder, Lake
 from kerbside.sources.log import FileLog
-from kerbside.sources.messages import decode_text
+from kerbside.sources.messages import decode_text, decode_typed
 from kerbside.sources.storage import scratch_folder
 from kerbside.sources.tables import Table
-from kerbside.streaming import metrics, studies
+from kerbside.streaming import studies
 from kerbside.streaming.alerts import (
     alerts_table,
     backfill_alerts,
@@ -29,14 +29,14 @@ from kerbside.streaming.alerts import (
     start_alerts,
     start_notifications,
 )
-from kerbside.streaming.dedup import distinct_bookings, drop_retries
+from kerbside.streaming.dedup import SILENCE_SECONDS, deliver_bookings
 from kerbside.streaming.fares import overpriced_table, start_fare_watch
 from kerbside.streaming.ingest import start_bronze_ingest, start_silver_ingest, start_star_ingest
-from kerbside.streaming.jobs import StreamJob
+from kerbside.streaming.jobs import StreamJob, metric_table, stream_jobs
 from kerbside.streaming.publish import answers_table, start_publishing
 from kerbside.streaming.rules import RULES
 from kerbside.streaming.runtime import StreamRun, await_all
-from kerbside.streaming.sinks import BatchTable, WindowTable
+from kerbside.streaming.sinks import BatchTable
 from kerbside.streaming.surge import factor_backtest, start_surge_triggers, triggers_table
 
 
@@ -44,25 +44,23 @@ def _new_run(spark: SparkSession, interval: str | None = None) -> StreamRun:
     return StreamRun(scratch_folder(spark, "progress"), interval)
 
 
-def _final_windows(spark: SparkSession, data_dir: str, metric: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    windows = metric(DataFolder(spark, data_dir).log().read_stream(spark))
-    table = WindowTable(spark, scratch_folder(spark, "windows"), windows.schema)
-    await_all(table.follow(windows, _new_run(spark)))
-    return table.read()
+def _final_windows(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
+    return metric_table(metric, _run(spark, data_dir, stream_jobs()[metric])).read()
 
 
-def _passed_rows(stream: DataFrame) -> DataFrame:
-    spark = stream.sparkSession
-    table = BatchTable(spark, scratch_folder(spark, "passed"), stream.schema)
-    await_all(_new_run(spark).deliver(stream, table.write))
+def _passed_rows(rides: DataFrame, forget_after: int | None = None) -> DataFrame:
+    spark = rides.sparkSession
+    table = BatchTable(spark, scratch_folder(spark, "passed"), rides.schema)
+    await_all(deliver_bookings(rides, _new_run(spark), table.write, forget_after))
     return table.read().drop("batch")
 
 
 def _halves(messages: DataFrame) -> Sequence[DataFrame]:
-    """The log cut in the middle of the time it spans."""
-    arrival = F.unix_micros(to_instant(F.col("log_time")))
-    (middle,) = messages.agg(F.shiftright(F.min(arrival) + F.max(arrival), 1)).first()
-    return messages.where(arrival <= F.lit(middle)), messages.where(arrival > F.lit(middle))
+    """The log cut near the middle of its arrival order, which a few positions drawn by hash are enough to find."""
+    position = F.array(F.unix_micros(to_instant(F.col("log_time"))), *LOG_POSITION)
+    drawn = sorted(row[0] for row in messages.orderBy(F.xxhash64(*LOG_POSITION)).select(position).take(101))
+    is_early = position <= F.lit(drawn[(len(drawn) - 1) // 2] if drawn else []).cast("array<long>")
+    return messages.where(is_early), messages.where(~is_early)
 
 
 def _run(spark: SparkSession, data_dir: str, job: StreamJob) -> Lake:
@@ -89,35 +87,35 @@ def stream_publish_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the share of rides cancelled by drivers or left incomplete current, per minute of arrival."""
-    return _final_windows(spark, data_dir, metrics.cancel_rate)
+    return _final_windows(spark, data_dir, "cancel_rate")
 
 
 def stream_value_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the booking value per kilometre of completed rides current, per five minutes of arrival."""
-    return _final_windows(spark, data_dir, metrics.value_per_km)
+    return _final_windows(spark, data_dir, "value_per_km")
 
 
 def stream_event_time_cancel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cancellation rate per minute of booking time current, counting late bookings apart."""
-    return _final_windows(spark, data_dir, metrics.cancel_rate_by_booking_time)
+    return _final_windows(spark, data_dir, "cancel_rate_by_booking_time")
 
 
 def stream_approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every quarter-hour how many customers and drivers were active in the last hour."""
-    return _final_windows(spark, data_dir, metrics.active_users)
+    return _final_windows(spark, data_dir, "active_users")
 
 
 def stream_dedup_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each booking exactly once, by its first message, however late its repeats arrive."""
     messages = DataFolder(spark, data_dir).log().read_stream(spark)
-    columns = ["booking_status", "customer_id", "booking_value", "ride_distance"]
-    return _passed_rows(distinct_bookings(messages, columns))
+    columns = ["booking_id", "booking_status", "customer_id", "booking_value", "ride_distance"]
+    return _passed_rows(decode_typed(messages, columns))
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop retries in bounded memory, by forgetting a booking after ten minutes of silence."""
     messages = DataFolder(spark, data_dir).log().read_stream(spark)
-    return _passed_rows(drop_retries(decode_text(messages, ["booking_id"])))
+    return _passed_rows(decode_text(messages, ["booking_id"]).dropna(subset="booking_id"), SILENCE_SECONDS)
 
 
 def stream_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +162,7 @@ def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed a copy of the stored silver layer from the stream, and return the appended bookings."""
     data, lake = DataFolder(spark, data_dir), Lake.scratch(spark)
     lake.silver.append(data.silver())
-    before = lake.silver.file_names()
+    before = lake.silver.files()
     await_all(start_silver_ingest(data.log(), lake, _new_run(spark)))
     return lake.silver.read_since(before).where("is_new").drop("is_new")
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.rides import COMPLETED
-from kerbside.streaming.dedup import closing_with
+from kerbside.streaming.windows import WindowFigures
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,8 @@ def _per_rule(rules: Sequence[AlertRule], value: Callable[[AlertRule], Column])
     return F.coalesce(*(F.when(F.col("alert_type") == rule.name, value(rule)) for rule in rules))
 
 
-def measure(rides: DataFrame, rules: Sequence[AlertRule] = RULES, clock: str = "log_time") -> DataFrame:
-    """One row per rule and window of ``clock`` with a ride: its ``rides``, the sums and ``metric``.
+def window_totals(rides: DataFrame, rules: Sequence[AlertRule] = RULES, clock: str = "log_time") -> DataFrame:
+    """One row per rule and window of ``clock`` with a ride: its ``rides`` and the sums.
 
     All rules share one aggregate, so a stream reads and deduplicates the log once for all of them.
     """
@@ -79,17 +80,29 @@ def measure(rides: DataFrame, rules: Sequence[AlertRule] = RULES, clock: str = "
         )
     sums = {name: column for rule in rules for name, column in rule.sums.items()}
     counted = rides.select("*", F.inline(F.array(*memberships))).where("_counts")
-    windows = (
-        closing_with(counted, "window_end", clock)
-        .groupBy("alert_type", "window_start", "window_end")
-        .agg(F.count("*").alias("rides"), *(F.sum(column).alias(name) for name, column in sums.items()))
+    return counted.groupBy("alert_type", "window_start", "window_end").agg(
+        F.count("*").alias("rides"), *(F.sum(column).alias(name) for name, column in sums.items())
     )
-    return windows.withColumn("metric", _per_rule(rules, lambda rule: F.expr(rule.metric).cast("double")))
+
+
+def with_metric(totals: DataFrame, rules: Sequence[AlertRule] = RULES) -> DataFrame:
+    """Add each rule's ``metric`` to its ``window_totals``."""
+    return totals.withColumn("metric", _per_rule(rules, lambda rule: F.expr(rule.metric).cast("double")))
 
 
 def judge(rides: DataFrame, rules: Sequence[AlertRule] = RULES, clock: str = "log_time") -> DataFrame:
     """Every window in the form of an alert, whether or not ``is_alerting`` holds for it."""
-    return measure(rides, rules, clock).select(
+    return _as_alerts(window_totals(rides, rules, clock), rules)
+
+
+def judged_windows(rules: Sequence[AlertRule] = RULES) -> WindowFigures:
+    """What ``judge`` gives for the distinct bookings of a log, by their arrival."""
+    count, finish = partial(window_totals, rules=rules), partial(_as_alerts, rules=rules)
+    return WindowFigures(columns_read(rules), count, ("alert_type", "window_end"), finish)
+
+
+def _as_alerts(totals: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    return with_metric(totals, rules).select(
         "alert_type",
         "window_start",
         "window_end",

@@ -1,46 +1,85 @@
 """Tables for streaming results. Writing a batch twice leaves them as writing it once."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from kerbside.schema import BIGINT, DATE
+from kerbside.operators.joins import join_on
+from kerbside.operators.ranking import top_per_group
+from kerbside.schema import BIGINT, DATE, layout
 from kerbside.session import cached
 from kerbside.sources.tables import Table
 from kerbside.streaming.runtime import StreamRun
 
+VERSIONS_PER_PERIOD = 64
+
 
 class WindowTable:
-    """One row per ``window_start`` and ``group``, holding the window's latest figures.
+    """The latest figures of each window, by ``window_start`` and ``group``.
 
-    It is partitioned by month, or by day if ``daily``, so a batch rewrites only the periods that
-    it touches and not the history.
+    An update only appends: the windows that changed, under a higher ``version``. So a stop at any
+    moment leaves all earlier windows, and ``read`` takes the latest version of each. The table is
+    partitioned by month, or by day if ``daily``. A period that has gathered ``max_versions`` is
+    swapped for its latest rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, group: Sequence[str] = (), daily: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        group: Sequence[str] = (),
+        daily: bool = False,
+        max_versions: int = VERSIONS_PER_PERIOD,
     ):
-        columns = StructType([*schema.toNullable(), StructField("period", DATE)])
-        key = ("period", "window_start", *group)
-        self._table = Table(spark, path, columns, key, partition_by=("period",), merges_in_place=True)
+        columns = StructType([*schema.toNullable(), *layout(is_kept=BooleanType(), version=BIGINT, period=DATE)])
+        self._table = Table(spark, path, columns, ("period", "window_start", *group), partition_by=("period",))
+        self._names = schema.names
         self._daily = daily
+        self._max_versions = max_versions
 
     def update(self, windows: DataFrame, keep: Column | None = None) -> None:
         """Store changed windows. One for which ``keep`` is not true is removed instead."""
-        day = F.col("window_start").cast("date")
-        with cached(windows.withColumn("period", day if self._daily else F.trunc(day, "month"))) as changes:
-            self._table.merge(changes, keep)
+        is_kept = F.lit(True) if keep is None else keep.eqNullSafe(True)
+        with cached(windows.withColumns({"is_kept": is_kept, "period": self._period()})) as changes:
+            periods = self._periods_of(changes)
+            versions = self._versions(periods)
+            latest, n_versions = versions.agg(F.zeroifnull(F.max("version")), F.count_distinct("version")).first()
+
+            row = F.struct(*self._names)
+            stored = self._latest(versions).where("is_kept").select(*self._table.key, row.alias("_stored"))
+            compared = join_on(changes, stored, self._table.key, "left")
+            news = compared.where(~F.when(F.col("is_kept"), row).eqNullSafe(F.col("_stored")))
+            self._table.append(news.withColumn("version", F.lit(latest + 1)))
+        if n_versions + 1 >= self._max_versions:
+            self._table.replace_partitions(self._latest(self._versions(periods)).withColumn("version", F.lit(0)))
 
     def follow(self, windows: DataFrame, run: StreamRun, keep: Column | None = None) -> StreamingQuery:
         """Start a query that updates the table after every batch, without waiting for windows to close."""
         return run.deliver(windows, lambda changed, _: self.update(changed, keep))
 
-    def read(self) -> DataFrame:
-        """The latest figures of every stored window."""
-        return self._table.read(missing_ok=True).drop("period")
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The latest figures of every stored window, or of those in the periods of the windows ``around``."""
+        versions = self._table.read(missing_ok=True) if around is None else self._versions(self._periods_of(around))
+        return self._latest(versions).where("is_kept").select(*self._names)
+
+    def _period(self) -> Column:
+        day = F.col("window_start").cast("date")
+        return day if self._daily else F.trunc(day, "month")
+
+    def _periods_of(self, windows: DataFrame) -> list[datetime.date]:
+        return windows.agg(F.collect_set(self._period())).first()[0]
+
+    def _versions(self, periods: list[datetime.date]) -> DataFrame:
+        return self._table.recovered().read(missing_ok=True).where(F.col("period").isin(periods))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        # Rows from before the table had versions have neither column, and are the oldest.
+        return top_per_group(versions, self._table.key, [F.desc("version")], 1, "_age").fillna({"is_kept": True})
 
 
 class BatchTable:

@@ -11,10 +11,11 @@ from kerbside.functions.rides import if_completed
 from kerbside.schema import BIGINT, STRING, UTC_TIME, layout
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
-from kerbside.streaming.dedup import closing_with, distinct_bookings
+from kerbside.streaming.dedup import distinct_bookings
 from kerbside.streaming.rules import RULES, columns_read, failures
 from kerbside.streaming.runtime import StreamRun
 from kerbside.streaming.sinks import WindowTable
+from kerbside.streaming.windows import WindowFigures
 
 MIN_RIDES = 3
 SURGE_FACTOR = 3
@@ -30,19 +31,17 @@ def triggers_table(lake: Lake) -> WindowTable:
     return WindowTable(lake.spark, f"{lake.root}/surge_triggers", _TRIGGER, group=["pickup_location"], daily=True)
 
 
-def pickup_demand(messages: DataFrame, forget_after: int | None = None) -> DataFrame:
-    """Bookings per pickup location in each five minutes of arrival, and in the hour before these.
+def pickup_demand(rides: DataFrame) -> DataFrame:
+    """Rides per pickup location in each five minutes of arrival, and in the hour before these.
 
     Both counts come from one sliding window that spans the hour and the five minutes after it.
     """
-    rides = distinct_bookings(messages, ["pickup_location"], forget_after).dropna(subset="pickup_location")
     span = F.window("log_time", f"{_BASELINE_MINUTES + _WINDOW_MINUTES} minutes", f"{_WINDOW_MINUTES} minutes")
     window_start = F.timestamp_add("MINUTE", F.lit(_BASELINE_MINUTES), F.col("span.start"))
-    spread = rides.withColumn("span", span).withColumns({"window_start": window_start, "end": F.col("span.end")})
+    spread = rides.dropna(subset="pickup_location").withColumn("span", span).withColumn("window_start", window_start)
     current = F.col("log_time") >= F.col("window_start")
-    windows = closing_with(spread, "end").groupBy("pickup_location", "window_start", "end")
     counts = F.count_if(current).alias("rides"), F.count_if(~current).alias("previous_hour_rides")
-    return windows.agg(*counts).drop("end")
+    return spread.groupBy("pickup_location", "window_start").agg(*counts)
 
 
 def is_surge(min_rides: int = MIN_RIDES, factor: float = SURGE_FACTOR) -> Column:
@@ -60,8 +59,12 @@ def start_surge_triggers(
     forget_after: int | None = None,
 ) -> StreamingQuery:
     """Keep the table of surge triggers current with the log."""
-    demand = pickup_demand(log.read_stream(lake.spark), forget_after)
-    return triggers_table(lake).follow(demand, run, keep=is_surge(min_rides, factor))
+
+    def store(demand: DataFrame, _: int) -> None:
+        triggers_table(lake).update(demand, keep=is_surge(min_rides, factor))
+
+    figures = WindowFigures(["pickup_location"], pickup_demand, group=["pickup_location"])
+    return figures.deliver(log.read_stream(lake.spark), run, store, forget_after)
 
 
 def factor_backtest(messages: DataFrame, factors: Sequence[int] = TRIAL_FACTORS) -> DataFrame:

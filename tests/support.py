@@ -3,17 +3,20 @@
 import datetime
 import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside import schema
 from kerbside.registry import sql_statement
+from kerbside.sources import storage
 
 EXPORT_TABLES = {
     "ride_requests": schema.REQUESTS,
@@ -125,3 +128,16 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def files_of(table) -> set[str]:
+    return set(table.read().inputFiles())
+
+
+@contextmanager
+def stopping_after(moves_done: int):
+    """Expect the block to be cut short at its next move of a folder after so many."""
+    moves = [storage.move] * moves_done
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(storage, "move", lambda *paths: moves.pop()(*paths))
+        yield

@@ -8,6 +8,7 @@ import pytest
 from kerbside import cli, schema
 from kerbside.sources.lake import BY_DATE_KEY, BY_YEAR_MONTH_AND_DAY, Lake
 from kerbside.sources.log import KafkaLog
+from kerbside.streaming.alerts import alerts_table
 from tests.support import assert_rows, at, frame
 
 SENT = []
@@ -61,12 +62,21 @@ def test_the_batch_jobs_carry_a_correction_from_request_to_report(spark, tmp_pat
 
     assert lake.bronze.read().count() == 4
     assert_rows(written("lake/quarantine", "reason"), [("not_object",)])
-    assert_rows(written("lake/alerts", "metric"), [(77.5,)])
+    kerbside(f"windows alerts {in_lake} --out @/alerts")
+    assert_rows(written("alerts", "metric"), [(77.5,)])
     assert_rows(written("lake/gold/daily_summary", "date_key", "rides", "new_rides"), [(20250102, 2, 1)])
     assert_rows(written("lake/gold/dim_driver_history", "driver_id", "rides"), [("D1", 2)])
 
     kerbside("query driver_scorecard --data @/lake --out @/scores")
     assert_rows(written("scores", "driver_id", "vehicle_type", "revenue"), [("D1", "Van", 310.0)])
+    kerbside("query driver_shifts --data @/lake --year 2025 --out @/shifts")
+    assert_rows(written("shifts", "driver_id", "rides"), [("D1", 2)])
+    kerbside(f"summarize {in_star}")
+    assert_rows(written("lake/gold/daily_summary", "rides", "new_rides", "revenue"), [(2, 0, 310.0)])
+    kerbside(f"recover {in_lake}")
+    for keep_days, is_listed in ((1, False), (0, True)):
+        kerbside(f"expired {in_lake} --keep-days {keep_days}")
+        assert ("bronze.retired/" in capsys.readouterr().out) == is_listed
     kerbside("sql --data @/lake", "SELECT day_name, pickup_location, sum(booking_value) FROM ride_details GROUP BY ALL")
     assert "Thursday|Quay|310.0" in capsys.readouterr().out.replace(" ", "")
 
@@ -87,14 +97,14 @@ def test_the_streams_catch_up_and_notify_through_the_given_function(spark, tmp_p
         post(minute, body)
         kerbside(line, "--notify", f"{__name__}:send")
     assert SENT == ["High Value per KM Alert: 100.00"]
-    assert_rows(spark.read.parquet(f"{tmp_path}/lake/alerts").select("rides", "metric"), [(2, 150.0)])
+    assert_rows(alerts_table(Lake(spark, f"{tmp_path}/lake")).read().select("rides", "metric"), [(2, 150.0)])
     assert Lake(spark, f"{tmp_path}/lake").fact_rides.read().count() == 2
 
 
 def test_one_stream_command_carries_posted_bodies_to_the_alerts(spark, tmp_path, kerbside):
     frame(spark, schema.REQUESTS, [("r", at(0), booking("dear", 400))]).write.parquet(f"{tmp_path}/lake/requests")
     kerbside("stream alerts publish --log @/log --lake @/lake --checkpoints @/progress")
-    assert_rows(spark.read.parquet(f"{tmp_path}/lake/alerts").select("metric"), [(200.0,)])
+    assert_rows(alerts_table(Lake(spark, f"{tmp_path}/lake")).read().select("metric"), [(200.0,)])
 
 
 def test_credentials_come_from_a_file_and_options_override_them(tmp_path, kerbside, monkeypatch):

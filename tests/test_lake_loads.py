@@ -15,11 +15,11 @@ from kerbside.operators.keys import hashed_key
 from kerbside.plans import catalog, chain, derived, queries
 from kerbside.plans.bronze import compact_bronze
 from kerbside.plans.dimensions import repair_dimensions
-from kerbside.plans.gold import load_gold, revise_gold
+from kerbside.plans.gold import extend_gold, load_gold, revise_gold, update_gold
 from kerbside.plans.silver import apply_corrections, clean_bookings, load_silver
 from kerbside.sources.lake import BY_DATE_KEY, DataFolder, Lake
 from kerbside.sources.log import FileLog
-from tests.support import assert_rows, frame, log_of, records, specified, tuples
+from tests.support import assert_rows, files_of, frame, log_of, records, specified, stopping_after, tuples
 
 
 def contents(tables):
@@ -47,10 +47,10 @@ def awkward(spark, awkward_export):
 def test_silver_ignores_repeats_order_and_reruns(awkward, lake):
     bronze = awkward.bronze()
     load_silver(bronze.union(bronze).orderBy(F.rand(1)), lake.silver)
-    files = lake.silver.file_names()
+    files = files_of(lake.silver)
     load_silver(bronze, lake.silver)
     assert_rows(lake.silver.read(), clean_bookings(bronze))
-    assert lake.silver.file_names() == files
+    assert files_of(lake.silver) == files
     assert Path(lake.silver.path, "month=3", "day=10").is_dir()
 
 
@@ -182,11 +182,11 @@ def test_an_unreadable_gold_table_stops_the_load_before_any_append(spark, lake,
     load_gold(frame(spark, schema.SILVER, [{"booking_id": "a"}]), lake)
     # Made-up bytes standing in for a damaged file.
     Path(lake.star[damaged].path, "z-damaged.parquet").write_bytes(b"this is not a Parquet file")
-    files = {name: table.file_names() for name, table in lake.star.items()}
+    files = {name: files_of(table) for name, table in lake.star.items()}
     ride = dict.fromkeys(["booking_id", "customer_id", "driver_id", "pickup_location", "payment_method"], "new")
     with pytest.raises(Exception, match="z-damaged"):
         load_gold(frame(spark, schema.SILVER, [ride]), lake)
-    assert {name: table.file_names() for name, table in lake.star.items()} == files
+    assert {name: files_of(table) for name, table in lake.star.items()} == files
 
 
 def test_new_customers_get_placeholder_names(spark, any_export, data):
@@ -242,6 +242,36 @@ def test_a_repeated_summary_merge_counts_nothing_twice(awkward, awkward_export,
     assert_rows(summary.read(), specified(awkward_export, "daily_summary_refresh"))
 
 
+def test_the_summary_follows_loads_and_revisions_that_ran_before_it(spark, lake):
+    def booked(name, day, value):
+        date = {"date": datetime.date(2024, 1, day), "month": 1, "day": day}
+        ride = {"booking_id": name, "booking_status": "Completed", "booking_value": value, **date}
+        return frame(spark, schema.SILVER, [ride])
+
+    def summarized():
+        derived.refresh_summary(lake.fact_rides.read(), lake.silver.read(), derived.summary_table(lake))
+        return derived.summary_table(lake).read().select("date_key", "rides", "new_rides", "revenue")
+
+    lake.silver.append(booked("a", 1, 10.0))
+    update_gold(lake)
+    lake.silver.append(booked("b", 1, 20.0))
+    assert_rows(summarized(), [(20240101, 2, 1, 30.0)])
+    extend_gold(booked("b", 1, 20.0).union(booked("c", 2, 5.0)), lake)
+    assert_rows(summarized(), [(20240101, 2, 0, 30.0), (20240102, 1, 0, 5.0)])
+    revise_gold(booked("a", 1, 11.0).union(booked("c", 3, 5.0)), lake)
+    assert_rows(summarized(), [(20240101, 2, 0, 31.0), (20240103, 1, 0, 5.0)])
+
+
+@pytest.mark.parametrize("moves_done", [2, 4])
+def test_gold_gets_every_booking_of_a_silver_whose_swap_stopped(spark, lake, moves_done):
+    bookings = frame(spark, schema.SILVER, [{"booking_id": name, "month": 1, "day": ord(name)} for name in "abc"])
+    lake.silver.append(bookings)
+    with stopping_after(moves_done):
+        lake.silver.merge(bookings.withColumn("driver_id", F.lit("D")))
+    update_gold(lake)
+    assert_rows(lake.fact_rides.read().select("booking_id", "driver_id"), [(name, "D") for name in "abc"])
+
+
 def test_the_star_can_be_queried_by_table_name(spark, awkward_export, awkward):
     queries.star_catalog_rides(spark, awkward_export)
     for name, rows in awkward.star().items():

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from kerbside.models.networks import close_pairs
@@ -14,7 +13,6 @@ from kerbside.registry import named_queries
 from kerbside.reports import queries as reports
 from kerbside.session import session_settings
 from kerbside.sources.lake import DataFolder
-from kerbside.sources.log import FileLog
 from kerbside.sources.messages import decode_typed
 from tests.support import final_plan
 
@@ -81,14 +79,8 @@ def test_decoding_needs_no_shuffle_and_is_not_repeated_by_filters(spark, export)
     assert plan.count("from_json") == final_plan(messages).count("from_json")
 
 
-def test_a_log_is_spread_only_if_its_files_would_leave_cores_idle(spark, data_root, tmp_path, monkeypatch):
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
-    one_file = DataFolder(spark, str(data_root / "sf0.1")).messages()
-    assert one_file.select(F.spark_partition_id()).distinct().count() == 6
-
-    log = FileLog(str(tmp_path / "log"))
-    log.mirror(one_file)
-    assert "Exchange" not in final_plan(log.read(spark).drop("value"))
+def test_a_larger_log_is_decoded_without_a_shuffle_as_well(spark, data_root):
+    assert "Exchange" not in final_plan(decode_typed(DataFolder(spark, str(data_root / "sf0.1")).messages(), ["date"]))
 
 
 def test_checking_for_stored_bookings_reuses_the_shuffle_that_deduplicates_them(spark, export, lake):
@@ -111,7 +103,8 @@ def test_loaded_files_are_not_even_scanned(spark, export, lake):
 
 
 def test_copies_of_a_hot_key_are_reduced_before_the_shuffle(hot_rows):
-    assert rows_through(dedup.first_per_key(hot_rows, "key", ["id"]), "Exchange") == [ROWS * 2 // 3 + TASKS]
+    for reduced in (dedup.first_per_key(hot_rows, "key", ["id"]), dedup.smallest_per_key(hot_rows, "key")):
+        assert rows_through(reduced, "Exchange") == [ROWS * 2 // 3 + TASKS]
 
 
 def test_new_keys_take_one_shuffle_that_reduces_both_sides(hot_rows):
@@ -141,3 +134,10 @@ def test_short_spans_in_one_crowded_hour_form_no_pairs(spark):
     pairs = timelines.overlaps(spans, "key", "label", "start", "end")
     assert pairs.count() == 3599
     assert max(count or 0 for _, count in operators(pairs)) <= 3601
+
+
+def test_the_pairs_of_one_crowded_second_come_from_many_tasks(spark):
+    spans = spark.range(3000).selectExpr("'busy' AS key", "id AS label", "0L AS start", "60L AS end")
+    pairs = timelines.overlaps(spans, "key", "label", "start", "end")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_498_500 and max(per_task) < sum(per_task) / 4

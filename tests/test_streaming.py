@@ -15,7 +15,7 @@ from kerbside.plans.catalog import ride_details
 from kerbside.plans.silver import clean_values
 from kerbside.sources.lake import DataFolder, Lake
 from kerbside.sources.log import FileLog
-from kerbside.sources.messages import decode_text
+from kerbside.sources.messages import decode_text, decode_typed
 from kerbside.sources.tables import Table, TableError
 from kerbside.streaming import queries
 from kerbside.streaming.alerts import (
@@ -25,16 +25,16 @@ from kerbside.streaming.alerts import (
     start_alerts,
     start_notifications,
 )
-from kerbside.streaming.dedup import distinct_bookings, drop_retries
+from kerbside.streaming.dedup import deliver_bookings
 from kerbside.streaming.ingest import append_first_arrivals, load_first_arrivals, start_bronze_ingest
-from kerbside.streaming.jobs import run_jobs, stream_jobs
+from kerbside.streaming.jobs import WINDOW_TABLES, run_jobs, stream_jobs
 from kerbside.streaming.publish import answers_table, start_publishing
 from kerbside.streaming.rules import AlertRule, is_alerting
 from kerbside.streaming.runtime import StreamRun, await_all
 from kerbside.streaming.sinks import BatchTable, WindowTable
 from kerbside.streaming.studies import episodes, replayed_windows
 from kerbside.streaming.surge import triggers_table
-from tests.support import assert_rows, at, frame, log_of, records, specified, tuples
+from tests.support import assert_rows, at, frame, log_of, records, specified, stopping_after, tuples
 
 
 def ride(booking_id, **fields):
@@ -79,22 +79,34 @@ def lake_fed_in_parts(spark, awkward_export, uneven_parts, tmp_path_factory):
     return lake
 
 
+WINDOW_SPECIFICATIONS = {
+    "alerts": "stream_alerts_restart",
+    "surges": "stream_surge_triggers",
+    "cancel_rate": "stream_cancel_rate",
+    "value_per_km": "stream_value_per_km",
+    "cancel_rate_by_booking_time": "stream_event_time_cancel_rate",
+}
+
+
 @pytest.mark.parametrize(
     ("table", "name"),
-    [
-        ("alerts", "stream_alerts_restart"),
-        ("surge_triggers", "stream_surge_triggers"),
-        ("overpriced_rides", "stream_fare_anomalies"),
-        ("bronze", "stream_bronze_ingest"),
-        ("metrics/cancel_rate", "stream_cancel_rate"),
-        ("metrics/value_per_km", "stream_value_per_km"),
-        ("metrics/cancel_rate_by_booking_time", "stream_event_time_cancel_rate"),
-    ],
+    [*WINDOW_SPECIFICATIONS.items(), ("overpriced_rides", "stream_fare_anomalies"), ("bronze", "stream_bronze_ingest")],
 )
 def test_tables_do_not_depend_on_how_the_stream_is_cut(spark, awkward_export, lake_fed_in_parts, table, name):
-    expected = specified(awkward_export, name)
+    lake, expected = lake_fed_in_parts, specified(awkward_export, name)
+    rows = WINDOW_TABLES[table](lake).read() if table in WINDOW_TABLES else spark.read.parquet(f"{lake.root}/{table}")
     assert expected.num_rows
-    assert_rows(spark.read.parquet(f"{lake_fed_in_parts.root}/{table}").select(*expected.column_names), expected)
+    assert_rows(rows.select(*expected.column_names), expected)
+
+
+def test_a_memory_as_long_as_the_log_gives_the_exact_windows(awkward_export, uneven_parts, log, lake, tmp_path):
+    jobs = stream_jobs("alerts", "surges", "cancel_rate_by_booking_time", forget_after=86_400)
+    for part in uneven_parts:
+        log.mirror(part)
+        run_jobs(jobs, log, lake, str(tmp_path / "progress"))
+    for job in jobs:
+        expected = specified(awkward_export, WINDOW_SPECIFICATIONS[job])
+        assert_rows(WINDOW_TABLES[job](lake).read().select(*expected.column_names), expected)
 
 
 def test_streamed_silver_does_not_depend_on_how_the_stream_is_cut(spark, awkward_export, lake_fed_in_parts):
@@ -109,12 +121,11 @@ def test_deduplication_does_not_depend_on_the_batches(spark, awkward_export, une
     for part in uneven_parts:
         log.mirror(part.coalesce(1))
     expected, messages = specified(awkward_export, name), log.read_stream(spark)
+    rides, forget_after = decode_typed(messages, expected.column_names[3:]), None
     if name == "stream_dedup_bounded":
-        passed = drop_retries(decode_text(messages, ["booking_id"]))
-    else:
-        passed = distinct_bookings(messages, expected.column_names[4:])
-    table = BatchTable(spark, str(tmp_path / "passed"), passed.schema)
-    await_all(run.deliver(passed, table.write))
+        rides, forget_after = rides.dropna(subset="booking_id"), 600
+    table = BatchTable(spark, str(tmp_path / "passed"), rides.schema)
+    await_all(deliver_bookings(rides, run, table.write, forget_after))
     assert table.read().select("batch").distinct().count() >= 3
     assert_rows(table.read().drop("batch"), expected)
 
@@ -137,7 +148,7 @@ def assert_active_users(windows, messages):
 
 def test_active_users_are_estimated_closely(spark, export, awkward_export, lake_fed_in_parts):
     assert_active_users(queries.stream_approx_active_users(spark, export), DataFolder(spark, export).messages())
-    in_parts = spark.read.parquet(f"{lake_fed_in_parts.root}/metrics/active_users")
+    in_parts = WINDOW_TABLES["active_users"](lake_fed_in_parts).read()
     assert_active_users(in_parts, DataFolder(spark, awkward_export).messages())
 
 
@@ -190,36 +201,66 @@ def test_an_alert_appears_at_once_and_is_withdrawn_when_its_window_recovers(spar
     assert_rows(alerts_table(lake).read(), [])
 
 
-def test_a_batch_that_is_delivered_twice_counts_once(spark, log, lake, run, monkeypatch):
+@pytest.mark.parametrize("forget_after", [None, 600])
+def test_a_batch_that_is_delivered_twice_counts_once(spark, log, lake, run, monkeypatch, forget_after):
     update = WindowTable.update
 
-    def update_then_crash(*arguments):
-        update(*arguments)
+    def update_then_crash(*arguments, **options):
+        update(*arguments, **options)
         raise OSError("lost before the progress was saved")
 
     for offset, booking_ids in enumerate(["ab", "bc"]):
         log.mirror(log_of(spark, [(offset, ride(name, Incomplete_Rides=1)) for name in booking_ids], 2 * offset))
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
             patch.setattr(WindowTable, "update", update_then_crash)
-            await_all(start_alerts(log, lake, run))
-        await_all(start_alerts(log, lake, run))
+            await_all(start_alerts(log, lake, run, forget_after=forget_after))
+        await_all(start_alerts(log, lake, run, forget_after=forget_after))
         assert_rows(alerts_table(lake).read().select("window_start", "rides"), [(at(0), 2 + offset)])
 
 
-def test_ten_minutes_of_silence_is_still_a_retry_and_old_ids_are_forgotten(spark, log, tmp_path, run):
-    table = BatchTable(spark, str(tmp_path / "passed"), schema.layout(log_time=schema.UTC_TIME))
-    arrivals = [[0, 600], [1200, 1800.001], [50_000]]
-    for batch, seconds in enumerate(arrivals):
-        log.mirror(log_of(spark, [(second, ride("a")) for second in seconds], first_offset=10 * batch))
-        query = run.deliver(drop_retries(decode_text(log.read_stream(spark), ["booking_id"])), table.write)
-        await_all(query)
-    assert_rows(table.read().drop("batch"), [(at(0),), (at(1800.001),), (at(50_000),)])
-    (state,) = query.lastProgress.stateOperators
-    assert state.numRowsTotal == 2
-    assert "rocksdbSstFileSize" in state.customMetrics
+@pytest.mark.parametrize("step", ["append", 0, 1, 2, 3])
+def test_a_stop_at_any_step_of_a_write_leaves_all_earlier_windows(spark, tmp_path, step):
+    def windows(*rows):
+        return frame(spark, "window_start timestamp_ntz, rides bigint", [(at(start), rides) for start, rides in rows])
+
+    table = WindowTable(spark, str(tmp_path / "windows"), windows().schema, max_versions=2)
+    table.update(windows((0, 1), (60, 1)))
+    with pytest.raises(Exception, match="disk full") if step == "append" else stopping_after(step):
+        table.update(windows((60, 2), (120, 1)), F.raise_error("disk full").isNull() if step == "append" else None)
+    table.update(windows((60, 2), (120, 1)))
+    assert_rows(table.read(), windows((0, 1), (60, 2), (120, 1)))
+    assert spark.read.parquet(str(tmp_path / "windows")).count() == 3
+
+
+def test_exact_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, log, lake, run):
+    log.mirror(log_of(spark, [(0, ride("a"))]))
+    await_all(query := start_alerts(log, lake, run))
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators)
     assert spark.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled") == "true"
 
 
+def test_old_ids_are_forgotten_but_no_lagging_booking_is_dropped(spark, log, tmp_path, run):
+    table = BatchTable(spark, str(tmp_path / "passed"), schema.layout(log_time=schema.UTC_TIME))
+    arrivals = [{0: "a", 600: "a"}, {1200: "a", 1800.001: "a"}, {50_000: "b"}, {42_800: "lagging", 49_000: "b"}]
+    for batch, names in enumerate(arrivals):
+        log.mirror(log_of(spark, [(second, ride(name)) for second, name in names.items()], first_offset=10 * batch))
+        await_all(deliver_bookings(decode_text(log.read_stream(spark), ["booking_id"]), run, table.write, 600))
+    assert_rows(table.read().drop("batch"), [(at(second),) for second in (0, 1800.001, 50_000, 42_800)])
+    assert_rows(spark.read.parquet(f"{run.checkpoint}/recent_bookings/1").select("booking_id"), [("b",)])
+
+
+@pytest.mark.parametrize("forget_after", [None, 600])
+def test_messages_without_an_id_count_as_one_booking(spark, log, lake, run, forget_after):
+    log.mirror(log_of(spark, [(0, ride(None, Incomplete_Rides=1)), (1, ride(None)), (2, ride("a"))]))
+    await_all(start_alerts(log, lake, run, forget_after=forget_after))
+    assert_rows(alerts_table(lake).read().select("rides", "metric"), [(2, 50.0)])
+
+
+def test_a_log_whose_times_are_all_equal_is_still_stopped_midway(spark):
+    halves = queries._halves(log_of(spark, [(0, ride(name)) for name in "abcde"]))
+    assert [sorted(row.log_offset for row in half.collect()) for half in halves] == [[0, 1, 2], [3, 4]]
+
+
 def test_alerts_with_bounded_memory_count_a_booking_again_only_after_the_silence(spark, log, lake, tmp_path):
     for offset, seconds in enumerate([[0, 30], [70, 400], [410]]):
         log.mirror(log_of(spark, [(second, ride("a", Incomplete_Rides=1)) for second in seconds], 2 * offset))
@@ -227,17 +268,15 @@ def test_alerts_with_bounded_memory_count_a_booking_again_only_after_the_silence
     assert_rows(alerts_table(lake).read().select("window_start", "rides"), [(at(0), 1), (at(360), 1)])
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "open_windows"), [("alerts", alerts_table, 1), ("surges", triggers_table, 13)]
-)
-def test_bounded_memory_forgets_old_windows_but_keeps_their_rows(spark, log, lake, run, job, table, open_windows):
+@pytest.mark.parametrize("job", ["alerts", "surges"])
+def test_bounded_memory_keeps_no_window_as_state_and_still_counts_a_late_ride(spark, log, lake, run, job):
     start = stream_jobs(job, forget_after=600)[job]
-    for offset, second in enumerate([0, 30, 90_000]):
+    for offset, second in enumerate([0, 90_000, 30]):
         crowd = [(second, ride(f"r{second}-{n}", Pickup_Location="Quay", Incomplete_Rides=1)) for n in range(3)]
         log.mirror(log_of(spark, crowd, 3 * offset))
         await_all(query := start(log, lake, run))
-    assert_rows(table(lake).read().select("window_start", "rides"), [(at(0), 6), (at(90_000), 3)])
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [open_windows, 3 * 2]
+    assert_rows(WINDOW_TABLES[job](lake).read().select("window_start", "rides"), [(at(0), 6), (at(90_000), 3)])
+    assert not query.lastProgress.stateOperators
 
 
 def test_an_answered_request_is_not_published_again(spark, log, lake, run, tmp_path, monkeypatch):
@@ -287,7 +326,32 @@ def test_notifications_skip_history_but_not_what_arrives_during_a_stop(spark, lo
     expected = ["High Cancellation Rate: 50.00% in last 1 minute", "High Value per KM Alert: 60.00"]
     assert sorted(alert.message for alert in sent) == expected
     assert all(alert.window_end > started for alert in sent)
-    assert_rows(notifications_table(lake).read().drop("batch"), sent)
+    assert_rows(notifications_table(lake).read(), sent)
+
+
+def test_neither_a_recorded_batch_nor_a_known_booking_notifies_again(spark, log, lake, run, monkeypatch):
+    def append_then_crash(*arguments, append=Table.append):
+        append(*arguments)
+        raise OSError("lost before the progress was saved")
+
+    sent = []
+    log.prepare(spark)
+    await_all(start_notifications(log, lake, run, sent.append))
+    log.mirror(log_of(spark, [(0, completed("dear", 120, 2))]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+        patch.setattr(Table, "append", append_then_crash)
+        await_all(start_notifications(log, lake, run, sent.append))
+    log.mirror(log_of(spark, [(90_000, completed("dear", 120, 2))], first_offset=1))
+    await_all(start_notifications(log, lake, run, sent.append))
+    assert len(sent) == notifications_table(lake).read().count() == 1
+
+
+def test_following_a_folder_log_skips_its_history_in_the_scan(spark, log, run):
+    log.mirror(log_of(spark, [(second, ride("old")) for second in range(50)]))
+    news = log.follow(spark, run.checkpoint)
+    log.mirror(log_of(spark, [(50, ride("new"))], first_offset=50))
+    await_all(query := run.deliver(news, lambda batch, _: batch.collect()))
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 1
 
 
 def test_playing_a_log_to_the_notification_job_sends_only_alerts(spark, awkward_export):

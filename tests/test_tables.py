@@ -1,6 +1,5 @@
 """Repeatable loads into Parquet folders, and what happens when they stop halfway."""
 
-import dataclasses
 import os
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +11,7 @@ from kerbside.schema import INT, STRING, layout
 from kerbside.session import run_together
 from kerbside.sources import storage
 from kerbside.sources.tables import Table, TableError
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, files_of, frame, stopping_after
 
 COLUMNS = layout(id=STRING, note=STRING, day=INT)
 
@@ -32,11 +31,6 @@ def by_day(spark, tmp_path):
     return Table(spark, str(tmp_path / "by_day"), COLUMNS, key=("id",), partition_by=("day",))
 
 
-@pytest.fixture
-def in_place(by_day):
-    return dataclasses.replace(by_day, merges_in_place=True)
-
-
 def test_keys_with_nulls_are_appended_once(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), COLUMNS, key=("id", "note"))
     keys = [(None, None), (None, ""), ("", None), ("a", "b"), ("b", "a")]
@@ -58,10 +52,10 @@ def test_nothing_is_appended_to_a_table_with_a_corrupt_file(table, rows, name):
     table.append(rows(("a", "stored", 1)))
     # Made-up bytes standing in for a damaged file.
     Path(table.path, name).write_bytes(b"this is not a Parquet file")
-    before = table.file_names()
+    before = files_of(table)
     with pytest.raises(Exception, match=name):
         table.append_new(rows(("b", "new", 1)))
-    assert table.file_names() == before
+    assert files_of(table) == before
 
 
 def test_nothing_is_appended_to_another_kind_of_table(spark, table, rows):
@@ -107,14 +101,14 @@ def test_only_files_from_before_every_unseen_key_are_skipped(table, by_day, rows
 
 def test_no_rows_create_a_table_but_add_no_file_to_it(table, rows):
     table.append_if_any(rows())
-    files = table.file_names()
+    files = files_of(table)
     table.append_if_any(rows())
-    assert table.stored().count() == 0 and table.file_names() == files
+    assert table.stored().count() == 0 and files_of(table) == files
 
 
 def test_rows_appended_since_are_told_from_stored_ones(by_day, rows):
     by_day.append(rows(("a", "x", 1), ("b", "x", None)))
-    before = by_day.file_names()
+    before = by_day.files()
     by_day.append(rows(("a", "x", 1)))
     assert_rows(by_day.read_since(before), [("a", "x", 1, False), ("b", "x", None, False), ("a", "x", 1, True)])
 
@@ -137,18 +131,16 @@ def test_a_replace_that_fails_while_writing_changes_nothing(table, rows):
 
 @pytest.mark.parametrize("then_append", [False, True])
 @pytest.mark.parametrize(("moves_done", "note"), [(0, "old"), (1, "new")])
-def test_a_replace_that_stops_while_swapping_loses_no_row(table, rows, monkeypatch, moves_done, note, then_append):
+def test_a_replace_that_stops_while_swapping_loses_no_row(table, rows, moves_done, note, then_append):
     table.append(rows(("a", "old", 1)))
-    moves = [storage.move] * moves_done
-    with monkeypatch.context() as patch, pytest.raises(IndexError):
-        patch.setattr(storage, "move", lambda *paths: moves.pop()(*paths))
+    with stopping_after(moves_done):
         table.replace(rows(("a", "new", 1)))
     if then_append:
         table.append(rows(("b", "later", 2)))
     assert_rows(table.stored(), [("a", note, 1)] + [("b", "later", 2)] * then_append)
 
 
-@pytest.mark.parametrize("kind", ["table", "by_day", "in_place"])
+@pytest.mark.parametrize("kind", ["table", "by_day"])
 def test_merge_updates_inserts_and_removes(request, rows, kind):
     table = request.getfixturevalue(kind)
     keep = F.col("note") != "gone"
@@ -167,13 +159,14 @@ def test_merge_leaves_no_copy_in_a_partition_that_a_row_has_left(by_day, rows):
 
 
 @pytest.mark.parametrize("moves_done", range(7))
-def test_a_merge_that_stops_while_swapping_is_completed_or_never_happened(spark, by_day, rows, monkeypatch, moves_done):
+def test_a_merge_that_stops_while_swapping_is_completed_or_never_happened(spark, by_day, rows, moves_done):
     before, after = [("moves", "old", None), ("stays", "old", 1)], [("moves", "new", 2), ("stays", "new", 1)]
     by_day.append(rows(*before))
-    moves = [storage.move] * moves_done
-    with monkeypatch.context() as patch, pytest.raises(IndexError):
-        patch.setattr(storage, "move", lambda *paths: moves.pop()(*paths))
+    with stopping_after(moves_done):
         by_day.merge(rows(*after))
+    if moves_done:
+        with pytest.raises(TableError, match="middle of a swap"):
+            by_day.read()
     assert_rows(by_day.stored(), after if moves_done else before)
     if moves_done:
         retired = spark.read.parquet(f"{by_day.path}.retired", recursiveFileLookup=True)
