@@ -5,6 +5,7 @@ and labelled pages show the share ``p`` of each kind that lies within the main t
 ``log p - log(1 - p)`` are split in two: a word scores the positive part and a tag the negative
 one. One scan then finds the stretch of the page with the highest sum. What the markup itself
 declares to be furniture has no words, so an advert in the middle of an article is left out too.
+On a page that doesn't mark its article, words count less outside its largest run of paragraphs.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.batches import apply_to_texts, strings
 from kerbside.llm.frames import bounded_sample
-from kerbside.llm.markup import Token, blocks, plain_text, read_page
+from kerbside.llm.markup import Element, Token, blocks, plain_text, read_page
 
 # The share of each element's tags and words that is expected within the main text before any page is seen.
 # All other elements count as a div, which bounds the number of kinds.
@@ -32,6 +33,8 @@ _EXPECTED_SHARE_OF_LINK_WORDS = 0.05
 _EXPECTED_SHARES_BY_PLACE = {"inside": 0.99, "outside": 0.01}
 # An expected share counts as much as this many labelled pages.
 _PRIOR_PAGES = 5
+_CONTAINERS = frozenset("article body div main section td".split())
+_OUTLYING_WORD = 0.15
 
 
 @dataclass(frozen=True)
@@ -124,8 +127,26 @@ def _has_landmark(tokens: list[Token]) -> bool:
     return holds_title or 4 * sizes[True] > sizes[False]
 
 
-def _kinds(tokens: list[Token], use_landmarks: bool) -> Iterator[tuple[tuple[str, str, str], int]]:
-    """The kind of each token as (place, role, element), and the number of words or tags that it stands for."""
+def _outlying(tokens: list[Token]) -> set[Element]:
+    """The elements, titles apart, outside the container with the most text of its own and those with its path."""
+    container_of, sizes = {}, Counter()
+    for element, text in tokens:
+        around = container_of.get(element.parent, element.parent)
+        container_of[element] = element if element.name in _CONTAINERS else around
+        if text and not element.is_furniture and not element.in_link:
+            sizes[container_of[element]] += len(text.strip())
+    largest, central = max(sizes, key=sizes.get, default=None), set()
+    if largest is None or largest.parent is None:
+        return set()
+    for element in container_of:
+        if element.path == largest.path or element.name == "h1" or element.parent in central:
+            central.add(element)
+    return container_of.keys() - central
+
+
+def _kinds(tokens: list[Token], use_landmarks: bool) -> Iterator[tuple[tuple[str, str, str], float]]:
+    """The kind of each token as (place, role, element), and the number of words or tags that it counts as."""
+    outlying = set() if use_landmarks else _outlying(tokens)
     for element, text in tokens:
         place = "unmarked" if not use_landmarks else "inside" if element.in_landmark else "outside"
         if text is None:
@@ -133,7 +154,7 @@ def _kinds(tokens: list[Token], use_landmarks: bool) -> Iterator[tuple[tuple[str
             role, name, count = "tag", element.name, int(not element.parent.is_furniture)
         else:
             role, name = "link" if element.in_link else "word", element.block
-            count = 0 if element.is_furniture else _count_words(text)
+            count = 0 if element.is_furniture else _count_words(text) * (_OUTLYING_WORD if element in outlying else 1)
         yield (place, role, name if name in _EXPECTED_SHARES else "div"), count
 
 

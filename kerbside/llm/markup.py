@@ -29,7 +29,8 @@ _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr "
     "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 _HEADER_NAMES = frozenset({"header"})
 
@@ -43,13 +44,14 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     """An element with what it inherits from those around it.
 
     ``block`` names the nearest element that is not inline. ``is_furniture`` says that the markup
     declares it part of a menu, header, footer, sidebar, notice, advert, form or reader comment, or
-    hides it. ``in_landmark`` says that it lies within an ``article`` or ``main`` element.
+    hides it. ``in_landmark`` says that it lies within an ``article`` or ``main`` element. Elements
+    have the same ``path`` if the same names and classes lead to them.
     """
 
     name: str = "body"
@@ -59,6 +61,7 @@ class Element:
     in_link: bool = False
     in_landmark: bool = False
     is_furniture: bool = False
+    path: int = 0
     n_chars: int = 0
     holds_title: bool = False
 
@@ -130,6 +133,7 @@ def _enter(name: str, attributes: str, parent: Element) -> Element:
         parent.in_link or (name == "a" and "href" in values),
         parent.in_landmark or name in ("article", "main") or values.get("role") in ("article", "main"),
         "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"]))),
+        hash((parent.path, name, values.get("class"))),
     )
 
 
