@@ -73,7 +73,8 @@ class MinHasher:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.width + 1, F.lit(1)))
 
         def hashed(start: Column) -> Column:
-            return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), F.slice(words, start, self.width)), 64 - _HASH_BITS)
+            shingle = F.slice(words, start, self.width)
+            return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), shingle), 64 - _HASH_BITS)
 
         return F.transform(starts, hashed)
 
@@ -83,19 +84,25 @@ class MinHasher:
         marks = F.sequence(F.lit(span - 1), F.lit(span * self.bins - 1), F.lit(span))
 
         def firsts(ordered: Column) -> Column:
-            return F.filter(ordered, lambda value, at: ~self._bin_of(value).eqNullSafe(self._bin_of(F.get(ordered, at - 1))))
+            def opens_bin(value: Column, at: Column) -> Column:
+                return ~self._bin_of(value).eqNullSafe(self._bin_of(F.get(ordered, at - 1)))
+
+            return F.filter(ordered, opens_bin)
 
         minima = let(F.sort_array(F.concat(hashes, marks)), firsts)
         return F.transform(minima, lambda value: F.when(value % span != span - 1, value))
 
     def _densified(self, minima: Column) -> Column:
-        """Every bin's own or borrowed hash, mixed with its number so that borrowers don't agree by chance all at once."""
+        """Every bin's own or borrowed hash, mixed with its number so that chance agreements are independent."""
+
+        def with_rank(number: Column, value: Column) -> Column:
+            return F.struct(F.xxhash64(number, self._bin_of(value)), value.alias("hash"))
 
         def fill(own: Column, number: Column, filled: Column) -> Column:
             draws = (F.xxhash64(F.lit(self.seed), number, F.lit(attempt)) for attempt in range(_DIRECT_PROBES))
             probes = (minima[F.pmod(draw, F.lit(self.bins)).cast("int")] for draw in draws)
             # Further probes would reach the bins in a random order; ranking the filled ones finds the first at once.
-            ranked = F.transform(filled, lambda value: F.struct(F.xxhash64(number, self._bin_of(value)), value.alias("hash")))
+            ranked = F.transform(filled, lambda value: with_rank(number, value))
             return F.xxhash64(number, F.coalesce(own, *probes, F.array_min(ranked)["hash"]))
 
         return let(

@@ -31,10 +31,11 @@ def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame stage its result, and then remove the tables that it staged on the way."""
 
     @functools.wraps(operator)
-    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+    def run(*arguments, **options) -> DataFrame:
+        rows = next(given for given in (*arguments, *options.values()) if isinstance(given, DataFrame))
         folder = scratch_folder(rows.sparkSession, "corpus")
         with temporary_scratch():
-            return _written(operator(rows, *arguments, **options), folder)
+            return _written(operator(*arguments, **options), folder)
 
     return run
 

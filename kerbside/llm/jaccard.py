@@ -161,8 +161,8 @@ def _links(texts: DataFrame, rows: DataFrame, sets: DataFrame, join: JaccardJoin
     groups = stage(sets.groupBy("group", "size").agg(F.min("set").alias("row"), F.count("*").alias("members")))
     postings = _shared_postings(rows.select("row", "prefix").join(groups, "row"), join)
     is_crowded = F.col("holders") > join.crowd
-    busiest = F.max(F.struct("holders", "shingle"))["shingle"]
-    crowds = stage(postings.where(is_crowded).groupBy("group").agg(F.count("*").alias("crowded"), busiest.alias("home")))
+    home = F.max(F.struct("holders", "shingle"))["shingle"].alias("home")
+    crowds = stage(postings.where(is_crowded).groupBy("group").agg(F.count("*").alias("crowded"), home))
 
     members = stage(_in_blocks(sets, crowds, join))
     block_pairs = stage(_block_pairs(postings.where(is_crowded), members))
@@ -189,7 +189,8 @@ def _shared_postings(groups: DataFrame, join: JaccardJoin) -> DataFrame:
     postings = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
     shared = stage(postings.groupBy("shingle").agg(F.sum("members").alias("holders")).where("holders > 1"))
     reach = whole_quotient(F.col("size") * below - F.col("position").cast("long") * (above + below), above)
-    return postings.join(shared, "shingle").select("shingle", "holders", "group", "size", "unlisted", reach.alias("reach"))
+    found = postings.join(shared, "shingle")
+    return found.select("shingle", "holders", "group", "size", "unlisted", reach.alias("reach"))
 
 
 def _within_reach() -> Column:

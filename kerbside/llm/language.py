@@ -147,7 +147,7 @@ def _most_probable(scores: Column) -> Column:
 
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    """Per page: the levels of its address, what it declares, and its text's likelihoods, ``vote`` and its ``weight``."""
+    """Per page: its host, what it declares, its text's likelihoods, and their ``vote`` with its ``weight``."""
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     scored = pages.select(
         F.struct("*").dropFields("text").alias("row"),

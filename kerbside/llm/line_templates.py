@@ -109,7 +109,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     distinct = stage(occurrences.groupBy("leaf", "line").agg(*counts))
     leaves = distinct.groupBy("leaf").agg(F.sum("n_texts").alias("n_texts"))
     busy = stage(leaves.where(F.col("n_texts") >= tree.min_documents).select("leaf"))
-    candidates = stage(distinct.join(busy, "leaf").join(occurrences.select("occurrence", "masked"), "occurrence"))
+    wording = occurrences.select("occurrence", "masked")
+    candidates = stage(distinct.join(busy, "leaf").join(wording, "occurrence"))
 
     lines = candidates.join(_followers(candidates, tree), "line", "left")
     lines = lines.withColumn("leader", F.coalesce("leader", "line"))
@@ -121,7 +122,8 @@ def _occurrences(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     # The document's number keeps Spark from hashing the whole text again for each of its lines.
     texts = docs.select(F.struct(document_key(), F.monotonically_increasing_id()).alias("document"), "text")
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    masked = lines.where(F.col("raw").rlike(WORD)).select("document.key", "number", _masked(F.col("raw")).alias("masked"))
+    lines = lines.where(F.col("raw").rlike(WORD))
+    masked = lines.select("document.key", "number", _masked(F.col("raw")).alias("masked"))
     n_tokens = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "))) + 1
     return masked.withColumns(
         {
@@ -133,7 +135,7 @@ def _occurrences(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _masked(line: Column) -> Column:
-    """A line with single spaces and with its values masked, unless they hold all its letters, as in a row of figures."""
+    """A line with single spaces and its values masked, unless no letter would be left, as in a row of figures."""
     spaced = F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))
     masked = F.regexp_replace(spaced, _VALUE, WILDCARD)
     is_plain = ~(line.rlike(r"[0-9@\x09-\x0D]") | line.contains("  ") | line.contains("://"))
@@ -145,8 +147,9 @@ def _followers(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines that have a ``leader``, with the ``fields`` in which they differ from it."""
     hashes = let(F.split("masked", " "), lambda tokens: _stretch_hashes(tokens, F.col("leaf"), tree.depth))
     stretches = stage(lines.select("line", "n_texts", F.explode_outer(hashes).alias("stretch")).dropna())
-    best = stretches.groupBy("stretch").agg(F.max(F.struct("n_texts", "line"))["line"].alias("leader"), F.count("*").alias("n"))
-    offers = stretches.join(stage(best.where("n > 1")), "stretch").where("line != leader").select("line", "leader").distinct()
+    leader = F.max(F.struct("n_texts", "line"))["line"].alias("leader")
+    shared = stage(stretches.groupBy("stretch").agg(leader, F.count("*").alias("n_lines")).where("n_lines > 1"))
+    offers = stretches.join(shared, "stretch").where("line != leader").select("line", "leader").distinct()
 
     leaders = lines.select(F.col("line").alias("leader"), F.col("masked").alias("wording"), "n_texts")
     pairs = offers.join(lines.select("line", "masked"), "line").join(leaders, "leader")
@@ -158,7 +161,8 @@ def _followers(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     compared = pairs.select("line", "n_texts", "leader", let(agreement, fields_if_alike).alias("fields"))
     choice = F.max(F.when(F.isnotnull("fields"), F.struct("n_texts", "leader", "fields")))
-    return compared.groupBy("line").agg(choice.alias("choice")).dropna().select("line", "choice.leader", "choice.fields")
+    chosen = compared.groupBy("line").agg(choice.alias("choice")).dropna()
+    return chosen.select("line", "choice.leader", "choice.fields")
 
 
 def _stretch_hashes(tokens: Column, leaf: Column, depth: int) -> Column:

@@ -105,8 +105,9 @@ def _blocks_before(words: Column, block: int) -> Column:
 def _in_stream_order(docs: DataFrame, seed: int) -> DataFrame:
     """Lay the documents end to end, source after source, and give each the ``offset`` of its first word."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(document_key("source"), "source", size.alias("size"), F.monotonically_increasing_id().alias("row"))
-    return total_before(stage(sized), ["source", F.xxhash64(F.lit(seed), "key"), "key", "row"], F.col("size"), "offset")
+    sized = docs.select(document_key("source"), "source", size.alias("size"))
+    numbered = stage(sized.withColumn("row", F.monotonically_increasing_id()))
+    return total_before(numbered, ["source", F.xxhash64(F.lit(seed), "key"), "key", "row"], F.col("size"), "offset")
 
 
 @staged
@@ -166,7 +167,8 @@ def _pieces(streams: DataFrame, block: int, recipe: MixRecipe) -> DataFrame:
     epochs = streams.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
     start = F.expr("epoch * source_size + start")
     end = start + F.col("size")
-    pieces = epochs.withColumn("block", F.explode(F.sequence(whole_quotient(start, block), whole_quotient(end - 1, block))))
+    blocks = F.sequence(whole_quotient(start, block), whole_quotient(end - 1, block))
+    pieces = epochs.withColumn("block", F.explode(blocks))
     low, high = F.greatest(start, F.col("block") * block), F.least(end, (F.col("block") + 1) * block)
     extent = (low % block).alias("place"), (low - start).alias("first_word"), (high - low).alias("words")
     return pieces.select("row", "key.doc_id", "source", "origin", "block", *extent)

@@ -205,7 +205,8 @@ def _tiles(
 
     def by_tile(rows: DataFrame, query_part: Column, data_part: Column) -> GroupedData:
         tile = "group", query_part.alias("query_part"), data_part.alias("data_part")
-        return rows.join(parts, "group").select(*tile, "vec_id", "embedding").groupBy("group", "query_part", "data_part")
+        placed = rows.join(parts, "group").select(*tile, "vec_id", "embedding")
+        return placed.groupBy("group", "query_part", "data_part")
 
     query_tiles = by_tile(queries, one_of("query_parts"), each_of("data_parts"))
     return query_tiles, by_tile(data, each_of("query_parts"), one_of("data_parts"))

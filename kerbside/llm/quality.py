@@ -208,6 +208,7 @@ def _metadata(texts: pa.Array, *tags: pa.Array) -> np.ndarray:
         figures.append((len(content), len(compress(content)), len(lines), lines.max(), lines.min()))
     size, stored, n_lines, longest, shortest = np.log(np.reshape(figures, (-1, 5))).T
     # Short texts compress badly whatever they hold, which the second figure lets a model allow for.
-    layout = [stored - size, 10 * np.exp(-size / 2), longest - size, size / 4 - 2, n_lines / 4, longest / 4, shortest / 4]
+    layout = [stored - size, 10 * np.exp(-size / 2), longest - size]
+    layout += [size / 4 - 2, n_lines / 4, longest / 4, shortest / 4]
     buckets = ([xxhash.xxh32_intdigest(repr(tag).encode()) % _TAG_BUCKETS for tag in each.to_pylist()] for each in tags)
     return np.column_stack([*(np.eye(_TAG_BUCKETS)[each] / 4 for each in buckets), *layout])
