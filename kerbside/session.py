@@ -18,6 +18,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.ui.showConsoleProgress": "false",
         # Few compressed bytes are worth a task that parses them, so inputs are split finer than Spark's 4 MB.
         "spark.sql.files.openCostInBytes": "256k",
+        # With a class loader of its own, each stream would compile all its generated code anew.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Recording the Python call site of every column costs more than planning these jobs.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

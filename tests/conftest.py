@@ -7,15 +7,19 @@ from kerbside.session import build_session
 from kerbside.sources.lake import Lake
 from tests.awkward import awkward_tables, write_export
 
+# Without Hadoop's native library, every file that is written starts a process.
+JAVA_OPTIONS = ("-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Djdk.lang.Process.launchMechanism=VFORK")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         # The tests write thousands of tiny files, which need no checksum file beside each.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's zone, so tests run in one with summer time and an odd offset.
