@@ -17,9 +17,11 @@ from kerbside.plans import catalog, derived
 from kerbside.plans.bronze import compact_bronze, replay_log
 from kerbside.plans.chain import Retry, run_chain
 from kerbside.plans.dimensions import repair_dimensions
+from kerbside.plans.erasure import erase_customers
 from kerbside.plans.gold import revise_gold, update_gold
 from kerbside.plans.publish import publish_requests, republish_rides
-from kerbside.plans.silver import apply_corrections, relayout_silver, update_silver
+from kerbside.plans.redrive import redrive_quarantine
+from kerbside.plans.silver import apply_corrections, backfill_fields, relayout_silver, update_silver
 from kerbside.registry import named_queries
 from kerbside.session import build_session
 from kerbside.sources.lake import BY_DATE_KEY, BY_MONTH_AND_DAY, BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
@@ -73,7 +75,7 @@ def chain(spark: SparkSession, options: Options) -> None:
 
 def bronze(spark: SparkSession, options: Options) -> None:
     """Replay the whole log into bronze."""
-    replay_log(_log(options), _lake(spark, options).bronze)
+    replay_log(_log(options), _lake(spark, options))
 
 
 def silver(spark: SparkSession, options: Options) -> None:
@@ -110,6 +112,21 @@ def quarantine(spark: SparkSession, options: Options) -> None:
     quarantine_table(_lake(spark, options)).append_new(rejected_messages(_log(options).read(spark)))
 
 
+def redrive(spark: SparkSession, options: Options) -> None:
+    """Publish the quarantined rides that were sent in an array or with field names in another case."""
+    redrive_quarantine(_lake(spark, options), _log(options))
+
+
+def widen(spark: SparkSession, options: Options) -> None:
+    """Add new message fields to bronze and silver, and fill them in by replaying the log."""
+    backfill_fields(_log(options), _lake(spark, options), options.fields)
+
+
+def erase(spark: SparkSession, options: Options) -> None:
+    """Erase customers from the lake and from all later loads, keeping their rides."""
+    erase_customers(spark.read.parquet(options.customers), _lake(spark, options))
+
+
 def compact(spark: SparkSession, options: Options) -> None:
     """Rewrite bronze with each different row once."""
     compact_bronze(_lake(spark, options).bronze)
@@ -136,7 +153,7 @@ def expired(spark: SparkSession, options: Options) -> None:
 
 def correct(spark: SparkSession, options: Options) -> None:
     """Replace silver rows by their bookings' latest messages."""
-    apply_corrections(_log(options).read(spark), _lake(spark, options).silver)
+    apply_corrections(_log(options).read(spark), _lake(spark, options))
 
 
 def revise(spark: SparkSession, options: Options) -> None:
@@ -237,6 +254,9 @@ def _parser() -> argparse.ArgumentParser:
     command(windows, lake, output).add_argument("table", choices=WINDOW_TABLES)
     command(backfill, lake)
     command(quarantine, log, lake)
+    command(redrive, lake, log)
+    command(widen, log, lake).add_argument("fields", nargs="+", metavar="FIELD", help="as senders spell it")
+    command(erase, lake).add_argument("--customers", required=True, help="Parquet table with a column customer_id")
     command(compact, lake)
     command(pack, lake)
     command(recover, lake)

@@ -1,13 +1,23 @@
 """The bronze layer: every log message as 22 text columns, uncleaned and with repeats."""
 
+from pyspark.sql import DataFrame
+
+from kerbside.plans.erasure import without_erased
+from kerbside.schema import RIDE_COLUMNS
+from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.sources.messages import decode_text
 from kerbside.sources.tables import Table, TableError
 
 
-def replay_log(log: EventLog, bronze: Table) -> None:
-    """Append the whole log to bronze, without a shuffle. An unreadable message leaves a row of nulls."""
-    bronze.append(decode_text(log.read(bronze.spark)))
+def lake_records(messages: DataFrame, lake: Lake) -> DataFrame:
+    """Log messages as a lake takes them in: as text, with its added fields and without its erased customers."""
+    return without_erased(decode_text(messages, [*RIDE_COLUMNS, *lake.added_fields]), lake)
+
+
+def replay_log(log: EventLog, lake: Lake) -> None:
+    """Append the whole log to bronze. An unreadable message leaves a row of nulls."""
+    lake.bronze.append(lake_records(log.read(lake.spark), lake))
 
 
 def compact_bronze(bronze: Table) -> None:

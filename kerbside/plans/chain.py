@@ -29,7 +29,7 @@ class Retry:
 def layer_steps(log: EventLog, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR) -> dict[str, Step]:
     """The three layer loads in order. Each reads what the one before wrote, so it can run alone."""
     return {
-        "bronze": lambda: replay_log(log, lake.bronze),
+        "bronze": lambda: replay_log(log, lake),
         "silver": lambda: update_silver(lake),
         "gold": lambda: update_gold(lake, calendar),
     }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.audits.layers import key_profile, row_counts
+from kerbside.audits.log import quarantine_table, rejected_messages
 from kerbside.audits.star import dangling_facts
 from kerbside.functions.calendar import DEFAULT_CALENDAR
 from kerbside.operators.joins import join_on, look_up
@@ -20,7 +21,16 @@ from kerbside.plans.bronze import compact_bronze, replay_log
 from kerbside.plans.chain import Retry, layer_steps, run_chain, run_steps
 from kerbside.plans.gold import StarLoad, load_gold, revise_gold
 from kerbside.plans.publish import publish_requests, republish_rides
-from kerbside.plans.silver import apply_corrections, load_silver, relayout_silver, valid_rides, yearly_partitions
+from kerbside.plans.redrive import redrive_quarantine, redriven_table
+from kerbside.plans.silver import (
+    apply_corrections,
+    backfill_fields,
+    load_silver,
+    relayout_silver,
+    update_silver,
+    valid_rides,
+    yearly_partitions,
+)
 from kerbside.schema import FACT_RIDES, INT, RIDE_COLUMNS, STRING, layout
 from kerbside.session import run_together
 from kerbside.sources.lake import BY_DATE_KEY, BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
@@ -30,6 +40,7 @@ from kerbside.sources.storage import materialize, scratch_folder
 from kerbside.sources.tables import Table
 
 RETRY_AT_ONCE = Retry(wait_seconds=0)
+NEW_FIELDS = ("App_Version", "Shared", "Stops")
 
 
 def _lake_with(spark: SparkSession, fact_partitions: tuple[str, ...] = (), **contents: DataFrame) -> Lake:
@@ -100,9 +111,19 @@ def validate_typed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole log into an empty bronze layer."""
-    bronze = Lake.scratch(spark).bronze
-    replay_log(DataFolder(spark, data_dir).log(), bronze)
-    return bronze.read()
+    lake = Lake.scratch(spark)
+    replay_log(DataFolder(spark, data_dir).log(), lake)
+    return lake.bronze.read()
+
+
+def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the log, publish the rides that can be won back, and show what became of each message."""
+    lake = Lake.scratch(spark)
+    quarantine = quarantine_table(lake)
+    quarantine.append_new(rejected_messages(DataFolder(spark, data_dir).messages()))
+    redrive_quarantine(lake, FileLog.scratch(spark))
+    outcomes = quarantine.read().join(redriven_table(lake).read(), list(quarantine.key), "left")
+    return outcomes.select(*quarantine.key, "record_index", "reason", "booking_id", "message")
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +154,19 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each booking's latest message into silver; ``merge_action`` tells what became of each row."""
     data = DataFolder(spark, data_dir)
-    silver = _lake_with(spark, silver=data.silver()).silver
-    actions = apply_corrections(data.messages(), silver)
-    return _with_actions(silver.read(), actions)
+    lake = _lake_with(spark, silver=data.silver())
+    actions = apply_corrections(data.messages(), lake)
+    return _with_actions(lake.silver.read(), actions)
+
+
+def new_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log into the stored silver layer, then add three new message fields and fill them in from the log."""
+    data = DataFolder(spark, data_dir)
+    lake = _lake_with(spark, silver=data.silver())
+    replay_log(data.log(), lake)
+    update_silver(lake)
+    backfill_fields(data.log(), lake, NEW_FIELDS)
+    return lake.silver.read()
 
 
 def silver_relayout_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """The silver layer: one validated, typed row per booking."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.cleaning import FIELD_RULES
 from kerbside.operators.dedup import last_per_key, smallest_per_key
+from kerbside.plans.bronze import lake_records, replay_log
 from kerbside.schema import ARRIVAL_ORDER, RIDE_COLUMNS, SILVER
 from kerbside.sources.lake import Lake
-from kerbside.sources.messages import decode_text
-from kerbside.sources.storage import materialize
+from kerbside.sources.log import EventLog
+from kerbside.sources.storage import materialize, temporary_scratch
 from kerbside.sources.tables import Table
 
 NON_NEGATIVE = ("booking_value", "ride_distance")
@@ -20,26 +23,31 @@ def valid_rides(rides: DataFrame) -> DataFrame:
     return rides.where(F.col("booking_id").isNotNull() & (lowest >= 0))
 
 
+def _added_columns(records: DataFrame) -> list[str]:
+    return [name for name in records.columns if name not in (*SILVER.names, *ARRIVAL_ORDER)]
+
+
 def clean_values(records: DataFrame) -> DataFrame:
-    """Trim and type the text records that have a booking id. Other columns pass through.
+    """Trim and type the text records that have a booking id. Their positions in the log pass through.
 
     A bad date, time or measure becomes null and its row stays. Negative numbers count as bad, so
     the result always passes ``valid_rides``.
     """
     identified = records.where(F.col("booking_id").isNotNull())
-    trimmed = identified.withColumns({name: F.trim(name) for name in RIDE_COLUMNS})
+    trimmed = identified.withColumns({name: F.trim(name) for name in (*RIDE_COLUMNS, *_added_columns(records))})
     return trimmed.withColumns({name: rule(F.col(name)) for name, rule in FIELD_RULES.items()})
 
 
 def as_silver(rides: DataFrame) -> DataFrame:
     """Cleaned rides in silver's columns, with year, month and day taken from the date."""
     parts = {"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")}
-    return rides.withColumns(parts).select(*SILVER.names)
+    return rides.withColumns(parts).select(*SILVER.names, *_added_columns(rides))
 
 
 def clean_bookings(bronze: DataFrame) -> DataFrame:
     """One silver row per booking id, the same however often and in whatever order records come."""
-    return as_silver(smallest_per_key(clean_values(bronze.select(*RIDE_COLUMNS)), "booking_id"))
+    records = bronze.select(*RIDE_COLUMNS, *_added_columns(bronze))
+    return as_silver(smallest_per_key(clean_values(records), "booking_id"))
 
 
 def load_silver(bronze: DataFrame, silver: Table) -> None:
@@ -52,17 +60,36 @@ def update_silver(lake: Lake) -> None:
     load_silver(lake.silver.skip_loaded_files(lake.bronze.recovered().read(), F.trim("booking_id")), lake.silver)
 
 
-def apply_corrections(messages: DataFrame, silver: Table) -> DataFrame:
+def apply_corrections(messages: DataFrame, lake: Lake) -> DataFrame:
     """Make each booking's latest message its silver row, which ``load_silver`` never does.
 
     Returns ``booking_id`` and ``merge_action``, inserted or updated, for the rows that changed.
     """
-    latest = as_silver(last_per_key(clean_values(decode_text(messages)), "booking_id", ARRIVAL_ORDER))
-    changes = materialize(silver.differences(latest))
-    silver.merge(changes)
+    latest = as_silver(last_per_key(clean_values(lake_records(messages, lake)), "booking_id", ARRIVAL_ORDER))
+    changes = materialize(lake.silver.differences(latest))
+    lake.silver.merge(changes)
     return changes.select("booking_id", "merge_action")
 
 
+def backfill_fields(log: EventLog, lake: Lake, fields: Sequence[str]) -> None:
+    """Add message fields that senders have begun to send to the lake, and fill them in for the stored bookings.
+
+    The log is replayed into bronze with the wider schema. Each of these columns of a silver booking
+    then gets the smallest value that any of its bronze records has. No other column changes, and
+    only partitions with a changed row are rewritten, so repeating the job leaves silver as it is.
+    """
+    lake.add_fields(fields)
+    replay_log(log, lake)
+    if (stored := lake.silver.stored()) is None or not fields:
+        return
+    names = list(dict.fromkeys(map(str.lower, fields)))
+    sent = lake.bronze.read().dropna("all", subset=names).groupBy(F.trim("booking_id").alias("booking_id"))
+    smallest = sent.agg(F.struct(*(F.min(F.trim(name)).alias(name) for name in names)).alias("_sent"))
+    outdated = stored.join(smallest, "booking_id").where(F.col("_sent") != F.struct(*names))
+    with temporary_scratch():
+        lake.silver.merge(materialize(outdated.withColumns({name: F.col("_sent")[name] for name in names})))
+
+
 def relayout_silver(source: Table, target: Table) -> None:
     """Copy silver, unchanged, to a table with other partitions. A rerun copies only what is missing."""
     target.append_new(source.recovered().read())

@@ -52,6 +52,8 @@ ARRIVAL_ORDER = ("log_time", *LOG_POSITION)
 
 REQUESTS = layout(request_id=STRING, received_at=UTC_TIME, body=STRING)
 LOG = layout(log_partition=BIGINT, log_offset=BIGINT, log_time=UTC_TIME, value=BINARY)
+ADDED_FIELDS = layout(position=INT, field=STRING)
+ERASED_CUSTOMERS = layout(customer_id=STRING)
 BRONZE = layout(**dict.fromkeys(RIDE_COLUMNS, STRING))
 
 SILVER = layout(

@@ -1,6 +1,10 @@
 """The lake's tables, and read-only access to a folder of ride data."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside import schema
@@ -36,8 +40,13 @@ class Lake:
         self.spark = spark
         self.root = root = root.rstrip("/")
         self.requests_path = f"{root}/requests"
+        self.erased_customers = Table(spark, f"{root}/erased_customers", schema.ERASED_CUSTOMERS, ("customer_id",))
+        self._field_list = Table(spark, f"{root}/added_fields", schema.ADDED_FIELDS)
         self.bronze = Table(spark, f"{root}/bronze", schema.BRONZE, ("booking_id",))
         self.silver = silver_table(spark, f"{root}/silver", silver_partitions)
+        self.added_fields: tuple[str, ...] = ()
+        if storage.exists(spark, self._field_list.path):
+            self._widen([field for _, field in sorted(self._field_list.read().collect())])
         gold = f"{root}/gold"
         self.fact_rides = Table(
             spark, f"{gold}/fact_rides", schema.FACT_RIDES, ("booking_id",), fact_partitions, key_has_nulls=False
@@ -53,6 +62,22 @@ class Lake:
         """An empty lake in shared scratch space, which lasts as long as the application."""
         return cls(spark, storage.scratch_folder(spark, "lake"), fact_partitions=fact_partitions)
 
+    def add_fields(self, fields: Sequence[str]) -> None:
+        """Give bronze and silver a text column for each of these message fields, from now on. Safe to repeat."""
+        new = [field for field in dict.fromkeys(fields) if field not in self.added_fields]
+        names = [*self.silver.schema.names, *schema.LOG.names, *map(str.lower, new)]
+        if len(set(names)) < len(names) or not all(re.fullmatch(r"[A-Za-z]\w*", field, re.ASCII) for field in new):
+            raise ValueError(f"{', '.join(new)} must be plain names that no column has yet")
+        if new:
+            listed = self.spark.range(1, numPartitions=1).select(F.posexplode(F.lit(new)).alias("position", "field"))
+            self._field_list.append(listed.withColumn("position", F.col("position") + len(self.added_fields)))
+            self._widen(new)
+
+    def _widen(self, fields: Sequence[str]) -> None:
+        names = [field.lower() for field in fields]
+        self.bronze, self.silver = self.bronze.with_text_columns(names), self.silver.with_text_columns(names)
+        self.added_fields += tuple(fields)
+
     def recovered(self) -> "Lake":
         """The lake, after completing any swap that a stopped job has left in one of its tables."""
         for table in self.tables.values():

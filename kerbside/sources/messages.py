@@ -19,9 +19,10 @@ def payload_text() -> Column:
 def with_ride_fields(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS, *, typed: bool = False) -> DataFrame:
     """Add the named ride columns from the payload in ``value``.
 
+    A field beyond the ride record is named as senders spell it, and gives a column in lower case.
     A payload that is not exactly one JSON object in UTF-8 gives nulls.
     """
-    spellings = {name: FIELD_OF_COLUMN[name] for name in columns}
+    spellings = {name.lower(): FIELD_OF_COLUMN.get(name, name) for name in columns}
     fields = {name: StructField(field, MESSAGE_FIELDS[field] if typed else STRING) for name, field in spellings.items()}
     return with_fields(messages, payload_text(), fields, in_decimals=MEASURES)
 

@@ -86,9 +86,9 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/kerbside-{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str, within: str | None = None) -> str:
+    """Make a new, empty folder, by default within the shared one. It is removed when the application ends."""
+    path = f"{within or shared_folder(spark)}/kerbside-{label}-{uuid.uuid4().hex}"
     make_folder(spark, path)
     files, made_here = _locate(spark, path)
     files.deleteOnExit(made_here)

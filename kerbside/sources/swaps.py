@@ -1,30 +1,34 @@
 """Swapping new files into a table so that a stop at any moment loses no row.
 
 New files are written beside the table first. The old ones are not deleted, but moved to a new
-folder in ``<table>.retired``.
+folder in ``<table>.retired``; only where they must not be kept are they overwritten instead.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbside.sources import storage
 
 SUCCESS_MARKER = "_SUCCESS"
 
 _STAMP = "%Y%m%dT%H%M%S"
+_VERSION_NAME = re.compile(r"\d{8}T\d{6}-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
 class Swap:
-    """The swaps of the table at ``path``, whose partition folders lie ``levels`` deep."""
+    """The swaps of the table at ``path``, with its columns and partition columns."""
 
     spark: SparkSession
     path: str
-    levels: int
+    schema: StructType
+    partition_by: tuple[str, ...]
 
     def whole(self, writer: DataFrameWriter) -> None:
         """Put the writer's rows in place of all the table's."""
@@ -41,9 +45,17 @@ class Swap:
         storage.move(self.spark, self._staged, self._incoming)
         self.finish()
 
+    def in_place(self, writer: DataFrameWriter) -> None:
+        """Overwrite the partitions in which the writer has rows, from a copy that outlasts any stop."""
+        self._stage(writer)
+        storage.move(self.spark, self._staged, self._overwriting)
+        with storage.temporary_scratch():
+            self._overwrite(spent=f"{storage.scratch_folder(self.spark, 'spent', self._retired)}/copy")
+
     def is_unfinished(self) -> bool:
         """Whether a swap is under way or was cut short, so that the table's folder may lack rows."""
-        return storage.exists(self.spark, self._incoming) or self._is_only_staged()
+        pending = (self._incoming, self._overwriting)
+        return any(storage.exists(self.spark, folder) for folder in pending) or self._is_only_staged()
 
     def finish(self) -> None:
         """Complete a swap that was cut short after its new files were written, if there is one."""
@@ -52,11 +64,18 @@ class Swap:
             storage.move(spark, self._staged, self.path)
         if storage.exists(spark, self._incoming):
             retired = self._new_retired_folder()
-            for folder in storage.partition_folders(spark, self._incoming, self.levels):
+            for folder in storage.partition_folders(spark, self._incoming, len(self.partition_by)):
                 if storage.exists(spark, f"{self.path}/{folder}"):
                     storage.move(spark, f"{self.path}/{folder}", f"{retired}/{folder}")
                 storage.move(spark, f"{self._incoming}/{folder}", f"{self.path}/{folder}")
             storage.move(spark, self._incoming, f"{retired}/_incoming")
+        if storage.exists(spark, self._overwriting):
+            self._overwrite(spent=self._new_retired_folder())
+
+    def retire_abandoned(self) -> None:
+        """Complete any decided swap, and retire the files of one that stopped before it was decided."""
+        self.finish()
+        self.retire(self._staged)
 
     def retire(self, folder: str) -> None:
         """Move a folder out of the way, if it exists."""
@@ -66,20 +85,24 @@ class Swap:
     def retired_versions(self, older_than: timedelta = timedelta(0)) -> list[str]:
         """The folders of old files that were retired at least so long ago, oldest first."""
         latest = f"{datetime.now(timezone.utc) - older_than:{_STAMP}}"
-        names = storage.subfolders(self.spark, f"{self.path}.retired")
-        return [f"{self.path}.retired/{name}" for name in names if not older_than or name.partition("-")[0] <= latest]
+        names = filter(_VERSION_NAME.fullmatch, storage.subfolders(self.spark, self._retired))
+        return [f"{self._retired}/{name}" for name in names if not older_than or name.partition("-")[0] <= latest]
+
+    def _overwrite(self, spent: str) -> None:
+        writer = self.spark.read.schema(self.schema).parquet(self._overwriting).write.partitionBy(*self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        storage.move(self.spark, self._overwriting, spent)
 
     def _is_only_staged(self) -> bool:
         is_complete = storage.exists(self.spark, f"{self._staged}/{SUCCESS_MARKER}")
         return is_complete and not storage.exists(self.spark, self.path)
 
     def _stage(self, writer: DataFrameWriter) -> None:
-        self.finish()
-        self.retire(self._staged)
+        self.retire_abandoned()
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._staged)
 
     def _new_retired_folder(self) -> str:
-        return f"{self.path}.retired/{datetime.now(timezone.utc):{_STAMP}}-{uuid.uuid4().hex[:8]}"
+        return f"{self._retired}/{datetime.now(timezone.utc):{_STAMP}}-{uuid.uuid4().hex[:8]}"
 
     @property
     def _staged(self) -> str:
@@ -88,3 +111,13 @@ class Swap:
     @property
     def _incoming(self) -> str:
         return f"{self.path}.incoming"
+
+    @property
+    def _overwriting(self) -> str:
+        return f"{self.path}.overwriting"
+
+    @property
+    def _retired(self) -> str:
+        """Where old files go. Those of a version that is itself retired go beside it."""
+        parent, _, name = self.path.rpartition("/")
+        return parent if parent.endswith(".retired") and _VERSION_NAME.fullmatch(name) else f"{self.path}.retired"

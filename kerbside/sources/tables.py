@@ -1,12 +1,13 @@
 """Parquet folders with loads that are safe to repeat."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kerbside.operators.joins import join_on, matched, new_groups, unmatched
 from kerbside.sources import storage
@@ -30,7 +31,8 @@ class Table:
 
     ``key`` identifies a row in ``append_new`` and ``merge``. A null in it is a value like any
     other; ``key_has_nulls=False`` promises there is none, which lets a load reuse an earlier
-    shuffle on the key. Partition columns must be whole numbers or dates.
+    shuffle on the key. Partition columns must be whole numbers or dates. ``added`` names the
+    columns that older files may lack, and that read as null there.
     """
 
     spark: SparkSession
@@ -39,6 +41,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     key_has_nulls: bool = True
+    added: tuple[str, ...] = ()
 
     def read(self, *, missing_ok: bool = False) -> DataFrame:
         """The rows that the table holds now. Stored column names may be in any case.
@@ -71,7 +74,7 @@ class Table:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return None
             raise
-        if missing := [name for name in self.schema.names if name not in found]:
+        if missing := [name for name in self.schema.names if name not in found and name not in self.added]:
             raise TableError(f"{self.path} lacks the columns {', '.join(missing)}")
         # A folder that has lost its last partition ends the path early, so fewer levels may be found.
         levels = storage.partition_columns(self.spark, self.path)
@@ -79,6 +82,11 @@ class Table:
             raise TableError(f"{self.path} is partitioned by {list(levels)}, not by {list(self.partition_by)}")
         return self.read()
 
+    def with_text_columns(self, names: Sequence[str]) -> "Table":
+        """The same table with further text columns at its end."""
+        columns = StructType([*self.schema, *(StructField(name, StringType()) for name in names)])
+        return replace(self, schema=columns, added=(*self.added, *names))
+
     def is_fed_by_stream(self) -> bool:
         """Whether Spark's streaming file sink keeps its list of committed files in the folder."""
         return storage.exists(self.spark, f"{self.path}/{_STREAM_MANIFEST}")
@@ -199,6 +207,17 @@ class Table:
         elif changes.count():
             self.replace(self._merged(stored, changes, keep))
 
+    def redact(self, affected: Callable[[DataFrame], DataFrame], redacted: Callable[[DataFrame], DataFrame]) -> None:
+        """Overwrite each partition that has ``affected`` rows with its ``redacted`` rows, keeping no old files.
+
+        The table's retired versions are treated alike. No partition may lose all its rows.
+        """
+        self._swap.retire_abandoned()
+        for version in (self, *(replace(self, path=folder) for folder in self.retired_versions())):
+            rows, folder = version.recovered().read(missing_ok=True), self._partition_folder()
+            if folders := affected(rows).agg(F.collect_set(folder)).first()[0]:
+                version._swap.in_place(version._writer(redacted(rows.where(folder.isin(folders)))))
+
     def pack(self, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
         """Rewrite each partition whose several files are small on average; return how many there were.
 
@@ -260,4 +279,4 @@ class Table:
 
     @property
     def _swap(self) -> Swap:
-        return Swap(self.spark, self.path.rstrip("/"), len(self.partition_by))
+        return Swap(self.spark, self.path.rstrip("/"), self.schema, self.partition_by)

@@ -5,13 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.calendar import DEFAULT_CALENDAR, Calendar
 from kerbside.operators.dedup import first_per_key
+from kerbside.plans.bronze import lake_records
 from kerbside.plans.gold import extend_gold
 from kerbside.plans.silver import as_silver, clean_values
 from kerbside.schema import ARRIVAL_ORDER
 from kerbside.session import cached
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
-from kerbside.sources.messages import decode_text
 from kerbside.sources.storage import materialize, temporary_scratch
 from kerbside.sources.tables import BROADCAST_KEY_BYTES, Table, TableError
 from kerbside.streaming.runtime import StreamRun
@@ -26,7 +26,7 @@ def start_bronze_ingest(log: EventLog, lake: Lake, run: StreamRun) -> StreamingQ
     bronze = lake.bronze
     if not bronze.is_fed_by_stream() and bronze.stored() is not None:
         raise TableError(f"{bronze.path} holds rows from batch jobs, which a stream's file list would hide")
-    records = decode_text(log.read_stream(lake.spark)).drop("log_time")
+    records = lake_records(log.read_stream(lake.spark), lake).drop("log_time")
     return run.start(lake.spark, records.writeStream.format("parquet").option("path", bronze.path))
 
 
@@ -35,7 +35,7 @@ def start_silver_ingest(log: EventLog, lake: Lake, run: StreamRun) -> StreamingQ
 
     Silver itself records what was seen, so the job keeps no state and a repeated batch adds nothing.
     """
-    rides = clean_values(decode_text(log.read_stream(lake.spark)))
+    rides = clean_values(lake_records(log.read_stream(lake.spark), lake))
     return run.deliver(rides, lambda batch, _: append_first_arrivals(batch, lake.silver))
 
 
@@ -43,7 +43,7 @@ def start_star_ingest(
     log: EventLog, lake: Lake, run: StreamRun, calendar: Calendar = DEFAULT_CALENDAR
 ) -> StreamingQuery:
     """Feed silver as ``start_silver_ingest`` does, and load each new booking into the star as well."""
-    rides = clean_values(decode_text(log.read_stream(lake.spark)))
+    rides = clean_values(lake_records(log.read_stream(lake.spark), lake))
     return run.deliver(rides, lambda batch, _: load_first_arrivals(batch, lake, calendar))
 
 

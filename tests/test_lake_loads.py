@@ -63,18 +63,18 @@ def test_compaction_leaves_silver_as_it_would_be(awkward, lake):
 
 def test_a_correction_replaces_the_whole_row_once(spark, lake):
     sent = [{"Booking_ID": name, "Date": f"0{day}-01-2024", "Driver_ID": "D"} for day, name in enumerate("ab", start=1)]
-    assert_rows(apply_corrections(log_of(spark, enumerate(sent)), lake.silver), [("a", "inserted"), ("b", "inserted")])
+    assert_rows(apply_corrections(log_of(spark, enumerate(sent)), lake), [("a", "inserted"), ("b", "inserted")])
 
     log = log_of(spark, enumerate([*sent, {"Booking_ID": " a ", "Date": "09-02-2024"}, {"Booking_ID": "c"}]))
-    assert_rows(apply_corrections(log, lake.silver), [("a", "updated"), ("c", "inserted")])
-    assert_rows(apply_corrections(log, lake.silver), [])
+    assert_rows(apply_corrections(log, lake), [("a", "updated"), ("c", "inserted")])
+    assert_rows(apply_corrections(log, lake), [])
     expected = [("a", None, 2, 9), ("b", "D", 1, 2), ("c", None, None, None)]
     assert_rows(lake.silver.read().select("booking_id", "driver_id", "month", "day"), expected)
 
 
 def test_corrections_repair_a_booking_left_in_two_partitions(spark, lake):
     lake.silver.append(frame(spark, schema.SILVER, [{"booking_id": "a", "month": 1, "day": day} for day in (1, 2)]))
-    apply_corrections(log_of(spark, [(0, {"Booking_ID": "a", "Date": "03-01-2024"})]), lake.silver)
+    apply_corrections(log_of(spark, [(0, {"Booking_ID": "a", "Date": "03-01-2024"})]), lake)
     assert_rows(lake.silver.read().select("booking_id", "day"), [("a", 3)])
 
 
