@@ -86,16 +86,27 @@ def struct_array(**fields) -> pa.StructArray:
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress non-negative integers. Bytes of equal significance are stored together, where they compress best."""
-    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
+    """Compress non-negative integers as digits of seven bits. Digits of one place are stored together."""
+    compressor, packed = zstandard.ZstdCompressor(1).compressobj(), [len(numbers).to_bytes(8, "little")]
+    while len(numbers):
+        goes_on = numbers > 127
+        digits = numbers.astype(np.uint8) & 127 | goes_on.view(np.uint8) << 7
+        packed += [compressor.compress(digits), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        numbers = numbers.compress(goes_on) >> 7
+    return b"".join([*packed, compressor.flush()])
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:
-    """The integers that ``pack_numbers`` was given, in the narrowest unsigned type that holds them."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return planes.T.ravel().view(f"u{packed[0]}")
+    """The integers that ``pack_numbers`` was given."""
+
+    def read(digits: np.ndarray, count: int) -> np.ndarray:
+        numbers, going_on = (digits[:count] & 127).astype(np.int64), np.flatnonzero(digits[:count] > 127)
+        if len(going_on):
+            numbers[going_on] += read(digits[count:], len(going_on)) << 7
+        return numbers
+
+    unpacked = zstandard.ZstdDecompressor().decompressobj().decompress(packed[8:])
+    return read(np.frombuffer(unpacked, np.uint8), int.from_bytes(packed[:8], "little"))
 
 
 def count_cells(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray], n_cells: int) -> np.ndarray:
@@ -121,7 +132,7 @@ def count_cells(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray
         sums = defaultdict(int)
         for batch in batches:
             for row in batch.to_pylist():
-                sums[row["first"]] += unpack_numbers(row["counts"]).astype(np.int64)
+                sums[row["first"]] += unpack_numbers(row["counts"])
         yield from packed(sums.items())
 
     totals = np.zeros(n_cells, np.int64)

@@ -4,7 +4,7 @@ Texts are split into words (pre-tokens) in blocks of many documents. A block lis
 words and, for every position, the slot of the word that stands there. So the shuffle by word
 carries a word once per block, however frequent it is, and no word is a hot key. The distinct words
 of all blocks are encoded, their ids are joined back to the slots, and each block is put together
-again by position. Decoding joins the ids with the table of token bytes.
+again by position. Decoding joins the ids with the broadcast table of token bytes within each task.
 """
 
 import base64
@@ -12,7 +12,7 @@ import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from kerbside.llm.batches import Ragged, pack_numbers, ranges, runs, strings, unpack_numbers
-from kerbside.llm.frames import stage, staged
+from kerbside.llm.batches import Ragged, pack_numbers, runs, strings, unpack_numbers
+from kerbside.llm.frames import stage
 
 # The split pattern published with GPT-2, which most byte-level vocabularies of its size use.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +34,9 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 MAX_VOCABULARY_BYTES = 64 << 20
 _WORDS_PER_BATCH = 1 << 17
 _POSITIONS_PER_SLOT = 8
+# Words are shuffled in waves, chosen by their hash, so that only one wave's shuffle files exist at a time.
+_WAVES = 3
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -57,10 +60,9 @@ class Vocabulary:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    def token_table(self, spark: SparkSession) -> DataFrame:
+    def token_table(self) -> pa.RecordBatch:
         """The ``token_id`` and ``token_bytes`` of every token."""
-        tokens = {"token_id": pa.array(self.ranks.values(), pa.int32()), "token_bytes": pa.array(list(self.ranks))}
-        return spark.createDataFrame(pa.table(tokens))
+        return pa.record_batch({"token_id": pa.array(self.ranks.values(), pa.int32()), "token_bytes": list(self.ranks)})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 6_000_000) -> DataFrame:
@@ -76,7 +78,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 6_000_000
         split, f"doc_ids array<{id_type}>, n_words binary, slots binary, words array<string>"
     )
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    filled = blocks.drop("words").join(_ids_by_slot(blocks, vocabulary), "block")
+    ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
+    waves = (stage(_ids_by_slot(blocks, F.pmod(F.xxhash64("word"), _WAVES) == wave, ranks)) for wave in range(_WAVES))
+    encoded = reduce(lambda earlier, wave: earlier.union(wave), waves)
+    encoded = encoded.groupBy("block").agg(F.collect_list(F.struct("gaps", "n_ids", "ids")).alias("waves"))
+    filled = blocks.drop("words").join(encoded, "block", "left")
     return filled.mapInArrow(_reassemble, f"doc_id {id_type}, token_ids array<int>")
 
 
@@ -112,85 +118,62 @@ def _block(doc_ids: list[pa.Scalar], slots: list[np.ndarray], words: list[str])
     )
 
 
-@staged
-def _ids_by_slot(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per block, the ``ids`` of its words in the order of their slots, and ``n_ids``, how many each word has."""
-    slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    encoded = stage(_encode_words(slots.select("word").distinct(), vocabulary))
-    joined = slots.join(encoded, "word").drop("word")
-    return joined.groupBy("block").applyInArrow(_pack_ids, "block long, n_ids binary, ids binary")
-
-
-def _encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    ranks = words.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
+def _ids_by_slot(blocks: DataFrame, in_wave: Column, ranks: Broadcast) -> DataFrame:
+    """Per block: the ``gaps`` between the slots of a wave's words, their ``ids``, and ``n_ids`` of each word."""
 
     def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         whole_word = tiktoken.Encoding("word", pat_str="(?s).+", mergeable_ranks=ranks.value, special_tokens={})
-        for batch in batches:
-            yield pa.array(map(whole_word.encode_ordinary, batch.to_pylist()), pa.list_(pa.int32()))
+        for words in batches:
+            yield pa.array([whole_word.encode_ordinary(word) for word in words.to_pylist()], pa.list_(pa.int32()))
 
-    return words.withColumn("ids", F.arrow_udf(merge, "array<int>")("word"))
+    slots = blocks.select("block", F.posexplode("words").alias("slot", "word")).where(in_wave)
+    encoded = slots.select("word").distinct().withColumn("ids", F.arrow_udf(merge, "array<int>")("word"))
+    # Spark's size estimate ignores the explode, so it must not choose to broadcast either side.
+    joined = slots.hint("merge").join(encoded, "word").drop("word")
+    return joined.groupBy("block").applyInArrow(_pack_ids, "block long, gaps binary, n_ids binary, ids binary")
 
 
 def _pack_ids(slots: pa.Table) -> pa.Table:
-    ids = Ragged.from_arrow(slots.sort_by("slot")["ids"])
-    packed = {"n_ids": [pack_numbers(ids.lengths())], "ids": [pack_numbers(ids.values)]}
-    return pa.table({"block": slots["block"][:1], **packed})
+    slots = slots.sort_by("slot")
+    ids = Ragged.from_arrow(slots["ids"])
+    lists = {"gaps": np.diff(slots["slot"].to_numpy(), prepend=0), "n_ids": ids.lengths(), "ids": ids.values}
+    return pa.table({"block": slots["block"][:1]} | {name: [pack_numbers(numbers)] for name, numbers in lists.items()})
+
+
+def _unpack_ids(waves: list[dict[str, bytes]]) -> pa.ListArray:
+    """The ids of a block's words, in the order of their slots."""
+    found = [(np.zeros(0, np.int64),) * 3]
+    for wave in waves:
+        gaps, n_ids, ids = (unpack_numbers(wave[name]) for name in ("gaps", "n_ids", "ids"))
+        found.append((gaps.cumsum(), n_ids, ids))
+    slots, n_ids, ids = map(np.concatenate, zip(*found))
+    return Ragged.of_lengths(ids.astype(np.int32), n_ids).to_arrow().take(np.argsort(slots))
 
 
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (row for batch in batches for row in batch.to_struct_array()):
-        n_words, slots, n_ids, ids = (unpack_numbers(block[name].as_py()) for name in ("n_words", "slots", "n_ids", "ids"))
-        documents, words = Ragged.of_lengths(slots, n_words), Ragged.of_lengths(ids.astype(np.int32), n_ids)
+        ids_of_slot = _unpack_ids(block["waves"].as_py() or [])
+        documents = Ragged.of_lengths(*(unpack_numbers(block[name].as_py()) for name in ("slots", "n_words")))
         for run in runs(documents.lengths(), _WORDS_PER_BATCH):
             edges = documents.offsets[run.start : run.stop + 1]
-            in_order = slots[edges[0] : edges[-1]]
-            lengths = n_ids[in_order].astype(np.int64)
-            by_word = Ragged.of_lengths(words.values[ranges(words.offsets[in_order], lengths)], lengths)
-            by_document = Ragged(by_word.values, by_word.offsets[edges - edges[0]])
+            by_position = Ragged.from_arrow(ids_of_slot.take(documents.values[edges[0] : edges[-1]]))
+            by_document = Ragged(by_position.values, by_position.offsets[edges - edges[0]])
             yield pa.record_batch({"doc_id": block["doc_ids"].values[run], "token_ids": by_document.to_arrow()})
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the column ``token_ids`` by ``decoded``, the bytes that the ids stand for. Other columns are kept.
+    """Add ``decoded``, the bytes that each row's ``token_ids`` stand for. Every row stays, and nothing is shuffled.
 
-    A null or empty list gives no bytes. A list with a null or unknown id gives null. The token
-    table is broadcast, so nothing is shuffled and repeated rows stay apart.
+    A null or empty list gives no bytes. A list with a null or unknown id gives null. Lists of ids
+    are long, so the session's Arrow batches are limited to 8 MB unless it sets a limit itself.
     """
-    kept = rows.drop("token_ids", "decoded")
-    # The row number keeps Spark from building the struct again for each of the row's tokens.
-    row = F.struct(F.monotonically_increasing_id().alias("number"), F.struct(kept["*"]).alias("kept"))
-    tokens = rows.select(row.alias("row"), "token_ids").select(
-        "row", F.posexplode_outer("token_ids").alias("position", "token_id")
-    )
-    position = F.coalesce("position", F.lit(0))
-    pieces = tokens.join(F.broadcast(vocabulary.token_table(rows.sparkSession)), "token_id", "left").select(
-        F.when(position == 0, F.array("row")).alias("row"),
-        position.alias("position"),
-        F.when(F.isnull("position"), F.lit(b"")).otherwise(F.col("token_bytes")).alias("token_bytes"),
-    )
-    result = StructType([tokens.schema["row"]]).add("decoded", BinaryType())
-    return pieces.mapInArrow(_concatenate, result).select("row.kept.*", "decoded")
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes of consecutive tokens into rows. A row may span batches, and begins at position 0."""
-    unfinished = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(starts):
-            yield _whole_rows(pa.concat_batches([*unfinished, batch[: starts[-1]]]))
-            unfinished, batch = [], batch[starts[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield _whole_rows(pa.concat_batches(unfinished))
-
-
-def _whole_rows(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].to_numpy()
-    if np.any((np.diff(positions, prepend=-1) != 1) & (positions != 0)):
-        raise RuntimeError("the tokens of a row did not arrive in the order of their positions")
-    edges = pa.array(np.append(np.flatnonzero(positions == 0), len(positions)), pa.int32())
-    pieces = tokens["token_bytes"]
-    decoded = pc.binary_join(pa.ListArray.from_arrays(edges, pieces), pa.scalar(b"", pieces.type))
-    return pa.record_batch({"row": tokens["row"].flatten(), "decoded": decoded})
+    spark = rows.sparkSession
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))
+    tokens = spark.sparkContext.broadcast(vocabulary.token_table())
+
+    def join_tokens(lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), tokens.value["token_id"])
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return pc.binary_join(Ragged.of_lengths(tokens.value["token_bytes"].take(matches), lengths).to_arrow(), b"")
+
+    return rows.withColumn("decoded", F.arrow_udf(join_tokens, "binary")("token_ids"))
