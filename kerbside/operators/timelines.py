@@ -180,15 +180,19 @@ def overlaps(spans: DataFrame, key: str, label: str, start: str, end: str, slot_
         F.filter("_seconds", lambda second: second.between(low, high))
     )
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts")[F.col("_second")], F.lit(1)) - 1))
-    hits = parts.withColumn("_second", F.explode(inside))
-    hits = hits.select(key, "first_label", start, "_second", every_salt.alias("_salt"))
+    hits = parts.withColumn("_second", F.explode(inside)).withColumn("_salt", every_salt)
 
     salt = F.pmod(F.xxhash64(label), F.coalesce("_salts", F.lit(1)))
     salted = spans.join(materialize(starts.dropna(subset="_salts")), [key, start], "left")
-    seconds = salted.select(key, F.col(label).alias("second_label"), begin.alias("_second"), salt.alias("_salt"))
-    # Left to itself, Spark would size the join's tasks by their few input bytes and not by their pairs.
-    n_tasks, meeting = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "_second", "_salt"]
-    pairs = hits.repartition(n_tasks, *meeting).hint("merge").join(seconds.repartition(n_tasks, *meeting), meeting)
+    seconds = salted.withColumns({"second_label": F.col(label), "_second": begin, "_salt": salt})
+
+    def dealt_out(rows: DataFrame, *columns: str) -> DataFrame:
+        # Left to itself, Spark would size the join's tasks by their few input bytes and not by their pairs.
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.select(*columns, F.struct(key, "_second", "_salt").alias("_part")).repartition(n_tasks, "_part")
+
+    earlier = dealt_out(hits, key, "first_label", start, "_second").hint("merge")
+    pairs = earlier.join(dealt_out(seconds, "second_label"), "_part")
     gap = F.col("_second") - begin
     pairs = pairs.where((gap > 0) | (F.col("first_label") < F.col("second_label")))
     return pairs.select("first_label", "second_label", key, gap.alias("gap_seconds"))
