@@ -45,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``token_ids``, ``n_tokens``, and the SHA-256 digest of what the ids decode to."""
+    """Per row: ``doc_id``, ``token_ids``, ``n_tokens``, and the SHA-256 digest of what the stored ids decode to."""
     vocabulary = multilingual_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.decode(stage(bpe.encode(docs, vocabulary)), vocabulary)
     n_tokens, digest = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
     return decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256"))
 
