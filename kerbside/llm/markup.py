@@ -41,6 +41,7 @@ _MARKUP = re.compile(
 _UNSEEN_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _UNSEEN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -89,7 +90,7 @@ def read_page(page: str) -> list[Token]:
 
     for text, is_end, name, attributes in _scan(page):
         if text:
-            tokens.append(Token(stack[-1], html.unescape(text)))
+            tokens.append(Token(stack[-1], _decoded(text)))
             stack[-1].n_chars += len(text.strip())
         if name in _VOID or (not is_end and name in ("svg", "path") and attributes.endswith("/")):
             tokens.append(Token(_enter(name, attributes, stack[-1])))
@@ -122,6 +123,11 @@ def _scan(page: str) -> Iterator[tuple[str, bool, str, str]]:
     yield page[position:], False, "", ""
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits already name no character, and Python refuses to read thousands."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _enter(name: str, attributes: str, parent: Element) -> Element:
     values = {found[0].lower(): "".join(found[1:]) for found in _ATTRIBUTE.findall(attributes)} if attributes else {}
     naming = " ".join(values[key] for key in ("class", "id", "role") if key in values)

@@ -86,6 +86,7 @@ def test_odd_pages_have_a_defined_text(spark):
         "no markup, and 1 < 2": "no markup, and 1 < 2",
         "<article><P>a&amp;b &lt;p&gt; &#233;&nbsp;\n x<b>y</b>z<br>end</b></i><!-- <p>no": "a&b <p> é xyz end",
         '<article><p title="a > b">one<!-- x -->word<p class=ad>buy<p>two</article></article><a href="': "oneword two",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\N{REPLACEMENT CHARACTER}",
         "<div>" * 20_000 + long: long,
     }
     pages = with_clashing_columns(frame(spark, "html string, text int", [(source, 1) for source in [*cases, ""]]))
