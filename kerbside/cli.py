@@ -169,7 +169,8 @@ def repair(spark: SparkSession, options: Options) -> None:
 
 def relayout(spark: SparkSession, options: Options) -> None:
     """Copy silver to a new folder that is partitioned by year as well."""
-    relayout_silver(_lake(spark, options).silver, silver_table(spark, options.target, BY_YEAR_MONTH_AND_DAY))
+    source = _lake(spark, options).silver
+    relayout_silver(source, silver_table(spark, options.target, BY_YEAR_MONTH_AND_DAY).with_text_columns(source.added))
 
 
 def summarize(spark: SparkSession, options: Options) -> None:
