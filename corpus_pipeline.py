@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from kerbside.llm.line_templates import drop_template_lines
 from kerbside.llm.mixing import mixed_documents
 from kerbside.llm.queries import cycling_weights, moderation_chain, multilingual_vocabulary, read_table
 from kerbside.llm.toxicity import drop_toxic
+from kerbside.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into a tokenized training mix.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.corpus).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
