@@ -55,7 +55,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     With ``keep_first``, a template stays in the text with the smallest id (nulls last) that has it,
     so that a family of near copies leaves its content behind once.
     """
-    found = keyed_rows(docs).join(_lines_to_drop(docs, tree, keep_first), "key", "left")
+    found = keyed_rows(docs).join(_unbounded(_lines_to_drop(docs, tree, keep_first)), "key", "left")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
@@ -81,6 +81,11 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return found.select(F.array_join(tokens, " ").alias("template"), "n_texts", "n_lines")
 
 
+def _unbounded(rows: DataFrame) -> DataFrame:
+    """Rows that grow with the corpus and compress very well, so their file size must not get them broadcast."""
+    return rows.hint("merge")
+
+
 @staged
 def _lines_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     occurrences, _ = _parse(docs, tree)
@@ -109,12 +114,12 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     distinct = stage(occurrences.groupBy("leaf", "line").agg(*counts))
     leaves = distinct.groupBy("leaf").agg(F.sum("n_texts").alias("n_texts"))
     busy = stage(leaves.where(F.col("n_texts") >= tree.min_documents).select("leaf"))
-    wording = occurrences.select("occurrence", "masked")
-    candidates = stage(distinct.join(busy, "leaf").join(wording, "occurrence"))
+    wording = _unbounded(occurrences.select("occurrence", "masked"))
+    candidates = stage(distinct.join(_unbounded(busy), "leaf").join(wording, "occurrence"))
 
     lines = candidates.join(_followers(candidates, tree), "line", "left")
     lines = lines.withColumn("leader", F.coalesce("leader", "line"))
-    led = occurrences.join(stage(lines.select("line", "leader")), "line")
+    led = occurrences.join(_unbounded(stage(lines.select("line", "leader"))), "line")
     return stage(led.select("key", "number", "leader")), lines
 
 
