@@ -40,6 +40,8 @@ _MARKUP = re.compile(
 )
 _UNSEEN_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _UNSEEN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
+_REMARK = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -130,7 +132,7 @@ def _decoded(text: str) -> str:
 
 def _enter(name: str, attributes: str, parent: Element) -> Element:
     values = {found[0].lower(): "".join(found[1:]) for found in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    naming = " ".join(values[key] for key in ("class", "id", "role") if key in values)
+    naming = " ".join(_REMARK.sub("", values[key]) for key in ("class", "id", "role") if key in values)
     return Element(
         name,
         parent,
@@ -152,7 +154,7 @@ def _mark_furniture(root: Element, elements: list[Element]) -> None:
             continue
         by_tag, by_name = element.name in _FURNITURE, element.name == "form" or bool(element.names)
         if element.holds_title:
-            # A wrapper of the whole page may be a form or be called "has-sidebar", and an article has a header too.
+            # A wrapper of the whole page may be a form or be called "sidebar-left", and an article has a header too.
             is_article_header = element.in_landmark and (element.name == "header" or element.names == _HEADER_NAMES)
             by_tag &= not is_article_header
             by_name &= not is_article_header and 2 * element.n_chars <= root.n_chars

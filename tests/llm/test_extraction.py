@@ -18,9 +18,9 @@ LAYOUTS = {
     "landmarks": "<header><h1>Site</h1></header><nav>{menu}</nav><div>{other}</div><main><article>{first}"
     "<aside>{other}</aside>{rest}<footer>{other}</footer></article><section id=comments><article><p>{long}"
     "</article></section></main><form><p>{other}<input></form>",
-    "class names": '<div class="page has-sidebar"><div id="cookieNotice"><p>{other}</div><div class="top-menu">{menu}'
-    '</div><div class="story">{first}<div class="ad-slot"><div><p>{other}</div></div>{rest}</div><div class="comments">'
-    '<p>{long}<p>{other}</div><p style="display: none">{other}</div>',
+    "class names": '<div class="sidebar-left"><div id="cookieNotice"><p>{other}</div><div class="top-menu">{menu}'
+    '</div><div class="story has-ads">{first}<div class="ad-slot"><div><p>{other}</div></div>{rest}</div>'
+    '<div class="comments"><p>{long}<p>{other}</div><p style="display: none">{other}</div>',
     "no hints": "<table><tr><td>{menu}<td><div>{first}{rest}</div><td>{menu}<div>Five words of an advert</div></table>"
     "<div><div>Copyright of the site</div></div>",
     "meaningless classes": "<div class=a>{menu}</div><div class=b><div class=c>{first}</div><div class=c>{rest}</div>"
