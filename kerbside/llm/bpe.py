@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import Ragged, pack_numbers, runs, strings, unpack_numbers
@@ -78,8 +78,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 6_000_000
         split, f"doc_ids array<{id_type}>, n_words binary, slots binary, words array<string>"
     )
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
-    waves = (stage(_ids_by_slot(blocks, F.pmod(F.xxhash64("word"), _WAVES) == wave, ranks)) for wave in range(_WAVES))
+    settings = {"pat_str": vocabulary.pattern, "mergeable_ranks": dict(vocabulary.ranks)}
+    encoding = docs.sparkSession.sparkContext.broadcast(settings)
+    waves = (stage(_ids_by_slot(blocks, wave, encoding)) for wave in range(_WAVES))
     encoded = reduce(lambda earlier, wave: earlier.union(wave), waves)
     encoded = encoded.groupBy("block").agg(F.collect_list(F.struct("gaps", "n_ids", "ids")).alias("waves"))
     filled = blocks.drop("words").join(encoded, "block", "left")
@@ -118,14 +119,15 @@ def _block(doc_ids: list[pa.Scalar], slots: list[np.ndarray], words: list[str])
     )
 
 
-def _ids_by_slot(blocks: DataFrame, in_wave: Column, ranks: Broadcast) -> DataFrame:
+def _ids_by_slot(blocks: DataFrame, wave: int, encoding: Broadcast) -> DataFrame:
     """Per block: the ``gaps`` between the slots of a wave's words, their ``ids``, and ``n_ids`` of each word."""
 
     def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        whole_word = tiktoken.Encoding("word", pat_str="(?s).+", mergeable_ranks=ranks.value, special_tokens={})
+        encode_word = tiktoken.Encoding("words", **encoding.value, special_tokens={}).encode_ordinary
         for words in batches:
-            yield pa.array([whole_word.encode_ordinary(word) for word in words.to_pylist()], pa.list_(pa.int32()))
+            yield pa.array([encode_word(word) for word in words.to_pylist()], pa.list_(pa.int32()))
 
+    in_wave = F.pmod(F.xxhash64("word"), _WAVES) == wave
     slots = blocks.select("block", F.posexplode("words").alias("slot", "word")).where(in_wave)
     encoded = slots.select("word").distinct().withColumn("ids", F.arrow_udf(merge, "array<int>")("word"))
     # Spark's size estimate ignores the explode, so it must not choose to broadcast either side.
