@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         # The tests write thousands of tiny files, which need no checksum file beside each.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # Nor need their tiny state stores reserve disk space.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's zone, so tests run in one with summer time and an odd offset.
