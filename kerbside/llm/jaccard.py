@@ -11,6 +11,10 @@ A prefix shingle of many sets, as in a large family of near copies, is *crowded*
 pairs. Its sets are packed into blocks of bounded size instead. Blocks pass the same filters, and
 two blocks are compared by a matrix product that returns one row per set, never one per pair.
 
+Where only the components are wanted, each block first meets a single neighbour. Many sets that this
+ties together are a *family*. Its members still meet all other sets, but not each other again, so a
+flood of near copies costs in proportion to its size.
+
 The order only decides how much work is done; no link depends on it. Shingles are compared by
 64-bit hashes. See Bouros, Ge and Mamoulis: Spatio-textual similarity joins, 2012.
 """
@@ -31,6 +35,7 @@ from kerbside.llm.hashing import Words, shingle_hashes
 from kerbside.operators.graphs import connected_components
 
 _MATRIX_COLUMNS = 4096
+_NO_FAMILY = -1
 
 
 @dataclass(frozen=True)
@@ -87,7 +92,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     Repeated rows are copies of each other. A row with a null id takes part but names no component,
     so ``component_id`` is null if all its members' ids are. Other columns are ignored.
     """
-    return _classes(docs, join).select("key.doc_id", "n_shingles", "component_id", "n_links")
+    return _classes(docs, join, count_links=True).select("key.doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -95,18 +100,18 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     Null ids come last. Of rows with the same id and text one stays, also if the text is blank.
     """
-    kept = _classes(docs, join).where("is_first").select("key")
+    kept = _classes(docs, join, count_links=False).where("is_first").select("key")
     return keyed_rows(docs).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 @staged
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classes(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     texts = docs.select(document_key(), F.col("text").cast("string"))
     rows = stage(_signatures(texts, join))
     copies = rows.where("size > 0").groupBy("digest", "group", "size")
     sets = stage(copies.agg(F.min("row").alias("set"), F.count("*").alias("copies"), _first_key().alias("key")))
 
-    links = _links(texts, rows, sets, join)
+    links = _links(texts, rows, sets, join, count_links)
     components = connected_components(links.select("set", "partner")).withColumnRenamed("node", "set")
     partners = links.groupBy("set").agg(F.sum("n_links").alias("n_links"))
     placed = sets.join(components, "set", "left").join(partners, "set", "left")
@@ -156,15 +161,18 @@ def _signatures(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 @staged
-def _links(texts: DataFrame, rows: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Rows of (``set``, ``partner``, ``n_links``) that span every component and count every link of a set once."""
+def _links(texts: DataFrame, rows: DataFrame, sets: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    """Rows of (``set``, ``partner``, ``n_links``) that span every component and, if asked to, count every link once."""
     groups = stage(sets.groupBy("group", "size").agg(F.min("set").alias("row"), F.count("*").alias("members")))
     postings = _shared_postings(rows.select("row", "prefix").join(groups, "row"), join)
     is_crowded = F.col("holders") > join.crowd
     home = F.max(F.struct("holders", "shingle"))["shingle"].alias("home")
     crowds = stage(postings.where(is_crowded).groupBy("group").agg(F.count("*").alias("crowded"), home))
 
-    members = stage(_in_blocks(sets, crowds, join))
+    members = _in_blocks(sets.withColumn("family", F.lit(_NO_FAMILY)), crowds, join)
+    if not count_links and not (in_floods := members.dropna(subset="neighbour")).isEmpty():
+        related = sets.join(_families(in_floods, texts, join), "set", "left").fillna({"family": _NO_FAMILY})
+        members = _in_blocks(related, crowds, join)
     block_pairs = stage(_block_pairs(postings.where(is_crowded), members))
     with_itself = groups.where(F.col("members").between(2, join.crowd)).select("group", "group")
     group_pairs = _group_pairs(postings.where(~is_crowded), crowds, join).union(with_itself)
@@ -173,7 +181,8 @@ def _links(texts: DataFrame, rows: DataFrame, sets: DataFrame, join: JaccardJoin
     in_pairs = members.join(set_pairs.select(F.explode(F.array("set_a", "set_b")).alias("set")), "set", "left_semi")
     in_blocks = members.join(block_pairs.select(F.col("block_a").alias("block")), "block", "left_semi")
     whole_sets = stage(_with_shingles(in_pairs.unionByName(in_blocks).distinct(), texts, join))
-    return _verify_pairs(set_pairs, whole_sets, join).union(_verify_blocks(block_pairs, whole_sets, join))
+    verified = _verify_pairs(set_pairs, whole_sets, join).union(_verify_blocks(block_pairs, whole_sets, join))
+    return verified.union(members.where(F.col("family") != _NO_FAMILY).select("set", "family", F.lit(0)))
 
 
 @staged
@@ -215,29 +224,59 @@ def _group_pairs(postings: DataFrame, crowds: DataFrame, join: JaccardJoin) -> D
     return pairs.where(_within_reach() & join.links(F.col("most_shared"), size_a, size_b)).select("group_a", "group_b")
 
 
+def _blocks_needed(join: JaccardJoin) -> Column:
+    return F.ceil(F.greatest(F.count("*") / join.block_sets, F.sum("size") / join.block_shingles)).alias("n_blocks")
+
+
+@staged
 def _in_blocks(sets: DataFrame, crowds: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Give each set a ``block``: one of its own, or one of similar sizes among those with its most crowded shingle."""
-    columns = ("set", "key", "group", "copies")
-    crowded = stage(sets.join(crowds, "group").select(*columns, "size", "home", F.floor(F.log2("size")).alias("band")))
-    needed = F.greatest(F.count("*") / join.block_sets, F.sum("size") / join.block_shingles)
-    homes = stage(crowded.groupBy("home", "band").agg(F.ceil(needed).alias("n_blocks")))
-    block = F.xxhash64("home", "band", F.pmod(F.xxhash64("set"), F.col("n_blocks")))
+    """Give each set a ``block``: its own, or one of similar sizes from its family or else its most crowded shingle.
+
+    Where those fill several blocks, each has a ``neighbour``: its parent in a binary tree of them.
+    """
+    columns = ("set", "key", "group", "copies", "size", "family")
+    home = F.coalesce(F.nullif("family", F.lit(_NO_FAMILY)), "home").alias("home")
+    crowded = stage(sets.join(crowds, "group").select(*columns, home, F.floor(F.log2("size")).alias("band")))
+    homes = stage(crowded.groupBy("home", "band").agg(_blocks_needed(join)))
+    number = F.pmod(F.xxhash64("set"), F.col("n_blocks"))
+    block, parent = (F.xxhash64("home", "band", each) for each in (number, whole_quotient(number, 2)))
+    places = block.alias("block"), F.when(F.col("n_blocks") > 1, parent).alias("neighbour")
     alone = sets.join(crowds, "group", "left_anti").select(*columns, F.xxhash64("set").alias("block"))
-    return alone.union(crowded.join(homes, ["home", "band"]).select(*columns, block))
+    return crowded.join(homes, ["home", "band"]).select(*columns, *places).unionByName(alone, allowMissingColumns=True)
+
+
+@staged
+def _families(members: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The ``family`` of each ``set`` that links between neighbouring blocks tie to more sets than fit in a block."""
+    ends = ("block", "neighbour")
+    neighbours = members.select(F.least(*ends).alias("block_a"), F.greatest(*ends).alias("block_b")).distinct()
+    links = _verify_blocks(neighbours, _with_shingles(members, texts, join), join)
+    tied = connected_components(links.select("set", "partner")).toDF("set", "family")
+    tied = stage(tied.join(members.select("set", "size"), "set"))
+    large = stage(tied.groupBy("family").agg(_blocks_needed(join)).where("n_blocks > 1"))
+    return tied.join(large, "family").select("set", "family")
+
+
+def _not_one_family() -> Column:
+    return (F.col("family_a") != F.col("family_b")) | (F.col("family_a") == _NO_FAMILY)
 
 
 def _block_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of blocks, in both orders, that can have a link whose first shared shingle is crowded."""
-    in_blocks = postings.join(members.select("group", "block").distinct(), "group")
-    bounds = in_blocks.groupBy("shingle", "block").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    pairs = with_suffix(bounds, "a").join(with_suffix(bounds, "b"), F.expr("shingle_a = shingle_b") & _within_reach())
+    """The pairs of blocks, in both orders, that can have a new link whose first shared shingle is crowded."""
+    in_blocks = postings.join(members.select("group", "family", "block").distinct(), "group")
+    limits = F.min("size").alias("size"), F.max("reach").alias("reach")
+    bounds = stage(in_blocks.groupBy("shingle", "family", "block").agg(*limits))
+    # A block meets whole families before their blocks, so the pairs within its own are never formed.
+    families = with_suffix(bounds.select("shingle", "family").distinct(), "b")
+    meetings = with_suffix(bounds, "a").join(families, F.expr("shingle_a = shingle_b") & _not_one_family())
+    pairs = meetings.join(with_suffix(bounds, "b"), ["shingle_b", "family_b"]).where(_within_reach())
     return pairs.select("block_a", "block_b").distinct()
 
 
 def _expand(group_pairs: DataFrame, members: DataFrame, block_pairs: DataFrame) -> DataFrame:
     """The pairs of sets within pairs of groups, but for those that are compared with their blocks anyway."""
     pairs = group_pairs.join(with_suffix(members, "a"), "group_a").join(with_suffix(members, "b"), "group_b")
-    once = pairs.where("group_a != group_b OR set_a < set_b")
+    once = pairs.where(F.expr("group_a != group_b OR set_a < set_b") & _not_one_family())
     return once.join(block_pairs, ["block_a", "block_b"], "left_anti").select("set_a", "set_b")
 
 

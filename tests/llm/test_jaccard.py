@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from kerbside.llm import jaccard
 from kerbside.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
 from kerbside.llm.queries import jaccard_join, read_table
 from tests.llm.corpora import documents, prose, shingles_of, with_words
@@ -69,5 +70,32 @@ def test_one_document_of_each_component_stays_with_its_columns(spark):
     assert_rows(result.select("doc_id", "text"), kept)
 
 
+def test_a_flood_of_near_copies_is_not_compared_pair_by_pair_and_loses_no_component(spark, monkeypatch):
+    draw = random.Random(9)
+    words = prose(draw, 160).split()
+    # Two floods that only two single texts bridge, and texts with the same shingles that belong to neither.
+    texts = [" ".join([*words[start : start + 100], f"n{n}"]) for start in (0, 27) for n in range(200)]
+    texts += [" ".join(words[start:end]) for start, end in ((9, 109), (18, 118), (0, 70), (45, 160))]
+    draw.shuffle(texts)
+    rows, tiles = list(enumerate(texts)), []
+
+    def count_tiles(block_pairs, *more, verify=jaccard._verify_blocks):
+        tiles.append(block_pairs.where("block_a <= block_b").count())
+        return verify(block_pairs, *more)
+
+    monkeypatch.setattr(jaccard, "_verify_blocks", count_tiles)
+    kept = drop_near_duplicates(documents(spark, rows), JaccardJoin(crowd=3, block_sets=8))
+    firsts = {(component_id,) for _, _, component_id, _ in by_brute_force(rows, 5, 80)}
+    assert_rows(kept.select("doc_id"), firsts)
+    assert len(firsts) == 3
+    # The 25 blocks of each flood would form 325 pairs.
+    assert sum(tiles) < 200
+
+
+def test_dropping_keeps_the_first_of_every_exact_component(spark, rows):
+    kept = drop_near_duplicates(documents(spark, rows), JaccardJoin(crowd=3, block_sets=7))
+    assert_rows(kept.select("doc_id"), {(component_id,) for _, _, component_id, _ in by_brute_force(rows, 5, 80)})
+
+
 def test_no_documents_have_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
