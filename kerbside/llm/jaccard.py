@@ -232,7 +232,8 @@ def _blocks_needed(join: JaccardJoin) -> Column:
 def _in_blocks(sets: DataFrame, crowds: DataFrame, join: JaccardJoin) -> DataFrame:
     """Give each set a ``block``: its own, or one of similar sizes from its family or else its most crowded shingle.
 
-    Where those fill several blocks, each has a ``neighbour``: its parent in a binary tree of them.
+    Where those fill more than ``crowd`` blocks, each has a ``neighbour``: its parent in a binary tree
+    of them. Fewer blocks cost less to compare in pairs than to search for families.
     """
     columns = ("set", "key", "group", "copies", "size", "family")
     home = F.coalesce(F.nullif("family", F.lit(_NO_FAMILY)), "home").alias("home")
@@ -240,7 +241,7 @@ def _in_blocks(sets: DataFrame, crowds: DataFrame, join: JaccardJoin) -> DataFra
     homes = stage(crowded.groupBy("home", "band").agg(_blocks_needed(join)))
     number = F.pmod(F.xxhash64("set"), F.col("n_blocks"))
     block, parent = (F.xxhash64("home", "band", each) for each in (number, whole_quotient(number, 2)))
-    places = block.alias("block"), F.when(F.col("n_blocks") > 1, parent).alias("neighbour")
+    places = block.alias("block"), F.when(F.col("n_blocks") > join.crowd, parent).alias("neighbour")
     alone = sets.join(crowds, "group", "left_anti").select(*columns, F.xxhash64("set").alias("block"))
     return crowded.join(homes, ["home", "band"]).select(*columns, *places).unionByName(alone, allowMissingColumns=True)
 
