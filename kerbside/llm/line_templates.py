@@ -4,12 +4,14 @@ Lines are parsed like log messages, by a tree of fixed depth (He, Zhu, Zheng and
 
 1. Tokens that look like values are masked: those with a digit, addresses and links.
 2. The number of tokens and the leading tokens lead to a *leaf* of the tree.
-3. Within a leaf, a line joins the template of a more frequent line, its *leader*, if the two agree
-   in enough positions. The positions in which they differ become variable fields.
-
-Where the sequential parser tries a line against every template of its leaf, each line here is cut
-into a few stretches and tried against the most frequent line of the leaf that has the same
-stretch. So the result doesn't depend on the order of rows, and no leaf is gathered in one task.
+3. Within a leaf, two lines are *alike* if they agree in enough positions. Lines that are alike,
+   directly or through others, have one template. The positions in which they differ become variable fields.
+
+Where the sequential parser tries a line against every template of its leaf, the pairs here come from
+a prefix filter that misses none. A *cell* is a token at a position of a leaf, and two alike lines must
+share one of their rarest cells. Each line first meets a single holder of each such cell, which ties
+most variants of a template into a *family*. Then it meets all holders from other families. So the
+result is that of comparing all pairs, whatever the order of rows, and no leaf is gathered in one task.
 Only built-in functions are used. Lines are told apart by 64-bit hashes.
 """
 
@@ -18,21 +20,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.frames import WORD, document_key, keyed_rows, let, stage, staged, whole_quotient
+from kerbside.llm.frames import WORD, document_key, keyed_rows, let, stage, staged, with_suffix
+from kerbside.operators.graphs import connected_components
 
 WILDCARD = "<*>"
 
 # A token of printable ASCII with a digit, an at sign or a URL scheme in it.
 _VALUE = r"(?<![^ ])(?=[!-~]*?(?:[0-9@]|://))[!-~]++(?![^ ])"
-_STRETCHES = 8
+# The holders of a cell are dealt out to tasks in parts of about so many lines.
+_PART_LINES = 256
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
-    ``depth`` leading tokens choose the leaf. A line must agree with its leader in a share of
-    ``similarity`` of its positions. A template recurs if ``min_documents`` different texts have it;
+    ``depth`` leading tokens choose the leaf. Two of its lines are alike if they agree in a share of
+    ``similarity`` of their positions. A template recurs if ``min_documents`` different texts have it;
     exact copies of a document count once, since copying doesn't make its lines boilerplate.
     """
 
@@ -71,12 +75,13 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What ``drop_template_lines`` removes: each ``template`` with its wildcards, ``n_texts`` and ``n_lines``."""
     occurrences, lines = _parse(docs, tree)
-    fields = lines.select("leader", F.explode("fields").alias("field")).distinct()
+    wording = lines.select(F.col("line").alias("leader"), F.col("masked").alias("wording"))
+    agreement = F.posexplode(_agreement("masked", "wording")).alias("field", "agrees")
+    fields = lines.join(wording, "leader").select("leader", agreement).where(~F.col("agrees")).distinct()
     wildcards = fields.groupBy("leader").agg(F.collect_list("field").alias("wildcards"))
-    wording = lines.select(F.col("line").alias("leader"), "masked")
     found = _recurring(occurrences, tree).join(wording, "leader").join(wildcards, "leader", "left")
     tokens = F.transform(
-        F.split("masked", " "), lambda token, at: F.when(F.array_contains("wildcards", at), WILDCARD).otherwise(token)
+        F.split("wording", " "), lambda token, at: F.when(F.array_contains("wildcards", at), WILDCARD).otherwise(token)
     )
     return found.select(F.array_join(tokens, " ").alias("template"), "n_texts", "n_lines")
 
@@ -108,16 +113,19 @@ def _recurring(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The occurrences and the distinct lines of the leaves that enough texts reach, each with its ``leader``."""
+    """The occurrences and the distinct lines of the leaves that enough texts reach.
+
+    Each has a ``leader``: the one line that stands for its whole template.
+    """
     occurrences = stage(_occurrences(docs, tree))
     counts = F.count_distinct("key.text_hash").alias("n_texts"), F.min("occurrence").alias("occurrence")
     distinct = stage(occurrences.groupBy("leaf", "line").agg(*counts))
-    leaves = distinct.groupBy("leaf").agg(F.sum("n_texts").alias("n_texts"))
-    busy = stage(leaves.where(F.col("n_texts") >= tree.min_documents).select("leaf"))
+    leaves = distinct.groupBy("leaf").agg(F.sum("n_texts").alias("n_texts"), (F.count("*") > 1).alias("is_varied"))
+    busy = stage(leaves.where(F.col("n_texts") >= tree.min_documents).select("leaf", "is_varied"))
     wording = _unbounded(occurrences.select("occurrence", "masked"))
     candidates = stage(distinct.join(_unbounded(busy), "leaf").join(wording, "occurrence"))
 
-    lines = candidates.join(_followers(candidates, tree), "line", "left")
+    lines = candidates.join(_leaders(candidates.where("is_varied"), tree), "line", "left")
     lines = lines.withColumn("leader", F.coalesce("leader", "line"))
     led = occurrences.join(_unbounded(stage(lines.select("line", "leader"))), "line")
     return stage(led.select("key", "number", "leader")), lines
@@ -129,12 +137,11 @@ def _occurrences(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     lines = lines.where(F.col("raw").rlike(WORD))
     masked = lines.select("document.key", "number", _masked(F.col("raw")).alias("masked"))
-    n_tokens = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "))) + 1
     return masked.withColumns(
         {
             "occurrence": F.monotonically_increasing_id(),
             "line": F.xxhash64("masked"),
-            "leaf": F.xxhash64(n_tokens, F.substring_index("masked", " ", tree.depth)),
+            "leaf": F.xxhash64(_count_tokens("masked"), F.substring_index("masked", " ", tree.depth)),
         }
     )
 
@@ -148,35 +155,68 @@ def _masked(line: Column) -> Column:
 
 
 @staged
-def _followers(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that have a ``leader``, with the ``fields`` in which they differ from it."""
-    hashes = let(F.split("masked", " "), lambda tokens: _stretch_hashes(tokens, F.col("leaf"), tree.depth))
-    stretches = stage(lines.select("line", "n_texts", F.explode_outer(hashes).alias("stretch")).dropna())
-    leader = F.max(F.struct("n_texts", "line"))["line"].alias("leader")
-    shared = stage(stretches.groupBy("stretch").agg(leader, F.count("*").alias("n_lines")).where("n_lines > 1"))
-    offers = stretches.join(shared, "stretch").where("line != leader").select("line", "leader").distinct()
-
-    leaders = lines.select(F.col("line").alias("leader"), F.col("masked").alias("wording"), "n_texts")
-    pairs = offers.join(lines.select("line", "masked"), "line").join(leaders, "leader")
-    agreement = F.zip_with(F.split("masked", " "), F.split("wording", " "), lambda own, other: own == other)
-
-    def fields_if_alike(agrees: Column) -> Column:
-        fields = F.filter(F.sequence(F.lit(0), F.size(agrees) - 1), lambda at: ~agrees[at])
-        return let(fields, lambda at: F.when((F.size(agrees) - F.size(at)) / F.size(agrees) >= tree.similarity, at))
-
-    compared = pairs.select("line", "n_texts", "leader", let(agreement, fields_if_alike).alias("fields"))
-    choice = F.max(F.when(F.isnotnull("fields"), F.struct("n_texts", "leader", "fields")))
-    chosen = compared.groupBy("line").agg(choice.alias("choice")).dropna()
-    return chosen.select("line", "choice.leader", "choice.fields")
-
-
-def _stretch_hashes(tokens: Column, leaf: Column, depth: int) -> Column:
-    """The hashes of up to eight equal stretches of the tokens after the leading ones; null if there are none."""
-    rest = (F.size(tokens) - depth).cast("long")
-    count = F.least(rest, F.lit(_STRETCHES))
-
-    def stretch(number: Column) -> Column:
-        start, end = (whole_quotient(rest * edge, count).cast("int") for edge in (number, number + 1))
-        return F.xxhash64(leaf, number, F.slice(tokens, start + depth + 1, end - start))
-
-    return F.when(rest > 0, F.transform(F.sequence(F.lit(0), count - 1), stretch))
+def _leaders(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``leader`` of each ``line`` that is like another."""
+    postings = _prefixes(lines, tree)
+    hubs = stage(postings.groupBy("cell").agg(F.min("line").alias("line_b")))
+    spokes = postings.join(hubs, "cell").select(F.col("line").alias("line_a"), "line_b").where("line_a != line_b")
+    families = stage(connected_components(_alike(spokes, lines, tree)).toDF("line", "family"))
+
+    members = postings.join(families, "line", "left").withColumn("family", F.coalesce("family", "line"))
+    bridges = _alike(_pairs_across_families(members), lines, tree)
+    templates = families if bridges.isEmpty() else connected_components(families.union(bridges))
+    return templates.toDF("line", "leader")
+
+
+@staged
+def _prefixes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``line`` with every ``cell`` that can be the rarest of those that it shares with an alike line."""
+    tokens = lines.select("line", "leaf", F.posexplode(F.split("masked", " ")).alias("at", "token"))
+    cells = tokens.select("line", F.xxhash64("leaf", "at", "token").alias("cell"))
+    shared = stage(cells.groupBy("cell").agg(F.count("*").alias("holders")).where("holders > 1"))
+    rare_first = F.sort_array(F.collect_list(F.struct("holders", "cell")))["cell"]
+    ordered = cells.join(shared, "cell").groupBy("line").agg(rare_first.alias("cells"), F.count("*").alias("n_shared"))
+    sized = ordered.join(lines.select("line", _count_tokens("masked").alias("n_tokens")), "line")
+    ranked = sized.select("line", "n_shared", "n_tokens", F.posexplode("cells").alias("rank", "cell"))
+    # Two lines agree at most in their rarest common cell and in all that come after it.
+    best_share = (F.col("n_shared") - F.col("rank")) / F.col("n_tokens")
+    return ranked.where(best_share >= tree.similarity).select("line", "cell")
+
+
+@staged
+def _pairs_across_families(members: DataFrame) -> DataFrame:
+    """All pairs of a ``line`` and one of another ``family`` with the same ``cell``."""
+    members = stage(members)
+    n_parts, is_mixed = F.ceil(F.count("*") / _PART_LINES), F.min("family") != F.max("family")
+    cells = stage(members.groupBy("cell").agg(n_parts.alias("n_parts"), is_mixed.alias("is_mixed")).where("is_mixed"))
+    groups = stage(members.join(cells, "cell").groupBy("cell", "family", "n_parts").agg(n_parts.alias("n_pieces")))
+    places = {"part": F.pmod("line", "n_parts"), "piece": F.pmod("line", "n_pieces")}
+    members = stage(members.join(groups, ["cell", "family"]).withColumns(places))
+
+    def each_below(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    # A line meets whole families before their members, so the pairs within its own are never formed.
+    own = members.select("cell", "part", F.col("line").alias("line_a"), F.col("family").alias("family_a"))
+    families = groups.select("cell", "family", "n_pieces", each_below("n_parts").alias("part"))
+    meetings = own.join(_unbounded(families), ["cell", "part"]).where("family_a < family")
+    meetings = meetings.select("line_a", "cell", "family", each_below("n_pieces").alias("piece"))
+    others = members.select("cell", "family", "piece", F.col("line").alias("line_b"))
+    return meetings.join(others, ["cell", "family", "piece"]).select("line_a", "line_b").distinct()
+
+
+@staged
+def _alike(pairs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The pairs of ``line_a`` and ``line_b`` that agree in enough positions."""
+    wording = lines.select("line", "masked")
+    pairs = pairs.distinct().join(with_suffix(wording, "a"), "line_a").join(with_suffix(wording, "b"), "line_b")
+    share = F.size(F.array_remove(_agreement("masked_a", "masked_b"), False)) / _count_tokens("masked_a")
+    return pairs.where(share >= tree.similarity).select("line_a", "line_b")
+
+
+def _agreement(line: str, other: str) -> Column:
+    return F.zip_with(F.split(line, " "), F.split(other, " "), lambda own, theirs: own == theirs)
+
+
+def _count_tokens(line: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1

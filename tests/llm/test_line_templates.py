@@ -1,10 +1,11 @@
 """Line deduplication by templates, on made-up boilerplate."""
 
 import random
+from itertools import combinations
 
 import pytest
 
-from kerbside.llm.line_templates import drop_template_lines, recurring_templates
+from kerbside.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows
 
@@ -55,3 +56,36 @@ def test_variable_fields_become_wildcards(docs):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
+
+
+def test_a_long_line_recurs_with_fields_all_along_it(spark):
+    words = prose(random.Random(3), 300).split()
+    texts = [" ".join(name if at % 20 == 10 else word for at, word in enumerate(words)) for name in NAMES]
+    template = texts[0].replace(NAMES[0], "<*>")
+    assert_rows(recurring_templates(documents(spark, enumerate(texts))), [(template, 5, 5)])
+
+
+def test_templates_are_those_of_comparing_all_pairs_of_a_leaf(spark):
+    draw, lines = random.Random(4), set()
+    for n_tokens in (3, 4, 5, 7, 10, 15, 40):
+        for _ in range(6):
+            tokens = ["Same", "start", *draw.choices("abcdef", k=n_tokens - 2)]
+            for _ in range(12):
+                for at in draw.sample(range(2, n_tokens), n_tokens // 2):
+                    tokens[at] = draw.choice("abcdef")
+                lines.add(tuple(tokens))
+    # Few different tokens, so that even the rarest cells of these lines have hundreds of holders.
+    lines |= {("Crowded", "leaf", *draw.choices("abc", k=38)) for _ in range(1200)}
+
+    templates = {line: {line} for line in lines}
+    for one, other in combinations(lines, 2):
+        if (len(one), one[:2]) == (len(other), other[:2]) and sum(map(str.__eq__, one, other)) / len(one) >= 0.6:
+            merged = templates[one] | templates[other]
+            templates |= dict.fromkeys(merged, merged)
+    expected = [
+        (" ".join(column[0] if len(set(column)) == 1 else "<*>" for column in zip(*group)), len(group), len(group))
+        for group in set(map(frozenset, templates.values()))
+        if len(group) > 1
+    ]
+    docs = documents(spark, enumerate(map(" ".join, sorted(lines))))
+    assert_rows(recurring_templates(docs, TemplateTree(min_documents=2)), expected)
