@@ -36,13 +36,19 @@ class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
     ``depth`` leading tokens choose the leaf. Two of its lines are alike if they agree in a share of
-    ``similarity`` of their positions. A template recurs if ``min_documents`` different texts have it;
-    exact copies of a document count once, since copying doesn't make its lines boilerplate.
+    ``similarity`` of their positions. A template recurs if two different texts have it; exact copies
+    of a document count once, since copying doesn't make its lines boilerplate.
+
+    Lines of fewer than ``long_tokens`` tokens can coincide by chance, so their template needs
+    ``min_documents`` texts. Some scripts use few spaces, so two are still enough if they have the
+    same masked line of ``long_bytes`` bytes or more.
     """
 
     depth: int = 2
     similarity: float = 0.6
     min_documents: int = 5
+    long_tokens: int = 8
+    long_bytes: int = 40
 
     def __post_init__(self):
         if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -102,33 +108,36 @@ def _lines_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> Dat
 
 def _recurring(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
     by_text = occurrences.groupBy("leader", "key.text_hash").agg(
-        F.min("key.doc_id").alias("doc_id"), F.count("*").alias("n_lines")
+        F.min("key.doc_id").alias("doc_id"), F.count("*").alias("n_lines"), F.max("is_long").alias("is_long")
     )
     templates = by_text.groupBy("leader").agg(
         F.count("*").alias("n_texts"),
         F.sum("n_lines").alias("n_lines"),
+        F.max("is_long").alias("is_long"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))["text_hash"].alias("first_text"),
     )
-    return templates.where(F.col("n_texts") >= tree.min_documents)
+    return templates.where(F.col("n_texts") >= F.when(F.col("is_long"), 2).otherwise(tree.min_documents))
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The occurrences and the distinct lines of the leaves that enough texts reach.
+    """The occurrences and the distinct lines of the leaves in which a template can recur.
 
-    Each has a ``leader``: the one line that stands for its whole template.
+    Each has a ``leader``, the one line that stands for its whole template, and says if it ``is_long``.
     """
     occurrences = stage(_occurrences(docs, tree))
     counts = F.count_distinct("key.text_hash").alias("n_texts"), F.min("occurrence").alias("occurrence")
     distinct = stage(occurrences.groupBy("leaf", "line").agg(*counts))
     leaves = distinct.groupBy("leaf").agg(F.sum("n_texts").alias("n_texts"), (F.count("*") > 1).alias("is_varied"))
-    busy = stage(leaves.where(F.col("n_texts") >= tree.min_documents).select("leaf", "is_varied"))
+    busy = stage(leaves.where("n_texts > 1").select("leaf", "is_varied"))
     wording = _unbounded(occurrences.select("occurrence", "masked"))
     candidates = stage(distinct.join(_unbounded(busy), "leaf").join(wording, "occurrence"))
 
     lines = candidates.join(_leaders(candidates.where("is_varied"), tree), "line", "left")
-    lines = lines.withColumn("leader", F.coalesce("leader", "line"))
-    led = occurrences.join(_unbounded(stage(lines.select("line", "leader"))), "line")
-    return stage(led.select("key", "number", "leader")), lines
+    is_long_repeat = (F.col("n_texts") > 1) & (F.octet_length("masked") >= tree.long_bytes)
+    is_long = (_count_tokens("masked") >= tree.long_tokens) | is_long_repeat
+    lines = lines.withColumns({"leader": F.coalesce("leader", "line"), "is_long": is_long})
+    led = occurrences.join(_unbounded(stage(lines.select("line", "leader", "is_long"))), "line")
+    return stage(led.select("key", "number", "leader", "is_long")), lines
 
 
 def _occurrences(docs: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -89,3 +89,16 @@ def test_templates_are_those_of_comparing_all_pairs_of_a_leaf(spark):
     ]
     docs = documents(spark, enumerate(map(" ".join, sorted(lines))))
     assert_rows(recurring_templates(docs, TemplateTree(min_documents=2)), expected)
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_two_texts_are_enough_unless_the_line_is_short(spark, keep_first):
+    draw = random.Random(5)
+    shared, copied = [prose(draw, 150), "a b c d e f g h", "空白のない長い行" * 3], prose(draw, 60)
+    rows, expected = [(8, copied), (9, copied)], [(8, copied), (9, copied)]
+    for doc_id, name in enumerate(NAMES[:2]):
+        own = [prose(draw, 20), "a b c d e f g", f"Short start {name * 20}"]
+        text = "\n".join([*shared, f"This page was last edited by {name} in the morning", *own])
+        rows.append((doc_id, text))
+        expected.append((doc_id, text if keep_first and doc_id == 0 else "\n".join(own)))
+    assert_rows(drop_template_lines(documents(spark, rows), keep_first=keep_first).select("doc_id", "text"), expected)
