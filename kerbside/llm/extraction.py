@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import apply_to_texts, strings
-from kerbside.llm.frames import bounded_sample
+from kerbside.llm.frames import bounded_sample, stage
 from kerbside.llm.markup import Element, Token, blocks, plain_text, read_page
 
 # The share of each element's tags and words that is expected within the main text before any page is seen.
@@ -35,6 +35,8 @@ _EXPECTED_SHARES_BY_PLACE = {"inside": 0.99, "outside": 0.01}
 _PRIOR_PAGES = 5
 _CONTAINERS = frozenset("article body div main section td".split())
 _OUTLYING_WORD = 0.15
+# Every page that marks its article matches; so do some others, which only parsing tells apart.
+_MAY_BE_MARKED = r"(?i)(?:<|role\W+)(?:article|main)"
 
 
 @dataclass(frozen=True)
@@ -106,15 +108,26 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 def self_labelled(pages: DataFrame, max_pages: int = 5_000, seed: int = 0) -> DataFrame:
     """Labelled pages for free: up to ``max_pages`` of those whose authors marked an ``article`` or ``main`` element.
 
-    The pages are drawn by a hash of ``page_id``. Returns their ``html`` and that element's ``text``.
+    The pages are drawn by a hash of ``page_id`` from those that have an id and words in that element.
+    Returns their ``html`` and that element's ``text``.
     """
 
     def marked_texts(batch: pa.Array) -> pa.Array:
         marked = ([token for token in read_page(page) if token.element.in_landmark] for page in strings(batch))
         return pa.array(map(plain_text, marked), pa.string())
 
-    drawn = pages.select("page_id", "html").join(bounded_sample(pages.select("page_id"), max_pages, seed), "page_id")
-    return drawn.select("html", apply_to_texts(marked_texts, "string", F.col("html")).alias("text"))
+    text = apply_to_texts(marked_texts, "string", F.col("html"))
+    pages = pages.select("page_id", "html").where(F.isnotnull("page_id"))
+    # The lowest hashes are drawn, so pages are parsed in widening ranges of them until enough are marked.
+    draw, share = F.xxhash64(F.lit(seed), "page_id") / 2.0**64 + 0.5, 1.25 * max_pages / max(pages.count(), 1)
+    while True:
+        candidates = pages.where((draw <= share) & F.col("html").rlike(_MAY_BE_MARKED))
+        marked_ids = stage(candidates.where(text != "").select("page_id").distinct())
+        if share >= 1 or marked_ids.count() >= max_pages:
+            break
+        share *= 4
+    drawn = pages.join(bounded_sample(marked_ids, max_pages, seed), "page_id")
+    return drawn.select("html", text.alias("text"))
 
 
 def _has_landmark(tokens: list[Token]) -> bool:

@@ -77,6 +77,17 @@ def test_labelled_pages_teach_a_layout_that_the_expected_weights_get_wrong(spark
     assert extracted(fit_token_weights(frame(spark, "html string, text string", labelled)), source) == text
 
 
+@pytest.mark.parametrize("max_pages", [6, 50])
+def test_only_marked_pages_count_towards_the_bound(spark, max_pages):
+    marked = ["<article>{}</article>", "<MAIN>{}</MAIN>", "<div role = 'main'>{}</div>", "<div role=article>{}</div>"]
+    unmarked = ["<p>{}", "<!-- <article> --><p>{}", "<main></main><p>{}"]
+    rows = [(page_id, marked[page_id % 4].format(f"page {page_id}")) for page_id in range(12)]
+    rows += [(page_id, unmarked[page_id % 3].format("unmarked")) for page_id in range(12, 1200)]
+    texts = [row.text for row in self_labelled(frame(spark, "page_id bigint, html string", rows), max_pages).collect()]
+    assert len(texts) == len(set(texts)) == min(max_pages, 12)
+    assert set(texts) <= {f"page {page_id}" for page_id in range(12)}
+
+
 def test_odd_pages_have_a_defined_text(spark):
     long = prose(random.Random(1), 100_000)
     cases = {
