@@ -7,17 +7,19 @@ Lines are parsed like log messages, by a tree of fixed depth (He, Zhu, Zheng and
 3. Within a leaf, two lines are *alike* if they agree in enough positions. Lines that are alike,
    directly or through others, have one template. The positions in which they differ become variable fields.
 
-Where the sequential parser tries a line against every template of its leaf, the pairs here come from
-a prefix filter that misses none. A *cell* is a token at a position of a leaf, and two alike lines must
-share one of their rarest cells. Each line first meets a single holder of each such cell, which ties
-most variants of a template into a *family*. Then it meets all holders from other families. So the
-result is that of comparing all pairs, whatever the order of rows, and no leaf is gathered in one task.
+Where the sequential parser tries a line against every template of its leaf, a small leaf here has all
+its pairs compared. In a crowded leaf, all lines first meet a single one of them, which settles a flood
+of variants. The other pairs come from a prefix filter that misses none. A *cell* is a token at a position
+of a leaf, and two alike lines must share one of their rarest cells. Each line meets a single holder of
+each such cell, which ties most variants of a template into a *family*. Then it meets all holders from
+other families. So the result is that of comparing all pairs, whatever the order of rows, and no crowded
+leaf is gathered in one task.
 Only built-in functions are used. Lines are told apart by 64-bit hashes.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import WORD, document_key, keyed_rows, let, stage, staged, with_suffix
@@ -27,6 +29,11 @@ WILDCARD = "<*>"
 
 # A token of printable ASCII with a digit, an at sign or a URL scheme in it.
 _VALUE = r"(?<![^ ])(?=[!-~]*?(?:[0-9@]|://))[!-~]++(?![^ ])"
+# A digit, an at sign or white space other than a space. Java matches listed characters faster than ranges.
+_SPECIAL = r"[0123456789@\t\n\x0B\f\r]"
+_GAP = r"[ \t\n\x0B\f\r]+"
+# Up to so many distinct lines, comparing all pairs of a leaf costs less than shuffling their tokens one by one.
+_SMALL_LEAF = 64
 # The holders of a cell are dealt out to tasks in parts of about so many lines.
 _PART_LINES = 256
 
@@ -82,7 +89,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     """What ``drop_template_lines`` removes: each ``template`` with its wildcards, ``n_texts`` and ``n_lines``."""
     occurrences, lines = _parse(docs, tree)
     wording = lines.select(F.col("line").alias("leader"), F.col("masked").alias("wording"))
-    agreement = F.posexplode(_agreement("masked", "wording")).alias("field", "agrees")
+    agreement = F.posexplode(_agreement(F.split("masked", " "), F.split("wording", " "))).alias("field", "agrees")
     fields = lines.join(wording, "leader").select("leader", agreement).where(~F.col("agrees")).distinct()
     wildcards = fields.groupBy("leader").agg(F.collect_list("field").alias("wildcards"))
     found = _recurring(occurrences, tree).join(wording, "leader").join(wildcards, "leader", "left")
@@ -125,17 +132,18 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     Each has a ``leader``, the one line that stands for its whole template, and says if it ``is_long``.
     """
     occurrences = stage(_occurrences(docs, tree))
-    counts = F.count_distinct("key.text_hash").alias("n_texts"), F.min("occurrence").alias("occurrence")
-    distinct = stage(occurrences.groupBy("leaf", "line").agg(*counts))
-    leaves = distinct.groupBy("leaf").agg(F.sum("n_texts").alias("n_texts"), (F.count("*") > 1).alias("is_varied"))
-    busy = stage(leaves.where("n_texts > 1").select("leaf", "is_varied"))
+    is_repeat = (F.min("key.text_hash") != F.max("key.text_hash")).alias("is_repeat")
+    distinct = stage(occurrences.groupBy("leaf", "line").agg(is_repeat, F.min("occurrence").alias("occurrence")))
+    leaves = distinct.groupBy("leaf").agg(F.count("*").alias("leaf_size"), F.max("is_repeat").alias("has_repeat"))
+    busy = stage(leaves.where("leaf_size > 1 OR has_repeat").select("leaf", "leaf_size"))
     wording = _unbounded(occurrences.select("occurrence", "masked"))
     candidates = stage(distinct.join(_unbounded(busy), "leaf").join(wording, "occurrence"))
 
-    lines = candidates.join(_leaders(candidates.where("is_varied"), tree), "line", "left")
-    is_long_repeat = (F.col("n_texts") > 1) & (F.octet_length("masked") >= tree.long_bytes)
+    leaders = _leaders(candidates.where("leaf_size > 1"), tree)
+    is_long_repeat = F.col("is_repeat") & (F.octet_length("masked") >= tree.long_bytes)
     is_long = (_count_tokens("masked") >= tree.long_tokens) | is_long_repeat
-    lines = lines.withColumns({"leader": F.coalesce("leader", "line"), "is_long": is_long})
+    lines = candidates.withColumn("is_long", is_long).join(leaders, "line", "left")
+    lines = lines.withColumn("leader", F.coalesce("leader", "line"))
     led = occurrences.join(_unbounded(stage(lines.select("line", "leader", "is_long"))), "line")
     return stage(led.select("key", "number", "leader", "is_long")), lines
 
@@ -144,8 +152,7 @@ def _occurrences(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     # The document's number keeps Spark from hashing the whole text again for each of its lines.
     texts = docs.select(F.struct(document_key(), F.monotonically_increasing_id()).alias("document"), "text")
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    lines = lines.where(F.col("raw").rlike(WORD))
-    masked = lines.select("document.key", "number", _masked(F.col("raw")).alias("masked"))
+    masked = _with_masked(lines.where(F.col("raw").rlike(WORD))).select("document.key", "number", "masked")
     return masked.withColumns(
         {
             "occurrence": F.monotonically_increasing_id(),
@@ -155,41 +162,82 @@ def _occurrences(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _masked(line: Column) -> Column:
-    """A line with single spaces and its values masked, unless no letter would be left, as in a row of figures."""
-    spaced = F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))
-    masked = F.regexp_replace(spaced, _VALUE, WILDCARD)
-    is_plain = ~(line.rlike(r"[0-9@\x09-\x0D]") | line.contains("  ") | line.contains("://"))
-    return F.when(is_plain, F.trim(line)).when(masked.rlike(r"\p{L}"), masked).otherwise(spaced)
+def _with_masked(lines: DataFrame) -> DataFrame:
+    """Add ``masked``: the ``raw`` line with single spaces and its values masked, unless no letter would be left."""
+    raw, is_plain, masked = F.col("raw"), F.col("is_plain"), F.col("masked")
+    # Each step is a column of its own, since Spark would compute it anew in every branch that uses it.
+    lines = lines.withColumn("is_plain", ~(raw.rlike(_SPECIAL) | raw.contains("  ") | raw.contains("://")))
+    lines = lines.withColumn("spaced", F.trim(F.when(is_plain, raw).otherwise(F.regexp_replace(raw, _GAP, " "))))
+    lines = lines.withColumn("masked", F.when(~is_plain, F.regexp_replace("spaced", _VALUE, WILDCARD)))
+    return lines.withColumn("masked", F.when(masked.rlike(r"\p{L}"), masked).otherwise(F.col("spaced")))
 
 
 @staged
 def _leaders(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``leader`` of each ``line`` that is like another."""
+    is_small = F.col("leaf_size") <= _SMALL_LEAF
+    links, crowded = _small_leaf_links(lines.where(is_small), tree), lines.where(~is_small)
+    if not crowded.isEmpty():
+        links = links.union(_crowded_leaf_links(crowded, tree))
+    return connected_components(links).toDF("line", "leader")
+
+
+@staged
+def _small_leaf_links(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """All pairs of alike lines. Each line is shuffled once, as text, and only then split."""
+    tokens = lines.repartition("leaf").select("leaf", "line", F.split("masked", " ").alias("tokens"))
+    pairs = with_suffix(tokens, "a").join(_unbounded(with_suffix(tokens, "b")), F.col("leaf_a") == F.col("leaf_b"))
+    alike = pairs.where("line_a < line_b").where(_is_alike(F.col("tokens_a"), F.col("tokens_b"), tree))
+    return alike.select("line_a", "line_b")
+
+
+@staged
+def _crowded_leaf_links(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Enough pairs of lines to tie each template together."""
+    anchored = _anchored(lines, tree)
+    lines = _unsettled(anchored, tree)
     postings = _prefixes(lines, tree)
     hubs = stage(postings.groupBy("cell").agg(F.min("line").alias("line_b")))
     spokes = postings.join(hubs, "cell").select(F.col("line").alias("line_a"), "line_b").where("line_a != line_b")
-    families = stage(connected_components(_alike(spokes, lines, tree)).toDF("line", "family"))
+    ties = _alike(spokes, lines, tree).union(anchored.select("line", "anchor"))
+    families = stage(connected_components(ties).toDF("line", "family"))
 
     members = postings.join(families, "line", "left").withColumn("family", F.coalesce("family", "line"))
-    bridges = _alike(_pairs_across_families(members), lines, tree)
-    templates = families if bridges.isEmpty() else connected_components(families.union(bridges))
-    return templates.toDF("line", "leader")
+    return _alike(_pairs_across_families(members), lines, tree).union(families)
+
+
+@staged
+def _anchored(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines with an ``anchor``: the first line of their leaf if they are like it, or else themselves."""
+    firsts = stage(lines.groupBy("leaf").agg(F.min(F.struct("line", "masked")).alias("first")))
+    agrees = _agreement(F.split("masked", " "), F.split("first.masked", " "))
+    lines = lines.join(firsts, "leaf").withColumn("agrees", agrees)
+    lines = lines.withColumns({"n_tokens": F.size("agrees"), "n_agreed": F.size(F.array_remove("agrees", False))})
+    lines = lines.withColumn("is_tied", F.col("n_agreed") / F.col("n_tokens") >= tree.similarity)
+    anchor = F.when(F.col("is_tied"), F.col("first.line")).otherwise(F.col("line"))
+    return lines.select("line", "leaf", "masked", "n_tokens", "n_agreed", "is_tied", anchor.alias("anchor"))
+
+
+@staged
+def _unsettled(anchored: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that are not tied to the first of their leaf, and the tied ones that can be like one of those."""
+    loose = stage(anchored.where("NOT is_tied").groupBy("leaf").agg(F.max("n_agreed").alias("most_agreed")))
+    # A line agrees with a loose one at most where it differs from the first line, and where the loose one doesn't.
+    best_share = (F.col("n_tokens") - F.col("n_agreed") + F.col("most_agreed")) / F.col("n_tokens")
+    return anchored.join(loose, "leaf").where(best_share >= tree.similarity)
 
 
 @staged
 def _prefixes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``line`` with every ``cell`` that can be the rarest of those that it shares with an alike line."""
-    tokens = lines.select("line", "leaf", F.posexplode(F.split("masked", " ")).alias("at", "token"))
-    cells = tokens.select("line", F.xxhash64("leaf", "at", "token").alias("cell"))
-    shared = stage(cells.groupBy("cell").agg(F.count("*").alias("holders")).where("holders > 1"))
-    rare_first = F.sort_array(F.collect_list(F.struct("holders", "cell")))["cell"]
-    ordered = cells.join(shared, "cell").groupBy("line").agg(rare_first.alias("cells"), F.count("*").alias("n_shared"))
-    sized = ordered.join(lines.select("line", _count_tokens("masked").alias("n_tokens")), "line")
-    ranked = sized.select("line", "n_shared", "n_tokens", F.posexplode("cells").alias("rank", "cell"))
-    # Two lines agree at most in their rarest common cell and in all that come after it.
-    best_share = (F.col("n_shared") - F.col("rank")) / F.col("n_tokens")
-    return ranked.where(best_share >= tree.similarity).select("line", "cell")
+    """Each ``line`` with every ``cell`` that can be the rarest it shares with an alike line of another ``anchor``."""
+    tokens = lines.select("*", F.posexplode(F.split("masked", " ")).alias("at", "token"))
+    cells = tokens.select("line", "anchor", "n_tokens", F.xxhash64("leaf", "at", "token").alias("cell"))
+    counts = F.count("*").alias("holders"), (F.min("anchor") != F.max("anchor")).alias("is_shared")
+    shared = stage(cells.groupBy("cell").agg(*counts).where("is_shared").select("cell", "holders"))
+    common_first = Window.partitionBy("line").orderBy(F.desc("holders"), F.desc("cell"))
+    ranked = cells.join(shared, "cell").withColumn("rank", F.row_number().over(common_first))
+    # Two lines agree at most in their rarest common cell and in all that come before it.
+    return ranked.where(F.col("rank") / F.col("n_tokens") >= tree.similarity).select("line", "cell")
 
 
 @staged
@@ -219,12 +267,16 @@ def _alike(pairs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The pairs of ``line_a`` and ``line_b`` that agree in enough positions."""
     wording = lines.select("line", "masked")
     pairs = pairs.distinct().join(with_suffix(wording, "a"), "line_a").join(with_suffix(wording, "b"), "line_b")
-    share = F.size(F.array_remove(_agreement("masked_a", "masked_b"), False)) / _count_tokens("masked_a")
-    return pairs.where(share >= tree.similarity).select("line_a", "line_b")
+    return pairs.where(_is_alike(F.split("masked_a", " "), F.split("masked_b", " "), tree)).select("line_a", "line_b")
+
+
+def _is_alike(tokens: Column, others: Column, tree: TemplateTree) -> Column:
+    share = let(_agreement(tokens, others), lambda agrees: F.size(F.array_remove(agrees, False)) / F.size(agrees))
+    return share >= tree.similarity
 
 
-def _agreement(line: str, other: str) -> Column:
-    return F.zip_with(F.split(line, " "), F.split(other, " "), lambda own, theirs: own == theirs)
+def _agreement(tokens: Column, others: Column) -> Column:
+    return F.zip_with(tokens, others, lambda own, theirs: own == theirs)
 
 
 def _count_tokens(line: str) -> Column:

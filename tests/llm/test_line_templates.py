@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbside.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 from tests.llm.corpora import documents, prose
@@ -102,3 +103,39 @@ def test_two_texts_are_enough_unless_the_line_is_short(spark, keep_first):
         rows.append((doc_id, text))
         expected.append((doc_id, text if keep_first and doc_id == 0 else "\n".join(own)))
     assert_rows(drop_template_lines(documents(spark, rows), keep_first=keep_first).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("n_variants", [3, 100])
+def test_variants_of_a_line_write_no_table_with_a_row_per_token(spark, monkeypatch, n_variants):
+    draw, sizes, write = random.Random(6), [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    starts = [prose(draw, 200) for _ in range(4)]
+    texts = [f"{start} by{'e' * variant}" for start in starts for variant in range(n_variants)]
+    docs = documents(spark, enumerate(texts))
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    assert_rows(drop_template_lines(docs).select("text", "n_dropped_lines"), [("", 1)] * len(texts))
+    assert max(sizes) == len(texts)
+
+
+def test_small_and_crowded_leaves_tie_the_same_chains(spark):
+    texts, expected = [], []
+    for start, n_lines in zip(NAMES, (5, 63, 64, 65, 130)):
+        tokens = [start, "wrote", *"abcdefgh"]
+        # Each line agrees with the one before it in just enough positions, and the last line in one too few.
+        for number in range(n_lines):
+            changed = range(2, 7) if number == n_lines - 1 else range(2 + number % 2, 10, 2)
+            tokens = [token + "x" * (at in changed) for at, token in enumerate(tokens)]
+            texts.append(" ".join(tokens))
+        expected.append((f"{start} wrote" + " <*>" * 8, n_lines - 1, n_lines - 1))
+    assert_rows(recurring_templates(documents(spark, enumerate(texts))), expected)
+
+
+def test_every_kind_of_value_is_masked_and_every_kind_of_gap_closed(spark):
+    texts = [f"Item {value} sold" for value in [*"0123456789", "a@b", "a://b"]]
+    texts += [f"Item{gap}on offer" for gap in [*"\t\x0b\x0c\r ", "  "]]
+    expected = [("Item <*> sold", 12, 12), ("Item on offer", 6, 6)]
+    assert_rows(recurring_templates(documents(spark, enumerate(texts))), expected)
