@@ -10,9 +10,11 @@ from kerbside.operators.joins import matched, new_groups
 from kerbside.operators.keys import assign_keys
 from kerbside.session import run_together
 from kerbside.sources.lake import Lake
-from kerbside.sources.storage import exists, materialize
+from kerbside.sources.storage import exists, materialize, materialize_by
 from kerbside.sources.tables import Table
 
+_LOCATION_ROLES = ("pickup_location", "drop_location")
+
 
 class KeyedMembers(NamedTuple):
     """A dimension's members as (key, name): the new ones, those that silver uses, and all stored or new."""
@@ -22,28 +24,60 @@ class KeyedMembers(NamedTuple):
     all: DataFrame
 
 
+class Usage(NamedTuple):
+    """Silver reduced for three dimensions: a row per driver and vehicle type, per location, and per payment method."""
+
+    drivers: DataFrame
+    locations: DataFrame
+    payments: DataFrame
+
+
+def count_usage(silver: DataFrame) -> Usage:
+    """Find the drivers, locations and payment methods in one scan, each under silver's names and with a ``count``.
+
+    Customers are left out: few of them repeat within a task, so they would only be shuffled twice.
+    """
+    sources = {"drivers": ["driver_id"], "locations": _LOCATION_ROLES, "payments": ["payment_method"]}
+    labelled = [F.col(column).alias(dimension) for dimension, columns in sources.items() for column in columns]
+    mentions = silver.unpivot("vehicle_type", labelled, "dimension", "member")
+    driven = F.when(F.col("dimension") == "drivers", F.col("vehicle_type")).alias("vehicle_type")
+    counts = materialize_by(mentions.groupBy("dimension", "member", driven).count(), "dimension")
+
+    def members(dimension: str) -> DataFrame:
+        names = (F.col("member").alias(column) for column in sources[dimension])
+        return counts.where(F.col("dimension") == dimension).select(*names, "vehicle_type", "count")
+
+    return Usage(members("drivers"), members("locations"), members("payments"))
+
+
 def new_customers(rides: DataFrame, dimension: Table) -> DataFrame:
     """Customers that the dimension lacks, each with a placeholder name."""
     return dimension.unseen_keys(rides).withColumn("customer_name", placeholder_name(F.col("customer_id")))
 
 
-def new_drivers(rides: DataFrame, dimension: Table) -> DataFrame:
-    """Drivers that the dimension lacks, each with the known vehicle type they drove most often."""
-    usage = rides.groupBy("driver_id", "vehicle_type").count()
+def new_drivers(rides: DataFrame, dimension: Table, *, counted: bool = False) -> DataFrame:
+    """Drivers that the dimension lacks, each with the known vehicle type they drove most often.
+
+    ``counted`` says that the rows come from ``count_usage``.
+    """
+    usage = rides if counted else rides.groupBy("driver_id", "vehicle_type").count()
     preference = F.struct(F.isnull("vehicle_type"), -F.col("count"), "vehicle_type")
     return dimension.unseen_keys(usage, F.min(preference)["vehicle_type"].alias("vehicle_type"))
 
 
 def location_members(silver: DataFrame, dimension: Table) -> KeyedMembers:
     """Pickup and drop locations together, since one dimension serves both roles."""
-    names = silver.select(F.explode(F.array("pickup_location", "drop_location")).alias("location"))
+    names = silver.select(F.explode(F.array(*_LOCATION_ROLES)).alias("location"))
     return _keyed_members(names, "location_key", dimension)
 
 
-def payment_members(silver: DataFrame, dimension: Table) -> KeyedMembers:
-    """The payment methods in use. Beside stored ones they are needed twice, so they are first reduced once."""
+def payment_members(silver: DataFrame, dimension: Table, *, counted: bool = False) -> KeyedMembers:
+    """The payment methods in use. Beside stored ones they are needed twice, so they are first reduced once.
+
+    ``counted`` says that the rows come from ``count_usage``, which has done so already.
+    """
     methods = silver.select("payment_method")
-    if exists(dimension.spark, dimension.path):
+    if not counted and exists(dimension.spark, dimension.path):
         methods = materialize(methods.distinct())
     return _keyed_members(methods, "payment_key", dimension)
 

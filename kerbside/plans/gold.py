@@ -19,19 +19,24 @@ class StarLoad:
     unreadable one fails the load before anything is appended. Keys depend only on the bookings and
     the stored dimensions, so a load that stopped between the writes is completed by running it again.
 
-    Silver is not cached. Each dimension scans just its own one or two columns.
+    Silver is not cached. Customers scan their one column; drivers, locations and payment methods
+    share one scan of theirs.
     """
 
     def __init__(self, silver: DataFrame, lake: Lake, calendar: Calendar = DEFAULT_CALENDAR):
         self._silver = silver = silver.toDF(*map(str.lower, silver.columns))
         self._lake = lake
         self._calendar = calendar
-        self._customers, self._drivers, self._locations, self._payments = run_together(
+        self._customers, usage = run_together(
             lake.spark,
             lambda: materialize(dimensions.new_customers(silver, lake.dim_customer)),
-            lambda: materialize(dimensions.new_drivers(silver, lake.dim_driver)),
-            lambda: dimensions.location_members(silver, lake.dim_location),
-            lambda: dimensions.payment_members(silver, lake.dim_payment),
+            lambda: dimensions.count_usage(silver),
+        )
+        self._drivers, self._locations, self._payments = run_together(
+            lake.spark,
+            lambda: materialize(dimensions.new_drivers(usage.drivers, lake.dim_driver, counted=True)),
+            lambda: dimensions.location_members(usage.locations, lake.dim_location),
+            lambda: dimensions.payment_members(usage.payments, lake.dim_payment, counted=True),
         )
 
     def facts(self, part: DataFrame | None = None) -> DataFrame:

@@ -124,3 +124,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, with a folder for each value of a column, so that a filter on it reads no other rows."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'stage')}/rows"
+    rows.write.partitionBy(column).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -130,6 +132,16 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each adding one to the tally whenever a job reads it."""
+
+    def note_row() -> bool:
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(note_row, "boolean", useArrow=False).asNondeterministic()())
+
+
 def files_of(table) -> set[str]:
     return set(table.read().inputFiles())
 

@@ -12,14 +12,14 @@ from kerbside.audits.star import dangling_facts, integrity
 from kerbside.functions.calendar import Calendar
 from kerbside.functions.rides import PLACEHOLDER_NAMES
 from kerbside.operators.keys import hashed_key
-from kerbside.plans import catalog, chain, derived, queries
+from kerbside.plans import catalog, chain, derived, dimensions, queries
 from kerbside.plans.bronze import compact_bronze
 from kerbside.plans.dimensions import repair_dimensions
-from kerbside.plans.gold import extend_gold, load_gold, revise_gold, update_gold
+from kerbside.plans.gold import StarLoad, extend_gold, load_gold, revise_gold, update_gold
 from kerbside.plans.silver import apply_corrections, clean_bookings, load_silver
 from kerbside.sources.lake import BY_DATE_KEY, DataFolder, Lake
 from kerbside.sources.log import FileLog
-from tests.support import assert_rows, files_of, frame, log_of, records, specified, stopping_after, tuples
+from tests.support import assert_rows, files_of, frame, log_of, records, specified, stopping_after, tallied, tuples
 
 
 def contents(tables):
@@ -121,6 +121,29 @@ def test_a_second_gold_load_changes_no_table(awkward, lake):
     assert contents(lake.star) == after_first
 
 
+def test_finding_the_members_of_all_dimensions_reads_silver_twice(spark, awkward, lake):
+    read = spark.sparkContext.accumulator(0)
+    StarLoad(tallied(awkward.silver(), read), lake).write_dimensions()
+    assert read.value == 2 * awkward.silver().count()
+
+
+@pytest.mark.parametrize("is_first_load", [True, False])
+@pytest.mark.parametrize("kept", ["true", "concat(driver_id, pickup_location, drop_location) IS NOT NULL", "false"])
+def test_a_shared_scan_finds_the_members_that_each_dimension_finds_alone(awkward, lake, is_first_load, kept):
+    if not is_first_load:
+        for name in ("dim_driver", "dim_location", "dim_payment"):
+            lake.star[name].append(awkward.star()[name])
+    silver = awkward.silver().union(awkward.silver().where("vehicle_type = 'van'")).where(kept)
+    drivers = lake.dim_driver.read(missing_ok=True).union(dimensions.new_drivers(silver, lake.dim_driver))
+    expected = {
+        "dim_driver": tuples(drivers),
+        "dim_location": tuples(dimensions.location_members(silver, lake.dim_location).all),
+        "dim_payment": tuples(dimensions.payment_members(silver, lake.dim_payment).used),
+    }
+    StarLoad(silver, lake).write_dimensions()
+    assert contents({name: lake.star[name] for name in expected}) == expected
+
+
 def test_a_revision_rewrites_only_the_days_of_corrected_facts(spark, tmp_path):
     def silver(**days):
         rides = [
