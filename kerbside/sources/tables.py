@@ -215,7 +215,7 @@ class Table:
         self._swap.retire_abandoned()
         for version in (self, *(replace(self, path=folder) for folder in self.retired_versions())):
             rows, folder = version.recovered().read(missing_ok=True), self._partition_folder()
-            if folders := affected(rows).agg(F.collect_set(folder)).first()[0]:
+            if folders := self._folders_holding(affected(rows)):
                 version._swap.in_place(version._writer(redacted(rows.where(folder.isin(folders)))))
 
     def pack(self, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
@@ -257,6 +257,13 @@ class Table:
             merged = self._merged(stored.where(folder.isin(list(gains))), changes, keep)
             self._swap.partitions(self._writer(merged), gains)
 
+    def _folders_holding(self, rows: DataFrame) -> list[str]:
+        """The partition folders in which the rows lie. Without partitions, the first row found settles it."""
+        folder = self._partition_folder()
+        if self.partition_by:
+            return rows.agg(F.collect_set(folder)).first()[0]
+        return [name for (name,) in rows.select(folder).take(1)]
+
     def _partition_folder(self) -> Column:
         levels = (
             F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))

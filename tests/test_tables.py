@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.schema import INT, STRING, layout
-from kerbside.session import run_together
+from kerbside.session import run_together, session_settings
 from kerbside.sources import storage
 from kerbside.sources.tables import Table, TableError
 from tests.support import assert_rows, files_of, frame, stopping_after
@@ -195,6 +195,39 @@ def test_packing_joins_small_files_and_keeps_every_row(request, rows, kind, scat
     assert set(Path(table.path).glob("day=9/*")) == untouched
 
 
+def without_secrets(stored):
+    return stored.withColumn("note", F.nullif("note", F.lit("secret")))
+
+
+def test_redacting_a_table_without_partitions_searches_only_up_to_the_first_hit(spark, table, rows):
+    # Spark reads the larger file first.
+    table.append(rows(*((str(number), "secret", 1) for number in range(800))).coalesce(1))
+    table.append(rows(("last", "secret", 1)))
+    is_secret = F.when(F.col("id") == "last", F.raise_error("searched too far")).otherwise(F.col("note") == "secret")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        table.redact(lambda stored: stored.where(is_secret), without_secrets)
+    assert_rows(table.read(), [(str(name), None, 1) for name in (*range(800), "last")])
+
+
+@pytest.mark.parametrize("kind", ["table", "by_day"])
+def test_redacting_finds_a_lone_row_among_nulls_and_repeats_and_then_rewrites_nothing(request, rows, kind):
+    table = request.getfixturevalue(kind)
+
+    def redact():
+        table.redact(lambda stored: stored.where("note = 'secret'"), without_secrets)
+
+    redact()
+    assert table.stored() is None
+    others = [(None, None, None), ("", "", 1), ("a", "a longer note", 1), ("a", "a longer note", 1)]
+    table.append(rows(*others))
+    table.append(rows((None, "secret", None)))
+    redact()
+    files = files_of(table)
+    redact()
+    assert_rows(table.read(), [*others, (None, None, None)])
+    assert files_of(table) == files
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     staged = storage.materialize(rows(("a", None, 1)))
     assert_rows(staged, [("a", None, 1)])
