@@ -148,9 +148,12 @@ def distribution_drift(silver: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
-    """``table_name`` and the number of rows of each table, without reading any column."""
-    labels = reduce(DataFrame.union, (rows.select(F.lit(label).alias("table_name")) for label, rows in tables.items()))
-    return for_every_label(labels.groupBy("table_name").agg(F.count("*").alias(name)), "table_name", list(tables))
+    """``table_name`` and the number of rows of each table, without reading any column.
+
+    Each table is counted on its own, so that Spark can hand the count to a source that knows it.
+    """
+    counts = (rows.select(F.lit(label).alias("table_name"), F.count("*").alias(name)) for label, rows in tables.items())
+    return for_every_label(reduce(DataFrame.union, counts), "table_name", list(tables))
 
 
 def key_profile(tables: Mapping[str, Table]) -> DataFrame:

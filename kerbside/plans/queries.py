@@ -32,7 +32,7 @@ from kerbside.plans.silver import (
     yearly_partitions,
 )
 from kerbside.schema import FACT_RIDES, INT, RIDE_COLUMNS, STRING, layout
-from kerbside.session import run_together
+from kerbside.session import run_together, session_settings
 from kerbside.sources.lake import BY_DATE_KEY, BY_YEAR_MONTH_AND_DAY, DataFolder, Lake, silver_table
 from kerbside.sources.log import FileLog
 from kerbside.sources.messages import decode_typed, payload_text
@@ -41,6 +41,8 @@ from kerbside.sources.tables import Table
 
 RETRY_AT_ONCE = Retry(wait_seconds=0)
 NEW_FIELDS = ("App_Version", "Shared", "Stops")
+# Only Spark's V2 Parquet source can take a count from the files' footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def _lake_with(spark: SparkSession, fact_partitions: tuple[str, ...] = (), **contents: DataFrame) -> Lake:
@@ -58,6 +60,12 @@ def _contents(tables: Mapping[str, Table]) -> dict[str, DataFrame]:
     return {name: table.read() for name, table in tables.items()}
 
 
+def _rows_now(spark: SparkSession, tables: Mapping[str, Table], column: str) -> DataFrame:
+    """The tables' ``row_counts`` from their footers, taken at once because a later load replaces some of the files."""
+    with session_settings(spark, _COUNT_FROM_FOOTERS):
+        return materialize(row_counts(_contents(tables), column))
+
+
 def _after_append(table: Table, rows: DataFrame) -> DataFrame:
     before = table.files()
     table.append(rows)
@@ -306,11 +314,10 @@ def batch_chain_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     stored = {"bronze": data.bronze(), "silver": data.silver(), **_stored_star(data)}
     lake = _lake_with(spark, **stored)
-    counts = row_counts(stored, "rows_before")
+    counts = _rows_now(spark, {name: lake.tables[name] for name in stored}, "rows_before")
     for column in ("rows_after_first", "rows_after_second"):
         run_chain(data.log(), lake, retry=RETRY_AT_ONCE)
-        # Counted now, because the next run replaces some of the files.
-        counts = counts.join(materialize(row_counts(_contents(lake.tables), column)), "table_name", "right")
+        counts = counts.join(_rows_now(spark, lake.tables, column), "table_name", "right")
     return counts.fillna(0)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.models.networks import close_pairs
 from kerbside.operators import dedup, joins, timelines
+from kerbside.plans import queries
 from kerbside.plans.gold import update_gold
 from kerbside.plans.silver import clean_bookings, valid_rides
 from kerbside.registry import named_queries
@@ -14,7 +15,9 @@ from kerbside.reports import queries as reports
 from kerbside.session import session_settings
 from kerbside.sources.lake import DataFolder
 from kerbside.sources.messages import decode_typed
-from tests.support import final_plan
+from kerbside.sources.storage import materialize
+from tests.awkward import write_export
+from tests.support import assert_matches_sql, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
 ROWS = 60_000
@@ -102,6 +105,24 @@ def test_loaded_files_are_not_even_scanned(spark, export, lake):
     assert rows_through(left, "Scan") == [silver.where("day = 2").count()]
 
 
+def test_a_rerun_counts_its_tables_from_their_footers(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def materialize_noting_plan(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(queries, "materialize", materialize_noting_plan)
+    # Rows of nulls and repeats in bronze; every other table starts empty.
+    export = write_export(tmp_path, {"bronze_rides": [{}, {}, {"booking_id": "a"}, {"booking_id": "a"}]})
+    settings = spark.conf.getAll
+    counts = queries.batch_chain_rerun(spark, export)
+    assert len(plans) == 3
+    assert all("PushedAggregation: [COUNT(*)]" in plan and "FileScan" not in plan for plan in plans)
+    assert spark.conf.getAll == settings
+    assert_matches_sql(counts, export, "batch_chain_rerun")
+
+
 def test_copies_of_a_hot_key_are_reduced_before_the_shuffle(hot_rows):
     for reduced in (dedup.first_per_key(hot_rows, "key", ["id"]), dedup.smallest_per_key(hot_rows, "key")):
         assert rows_through(reduced, "Exchange") == [ROWS * 2 // 3 + TASKS]
