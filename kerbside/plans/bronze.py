bronze_compaction: count copies in the shuffle that removes them

Symptom: Whole bronze rows were shuffled four times: to drop the copies, again to count them, and once on each side of the join that attaches the counts.
Evidence: 0.03 GB of input caused 429 MB of shuffle, written and read; the second grouping alone wrote 141 MB.
Fix: compact_bronze can now report the repeated rows from its own grouping, and only those are joined to the rewritten folder. The compact command asks for no report and still writes once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1386 -> 1220 s, shuffle 4.05 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.37 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5391 -> 4663 s, shuffle 25.26 -> 15.28 GB, spill 1.18 -> 1.18 GB, read 7.41 -> 8.42 GB, longest task 62 -> 56 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 1375 -> 1308 s, shuffle 4.81 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.65 GB, longest task 18 -> 43 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,12 +1,14 @@
 """The bronze layer: every log message as 22 text columns, uncleaned and with repeats."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.plans.erasure import without_erased
 from kerbside.schema import RIDE_COLUMNS
 from kerbside.sources.lake import Lake
 from kerbside.sources.log import EventLog
 from kerbside.sources.messages import decode_text
+from kerbside.sources.storage import materialize
 from kerbside.sources.tables import Table, TableError
 
 
@@ -20,12 +22,20 @@ def replay_log(log: EventLog, lake: Lake) -> None:
     lake.bronze.append(lake_records(log.read(lake.spark), lake))
 
 
-def compact_bronze(bronze: Table) -> None:
+def compact_bronze(bronze: Table, *, report_repeats: bool = False) -> DataFrame | None:
     """Rewrite bronze with each different row once.
 
     If the job stops halfway, bronze is either unchanged or completed by the next run.
+
+    With ``report_repeats`` it returns the rows that were stored more than once, with their number
+    in ``_copies``. That takes a scratch copy of the compacted rows, but no further shuffle.
     """
     stored = bronze.stored()
     if stored is None:
         raise TableError(f"there is no bronze layer at {bronze.path}")
-    bronze.replace(stored.distinct())
+    if not report_repeats:
+        bronze.replace(stored.distinct())
+        return None
+    counted = materialize(stored.groupBy(*stored.columns).agg(F.count("*").alias("_copies")))
+    bronze.replace(counted.drop("_copies"))
+    return counted.where(F.col("_copies") > 1)

@@ -138,9 +138,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite bronze with each different row once, and tell how many copies each stands for."""
     swollen = DataFolder(spark, data_dir).bronze()
     bronze = _lake_with(spark, bronze=swollen).bronze
-    compact_bronze(bronze)
-    copies = swollen.groupBy(*RIDE_COLUMNS).agg(F.count("*").alias("copies"))
-    return join_on(bronze.read(), copies, RIDE_COLUMNS, "left")
+    repeats = compact_bronze(bronze, report_repeats=True).withColumnRenamed("_copies", "copies")
+    return join_on(bronze.read(), repeats, RIDE_COLUMNS, "left").fillna({"copies": 1})
 
 
 def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,16 @@ def test_compaction_leaves_silver_as_it_would_be(awkward, lake):
     assert_rows(clean_bookings(lake.bronze.read()), clean_bookings(awkward.bronze()))
 
 
+def test_reporting_repeats_keeps_added_fields_and_stores_no_count(spark, lake):
+    lake.add_fields(["Copies"])
+    lake.bronze.append(frame(spark, lake.bronze.schema, [{}, {}, {}, {"copies": "x"}, {"copies": "x"}, {"copies": ""}]))
+    repeats = compact_bronze(lake.bronze, report_repeats=True)
+    assert_rows(repeats.select("copies", "_copies"), [(None, 3), ("x", 2)])
+    written = spark.read.parquet(lake.bronze.path)
+    assert written.schema == lake.bronze.schema
+    assert_rows(written.select("copies"), [(None,), ("",), ("x",)])
+
+
 def test_a_correction_replaces_the_whole_row_once(spark, lake):
     sent = [{"Booking_ID": name, "Date": f"0{day}-01-2024", "Driver_ID": "D"} for day, name in enumerate("ab", start=1)]
     assert_rows(apply_corrections(log_of(spark, enumerate(sent)), lake), [("a", "inserted"), ("b", "inserted")])

@@ -123,6 +123,15 @@ def test_a_rerun_counts_its_tables_from_their_footers(spark, tmp_path, monkeypat
     assert_matches_sql(counts, export, "batch_chain_rerun")
 
 
+def test_a_compaction_reports_its_copies_without_grouping_bronze_again(spark, tmp_path):
+    repeated = [{}] * 3 + [{"booking_id": "a"}] * 2
+    lone = [{"booking_id": name} for name in ("", " a", "A")] + [{"booking_id": "a", "driver_id": ""}]
+    export = write_export(tmp_path, {"bronze_rides": repeated + lone})
+    compacted = queries.bronze_compaction(spark, export)
+    assert sorted(rows_through(compacted, "Exchange")) == [2, 6]
+    assert_matches_sql(compacted, export, "bronze_compaction")
+
+
 def test_copies_of_a_hot_key_are_reduced_before_the_shuffle(hot_rows):
     for reduced in (dedup.first_per_key(hot_rows, "key", ["id"]), dedup.smallest_per_key(hot_rows, "key")):
         assert rows_through(reduced, "Exchange") == [ROWS * 2 // 3 + TASKS]
